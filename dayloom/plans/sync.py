@@ -32,9 +32,10 @@ def sync_feeds(
 
     The rows have the layout of the ``landed`` pages, and their response ids carry on from those.
     ``callers`` tasks walk at once, each one feed at a time, because a page's address comes from
-    the page before it.
+    the page before it. A person's feeds share a task, so no two tasks refresh the same token.
     """
-    walked = walk_feeds(syncs.repartition(callers, *FEED), [WORKOUT_FEED], service, policy)
+    queues = syncs.repartition(callers, "subject_id").sortWithinPartitions(*FEED)
+    walked = walk_feeds(queues, [WORKOUT_FEED], service, policy)
     answers = numbered(materialize(walked), [], [*SYNC, "page_no", "attempt"])
     last_id = landed.agg(F.max("response_id")).first()[0] or 0
     pages = answers.withColumn("response_id", F.col("position") + last_id).select(*landed.columns)
