@@ -28,8 +28,9 @@ OPTIONS = {
 
 # XML can't hold most control characters. They are written as _xHHHH_, as spreadsheets do, and so
 # is the underscore of a text that already looks like that.
-_XML_CODE = "_x[0-9A-F]{4}"
-_XML_UNSAFE = rf"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]|{_XML_CODE}"
+_XML_CODE = "_x[0-9A-F]{4}_"
+_XML_UNSAFE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_XML_LOOKALIKE = "_(?=x[0-9A-F]{4})"
 
 
 def write_files(
@@ -56,26 +57,21 @@ def _map_texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame
     return rows.withColumns({name: change(rows[name]) for name in texts})
 
 
-def _rewrite(text: Column, marker: str, change: Callable[[Column], Column]) -> Column:
-    """Apply ``change`` to each stretch of the text that begins at a ``marker``."""
+def _rewrite(text: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
+    """Replace every match of ``pattern`` by ``change(match)``."""
     pieces = F.transform(
-        F.split(text, f"(?={marker})"),
-        lambda piece: F.when(piece.rlike(f"^(?:{marker})"), change(piece)).otherwise(piece),
+        F.regexp_extract_all(text, F.lit(f"(?s){pattern}|(?:(?!{pattern}).)++"), 0),
+        lambda piece: F.when(piece.rlike(rf"^(?:{pattern})\z"), change(piece)).otherwise(piece),
     )
-    return F.when(text.rlike(marker), F.array_join(pieces, "")).otherwise(text)
+    return F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
 
 
 def _escape_xml(text: Column) -> Column:
-    return _rewrite(
-        text,
-        _XML_UNSAFE,
-        lambda piece: F.format_string("_x%04X_%s", F.ascii(piece), F.substr(piece, F.lit(2))),
-    )
+    plain = F.regexp_replace(text, _XML_LOOKALIKE, "_x005F_")
+    return _rewrite(plain, _XML_UNSAFE, lambda found: F.format_string("_x%04X_", F.ascii(found)))
 
 
 def _unescape_xml(text: Column) -> Column:
-    def restore(piece: Column) -> Column:
-        character = F.decode(F.unhex(F.substring(piece, 3, 4)), "UTF-16BE")
-        return F.concat(character, F.substr(piece, F.lit(8)))
-
-    return _rewrite(text, _XML_CODE + "_", restore)
+    return _rewrite(
+        text, _XML_CODE, lambda code: F.decode(F.unhex(F.substring(code, 3, 4)), "UTF-16BE")
+    )

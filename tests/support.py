@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,7 +13,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dayloom.sources.landing import SCHEMAS
 
@@ -104,3 +104,24 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, data_type="string"
+) -> list:
+    """What a column function gives for each of the values, in order."""
+    rows = spark.createDataFrame(list(enumerate(values)), f"place int, value {data_type}")
+    return [row[1] for row in rows_of(rows.select("place", function(rows.value).alias("result")))]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+# Settings under which even a few rows are spread over many tasks and joined by shuffling.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
