@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.text import strip
 
-_DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+# Only the alphabet is checked here; the cast that follows knows the grammar.
+_DECIMAL_TEXT = r"^[-+.\deE]++\z"
 _WHOLE_TEXT = r"^ *[+-]?\d+ *\z"
 
 # Far above every column's range, and low enough that 10^8 such glitches still add up.

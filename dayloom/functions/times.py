@@ -16,9 +16,10 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_OFFSET_HOURS = r"[+-](?:[01]\d|2[0-3])"
+# Shapes only: the cast or pattern that follows rejects impossible values, and does so faster.
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"\d\d:\d\d:\d\d"
+_OFFSET_HOURS = r"[+-][01]\d"
 
 # Zone names in the exports and their offsets. Spark itself would take BST for a Pacific zone.
 ZONE_OFFSETS = {"Z": 0, "GMT": 0, "UTC": 0, "BST": HOUR}
@@ -107,7 +108,7 @@ def iso_date(text: Column) -> Column:
 def calendar_day(text: Column | str) -> Column:
     """The day of a date that may be padded and followed by a time. No zone applies."""
     trimmed = strip(text)
-    day = F.substring(trimmed, 1, 10).try_cast("date")
+    day = F.to_date(trimmed.try_cast("timestamp_ntz"))
     return F.when(_fits(trimmed, f"{_DATE}(?:[ T]{_TIME})?"), day)
 
 

@@ -27,6 +27,13 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def where_known(rows: DataFrame, *costly: str) -> DataFrame:
+    """The rows in which none of some costly columns is null; see :func:`computed_once`."""
+    for name in costly:
+        rows = computed_once(rows, name, rows[name]).where(f"{name} IS NOT NULL")
+    return rows
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Rename every column to snake case; fail if two columns would get one name."""
     names = [normalize_name(name) for name in rows.columns]

@@ -125,6 +125,9 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    def field(self, name: str) -> Field:
+        return next(field for field in self.fields if field.name == name)
+
     def versioned_by(self, **columns: str) -> TableSpec:
         """The same table, also storing where each row came from: column names with their types."""
         version = tuple(Field(name, data_type) for name, data_type in columns.items())
@@ -161,6 +164,10 @@ def with_reasons(
     return staged.withColumn("reasons", reasons).drop("_has_parent")
 
 
+def accepted_rows(checked: DataFrame) -> DataFrame:
+    return checked.where("reasons = ''")
+
+
 def rejected_rows(checked: DataFrame) -> DataFrame:
     return checked.where("reasons <> ''")
 
@@ -168,7 +175,7 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 def standing_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:
     """The last accepted row of each key, with its values still as staged."""
     columns = dict.fromkeys([*names(spec.fields), *spec.order])
-    accepted = checked.where("reasons = ''").select(*columns)
+    accepted = accepted_rows(checked).select(*columns)
     return last_per_key(accepted, spec.key_names, spec.order) if spec.order else accepted
 
 

@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.operators.columns import quoted
 
+_SHORT_LIST = 1_000
+_FEW_ROWS = 100_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes first by ``order`` in each group. Null keys form a group.
 
     This is an aggregate, so each task sends on at most one row per key, and it works on streams.
     """
-    return _one_per_key(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last by ``order`` in each group; see :func:`first_per_key`."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, "max_by")
 
 
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    values = F.struct(*(quoted(name) for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*map(quoted, rows.columns))
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+    values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    picked = rows.groupBy(*keys).agg(
+        F.expr(f"{pick}(struct({values}), struct({', '.join(order)})) AS _row")
+    )
+    return picked.selectExpr(
+        *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns)
+    )
 
 
 def keep_least(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -43,6 +45,23 @@ def keep_least(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return rows.withColumn("_least", least).where(F.col(column) == F.col("_least")).drop("_least")
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that is also in ``listed``.
+
+    A short list becomes a plain filter, which runs before any costly column is computed and lets
+    the scan skip files. A longer one is joined.
+    """
+    values = listed.select(column).take(_SHORT_LIST + 1)
+    if len(values) > _SHORT_LIST:
+        return lookup(rows, listed, [column], "left_semi")
+    return rows.where(F.col(column).isin([value for (value,) in values]))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Have a stored table broadcast in joins if its rows, which must be narrow, prove to be few."""
+    return F.broadcast(stored) if stored.count() <= _FEW_ROWS else stored
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a table with few rows per key.
 

@@ -10,7 +10,7 @@ from dayloom.operators.columns import union_all
 from dayloom.operators.constraints import Number, TableSpec
 from dayloom.plans.health import loads, records
 from dayloom.plans.health.tables import HEALTH_TABLES, table_group
-from dayloom.session import in_parallel, materialize
+from dayloom.session import materialize, together
 from dayloom.sinks.lake import Lake
 from dayloom.sources.documents import problems, readable
 from dayloom.sources.landing import Landing
@@ -98,10 +98,10 @@ def health_export_load(
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
     catalogue = landing.table("metric_catalogue")
     elements = parse_exports(landing, lake, RECORD, SUMMARY)
-    raw, summaries = in_parallel(
+    raw, summaries = together(
         spark,
-        lambda store: store(),
-        (lambda: store_records(elements, catalogue, lake), lambda: store_summaries(elements, lake)),
+        lambda: store_records(elements, catalogue, lake),
+        lambda: store_summaries(elements, lake),
     )
     ranked = records.rank_sources(records.enrich(raw), landing.table("source_ranks"))
     loads.stage_all(lake, ranked, summaries, catalogue, EXPORT, "record_no", "summary_no")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dayloom.functions.numbers import decimal_number, exact
 from dayloom.functions.text import strip
 from dayloom.functions.times import HOUR, month_text, seconds_between, wall_clock
-from dayloom.operators.keyed import lookup
+from dayloom.operators.columns import where_known
+from dayloom.operators.keyed import keep_listed, lookup
 from dayloom.operators.ordered import sum_before
 from dayloom.plans.health.records import (
     best_source_rows,
@@ -84,8 +85,7 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     day = ["subject_id", "metric", "date"]
     kinds = landing.table("metric_catalogue").where("agg_kind IN ('sum', 'mean')")
     figures = materialize(
-        enriched_records(landing)
-        .dropna(subset=["date", "source_name"])
+        where_known(enriched_records(landing), "date", "source_name")
         .join(kinds, "metric")
         .groupBy(*day, "agg_kind", "source_name")
         .agg(F.sum(exact(F.col("value"))).alias("total"), F.count("*").alias("samples"))
@@ -113,7 +113,7 @@ def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The median lag is exact. It is read off a count per distinct lag, so no task sorts a month.
     """
-    timed = enriched_records(Landing(spark, data_dir)).dropna(subset=["created_at", "started_at"])
+    timed = where_known(enriched_records(Landing(spark, data_dir)), "created_at", "started_at")
     group = ["metric", "month"]
     lags = timed.groupBy(
         "metric",
@@ -141,7 +141,7 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate everyone's monthly 5th, 50th and 95th percentile of each averaged metric."""
     landing = Landing(spark, data_dir)
     averaged = landing.table("metric_catalogue").where("agg_kind = 'mean'")
-    best = best_source_rows(ranked_records(landing).join(averaged, "metric", "left_semi"))
+    best = best_source_rows(keep_listed(ranked_records(landing), averaged, "metric"))
     bands = (
         best.where(decimal_number("original_value").isNotNull())
         .groupBy("metric", month_text("date").alias("month"))
@@ -159,7 +159,7 @@ def coverage_sketches(enriched: DataFrame) -> DataFrame:
     """Per metric and month, the record count and a mergeable sketch of the person-hours covered."""
     person_hour = F.xxhash64("subject_id", F.floor(F.unix_seconds("started_at") / HOUR))
     return (
-        enriched.where("started_at IS NOT NULL")
+        where_known(enriched, "started_at")
         .groupBy("metric", month_text("started_at").alias("period"))
         .agg(
             F.count("*").alias("records"),

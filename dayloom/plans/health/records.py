@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from dayloom.functions.numbers import decimal_number
 from dayloom.functions.text import strip, suffix_after
 from dayloom.functions.times import iso_date, offset_instant, wall_clock
-from dayloom.operators.columns import drop_sparse_rows
-from dayloom.operators.keyed import lookup
+from dayloom.operators.columns import drop_sparse_rows, where_known
+from dayloom.operators.keyed import keep_listed, lookup
 from dayloom.operators.sampling import sample_per_key
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
@@ -43,8 +43,7 @@ def metric_of(record_type: Column | str) -> Column:
 
 def catalogued(records: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The records whose ``metric``, which is added, is in the catalogue."""
-    named = records.withColumn("metric", metric_of("record_type"))
-    return named.join(catalogue.select("metric"), "metric", "left_semi")
+    return keep_listed(records.withColumn("metric", metric_of("record_type")), catalogue, "metric")
 
 
 def usable_records(landed: DataFrame, catalogue: DataFrame, only: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +80,7 @@ def enrich(records: DataFrame) -> DataFrame:
 
 def rank_sources(enriched: DataFrame, ranks: DataFrame) -> DataFrame:
     """The dated records of ranked sources, with their ``source_rank``; 1 is the most trusted."""
-    return enriched.where("date IS NOT NULL").join(ranks, "source_name")
+    return where_known(enriched, "date").join(ranks, "source_name")
 
 
 def best_source_rows(ranked: DataFrame) -> DataFrame:

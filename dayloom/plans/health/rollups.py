@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dayloom.functions.numbers import exact, in_units, two_places
 from dayloom.functions.text import suffix_after
 from dayloom.functions.times import HOUR, MINUTE, seconds_between
-from dayloom.operators.keyed import first_per_key, keep_least, last_per_key
+from dayloom.operators.keyed import first_per_key, keep_least, keep_listed, last_per_key
 from dayloom.plans.health.records import SUMMARY_MEASURES
 
 SUBJECT = ("subject_id",)
@@ -134,7 +134,7 @@ def daily_activity(
 def mean_totals(ranked: DataFrame, catalogue: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Totals of the metrics that the catalogue averages by day, with their table and column."""
     averaged = catalogue.where("grain = 'day' AND agg_kind = 'mean'")
-    totals = best_totals(ranked.join(averaged, "metric", "left_semi"), keys)
+    totals = best_totals(keep_listed(ranked, averaged, "metric"), keys)
     return totals.join(averaged, "metric").select(
         *keys, "date", "table_group", "output_column", "samples", "total"
     )

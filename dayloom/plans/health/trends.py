@@ -42,7 +42,7 @@ def sleep_table(landing: Landing) -> DataFrame:
 
 def resting_heart_rates(landing: Landing) -> DataFrame:
     """The days of the fitness table that have an ``avg_resting_hr``."""
-    (field,) = (field for field in FITNESS.values if field.name == "avg_resting_hr")
+    field = FITNESS.field("avg_resting_hr")
     catalogue = landing.table("metric_catalogue").where(F.col("output_column") == field.name)
     totals = rollups.mean_totals(ranked_records(landing), catalogue)
     return conform(rollups.daily_means(totals, [field.name]), [*DAY_KEY, field])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dayloom.functions.times import DAY, seconds_between
 from dayloom.operators.keyed import last_per_key
 from dayloom.plans.health.trends import sleep_table
-from dayloom.plans.journal.entries import landed_entries, mood_table
+from dayloom.plans.journal.entries import landed_entries, mood_scores
 from dayloom.plans.journal.tables import MOOD
 from dayloom.sources.landing import Landing
 
@@ -43,5 +43,5 @@ def with_last_night(moods: DataFrame, nights: DataFrame) -> DataFrame:
 def mood_after_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every mood entry with the person's most recent night of sleep."""
     landing = Landing(spark, data_dir)
-    moods = mood_table(landed_entries(landing))
+    moods = mood_scores(landed_entries(landing))
     return with_last_night(moods, sleep_table(landing))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.text import folded
 from dayloom.operators.constraints import conform
-from dayloom.operators.keyed import lookup
-from dayloom.plans.journal.entries import TAG_SEPARATOR, landed_entries, mood_table, tags_of
+from dayloom.operators.keyed import broadcast_if_small, lookup
+from dayloom.plans.journal.entries import TAG_SEPARATOR, landed_entries, mood_scores, tags_of
 from dayloom.plans.journal.tables import MOOD, TAG
 from dayloom.session import materialize
 from dayloom.sources.landing import Landing
@@ -33,14 +33,15 @@ class Journal(NamedTuple):
 
 
 def scored_entries(clean: DataFrame) -> DataFrame:
-    return mood_table(clean).where(VALID_SCORE).select(*MOMENT, "mood_score")
+    return mood_scores(clean).where(VALID_SCORE)
 
 
 def scored_journal(clean: DataFrame) -> Journal:
     """Entries with their tags as loaded, ignoring case, padding and repeats."""
-    entries = materialize(scored_entries(clean))
+    clean = materialize(clean.drop("note_title", "note"))
+    entries = scored_entries(clean)
     pieces = clean.select(*MOMENT, F.explode(tags_of("activities")).alias("activities"))
-    loaded = conform(pieces, [TAG.key[0], *TAG.values])
+    loaded = conform(pieces, [*MOOD.key, TAG.field("activities")])
     tags = loaded.select(*MOMENT, folded("activities").alias("tag")).where("tag <> ''").distinct()
     return Journal(entries, lookup(tags, entries, MOMENT, "inner"))
 
@@ -80,8 +81,8 @@ def frequent_sets(tags: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataF
     )
     # Half an entry less keeps the miner's own rounding from moving the threshold.
     support = (needed - 0.5) / max(baskets.count(), needed)
-    sets = materialize(FPGrowth(itemsCol="basket", minSupport=support).fit(baskets).freqItemsets)
-    by_rarest_tag = (
+    sets = FPGrowth(itemsCol="basket", minSupport=support).fit(baskets).freqItemsets
+    by_rarest_tag = materialize(
         sets.select(F.sort_array("items").alias("items"), F.explode("items").alias("tag"))
         .join(common, "tag")
         .groupBy("items")
@@ -90,8 +91,9 @@ def frequent_sets(tags: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataF
     habits = baskets.groupBy("subject_id", "basket").agg(
         F.count("*").alias("entries"), F.sum("mood_score").alias("score")
     )
+    by_any_tag = habits.withColumn("tag", F.explode("basket"))
     return (
-        lookup(habits.withColumn("tag", F.explode("basket")), by_rarest_tag, ["tag"], "inner")
+        lookup(by_any_tag, broadcast_if_small(by_rarest_tag), ["tag"], "inner")
         .where("size(array_except(items, basket)) = 0")
         .groupBy("items")
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayloom.operators.constraints import Field, conform, rejected_rows, with_reasons
+from dayloom.operators.constraints import Field, accepted_rows, conform, rejected_rows, with_reasons
 from dayloom.operators.intervals import label_runs
 from dayloom.operators.keyed import last_per_key, lookup
 from dayloom.operators.reconcile import mismatches
@@ -39,7 +39,7 @@ def load_audit(lines: DataFrame) -> DataFrame:
         F.count("*").alias("staged"), F.expr("count_if(reasons <> '') AS rejected")
     )
     standing = conform(
-        _last_in_each_export(checked.where("reasons = ''")),
+        _last_in_each_export(accepted_rows(checked)),
         [*SPEND.fields, Field("export_no", "int")],
     )
     values = F.struct(*SPEND.value_names)
@@ -121,7 +121,7 @@ def spend_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     """Quarantine the lines that lack a required field, and say if another line stood in for them."""
     checked = with_reasons(landed_lines(Landing(spark, data_dir), "date_text"), SPEND)
     rejected = Lake(spark, lake_dir).quarantine(SPEND.name).overwrite(rejected_rows(checked))
-    loaded = checked.where("reasons = ''").selectExpr(*TRANSACTION, "true AS loaded").distinct()
+    loaded = accepted_rows(checked).selectExpr(*TRANSACTION, "true AS loaded").distinct()
     return lookup(rejected, loaded, TRANSACTION).selectExpr(
         "row_id",
         *EXPORT,

@@ -11,7 +11,7 @@ from dayloom.operators.constraints import as_loaded, names
 from dayloom.operators.keyed import last_per_key, lookup
 from dayloom.plans.video import feeds, history
 from dayloom.plans.video.tables import ACTIVITY
-from dayloom.session import in_parallel, materialize
+from dayloom.session import materialize, together
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 
@@ -74,7 +74,7 @@ def clean_sources(landing: Landing) -> list[DataFrame]:
     def from_history() -> DataFrame:
         return materialize(history.activity_log(history.landed_events(landing)))
 
-    log, listed = in_parallel(landing.spark, lambda read: read(), (from_history, from_feeds))
+    log, listed = together(landing.spark, from_history, from_feeds)
     return [log, *listed]
 
 

@@ -14,7 +14,7 @@ from dayloom.functions.text import defang_urls, empty_to_null, escape_formula
 from dayloom.functions.times import HOUR, parse_instant, seconds_between
 from dayloom.operators.columns import flatten_structs, normalize_columns, quoted
 from dayloom.operators.keyed import lookup
-from dayloom.session import in_parallel, materialize
+from dayloom.session import materialize
 from dayloom.sinks.lake import Lake
 from dayloom.sources import pages
 from dayloom.sources.landing import Landing
@@ -29,7 +29,7 @@ FRESH_FOR_SECONDS = 48 * HOUR
 # Thumbnail sizes, largest first.
 THUMBNAILS = ("maxres", "standard", "high", "medium", "default")
 
-_PAGE = "struct<nextPageToken: string, items: array<variant>>"
+_PAGE = "struct<nextPageToken: string, items: array<struct<kind: string>>>"
 _ITEM = (
     "struct<kind: string, id: string, snippet: struct<publishedAt: string, title: string,"
     " description: string, resourceId: struct<videoId: string, channelId: string>,"
@@ -47,15 +47,15 @@ class Feeds(NamedTuple):
 
 
 def collect_feeds(responses: DataFrame, feeds: Sequence[str] = VIDEO_FEEDS) -> Feeds:
-    """Parse each page once, and find the copy of each person's feed that counts."""
+    """Check each page once, and find the copy of each person's feed that counts."""
     responses = responses.where(F.col("feed").isin(*feeds))
     read = responses.where(F.col("page_no") <= pages.MAX_LINKED_PAGES)
     answers = materialize(
-        pages.page_answers(read, json_object(F.col("body"), _PAGE)).selectExpr(
+        pages.page_answers(read, json_object(F.col("body"), _PAGE), "body").selectExpr(
             *SYNC,
             "page_no",
             "fetched_at",
-            "transform(content.items, item -> to_json(item)) AS items",
+            "body",
             "coalesce(array_size(content.items), 0) AS entries",
             f"page_no = {pages.MAX_LINKED_PAGES} OR coalesce(content.nextPageToken, '') = ''"
             " AS is_last",
@@ -71,7 +71,7 @@ def feed_items(feed_pages: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*FEED).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     items = (
         feed_pages.withColumn("before", F.coalesce(F.sum("entries").over(earlier), F.lit(0)))
-        .select(*SYNC, "before", F.posexplode("items"))
+        .select(*SYNC, "before", F.posexplode(F.from_json("body", "items array<string>").items))
         .where(F.col("col").startswith("{") & (leaf_count(F.col("col")) >= MIN_LEAVES))
         .withColumn("item", json_object(F.col("col"), _ITEM))
         .selectExpr(*FEED, "int(before + pos + 1) AS item_no", "sync_no", "item.*")
@@ -147,7 +147,7 @@ def extract(landing: Landing, lake: Lake) -> DataFrame:
     for feed in VIDEO_FEEDS:
         own = items.where(F.col("feed") == feed)
         writes |= {lake.raw(f"video_{feed}"): own, lake.archive(f"video_{feed}", "parquet"): own}
-    in_parallel(lake.spark, lambda dataset: dataset.overwrite(writes[dataset]), writes)
+    lake.overwrite_all(writes)
     return items
 
 

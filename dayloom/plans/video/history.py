@@ -9,7 +9,7 @@ from dayloom.functions.links import VideoSite, channel_id_in, content_id_in
 from dayloom.functions.text import decode_entities, empty_to_null, first_match, strip
 from dayloom.functions.times import parse_instant
 from dayloom.plans.video.tables import ACTIVITY
-from dayloom.session import in_parallel, materialize
+from dayloom.session import materialize, together
 from dayloom.sinks.lake import Lake
 from dayloom.sources import html_cells
 from dayloom.sources.landing import Landing
@@ -91,14 +91,11 @@ def landed_events(landing: Landing) -> DataFrame:
 def extract(landing: Landing, lake: Lake) -> DataFrame:
     """Write the wanted events to the raw zone and the archive, and log how many were dropped."""
     events = materialize(read_events(history_cells(landing)))
-    raw, _, dropped = in_parallel(
+    raw, _, dropped = together(
         lake.spark,
-        lambda step: step(),
-        (
-            lambda: lake.raw("video_history").overwrite(wanted(events)),
-            lambda: lake.archive("video_history").overwrite(wanted(events)),
-            events.where("activity_type IS NULL").count,
-        ),
+        lambda: lake.raw("video_history").overwrite(wanted(events)),
+        lambda: lake.archive("video_history").overwrite(wanted(events)),
+        events.where("activity_type IS NULL").count,
     )
     lake.log("video_history").add(dropped_cells=dropped)
     return raw

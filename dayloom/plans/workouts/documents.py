@@ -15,7 +15,7 @@ from dayloom.operators.keyed import first_per_key
 from dayloom.operators.reconcile import with_differences
 from dayloom.operators.sampling import sample_per_key
 from dayloom.plans.workouts.tables import EVENT, METRICS
-from dayloom.session import in_parallel, materialize
+from dayloom.session import materialize
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 
@@ -130,11 +130,12 @@ def clean_workouts(landing: Landing) -> DataFrame:
 
 def extract(landing: Landing, lake: Lake) -> None:
     responses = landing.spread("workout_responses")
-    writes = (
-        (lake.raw("workout_documents"), full_documents(responses)),
-        (lake.quarantine("workout_responses"), unreadable_responses(responses)),
+    lake.overwrite_all(
+        {
+            lake.raw("workout_documents"): full_documents(responses),
+            lake.quarantine("workout_responses"): unreadable_responses(responses),
+        }
     )
-    in_parallel(lake.spark, lambda write: write[0].overwrite(write[1]), writes)
 
 
 def transform(lake: Lake) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -99,3 +99,8 @@ def in_parallel(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)

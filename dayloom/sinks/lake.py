@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from dayloom.operators.columns import union_all
 from dayloom.operators.constraints import (
     TableSpec,
     conform,
@@ -14,8 +14,8 @@ from dayloom.operators.constraints import (
     standing_rows,
     with_reasons,
 )
-from dayloom.operators.merge import ADDED, OUTDATED, UNCHANGED, UPDATED
-from dayloom.session import configure, fresh_folder, in_parallel, materialize
+from dayloom.operators.merge import OUTDATED, UNCHANGED, UPDATED
+from dayloom.session import configure, fresh_folder, in_parallel, materialize, together
 from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.log import Log
 from dayloom.sinks.table import Table
@@ -57,6 +57,10 @@ class Lake:
     def log(self, *name: str) -> Log:
         return Log(self.spark, self.folder("logs", *name))
 
+    def overwrite_all(self, contents: Mapping[Dataset, DataFrame]) -> list[DataFrame]:
+        """Overwrite several datasets at once, and return their rows as read back."""
+        return in_parallel(self.spark, lambda each: each.overwrite(contents[each]), contents)
+
     def check(
         self, spec: TableSpec, staged: DataFrame, rules: Mapping[str, Column] | None = None
     ) -> DataFrame:
@@ -73,34 +77,43 @@ class Lake:
         of the others per key is made to fit the declared types and upserted. The ``loads`` log
         gets the counts, including how many values were clamped or cut.
         """
-        table = self.table(spec)
+        table, quarantine = self.table(spec), self.quarantine(spec.name)
+        table.create()
         checked = self.check(spec, staged, rules)
+        standing = standing_rows(checked, spec)
+        if spec.order or spec.parent:
+            standing = materialize(standing)
 
         def set_aside() -> dict:
-            counts = checked.selectExpr("count(*) AS staged", "count_if(reasons <> '') AS rejected")
-            tally = counts.first()
-            if tally.rejected:
-                self.quarantine(spec.name).overwrite(rejected_rows(checked))
+            tally = _tally(checked, standing, spec)
+            if tally["rejected"]:
+                quarantine.overwrite(rejected_rows(checked))
             else:
-                self.quarantine(spec.name).clear(checked.schema)
-            return tally.asDict()
-
-        def store() -> dict:
-            standing = standing_rows(checked, spec)
-            if spec.order or spec.parent:
-                standing = materialize(standing)
-            changes = table.upsert(conform(standing, spec.fields))
-            counts = {change: changes[change] for change in (ADDED, UPDATED, UNCHANGED, OUTDATED)}
-            return {**counts, "overflows": _overflow_counts(standing, spec)}
-
-        refused, stored = in_parallel(self.spark, lambda step: step(), (set_aside, store))
-        self.log("loads").add(table_name=spec.name, **refused, **stored)
+                quarantine.clear(checked.schema)
+            return tally
+
+        tally, changes = together(
+            self.spark, set_aside, lambda: table.upsert(conform(standing, spec.fields))
+        )
+        known = {change: changes[change] for change in (UPDATED, UNCHANGED, OUTDATED)}
+        added = tally.pop("standing") - sum(known.values())
+        self.log("loads").add(table_name=spec.name, **tally, added=added, **known)
         return table.read()
 
 
-def _overflow_counts(standing: DataFrame, spec: TableSpec) -> dict[str, int]:
+def _tally(checked: DataFrame, standing: DataFrame, spec: TableSpec) -> dict:
+    """The staged, rejected and standing rows, and the overflows per column, in a single job."""
     limited = [field for field in spec.values if field.overflow_kind]
-    if not limited:
-        return {}
-    counts = standing.agg(*(F.expr(f"count_if({field.overflows()})") for field in limited)).first()
-    return {field.name: count for field, count in zip(limited, counts) if count}
+    flags = union_all(
+        [
+            checked.selectExpr("true AS _staged", "reasons <> '' AS _rejected"),
+            standing.selectExpr(
+                "true AS _standing", *(f"{field.overflows()} AS {field.name}" for field in limited)
+            ),
+        ]
+    )
+    staged, rejected, kept, *overflows = flags.selectExpr(
+        *(f"count_if({name})" for name in flags.columns)
+    ).first()
+    by_column = {field.name: count for field, count in zip(limited, overflows) if count}
+    return {"staged": staged, "rejected": rejected, "standing": kept, "overflows": by_column}

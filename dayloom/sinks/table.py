@@ -42,42 +42,45 @@ class Table:
         """The stored rows; none if the table is missing."""
         return self.dataset.read(partitions, self.spec.schema)
 
-    def partition_sizes(self, rows: DataFrame) -> Counter[str]:
-        """How many of ``rows`` fall in each partition."""
-        return Counter(dict(rows.groupBy(self._partition()).count().collect()))
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in."""
+        return [partition for (partition,) in rows.select(self._partition()).distinct().collect()]
 
     def upsert(self, batch: DataFrame) -> Counter[str]:
-        """Insert or replace rows that are unique by key, and count them by what they changed.
+        """Insert or replace rows that are unique by key; count those of known keys by their change.
 
         A partition in which nothing is added or updated is not rewritten.
         """
-        self.create()
         key, version = self.spec.key_names, names(self.spec.version)
         if not self.dataset.partitions():
             self.rewrite((), batch)
-            return Counter({ADDED: self.read().count()})
-
-        changes = with_change(batch, self.read(self.partition_sizes(batch)), key, version)
-        counts, touched = Counter(), set()
-        for partition, change, rows in changes.groupBy(self._partition(), "change").count().collect():
-            counts[change] += rows
-            if change in (ADDED, UPDATED):
-                touched.add(partition)
+            return Counter()
+
+        changes = with_change(batch, self.read(self.partitions_of(batch)), key, version)
+        groups = changes.groupBy(self._partition(), "change").count().collect()
+        touched = {partition for partition, change, _ in groups if change in (ADDED, UPDATED)}
         if touched:
             news = batch.where(self._partition().isin(touched))
             self.rewrite(touched, upsert(self.read(touched), news, key, version))
-        return counts
-
-    def replace_groups(self, groups: DataFrame, on: Sequence[str], rows: DataFrame) -> None:
+        known = (Counter({change: rows}) for _, change, rows in groups if change != ADDED)
+        return sum(known, Counter())
+
+    def replace_groups(
+        self,
+        groups: DataFrame,
+        on: Sequence[str],
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+    ) -> None:
         """Put ``rows`` in the place of all stored rows that match a row of ``groups``.
 
-        A group may so end up with fewer rows or none. ``on`` must determine the partition.
+        A group may so end up with fewer rows or none. ``on`` must determine the partition; a caller
+        that already knows the groups' ``partitions`` saves a pass by giving them.
         """
-        self.create()
-        touched = self.partition_sizes(groups)
-        if touched:
-            kept = self.read(touched).join(groups, list(on), "left_anti")
-            self.rewrite(touched, kept.unionByName(rows.select(*kept.columns)))
+        partitions = self.partitions_of(groups) if partitions is None else partitions
+        if partitions:
+            kept = self.read(partitions).join(groups, list(on), "left_anti")
+            self.rewrite(partitions, kept.unionByName(rows.select(*kept.columns)))
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of any other that they fall in."""

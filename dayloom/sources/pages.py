@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.operators.columns import computed_once
+from dayloom.operators.columns import where_known
 from dayloom.operators.keyed import first_per_key, last_per_key, lookup
 
 FEED = ["subject_id", "feed"]
@@ -17,13 +17,12 @@ MAX_LINKED_PAGES = 200
 COMPLETE, EMPTY, FAILED = "complete", "empty", "failed"
 
 
-def page_answers(responses: DataFrame, content: Column) -> DataFrame:
+def page_answers(responses: DataFrame, content: Column, *keep: str) -> DataFrame:
     """Each page's first successful response whose body gives a non-null ``content``."""
-    successful = responses.where("http_status = 200 AND page_no >= 1")
-    parsed = computed_once(successful, "content", content).select(
-        *SYNC, "page_no", "response_id", "fetched_at", "content"
+    parsed = responses.where("http_status = 200 AND page_no >= 1").select(
+        *SYNC, "page_no", "response_id", "fetched_at", content.alias("content"), *keep
     )
-    return first_per_key(parsed.where("content IS NOT NULL"), [*SYNC, "page_no"], ["response_id"])
+    return first_per_key(where_known(parsed, "content"), [*SYNC, "page_no"], ["response_id"])
 
 
 def sync_outcomes(responses: DataFrame, answers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from dayloom.session import in_parallel, materialize
+from dayloom.session import materialize, together
 from dayloom.sinks.table import Table
 
 
@@ -22,11 +22,16 @@ def refresh_groups(
 
     ``reduce`` leaves one row per fact and must not mind seeing a row twice, as a minimum or a
     maximum doesn't. Replaying a batch, even one that stopped between the two writes, is then safe.
+    The two tables must be partitioned alike.
     """
+    partitions = facts.partitions_of(arrived)
+    if not partitions:
+        return
     touched = arrived.select(*group).distinct()
-    known = facts.read(facts.partition_sizes(arrived)).join(touched, list(group), "left_semi")
+    known = facts.read(partitions).join(touched, list(group), "left_semi")
     current = materialize(reduce(known.unionByName(arrived)))
-    writes = {facts: current, summary: summarise(current)}
-    in_parallel(
-        arrived.sparkSession, lambda table: table.replace_groups(touched, group, writes[table]), writes
+    together(
+        arrived.sparkSession,
+        lambda: facts.replace_groups(touched, group, current, partitions),
+        lambda: summary.replace_groups(touched, group, summarise(current), partitions),
     )

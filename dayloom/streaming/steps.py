@@ -32,7 +32,7 @@ def maintain_hourly_steps(
     day, source_hour = _DAY_WINNERS.key_names, [*LIVE_STEPS.key_names, _RANK.name]
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        months = hours.partition_sizes(changed)
+        months = hours.partitions_of(changed)
         if not months:
             return
         contenders = winners.read(months).union(changed.select(*day, _RANK.name))
