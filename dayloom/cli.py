@@ -1,79 +1,137 @@
-"""The command line: list the jobs, run one, or load the warehouse."""
+"""Land life-logging exports, load them into a warehouse, and run reports and models on them."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
 
 from dayloom.jobs import all_jobs
-from dayloom.plans.warehouse.run import WarehouseRun
+from dayloom.plans.health import exports
+from dayloom.plans.health.catalogue import create_lookups
+from dayloom.plans.warehouse.run import WarehouseRun, publish
 from dayloom.plans.warehouse.tables import TABLES
 from dayloom.session import build_session
+from dayloom.sinks.database import Database
 from dayloom.sinks.formats import OPTIONS, write_files
 from dayloom.sinks.lake import Lake
-from dayloom.sources.landing import Landing
+from dayloom.sources.inbox import land_files
+from dayloom.sources.landing import SCHEMAS, Landing
+
+_FOLDERS = {
+    "data": "the folder of landed tables",
+    "lake": "the folder that holds the zones and tables",
+    "inbox": "the folder of export files, with one subfolder per subject id",
+}
+
+
+def _session(given: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(given.conf))
 
 
-def _list_jobs(arguments: argparse.Namespace) -> None:
+def _jobs(given: argparse.Namespace) -> None:
+    """List the jobs."""
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run_job(arguments: argparse.Namespace) -> None:
-    job = all_jobs()[arguments.job]
-    stores = "lake_dir" in inspect.signature(job).parameters
-    result = job(build_session(), arguments.data, **({"lake_dir": arguments.lake} if stores else {}))
-    if arguments.output:
-        write_files(result, arguments.output, arguments.format)
+def _init(given: argparse.Namespace) -> None:
+    """Create the tables that a landing zone lacks."""
+    landing = Landing(_session(given), given.data)
+    create_lookups(landing, given.sources)
+    for name in SCHEMAS:
+        landing.create(name)
+
+
+def _land(given: argparse.Namespace) -> None:
+    """Land the new export files of an inbox."""
+    for table, count in land_files(given.inbox, Landing(_session(given), given.data)).items():
+        print(f"{table}: {count} new")
+
+
+def _run(given: argparse.Namespace) -> None:
+    """Run one job."""
+    job = all_jobs()[given.job]
+    lake = {"lake_dir": given.lake} if "lake_dir" in inspect.signature(job).parameters else {}
+    result = job(_session(given), given.data, **lake)
+    if given.output:
+        write_files(result, given.output, given.format)
     else:
         result.show(truncate=40)
 
 
-def _load_warehouse(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    run = WarehouseRun(Landing(spark, arguments.data), Lake(spark, arguments.lake), arguments.run_id)
-    if arguments.stage is None:
+def _load(given: argparse.Namespace) -> None:
+    """Load all five sources into the warehouse, and validate it."""
+    spark = _session(given)
+    run = WarehouseRun(Landing(spark, given.data), Lake(spark, given.lake), given.run_id)
+    if given.stage is None:
         print(f"run id: {run.run_id}", flush=True)
         run.run()
-    elif arguments.stage in run.stages:
-        run.stages[arguments.stage].run()
+    elif given.stage in run.stages:
+        run.stages[given.stage].run()
     else:
-        raise SystemExit(f"no stage {arguments.stage!r}; choose from {', '.join(run.stages)}")
+        raise SystemExit(f"no stage {given.stage!r}; choose from {', '.join(run.stages)}")
 
 
-def _drop_table(arguments: argparse.Namespace) -> None:
-    Lake(build_session(), arguments.lake).table(TABLES[arguments.table]).drop()
+def _load_exports(given: argparse.Namespace) -> None:
+    """Load the health tables straight from XML files that are too large to land."""
+    spark = _session(given)
+    lake = Lake(spark, given.lake)
+    elements = exports.parse_export_files(given.inbox, lake, exports.RECORD, exports.SUMMARY)
+    exports.load_elements(elements, Landing(spark, given.data), lake)
+
+
+def _publish(given: argparse.Namespace) -> None:
+    """Load the warehouse's tables into a relational database too, and validate them."""
+    spark = _session(given)
+    verdicts = publish(Lake(spark, given.lake), Database(spark, given.url))
+    verdicts.groupBy("status").count().show()
+
+
+def _drop(given: argparse.Namespace) -> None:
+    """Drop one warehouse table."""
+    Lake(_session(given), given.lake).table(TABLES[given.table]).drop()
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dayloom", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    def command(name: str, action: Callable, *folders: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=action.__doc__)
+        options.set_defaults(action=action)
+        for folder in folders:
+            options.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+        return options
 
-    run = commands.add_parser("run", help="run one job")
+    command("jobs", _jobs)
+    init = command("init", _init, "data")
+    init.add_argument("--sources", nargs="+", required=True, help="devices, most trusted first")
+    command("land", _land, "inbox", "data")
+
+    run = command("run", _run, "data")
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="the folder of landed tables")
     run.add_argument("--lake", help="where the job stores things (default: a new folder)")
     run.add_argument("--output", help="a new folder for the result (default: show its first rows)")
     run.add_argument("--format", choices=OPTIONS, default="parquet")
-    run.set_defaults(command=_run_job)
 
-    load = commands.add_parser("load", help="load all sources into the warehouse")
-    load.add_argument("--data", required=True, help="the folder of landed tables")
-    load.add_argument("--lake", required=True)
+    load = command("load", _load, "data", "lake")
     load.add_argument("--run-id", help="give the id of an interrupted run to finish it")
     load.add_argument("--stage", help="run only this stage, such as spend.transform")
-    load.set_defaults(command=_load_warehouse)
-
-    drop = commands.add_parser("drop", help="drop one warehouse table")
-    drop.add_argument("table", choices=TABLES, metavar="table")
-    drop.add_argument("--lake", required=True)
-    drop.set_defaults(command=_drop_table)
+    command("load-exports", _load_exports, "inbox", "data", "lake")
+    command("publish", _publish, "lake").add_argument("--url", required=True, help="a JDBC URL")
+    command("drop", _drop, "lake").add_argument("table", choices=TABLES, metavar="table")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    given = _parser().parse_args(argv)
+    given.action(given)

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = self._hadoop("fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
@@ -22,12 +32,23 @@ class FileSystem:
         found = (status.getPath().getName() for status in self._files.listStatus(path))
         return sorted(name for name in found if not name.startswith("."))
 
+    def count(self, folder: str, pattern: str) -> int:
+        """How many names in a folder match a glob, without fetching each from the JVM."""
+        path = self._path(folder)
+        if not self._files.exists(path):
+            return 0
+        return len(self._files.listStatus(path, self._hadoop("fs.GlobFilter")(pattern)))
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._files.isDirectory(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
+    def usage(self, path: str) -> Usage:
+        """How much a file, or everything under a folder, amounts to."""
+        summary = self._files.getContentSummary(self._path(path))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
@@ -50,3 +71,15 @@ class FileSystem:
     def remove_at_exit(self, own_folder: str) -> None:
         """Have a scratch folder that this application has just made removed when it ends."""
         self._files.deleteOnExit(self._path(own_folder))
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
+
+def write_from_task(folder: str, name: str, text: str) -> None:
+    """Write a file to shared storage from Python code in a task, which has no JVM to go through."""
+    location = folder if "://" in folder else os.path.abspath(folder.removeprefix("file:"))
+    files, path = fs.FileSystem.from_uri(location)
+    files.create_dir(path)
+    with files.open_output_stream(f"{path}/{name}") as stream:
+        stream.write(text.encode())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from dayloom.plans.health.tables import HEALTH_TABLES, table_group
 from dayloom.session import materialize, together
 from dayloom.sinks.lake import Lake
 from dayloom.sources.documents import problems, readable
+from dayloom.sources.inbox import subject_of
 from dayloom.sources.landing import Landing
 from dayloom.sources.xml_exports import read_elements, read_elements_with_children, read_paths
+from dayloom.sources.xml_files import read_split_elements
 
-RECORD, SUMMARY = "Record", "ActivitySummary"
+ROOT, RECORD, SUMMARY = "HealthData", "Record", "ActivitySummary"
 
 # The attributes that are read from each kind of element, by the column that holds them.
 ATTRIBUTES = {
@@ -45,13 +49,33 @@ ATTRIBUTES = {
 }
 
 EXPORT = ["subject_id", "exported_at", "export_id"]
+EXPORTED_TABLES = [
+    spec.versioned_by(exported_at="timestamp", export_id="bigint") for spec in HEALTH_TABLES
+]
 
 
 def parse_exports(landing: Landing, lake: Lake, *tags: str) -> DataFrame:
-    """Parse every export once, quarantine the malformed ones, and give the filled elements."""
-    attributes = {column: name for tag in tags for column, name in ATTRIBUTES[tag].items()}
+    """Parse every landed export once, quarantine malformed ones, and give the filled elements."""
     exports = landing.spread("health_exports")
-    parsed = materialize(read_elements(exports, "xml_text", tags, attributes))
+    return _usable(materialize(read_elements(exports, "xml_text", tags, _attributes(tags))), lake)
+
+
+def parse_export_files(inbox: str, lake: Lake, *tags: str) -> DataFrame:
+    """:func:`parse_exports` for ``<inbox>/<subject_id>/*.xml``, whose files may be of any size."""
+    parsed = read_split_elements(lake.spark, inbox, ROOT, tags, _attributes(tags))
+    identity = {
+        "subject_id": subject_of("path"),
+        "exported_at": F.col("changed_at"),
+        "export_id": F.xxhash64(F.substring_index("path", "/", -2)),
+    }
+    return _usable(parsed.withColumns(identity).where("subject_id IS NOT NULL"), lake)
+
+
+def _attributes(tags: Sequence[str]) -> dict[str, str]:
+    return {column: name for tag in tags for column, name in ATTRIBUTES[tag].items()}
+
+
+def _usable(parsed: DataFrame, lake: Lake) -> DataFrame:
     lake.quarantine("health_exports").overwrite(problems(parsed, EXPORT))
     return readable(parsed).where(F.col("attribute_count") >= records.MIN_FILLED)
 
@@ -69,6 +93,23 @@ def store_summaries(elements: DataFrame, lake: Lake) -> DataFrame:
     return lake.raw("health_export_summaries").overwrite(typed)
 
 
+def load_elements(elements: DataFrame, landing: Landing, lake: Lake) -> list[DataFrame]:
+    """Load the nine health tables from parsed records and summaries, and return the tables.
+
+    A later export repeats the earlier ones, so each export is rolled up alone, and the latest one
+    that has a day or hour supplies its row.
+    """
+    catalogue = landing.table("metric_catalogue")
+    raw, summaries = together(
+        lake.spark,
+        lambda: store_records(elements, catalogue, lake),
+        lambda: store_summaries(elements, lake),
+    )
+    ranked = records.rank_sources(records.enrich(raw), landing.table("source_ranks"))
+    loads.stage_all(lake, ranked, summaries, catalogue, EXPORT, "record_no", "summary_no")
+    return loads.load_staged(lake, EXPORTED_TABLES)
+
+
 def health_export_extract(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -92,22 +133,11 @@ def health_export_load(
 ) -> DataFrame:
     """Load the nine health tables from XML exports, and list every measure that they then hold.
 
-    A later export repeats the earlier ones, so each export is rolled up alone, and the latest one
-    that has a day or hour supplies its row. ``hour`` is -1 for the daily tables.
+    ``hour`` is -1 for the daily tables.
     """
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
-    catalogue = landing.table("metric_catalogue")
-    elements = parse_exports(landing, lake, RECORD, SUMMARY)
-    raw, summaries = together(
-        spark,
-        lambda: store_records(elements, catalogue, lake),
-        lambda: store_summaries(elements, lake),
-    )
-    ranked = records.rank_sources(records.enrich(raw), landing.table("source_ranks"))
-    loads.stage_all(lake, ranked, summaries, catalogue, EXPORT, "record_no", "summary_no")
-
-    specs = [spec.versioned_by(exported_at="timestamp", export_id="bigint") for spec in HEALTH_TABLES]
-    return union_all(map(_measures, specs, loads.load_staged(lake, specs)))
+    loaded = load_elements(parse_exports(landing, lake, RECORD, SUMMARY), landing, lake)
+    return union_all(map(_measures, EXPORTED_TABLES, loaded))
 
 
 def _measures(spec: TableSpec, loaded: DataFrame) -> DataFrame:

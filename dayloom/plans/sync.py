@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.operators.ordered import numbered
 from dayloom.plans.workouts.ingest import WORKOUT_FEED
 from dayloom.session import materialize
+from dayloom.sources.inbox import with_next_ids
 from dayloom.sources.pages import FEED, SYNC
 from dayloom.sources.services import RetryPolicy, Service, walk_feeds
 
@@ -36,8 +36,7 @@ def sync_feeds(
     """
     queues = syncs.repartition(callers, "subject_id").sortWithinPartitions(*FEED)
     walked = walk_feeds(queues, [WORKOUT_FEED], service, policy)
-    answers = numbered(materialize(walked), [], [*SYNC, "page_no", "attempt"])
-    last_id = landed.agg(F.max("response_id")).first()[0] or 0
-    pages = answers.withColumn("response_id", F.col("position") + last_id).select(*landed.columns)
+    answers = with_next_ids(materialize(walked), [*SYNC, "page_no", "attempt"], landed)
+    pages = answers.select(*landed.columns)
     pages.write.mode("append").parquet(folder)
     return pages

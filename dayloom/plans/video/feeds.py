@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from dayloom.session import materialize
 from dayloom.sinks.lake import Lake
 from dayloom.sources import pages
 from dayloom.sources.landing import Landing
-from dayloom.sources.pages import FEED, SYNC
+from dayloom.sources.pages import FEED, SYNC, Feeds
 
 LIKES, SUBSCRIPTIONS, CHANNELS = "likes", "subs", "channels"
 VIDEO_FEEDS = (LIKES, SUBSCRIPTIONS, CHANNELS)
@@ -39,13 +38,6 @@ _ITEM = (
 )
 
 
-class Feeds(NamedTuple):
-    """The outcome of all ``syncs``, and the ``pages`` of each feed's latest complete one."""
-
-    syncs: DataFrame
-    pages: DataFrame
-
-
 def collect_feeds(responses: DataFrame, feeds: Sequence[str] = VIDEO_FEEDS) -> Feeds:
     """Check each page once, and find the copy of each person's feed that counts."""
     responses = responses.where(F.col("feed").isin(*feeds))

@@ -14,7 +14,7 @@ from dayloom.operators.flatten import widen
 from dayloom.operators.keyed import lookup
 from dayloom.plans.workouts import archive
 from dayloom.plans.workouts.documents import MIN_LEAVES, WORKOUT, is_document, readable_responses
-from dayloom.session import materialize
+from dayloom.session import materialize, together
 from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.lake import Lake
 from dayloom.sinks.table import BY_SUBJECT_BLOCK
@@ -37,22 +37,30 @@ _RETRIED = f"({RATE_LIMITED}, {TOKEN_EXPIRED})"
 _WITHOUT_WAITING = RetryPolicy(wait=lambda seconds: None)
 
 
-def list_ids(landing: Landing, lake: Lake) -> DataFrame:
-    """The workout ids in each person's latest unbroken sync. All syncs' outcomes are reported."""
-    responses = landing.table("api_pages").where(F.col("feed") == WORKOUT_FEED)
+def collect_listings(responses: DataFrame) -> pages.Feeds:
+    """The ids on each page of the workout feed. An empty listing counts: all workouts are gone."""
+    responses = responses.where(F.col("feed") == WORKOUT_FEED)
     ids = json_array(F.col("body"), "struct<id: string>").id
     answers = materialize(
         pages.page_answers(responses, ids).withColumns(
             {"entries": F.size("content"), "is_last": F.size("content") < pages.PAGE_SIZE}
         )
     )
-    syncs = lake.report("workout_syncs").overwrite(pages.sync_outcomes(responses, answers))
-    return (
-        pages.latest_pages(answers, syncs.where(F.col("status") != pages.FAILED))
-        .withColumn("activity_id", F.explode(F.array_compact("content")))
+    syncs = pages.sync_outcomes(responses, answers)
+    unbroken = syncs.where(F.col("status") != pages.FAILED)
+    return pages.Feeds(syncs, pages.latest_pages(answers, unbroken))
+
+
+def list_ids(landing: Landing, lake: Lake) -> DataFrame:
+    """Store the workout ids of each person's latest unbroken sync, and every sync's outcome."""
+    listings = collect_listings(landing.table("api_pages"))
+    ids = (
+        listings.pages.withColumn("activity_id", F.explode(F.array_compact("content")))
         .groupBy(*WORKOUT, "sync_no")
         .agg(F.min("page_no").alias("first_page"))
     )
+    writes = {lake.raw("workout_ids"): ids, lake.report("workout_syncs"): listings.syncs}
+    return lake.overwrite_all(writes)[0]
 
 
 def with_recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -103,7 +111,7 @@ def fetch_unseen(
         seen.select(*WORKOUT).distinct(), WORKOUT, "left_anti"
     )
     if service is None:
-        requests = with_recorded_answers(materialize(requests), landing.table("workout_responses"))
+        requests = with_recorded_answers(requests, landing.table("workout_responses"))
         service, policy = recorded_service, policy or _WITHOUT_WAITING
     if callers:
         requests = requests.repartition(callers, *WORKOUT)
@@ -188,15 +196,18 @@ def workout_incremental_ingest(
 
 def _store_documents(lake: Lake, documents: DataFrame) -> None:
     flat = widen(materialize(archive.flattened(documents)))
-    _append_missing(archive.snapshots(lake), flat.withColumn(archive.SNAPSHOT, F.col(archive.FETCHED)))
-    _append_missing(lake.raw("workouts"), flat)
+    snapshot = flat.withColumn(archive.SNAPSHOT, F.col(archive.FETCHED))
+    together(
+        lake.spark,
+        lambda: _append_missing(archive.snapshots(lake), snapshot),
+        lambda: _append_missing(lake.raw("workouts"), flat),
+    )
 
 
 def _append_missing(dataset: Dataset, rows: DataFrame) -> None:
     if dataset.exists():
         rows = rows.join(dataset.read(), archive.DOCUMENT, "left_anti")
-    if not rows.isEmpty():
-        dataset.append(rows, archive.snapshot_name(F.col(archive.FETCHED)))
+    dataset.append(rows, archive.snapshot_name(F.col(archive.FETCHED)))
 
 
 def edited_workouts(responses: DataFrame) -> DataFrame:

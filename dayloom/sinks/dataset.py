@@ -8,6 +8,7 @@ from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dayloom.filesystem import FileSystem
@@ -83,11 +84,12 @@ class Dataset:
         self._publish(_widened(schema, rows.schema), kept | written)
 
     def append(self, rows: DataFrame, partition_by: Column | None = None) -> None:
-        """Add rows. New columns are added to the dataset, and are null in its older rows."""
-        written = self._write(rows, partition_by)
+        """Add rows, and any new columns, which are null in older rows. No rows change nothing."""
+        written = self._write(rows, F.lit("all") if partition_by is None else partition_by)
         schema, folders = self._current()
-        added = {name: folders.get(name, []) + written[name] for name in written}
-        self._publish(_widened(schema, rows.schema), folders | added)
+        if written or schema is None:
+            added = {name: folders.get(name, []) + written[name] for name in written}
+            self._publish(_widened(schema, rows.schema), folders | added)
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or unfinished writes that hold none of the current rows."""
@@ -116,18 +118,19 @@ class Dataset:
             if name.startswith(f"{column}=")
         }
 
+    def _version(self) -> int:
+        return self._files.count(self._pointers, "*.json")
+
     def _current(self) -> tuple[StructType | None, Folders]:
-        pointers = self._files.names(self._pointers)
-        if not pointers:
+        version = self._version()
+        if not version:
             return None, {}
-        pointer = json.loads(self._files.read_text(f"{self._pointers}/{pointers[-1]}"))
+        pointer = json.loads(self._files.read_text(f"{self._pointers}/{version:010}.json"))
         return pointer["schema"] and StructType.fromJson(pointer["schema"]), pointer["folders"]
 
     def _publish(self, schema: StructType | None, folders: Folders) -> None:
-        pointers = self._files.names(self._pointers)
-        number = int(pointers[-1].removesuffix(".json")) + 1 if pointers else 1
         pointer = json.dumps({"schema": schema and schema.jsonValue(), "folders": folders})
-        self._files.create_text(self._pointers, f"{number:010}.json", pointer)
+        self._files.create_text(self._pointers, f"{self._version() + 1:010}.json", pointer)
 
 
 def _widened(stored: StructType | None, added: StructType) -> StructType:

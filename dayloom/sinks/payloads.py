@@ -6,12 +6,11 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from dayloom.filesystem import FileSystem
+from dayloom.filesystem import FileSystem, write_from_task
 
 MAX_RECORDS = 500
 
@@ -61,10 +60,7 @@ class FolderReceiver:
     folder: str
 
     def __call__(self, payload_id: str, payload: str) -> bool:
-        files, folder = fs.FileSystem.from_uri(self.folder)
-        files.create_dir(folder)
-        with files.open_output_stream(f"{folder}/{payload_id}.json") as stream:
-            stream.write(payload.encode())
+        write_from_task(self.folder, f"{payload_id}.json", payload)
         return True
 
     def records(self, spark: SparkSession, record_schema: StructType) -> DataFrame:

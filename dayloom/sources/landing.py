@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.filesystem import FileSystem
@@ -75,8 +77,14 @@ class Landing:
         """
         rows, path = self.table(name), self.path(name)
         cores = self.spark.sparkContext.defaultParallelism
-        size = FileSystem(self.spark, path).size(path)
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks < 2 or 2 * size >= cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= tasks:
+        usage = FileSystem(self.spark, path).usage(path)
+        tasks = min(cores, usage.bytes // _BYTES_WORTH_A_TASK)
+        if tasks <= usage.files or 2 * usage.bytes >= cores * _ROW_GROUP_BYTES:
             return rows
         return rows.repartition(tasks, rows.columns[0])
+
+    def create(self, name: str, rows: Sequence[tuple] = ()) -> None:
+        """Create a table with its first few rows, unless it exists."""
+        path = self.path(name)
+        if not FileSystem(self.spark, path).exists(path):
+            self.spark.createDataFrame(list(rows), SCHEMAS[name]).repartition(1).write.parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ MAX_LINKED_PAGES = 200
 COMPLETE, EMPTY, FAILED = "complete", "empty", "failed"
 
 
+class Feeds(NamedTuple):
+    """The outcome of all ``syncs``, and the ``pages`` of each feed's latest usable one."""
+
+    syncs: DataFrame
+    pages: DataFrame
+
+
 def page_answers(responses: DataFrame, content: Column, *keep: str) -> DataFrame:
     """Each page's first successful response whose body gives a non-null ``content``."""
     parsed = responses.where("http_status = 200 AND page_no >= 1").select(

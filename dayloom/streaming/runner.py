@@ -24,21 +24,17 @@ def landed_stream(landing: Landing, lake: Lake, name: str, batches: int = BATCHE
     A folder of files is followed where it is. A table that is a single file can't be followed, so
     it is cut into files in the lake, once.
     """
-    folder, files = landing.path(name), len(landing.table(name).inputFiles())
-    if not FileSystem(landing.spark, folder).is_folder(folder):
-        folder, files = _cut_into_files(landing, lake, name, batches)
+    folder = landing.path(name)
+    storage = FileSystem(landing.spark, folder)
+    files, size = storage.usage(folder)
+    if not storage.is_folder(folder):
+        files, pieces = batches * math.ceil(size / batches / _FILE_BYTES), lake.raw(f"{name}_pieces")
+        if not pieces.exists():
+            rows = landing.table(name)
+            pieces.overwrite(rows.repartitionByRange(files, rows.columns[0]))
+        (folder,) = pieces.folders()
     reader = landing.spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches) or 1).parquet(folder)
-
-
-def _cut_into_files(landing: Landing, lake: Lake, name: str, batches: int) -> tuple[str, int]:
-    pieces = lake.raw(f"{name}_pieces")
-    if not pieces.exists():
-        rows, path = landing.table(name), landing.path(name)
-        per_batch = math.ceil(FileSystem(lake.spark, path).size(path) / batches / _FILE_BYTES)
-        pieces.overwrite(rows.repartitionByRange(batches * per_batch, rows.columns[0]))
-    (folder,) = pieces.folders()
-    return folder, len(pieces.read().inputFiles())
+    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
 
 
 def for_each_batch(

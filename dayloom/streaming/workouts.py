@@ -42,7 +42,8 @@ def maintain_new_workouts(responses: DataFrame, seen: DataFrame, lake: Lake) ->
     table, ledger = lake.table(NEW_WORKOUTS), open_ledger(seen, lake)
 
     def apply(firsts: DataFrame, batch_id: int) -> None:
-        table.replace_groups(firsts, WORKOUT, firsts.where(F.col("field_count") >= MIN_LEAVES))
+        blocks, full = table.partitions_of(firsts), F.col("field_count") >= MIN_LEAVES
+        table.replace_groups(firsts, WORKOUT, firsts.where(full), blocks)
         entries = firsts.selectExpr(
             "subject_id",
             "string(activity_id)",
@@ -50,7 +51,7 @@ def maintain_new_workouts(responses: DataFrame, seen: DataFrame, lake: Lake) ->
             f"IF(field_count >= {MIN_LEAVES}, 'stored', 'sparse') AS state",
             "field_count",
         )
-        record_ids(ledger, entries.join(ledger.read(), WORKOUT, "left_anti"))
+        record_ids(ledger, entries.join(ledger.read(blocks), WORKOUT, "left_anti"))
 
     seen_ids = seen.selectExpr("subject_id", "activity_id AS id_text").distinct()
     unseen = (
