@@ -48,7 +48,7 @@ def predict_calories(workouts: DataFrame, lake: Lake) -> DataFrame:
         *WORKOUT,
         F.expr("IF(calories IS NULL, 'missing', 'held_out') AS role"),
         "calories",
-        F.expr(training.clipped("expm1(prediction)", 0, _MOST_CALORIES)).alias("predicted_calories"),
+        F.expr(f"{training.clipped('expm1(prediction)', 0, _MOST_CALORIES)} AS predicted_calories"),
         known.select(F.avg("calories")).scalar().alias("baseline"),
     )
     scores = [

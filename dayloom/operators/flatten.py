@@ -23,7 +23,7 @@ def with_leaves(documents: DataFrame, column: str) -> DataFrame:
     depth = documents.agg(F.max(object_depth(F.col(column)))).first()[0] or 1
     opened = documents.withColumn("leaves", leaves(F.parse_json(column), depth))
     names = F.col("leaves.key")
-    clash = F.concat(F.lit("two fields flatten to the same name among: "), F.array_join(names, ", "))
+    clash = F.concat_ws(" ", F.lit("two fields flatten to the same name among:"), names)
     checked = F.when(F.size(F.array_distinct(names)) < F.size(names), F.raise_error(clash))
     return opened.withColumn("leaves", checked.otherwise(F.col("leaves"))).drop(column)
 

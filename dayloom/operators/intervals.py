@@ -46,7 +46,8 @@ def join_points(intervals: DataFrame, points: DataFrame, keys: Sequence[str]) ->
     levelled = intervals.withColumn("_level", level)
     last_second = f"start + cast(least(seconds, {_LONGEST_SECONDS}) AS bigint)"
     touched = f"sequence(shiftright(start, _level), shiftright({last_second}, _level))"
-    slotted_points = points.join(levelled.select(*keys, "_level").distinct(), list(keys)).withColumn(
+    levels = levelled.select(*keys, "_level").distinct()
+    slotted_points = points.join(levels, list(keys)).withColumn(
         "_slot", F.expr("shiftright(at, _level)")
     )
     return (
@@ -61,9 +62,9 @@ def mostly_overlapping(intervals: DataFrame, keys: Sequence[str], identity: str)
     """The pairs of a key's intervals whose overlap is at least half of the longer one.
 
     Intervals are as in :func:`join_points`. The result has the keys, the two rows as the structs
-    ``longer`` and ``shorter``, and their ``overlap`` in seconds. Such a pair differs in length by at
-    most a factor of two and starts within half the longer length, so only intervals of neighbouring
-    length classes and time slots ever meet.
+    ``longer`` and ``shorter``, and their ``overlap`` in seconds. Such a pair differs in length by
+    at most a factor of two and starts within half the longer length, so only intervals of
+    neighbouring length classes and time slots ever meet.
     """
     packed = intervals.select(*keys, F.struct("*").alias("row"), _level("seconds").alias("_level"))
     slot = "shiftright(row.start, _level - 1)"

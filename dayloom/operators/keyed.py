@@ -26,7 +26,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, "max_by")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str
+) -> DataFrame:
     values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
     picked = rows.groupBy(*keys).agg(
         F.expr(f"{pick}(struct({values}), struct({', '.join(order)})) AS _row")

@@ -83,8 +83,8 @@ def _usable(parsed: DataFrame, lake: Lake) -> DataFrame:
 def store_records(elements: DataFrame, catalogue: DataFrame, lake: Lake) -> DataFrame:
     kept = records.catalogued(elements.where(F.col("tag") == RECORD), catalogue)
     number = F.col("element_no").alias("record_no")
-    raw = kept.select("export_id", number, "subject_id", "exported_at", "metric", *records.RECORD_TEXTS)
-    return lake.raw("health_export_records").overwrite(raw)
+    columns = ["export_id", number, "subject_id", "exported_at", "metric", *records.RECORD_TEXTS]
+    return lake.raw("health_export_records").overwrite(kept.select(*columns))
 
 
 def store_summaries(elements: DataFrame, lake: Lake) -> DataFrame:

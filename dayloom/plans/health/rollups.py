@@ -131,7 +131,9 @@ def daily_activity(
     return roll_up(ranked, ACTIVITY_MEASURES, keys).join(latest, day, "full")
 
 
-def mean_totals(ranked: DataFrame, catalogue: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
+def mean_totals(
+    ranked: DataFrame, catalogue: DataFrame, keys: Sequence[str] = SUBJECT
+) -> DataFrame:
     """Totals of the metrics that the catalogue averages by day, with their table and column."""
     averaged = catalogue.where("grain = 'day' AND agg_kind = 'mean'")
     totals = best_totals(keep_listed(ranked, averaged, "metric"), keys)

@@ -37,7 +37,8 @@ def steps_table(landing: Landing) -> DataFrame:
 
 def sleep_table(landing: Landing) -> DataFrame:
     """What the sleep table holds after a load."""
-    return conform(rollups.sleep_nights(ranked_records(landing, rollups.SLEEP_METRIC)), SLEEP.fields)
+    nights = rollups.sleep_nights(ranked_records(landing, rollups.SLEEP_METRIC))
+    return conform(nights, SLEEP.fields)
 
 
 def resting_heart_rates(landing: Landing) -> DataFrame:

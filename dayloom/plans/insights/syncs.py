@@ -11,7 +11,7 @@ from dayloom.sources.landing import Landing
 
 
 def feed_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every sync of every feed whether it was complete, empty or failed, and at which page."""
+    """Say of each sync of each feed whether it was complete, empty or failed, and at which page."""
     responses = Landing(spark, data_dir).table("api_pages")
     workouts, videos = together(
         spark, lambda: collect_listings(responses), lambda: collect_feeds(responses)

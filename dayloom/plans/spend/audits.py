@@ -118,7 +118,7 @@ def _amount_text() -> Column:
 
 
 def spend_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Quarantine the lines that lack a required field, and say if another line stood in for them."""
+    """Quarantine the lines that lack a required field, and say if another line stood in."""
     checked = with_reasons(landed_lines(Landing(spark, data_dir), "date_text"), SPEND)
     rejected = Lake(spark, lake_dir).quarantine(SPEND.name).overwrite(rejected_rows(checked))
     loaded = accepted_rows(checked).selectExpr(*TRANSACTION, "true AS loaded").distinct()

@@ -57,7 +57,8 @@ def fill_gaps(*sources: DataFrame) -> list[DataFrame]:
 
 def merge_activity(log: DataFrame, likes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The enriched log plus the feed events that it lacks, each with an ``id`` and its position."""
-    merged = union_all([enrich_log(log, likes, subscriptions), *fill_gaps(log, likes, subscriptions)])
+    sources = (log, likes, subscriptions)
+    merged = union_all([enrich_log(*sources), *fill_gaps(*sources)])
     event_id = F.concat(
         "activity_type", iso_text("published_at"), F.concat_ws("", "content_id", "channel_id")
     )

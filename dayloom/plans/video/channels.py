@@ -128,5 +128,5 @@ def approx_channel_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the channel ids that matching by title could mix up, through shared or changed names."""
+    """Group the channel ids that shared or changed titles could get mixed up."""
     return identity_groups(union_all(clean_sources(Landing(spark, data_dir))))

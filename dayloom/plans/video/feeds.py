@@ -60,7 +60,8 @@ def collect_feeds(responses: DataFrame, feeds: Sequence[str] = VIDEO_FEEDS) -> F
 def feed_items(feed_pages: DataFrame) -> DataFrame:
     """One numbered row per item that isn't a stub, flattened, with a description safe to open."""
     # A feed has at most 200 pages, so this window is small for everyone.
-    earlier = Window.partitionBy(*FEED).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*FEED).orderBy("page_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     items = (
         feed_pages.withColumn("before", F.coalesce(F.sum("entries").over(earlier), F.lit(0)))
         .select(*SYNC, "before", F.posexplode(F.from_json("body", "items array<string>").items))

@@ -130,7 +130,8 @@ def _in_reach(low_a: str, high_a: str, low_b: str, high_b: str) -> str:
         gaps = f"{low_a}[{axis}] - {high_b}[{axis}], {low_b}[{axis}] - {high_a}[{axis}]"
         return f"pow(greatest({gaps}, 0), 2)"
 
-    return " AND ".join(f"{' + '.join(map(squared_gap, axes))} <= {_REACH}" for axes in _AXIS_GROUPS)
+    distances = (" + ".join(map(squared_gap, axes)) for axes in _AXIS_GROUPS)
+    return " AND ".join(f"{distance} <= {_REACH}" for distance in distances)
 
 
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:
@@ -191,7 +192,8 @@ def workout_route_decode(
 def workout_repeat_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each person's workouts that follow the same route, and rank the efforts on it."""
     columns = [*WORKOUT, "sport_type", "moving_time"]
-    workouts = materialize(clean_workouts(Landing(spark, data_dir)).select(*columns, "map_polyline"))
+    clean = clean_workouts(Landing(spark, data_dir))
+    workouts = materialize(clean.select(*columns, "map_polyline"))
     shapes = route_shapes(route_points(workouts)).join(workouts.select(*columns), WORKOUT)
     efforts = same_routes(shapes).select(*WORKOUT, "route_id", "moving_time")
     fastest_first = [F.asc_nulls_last("moving_time"), "activity_id"]

@@ -144,7 +144,7 @@ def heart_rate_during(workouts: DataFrame, ranked_heart_rates: DataFrame) -> Dat
     low, high = PLAUSIBLE_HEART_RATE
     day = ["subject_id", "date"]
     seconds = (
-        ranked_heart_rates.withColumn("rate", F.when(F.col("value").between(low, high), F.col("value")))
+        ranked_heart_rates.selectExpr("*", f"IF(value BETWEEN {low} AND {high}, value, NULL) rate")
         .groupBy(*day, "source_rank", F.unix_seconds("started_at").alias("at"))
         .agg(
             F.count("rate").alias("samples"),

@@ -176,9 +176,9 @@ class Database:
         numbers = [field.name for field in spec.key if field.data_type in ("int", "bigint")]
         count = self.connections
         spread = " + ".join(f"ABS(MOD({self._dialect.name(name)}, {count}))" for name in numbers)
-        shares = [f"MOD({spread}, {count}) = {share}" for share in range(count)] if numbers else None
+        shares = [f"MOD({spread}, {count}) = {share}" for share in range(count)]
         rows = self.spark.read.jdbc(
-            self.url, spec.name, predicates=shares, properties=self.properties
+            self.url, spec.name, predicates=shares if numbers else None, properties=self.properties
         )
         return rows.selectExpr(*(f"CAST({f.name} AS {f.data_type})" for f in spec.fields))
 

@@ -64,7 +64,7 @@ class Lake:
     def check(
         self, spec: TableSpec, staged: DataFrame, rules: Mapping[str, Column] | None = None
     ) -> DataFrame:
-        """Add the ``reasons`` for which the table would refuse each row, given its stored parent."""
+        """Add the ``reasons`` for which the table would refuse each row, as its parent stands."""
         parents = self.table(spec.parent).read() if spec.parent else None
         return with_reasons(staged, spec, parents, rules)
 

@@ -58,7 +58,8 @@ def land_files(inbox: str, landing: Landing) -> dict[str, int]:
 def _land(inbox: str, landing: Landing, table: str) -> int:
     kind = KINDS[table]
     reader = landing.spark.read.options(pathGlobFilter=kind.files, recursiveFileLookup=True)
-    files = reader.format("binaryFile").load(inbox).withColumnRenamed("modificationTime", "changed_at")
+    files = reader.format("binaryFile").load(inbox)
+    files = files.withColumnRenamed("modificationTime", "changed_at")
     landing.create(table)
     landed = landing.table(table)
 

@@ -133,11 +133,11 @@ def walk_feeds(
                 yield page_no, attempt, token, answer.status, datetime.now(UTC), answer.body
                 page = _page_of(answer)
             if sync["feed"] in numbered_feeds:
-                if not isinstance(page, list) or len(page) < PAGE_SIZE:
-                    return
-            elif isinstance(page, dict) and page.get("nextPageToken") and page_no < MAX_LINKED_PAGES:
-                token = str(page["nextPageToken"])
+                goes_on = isinstance(page, list) and len(page) >= PAGE_SIZE
             else:
+                token = str(page.get("nextPageToken") or "") if isinstance(page, dict) else ""
+                goes_on = token and page_no < MAX_LINKED_PAGES
+            if not goes_on:
                 return
 
     schema = (

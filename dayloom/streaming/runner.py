@@ -28,7 +28,8 @@ def landed_stream(landing: Landing, lake: Lake, name: str, batches: int = BATCHE
     storage = FileSystem(landing.spark, folder)
     files, size = storage.usage(folder)
     if not storage.is_folder(folder):
-        files, pieces = batches * math.ceil(size / batches / _FILE_BYTES), lake.raw(f"{name}_pieces")
+        files = batches * math.ceil(size / batches / _FILE_BYTES)
+        pieces = lake.raw(f"{name}_pieces")
         if not pieces.exists():
             rows = landing.table(name)
             pieces.overwrite(rows.repartitionByRange(files, rows.columns[0]))

@@ -36,5 +36,6 @@ def stream_spend_upsert(
 ) -> DataFrame:
     """Upsert spending lines as their exports land, even when an older export arrives later."""
     lake = Lake(spark, lake_dir)
-    catch_up(maintain_transactions(landed_stream(Landing(spark, data_dir), lake, "spend_rows"), lake))
+    lines = landed_stream(Landing(spark, data_dir), lake, "spend_rows")
+    catch_up(maintain_transactions(lines, lake))
     return lake.table(LIVE_SPEND).read().drop("row_id")

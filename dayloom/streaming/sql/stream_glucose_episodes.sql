@@ -1,6 +1,6 @@
 WITH instants AS (
     SELECT subject_id, started_at, max(reading) AS value,
-        epoch(started_at) - epoch(lag(started_at) OVER (PARTITION BY subject_id ORDER BY started_at))
+        epoch(started_at - lag(started_at) OVER (PARTITION BY subject_id ORDER BY started_at))
             AS gap
     FROM typed_health_records JOIN source_ranks USING (source_name)
     WHERE metric = 'BloodGlucose' AND started_at IS NOT NULL AND reading IS NOT NULL

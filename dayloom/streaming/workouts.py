@@ -59,9 +59,11 @@ def maintain_new_workouts(responses: DataFrame, seen: DataFrame, lake: Lake) ->
         .withColumn("id_text", F.col("activity_id").cast("string"))
         .join(seen_ids, seen_ids.columns, "left_anti")
     )
-    counted = documents.readable_responses(unseen).withColumn("field_count", leaf_count(F.col("body")))
+    readable = documents.readable_responses(unseen)
+    counted = readable.withColumn("field_count", leaf_count(F.col("body")))
     origin = ["response_id", "fetched_at", "field_count"]
-    cleaned = documents.clean_documents(counted, *origin).select(*names(NEW_WORKOUTS.fields), *origin)
+    cleaned = documents.clean_documents(counted, *origin)
+    cleaned = cleaned.select(*names(NEW_WORKOUTS.fields), *origin)
     firsts = first_per_key(cleaned, WORKOUT, ["response_id"])
     return for_each_batch(firsts, lake, NEW_WORKOUTS.name, apply)
 

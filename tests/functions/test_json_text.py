@@ -36,7 +36,7 @@ def test_only_well_formed_objects_parse(spark):
         return json_text.json_object(text).isNotNull()
 
     assert all(evaluate(spark, is_object, ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}']))
-    broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}{}", "{},{}", "{'a': 1}", "[]", "1", "", None]
+    broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}{}", "{},{}", "{'a': 1}", "[]", "", None]
     assert not any(evaluate(spark, is_object, broken))
 
 

@@ -6,7 +6,7 @@ from tests.support import evaluate, settings
 
 
 def test_strip_removes_all_unicode_white_space_at_the_ends(spark):
-    padded = [" a b ", "\ta\xa0", " a　\n", "\xa0", None]
+    padded = [" a b ", "\ta\xa0", "\u202fa\u3000\n", "\xa0", None]
     assert evaluate(spark, text.strip, padded) == ["a b", "a", "a", "", None]
 
 

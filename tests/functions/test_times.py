@@ -9,7 +9,7 @@ READABLE = {
     "2024-06-01T15:04:46Z": (1, "2024-06-01 15:04:46"),
     "2024-06-01T15:04:46 +01:00": (1, "2024-06-01 14:04:46"),
     "2024-06-01 3:04pm BST": (2, "2024-06-01 14:04:00"),
-    "JAN 5, 2024,\xa0 12:00:01 AM GMT": (3, "2024-01-05 00:00:01"),
+    "JAN 5, 2024,\xa0 12:00:01\u202fAM GMT": (3, "2024-01-05 00:00:01"),
     " 2024-06-01 22:00:00-0330\n": (4, "2024-06-02 01:30:00"),
     "2024-06-01 00:10:00 -0030": (4, "2024-06-01 00:40:00"),
     "2024-06-02 12:00:00": (4, "2024-06-02 12:00:00"),
@@ -49,7 +49,7 @@ def test_a_sensor_time_keeps_its_own_day(spark):
 def test_london_times_survive_garbling_and_clock_changes(spark):
     # The garbled space is made up for the test.
     cases = {
-        "2024-06-01/3:04\xe2€\xafp.m.": at("2024-06-01 14:04"),
+        "2024-06-01/3:04\xe2\u20ac\xafp.m.": at("2024-06-01 14:04"),
         "2024-01-01/12:00am": at("2024-01-01 00:00"),
         "2024-03-31/1:30 am": at("2024-03-31 01:30"),
         "2024-10-27/1:30 am": at("2024-10-27 00:30"),

@@ -85,7 +85,8 @@ def test_a_forecast_needs_three_weeks_and_never_sees_the_last_one(spark):
 
 def test_days_sit_in_their_nearest_of_four_shapes(spark, lake):
     data, hours = sample_dir("sf0.01"), defaultdict(lambda: np.zeros(24))
-    for subject, day, hour, count, *_ in rows_of(expected_rows(sql_for("health_hourly_tables"), data)):
+    hourly = expected_rows(sql_for("health_hourly_tables"), data)
+    for subject, day, hour, count, *_ in rows_of(hourly):
         hours[subject, day][hour] = count or 0
     days = rows_of(steps.day_shape_clusters(spark, data, lake.root))
     assert [row[:3] for row in days] == [(*k, h.sum()) for k, h in hours.items() if h.sum() >= 1000]
@@ -126,7 +127,8 @@ def test_notes_on_one_theme_share_a_topic(spark, lake):
     # The notes are made up for the test.
     themes = ["river hill", "desk inbox", "soup oven", "film sofa", "train ticket", "song choir"]
     notes = [(n, 1, None, f"Today the {themes[n % 6]}.") for n in range(60)] + [(60, 1, "?", None)]
-    entries = spark.createDataFrame(notes, "entry_id long, subject_id long, note_title string, note string")
+    schema = "entry_id long, subject_id long, note_title string, note string"
+    entries = spark.createDataFrame(notes, schema)
     labelled = rows_of(topics.label_notes(entries, lake, topics=6), "entry_id", "topic_words")
     assert labelled.pop() == (60, None)
     assert all(set(words.split(", ")) == set(themes[n % 6].split()) for n, words in labelled)

@@ -98,7 +98,10 @@ def test_the_catalogue_decides_which_metric_fills_a_column(spark, tmp_path, lake
         sample("Odd", 1, "06-02 10:00", source="a"),
     )
     means = loads.health_daily_means(spark, data, lake.root)
-    assert rows_of(means, "date", "avg_resting_hr") == [(june(1), Decimal("60.02")), (june(2), None)]
+    assert rows_of(means, "date", "avg_resting_hr") == [
+        (june(1), Decimal("60.02")),
+        (june(2), None),
+    ]
     assert [lake.table(spec).read().count() for spec in (FITNESS, WALKING)] == [1, 0]
 
 
@@ -117,7 +120,7 @@ def test_the_sample_has_exact_sizes_per_metric(spark):
     everything = rows_of(expected_rows(sql_for("health_records_enrich"), data), *drawn.columns)
     sizes = Counter(row[2] for row in everything)
     assert set(rows_of(drawn)) <= set(everything)
-    assert dict(rows_of(drawn.groupBy("metric").count())) == {m: min(n, 40) for m, n in sizes.items()}
+    assert Counter(row[2] for row in rows_of(drawn)) == {m: min(n, 40) for m, n in sizes.items()}
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark):

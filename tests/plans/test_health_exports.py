@@ -73,7 +73,7 @@ def test_the_load_equals_rolling_each_export_up_as_a_person_of_its_own(spark, tr
             key = each["subject_id"], row["table_group"], row["date"], row["hour"]
             own.setdefault(key, []).append((row["column_name"], row["loaded"], each["export_id"]))
         tables.update(own)
-    expected = [key + cell for key, cells in tables.items() for cell in cells if cell[1] is not None]
+    expected = [key + cell for key, row in tables.items() for cell in row if cell[1] is not None]
     assert rows_of(exports.health_export_load(spark, sample_dir(DATA))) == sorted(expected)
 
 
@@ -95,7 +95,8 @@ def test_a_cut_off_export_is_quarantined_whole(spark, landing, lake):
     land(landing, "health_exports", numbered("export_id", landed))
     extracted = exports.health_export_extract(spark, str(landing), lake.root)
     assert rows_of(extracted, "export_id", "record_no", "unit", "value_text") == [(1, 2, None, "")]
-    ((export_id, reason),) = rows_of(lake.quarantine("health_exports").read(), "export_id", "reason")
+    quarantined = lake.quarantine("health_exports").read()
+    ((export_id, reason),) = rows_of(quarantined, "export_id", "reason")
     assert export_id == 2 and reason.startswith("malformed XML")
 
 
@@ -107,7 +108,8 @@ def test_summaries_are_typed_but_not_merged(spark, landing):
         )
 
     body = '<ActivitySummary a="1"/>' + summary("2024-06-01", " 1.5e2 ") * 2
-    land(landing, "health_exports", numbered("export_id", [export(body + summary("2024-02-30", "NaN"))]))
+    body += summary("2024-02-30", "NaN")
+    land(landing, "health_exports", numbered("export_id", [export(body)]))
     assert rows_of(exports.health_export_summaries(spark, str(landing))) == [
         (1, 2, 1, date(2024, 6, 1), 150.0, None, None),
         (1, 3, 1, date(2024, 6, 1), 150.0, None, None),
@@ -116,7 +118,8 @@ def test_summaries_are_typed_but_not_merged(spark, landing):
 
 
 def test_the_last_child_of_a_workout_wins(spark, landing):
-    route = '<WorkoutRoute by="a&amp;b"><FileReference path="/1"/><FileReference path="/2"/></WorkoutRoute>'
+    files = '<FileReference path="/1"/><FileReference path="/2"/>'
+    route = f'<WorkoutRoute by="a&amp;b">{files}</WorkoutRoute>'
     body = (
         f'<Workout duration="5"><WorkoutNote>old</WorkoutNote><WorkoutNote> a &lt; b </WorkoutNote>'
         f"{route} </Workout>"
@@ -125,7 +128,8 @@ def test_the_last_child_of_a_workout_wins(spark, landing):
     )
     land(landing, "health_exports", numbered("export_id", [export(body)]))
     workouts = exports.health_workout_elements(spark, str(landing))
-    first, second = rows_of(workouts, "workout_no", "duration", "workout_note", "route_path", "route_xml")
+    columns = ["workout_no", "duration", "workout_note", "route_path", "route_xml"]
+    first, second = rows_of(workouts, *columns)
     assert first[:4] == (1, "5", " a < b ", "/2")
     assert ElementTree.canonicalize(first[4]) == ElementTree.canonicalize(route)
     assert second == (2, None, None, None, None)

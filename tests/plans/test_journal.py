@@ -17,7 +17,7 @@ DATA = "sf0.01"
 def sample_records():
     """The filled records of the sample uploads as a CSV library reads them, in landing order."""
     records = []
-    files = (file for file in sample_rows(DATA, "sheet_files") if file["file_name"] == "journal.csv")
+    files = (row for row in sample_rows(DATA, "sheet_files") if row["file_name"] == "journal.csv")
     for file in sorted(files, key=lambda file: (file["landed_at"], file["file_id"])):
         text = io.StringIO(file["file_bytes"].decode("utf-8-sig"), newline="")
         header, *lines = filter(None, csv.reader(text))

@@ -26,7 +26,9 @@ def land_routes(landing, lines, sports=("Run",)):
         response(
             n,
             workout_body(
-                map={"polyline": line}, sport_type=sports[n % len(sports)], moving_time=n % 7 or None
+                map={"polyline": line},
+                sport_type=sports[n % len(sports)],
+                moving_time=n % 7 or None,
             ),
         )
         for n, line in enumerate(lines, 1)

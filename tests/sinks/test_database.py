@@ -23,7 +23,8 @@ def database(spark):
 
 
 def test_values_survive_and_a_later_row_replaces_an_earlier_one(spark, database):
-    kept = (-1, "a", "\U0001f642" * 3, "caf\xe9\r\n" * 20_000, Decimal("-99999.99"), date(2024, 3, 31))
+    long_note = "caf\xe9\r\n" * 20_000
+    kept = (-1, "a", "\U0001f642" * 3, long_note, Decimal("-99999.99"), date(2024, 3, 31))
     old = (2, "b", "old", "note", Decimal("1.50"), date(2024, 1, 1))
     new = [(2, "b", "x ", None, None, None), (2, "c", "y", " ", Decimal("0.00"), None)]
     database.upsert(PARENT, spark.createDataFrame([kept, old], PARENT.schema))

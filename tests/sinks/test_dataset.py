@@ -11,8 +11,8 @@ AWKWARD = [
     "a\r\nb\rc",
     'say "hi", \\',
     "<&amp;>]]>",
-    "﻿#é\U0001f642",
-    "\x00\x01\x1f￾",
+    "\ufeff#e\u0301\U0001f642",
+    "\x00\x01\x1f\ufffe",
     "_x0041_ _x005F_x0001_ _x0041\x01",
     "null",
     None,

@@ -46,18 +46,21 @@ def test_a_new_zone_takes_each_file_once(spark, tmp_path):
         (3, 8, "journal.csv", at("2024-06-01"), b"late"),
     ]
     assert rows_of(zone.table("health_exports")) == [(1, 7, at("2024-06-02"), "7/export.xml")]
-    assert rows_of(zone.table("workout_responses"), "activity_id", "body") == [("123", "7/123.json")]
+    responses = zone.table("workout_responses")
+    assert rows_of(responses, "activity_id", "body") == [("123", "7/123.json")]
 
 
 def test_files_shared_by_many_tasks_give_the_rows_of_whole_documents(spark, sample_inbox, lake):
     tags = (exports.RECORD, exports.SUMMARY)
-    whole = exports.parse_exports(Landing(spark, sample_dir("sf0.01")), lake, *tags).drop("export_id")
-    malformed = rows_of(lake.quarantine("health_exports").read(), "subject_id", "exported_at")
+    landed = Landing(spark, sample_dir("sf0.01"))
+    whole = exports.parse_exports(landed, lake, *tags).drop("export_id")
+    quarantine = lake.quarantine("health_exports")
+    malformed = rows_of(quarantine.read(), "subject_id", "exported_at")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         split = exports.parse_export_files(sample_inbox, lake, *tags)
     assert rows_of(split, *whole.columns) == rows_of(whole)
     assert malformed
-    assert rows_of(lake.quarantine("health_exports").read(), "subject_id", "exported_at") == malformed
+    assert rows_of(quarantine.read(), "subject_id", "exported_at") == malformed
 
 
 def test_the_health_tables_load_straight_from_files(spark, sample_inbox, lake):

@@ -57,7 +57,8 @@ def test_feeds_are_walked_to_their_ends_and_landed(spark, landing):
     landed = zone.table("api_pages")
     new_feeds = spark.createDataFrame([(2, "likes"), (2, "subs")], "subject_id long, feed string")
     policy = RetryPolicy(wait=lambda seconds: None)
-    pages = sync_feeds(next_syncs(landed, new_feeds), landed, zone.path("api_pages"), service, policy)
+    syncs = next_syncs(landed, new_feeds)
+    pages = sync_feeds(syncs, landed, zone.path("api_pages"), service, policy)
 
     assert rows_of(pages.groupBy("feed", "sync_no").count()) == [
         ("activities", 2, 4),
