@@ -68,14 +68,26 @@ class FileSystem:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{folder}/{name}")
 
-    def remove_at_exit(self, own_folder: str) -> None:
-        """Have a scratch folder that this application has just made removed when it ends."""
-        self._files.deleteOnExit(self._path(own_folder))
-
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.{name}")
 
 
+class ScratchFolder(FileSystem):
+    """A folder under a new random name. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._own = self._path(self.path)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._own)
+        self._files.delete(self._own, True)
+
+
 def write_from_task(folder: str, name: str, text: str) -> None:
     """Write a file to shared storage from Python code in a task, which has no JVM to go through."""
     location = folder if "://" in folder else os.path.abspath(folder.removeprefix("file:"))

@@ -62,4 +62,5 @@ def spend_category_model(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Suggest the broad category of each person's latest transactions."""
-    return suggest_categories(transactions_table(Landing(spark, data_dir)), Lake(spark, lake_dir))
+    transactions = transactions_table(Landing(spark, data_dir), "description", "amount")
+    return suggest_categories(transactions, Lake(spark, lake_dir))

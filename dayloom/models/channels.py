@@ -108,4 +108,5 @@ def channel_recommendations(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Recommend ten new channels to each person, from everyone's likes and subscriptions."""
-    return recommend_channels(activity_table(Landing(spark, data_dir)), Lake(spark, lake_dir))
+    activity = activity_table(Landing(spark, data_dir), "activity_type", "channel_id")
+    return recommend_channels(activity, Lake(spark, lake_dir))

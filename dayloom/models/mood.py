@@ -38,7 +38,8 @@ def predict_moods(journal: Journal, health_days: DataFrame, lake: Lake) -> DataF
             F.count("*").alias("known_entries"), F.sum("mood_score").alias("known_total")
         )
     )
-    vocabulary = journal.tags.groupBy("tag").count().orderBy(F.desc("count"), "tag")
+    known_tags = journal.tags.join(known, MOMENT, "left_semi")
+    vocabulary = known_tags.groupBy("tag").count().orderBy(F.desc("count"), "tag")
     tags = (
         journal.tags.join(vocabulary.limit(training.MAX_TOKENS), "tag", "left_semi")
         .groupBy(*MOMENT)

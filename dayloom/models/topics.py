@@ -51,14 +51,16 @@ def label_notes(entries: DataFrame, lake: Lake, topics: int = TOPICS) -> DataFra
     if not vocabulary:
         return notes.selectExpr(*ENTRY, "int(NULL) AS topic", "string(NULL) AS topic_words")
 
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True)
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True),
+        counter,
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=topics, initSteps=4, seed=training.SEED),
     ]
-    says_something = F.exists("words", lambda word: word.isin(vocabulary))
-    model = training.fit_and_save(lake, NAME, stages, notes.where(says_something))
+    says_something = F.size(F.unwrap_udt("counts").indices) > 0
+    telling_notes = counter.transform(notes).where(says_something).drop("counts")
+    model = training.fit_and_save(lake, NAME, stages, telling_notes)
     labels = [
         ", ".join(vocabulary[word] for word in (-centre).argsort()[:LABEL_WORDS] if centre[word])
         for centre in model.stages[-1].clusterCenters()

@@ -128,6 +128,11 @@ class TableSpec:
     def field(self, name: str) -> Field:
         return next(field for field in self.fields if field.name == name)
 
+    def only(self, *optional: str) -> TableSpec:
+        """The same table with just its required columns and these, for a reader that needs few."""
+        values = tuple(field for field in self.values if field.required or field.name in optional)
+        return replace(self, values=values)
+
     def versioned_by(self, **columns: str) -> TableSpec:
         """The same table, also storing where each row came from: column names with their types."""
         version = tuple(Field(name, data_type) for name, data_type in columns.items())

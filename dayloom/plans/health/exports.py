@@ -105,8 +105,7 @@ def load_elements(elements: DataFrame, landing: Landing, lake: Lake) -> list[Dat
         lambda: store_records(elements, catalogue, lake),
         lambda: store_summaries(elements, lake),
     )
-    ranked = records.rank_sources(records.enrich(raw), landing.table("source_ranks"))
-    loads.stage_all(lake, ranked, summaries, catalogue, EXPORT, "record_no", "summary_no")
+    loads.stage_all(landing, lake, lambda _: raw, summaries, EXPORT, "record_no", "summary_no")
     return loads.load_staged(lake, EXPORTED_TABLES)
 
 

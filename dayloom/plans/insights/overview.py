@@ -52,12 +52,13 @@ def _mood(landing: Landing) -> DataFrame:
 
 def _spent(landing: Landing) -> DataFrame:
     spent = F.sum("amount").cast("decimal(18,2)").alias("spent")
-    return transactions_table(landing).groupBy(*DAY).agg(spent)
+    return transactions_table(landing, "amount").groupBy(*DAY).agg(spent)
 
 
 def _training(landing: Landing) -> DataFrame:
+    fields = [*EVENT.key, EVENT.field("start_date"), METRICS.field("moving_time")]
     return _per_day(
-        conform(clean_workouts(landing), [*EVENT.fields, *METRICS.values]),
+        conform(clean_workouts(landing), fields),
         "start_date",
         "count(*) AS workouts",
         "CAST(sum(moving_time) AS decimal(18,2)) AS workout_minutes",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.plans.video.feeds import collect_feeds
+from dayloom.plans.video.feeds import collect_feeds, feed_responses
 from dayloom.plans.workouts.ingest import collect_listings
 from dayloom.session import together
 from dayloom.sources.landing import Landing
@@ -12,8 +12,10 @@ from dayloom.sources.landing import Landing
 
 def feed_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each sync of each feed whether it was complete, empty or failed, and at which page."""
-    responses = Landing(spark, data_dir).table("api_pages")
+    landing = Landing(spark, data_dir)
     workouts, videos = together(
-        spark, lambda: collect_listings(responses), lambda: collect_feeds(responses)
+        spark,
+        lambda: collect_listings(landing.table("api_pages")),
+        lambda: collect_feeds(feed_responses(landing)),
     )
     return workouts.syncs.union(videos.syncs)

@@ -12,7 +12,7 @@ from dayloom.functions.numbers import whole_number
 from dayloom.functions.text import empty_to_null
 from dayloom.functions.times import twelve_hour_instant
 from dayloom.operators.columns import blanks_to_null, drop_sparse_rows, union_all, where_known
-from dayloom.operators.constraints import accepted_rows, conform, with_reasons
+from dayloom.operators.constraints import as_loaded, with_reasons
 from dayloom.operators.keyed import first_per_key, lookup
 from dayloom.operators.ordered import sum_before
 from dayloom.plans.journal.tables import MOOD, TAG
@@ -89,8 +89,8 @@ def landed_entries(landing: Landing) -> DataFrame:
 
 def mood_scores(clean: DataFrame) -> DataFrame:
     """The keys and scores that the mood table holds after a load."""
-    accepted = accepted_rows(with_reasons(stage_moods(where_known(clean, "date_time")), MOOD))
-    return conform(accepted, [*MOOD.key, MOOD.field("mood_score")])
+    timed = where_known(clean.drop("note_title", "note"), "date_time")
+    return as_loaded(stage_moods(timed), MOOD.only()).drop("mood_category")
 
 
 def extract(landing: Landing, lake: Lake) -> None:

@@ -41,9 +41,9 @@ def landed_lines(landing: Landing, *keep: str) -> DataFrame:
     return clean_lines(landing.table("spend_rows"), *keep)
 
 
-def transactions_table(landing: Landing) -> DataFrame:
-    """What the transactions table holds after a load."""
-    return as_loaded(landed_lines(landing), SPEND)
+def transactions_table(landing: Landing, *optional: str) -> DataFrame:
+    """The required columns, and the ``optional`` ones named, of the table after a load."""
+    return as_loaded(landed_lines(landing), SPEND.only(*optional))
 
 
 def extract(landing: Landing, lake: Lake) -> None:

@@ -85,12 +85,12 @@ def frequent_outlets(transactions: DataFrame) -> DataFrame:
 
 def spend_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each person's monthly spending by narrow category, by broad category and overall."""
-    return monthly_rollup(transactions_table(Landing(spark, data_dir)))
+    return monthly_rollup(transactions_table(Landing(spark, data_dir), "amount"))
 
 
 def spend_recurring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find monthly bills: the same amount paid to the same outlet month after month."""
-    return recurring_payments(transactions_table(Landing(spark, data_dir)))
+    return recurring_payments(transactions_table(Landing(spark, data_dir), "amount"))
 
 
 def approx_frequent_outlets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,9 +79,9 @@ def clean_sources(landing: Landing) -> list[DataFrame]:
     return [log, *listed]
 
 
-def activity_table(landing: Landing) -> DataFrame:
-    """What the activity table holds after a load."""
-    return as_loaded(merge_activity(*clean_sources(landing)), ACTIVITY)
+def activity_table(landing: Landing, *columns: str) -> DataFrame:
+    """The keys, times and ``columns`` that the activity table holds after a load."""
+    return as_loaded(merge_activity(*clean_sources(landing)), ACTIVITY.only(*columns))
 
 
 def _stage(lake: Lake, sources: list[DataFrame]) -> DataFrame:

@@ -114,17 +114,18 @@ def identity_groups(named: DataFrame) -> DataFrame:
 
 def video_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each person's ten most liked channels, with dislikes and whether they subscribed."""
-    return top_channels(activity_table(Landing(spark, data_dir)))
+    landing = Landing(spark, data_dir)
+    return top_channels(activity_table(landing, "activity_type", "channel_id", "channel_title"))
 
 
 def video_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each person's video activity into sittings more than half an hour apart."""
-    return sittings(activity_table(Landing(spark, data_dir)))
+    return sittings(activity_table(Landing(spark, data_dir), "activity_type", "channel_id"))
 
 
 def approx_channel_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each channel's distinct people and distinct videos across everyone's activity."""
-    return audiences(activity_table(Landing(spark, data_dir)))
+    return audiences(activity_table(Landing(spark, data_dir), "channel_id", "content_id"))
 
 
 def channel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,16 +36,15 @@ _ITEM = (
 )
 
 
-def collect_feeds(responses: DataFrame, feeds: Sequence[str] = VIDEO_FEEDS) -> Feeds:
-    """Check each page once, and find the copy of each person's feed that counts."""
-    responses = responses.where(F.col("feed").isin(*feeds))
+def collect_feeds(responses: DataFrame) -> Feeds:
+    """Find the pages of each person's feeds that count, without moving their bodies."""
     read = responses.where(F.col("page_no") <= pages.MAX_LINKED_PAGES)
     answers = materialize(
-        pages.page_answers(read, json_object(F.col("body"), _PAGE), "body").selectExpr(
+        pages.page_answers(read, json_object(F.col("body"), _PAGE)).selectExpr(
             *SYNC,
             "page_no",
+            "response_id",
             "fetched_at",
-            "body",
             "coalesce(array_size(content.items), 0) AS entries",
             f"page_no = {pages.MAX_LINKED_PAGES} OR coalesce(content.nextPageToken, '') = ''"
             " AS is_last",
@@ -57,13 +54,15 @@ def collect_feeds(responses: DataFrame, feeds: Sequence[str] = VIDEO_FEEDS) -> F
     return Feeds(syncs, pages.latest_pages(answers, syncs.where(F.col("status") == pages.COMPLETE)))
 
 
-def feed_items(feed_pages: DataFrame) -> DataFrame:
+def feed_items(feed_pages: DataFrame, responses: DataFrame) -> DataFrame:
     """One numbered row per item that isn't a stub, flattened, with a description safe to open."""
     # A feed has at most 200 pages, so this window is small for everyone.
     in_order = Window.partitionBy(*FEED).orderBy("page_no")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum("entries").over(in_order) - F.col("entries")
+    bodies = responses.where("http_status = 200").select("response_id", "body")
     items = (
-        feed_pages.withColumn("before", F.coalesce(F.sum("entries").over(earlier), F.lit(0)))
+        bodies.dropDuplicates(["response_id"])
+        .join(feed_pages.withColumn("before", before), "response_id")
         .select(*SYNC, "before", F.posexplode(F.from_json("body", "items array<string>").items))
         .where(F.col("col").startswith("{") & (leaf_count(F.col("col")) >= MIN_LEAVES))
         .withColumn("item", json_object(F.col("col"), _ITEM))
@@ -128,14 +127,20 @@ def clean_subscriptions(items: DataFrame) -> DataFrame:
     )
 
 
+def feed_responses(landing: Landing, *feeds: str) -> DataFrame:
+    return landing.table("api_pages").where(F.col("feed").isin(*(feeds or VIDEO_FEEDS)))
+
+
 def landed_items(landing: Landing, *feeds: str) -> DataFrame:
-    return feed_items(collect_feeds(landing.spread("api_pages"), feeds or VIDEO_FEEDS).pages)
+    responses = feed_responses(landing, *feeds)
+    return feed_items(collect_feeds(responses).pages, responses)
 
 
 def extract(landing: Landing, lake: Lake) -> DataFrame:
     """Report every sync's outcome, and give each feed a raw table and an archived copy."""
-    feeds = collect_feeds(landing.spread("api_pages"))
-    items = materialize(feed_items(feeds.pages))
+    responses = feed_responses(landing)
+    feeds = collect_feeds(responses)
+    items = materialize(feed_items(feeds.pages, responses))
     writes = {lake.report("video_syncs"): feeds.syncs}
     for feed in VIDEO_FEEDS:
         own = items.where(F.col("feed") == feed)
@@ -145,8 +150,10 @@ def extract(landing: Landing, lake: Lake) -> DataFrame:
 
 
 def transform(lake: Lake) -> None:
-    for feed, clean in ((LIKES, clean_likes), (SUBSCRIPTIONS, clean_subscriptions)):
-        lake.clean(f"video_{feed}").overwrite(clean(lake.raw(f"video_{feed}").read()))
+    cleaners = {f"video_{LIKES}": clean_likes, f"video_{SUBSCRIPTIONS}": clean_subscriptions}
+    lake.overwrite_all(
+        {lake.clean(name): clean(lake.raw(name).read()) for name, clean in cleaners.items()}
+    )
 
 
 def video_api_extract(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -175,10 +182,11 @@ def video_subscriptions(
     return Lake(spark, lake_dir).clean(f"video_{SUBSCRIPTIONS}").overwrite(subscriptions)
 
 
-def store_copies(feeds: Feeds, lake: Lake) -> None:
+def store_copies(responses: DataFrame, lake: Lake) -> None:
     """Keep each feed's latest complete copy, and the time at which its last page was fetched."""
-    times = feeds.pages.groupBy(*SYNC).agg(F.max("fetched_at").alias("snapshot_ts"))
-    lake.raw("video_copy_items").overwrite(feed_items(feeds.pages))
+    copies = materialize(collect_feeds(responses).pages)
+    lake.raw("video_copy_items").overwrite(feed_items(copies, responses))
+    times = copies.groupBy(*SYNC).agg(F.max("fetched_at").alias("snapshot_ts"))
     lake.raw("video_copies").overwrite(times)
 
 
@@ -201,13 +209,12 @@ def fresh_snapshots(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     Ages count from the latest landed answer, not the clock, so the decision can be repeated.
     """
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
-    store_copies(collect_feeds(landing.spread("api_pages")), lake)
-    responses = landing.table("api_pages")
-    now = responses.select(F.max("fetched_at")).scalar()
+    responses = feed_responses(landing)
+    store_copies(responses, lake)
+    now = landing.table("api_pages").select(F.max("fetched_at")).scalar()
     served = fresh_items(lake, now).groupBy(*FEED).agg(F.count("*").alias("served_items"))
     return (
-        responses.where(F.col("feed").isin(*VIDEO_FEEDS))
-        .select(*FEED)
+        responses.select(*FEED)
         .distinct()
         .join(copy_ages(lake, now), FEED, "left")
         .join(served, FEED, "left")

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.filesystem import FileSystem
+from dayloom.filesystem import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -40,6 +42,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scoped_scratch: ContextVar[list[ScratchFolder]] = ContextVar("scoped_scratch")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -81,14 +85,28 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute ``rows`` once into a scratch table in the shared folder and read that instead.
 
     This cuts the lineage in a way that survives lost executors, and gives later plans column
-    pruning and true sizes. The scratch table is removed when the application that wrote it ends.
-    ``reader`` is the session to read it in, if not the one that ``rows`` belongs to.
+    pruning and true sizes. The scratch table lasts until the application, or the enclosing
+    :func:`scratch_scope`, ends. ``reader`` is the session to read it in, if not that of ``rows``.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
-    return (reader or spark).read.schema(rows.schema).parquet(folder)
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    _scoped_scratch.get([]).append(scratch)
+    rows.write.parquet(scratch.path)
+    scratch.remove_at_exit()
+    return (reader or spark).read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in the block, so streams don't pile up."""
+    made: list[ScratchFolder] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for scratch in made:
+            scratch.remove()
 
 
 def in_parallel(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import Any
 
@@ -27,5 +28,9 @@ class Log:
 
     def entries(self) -> list[dict[str, Any]]:
         """All entries, oldest first."""
-        names = self._files.names(self.path)
-        return [json.loads(self._files.read_text(f"{self.path}/{name}")) for name in names]
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[dict[str, Any]]:
+        """The entries, each read only when it is asked for."""
+        for name in reversed(self._files.names(self.path)):
+            yield json.loads(self._files.read_text(f"{self.path}/{name}"))

@@ -26,10 +26,10 @@ class Feeds(NamedTuple):
     pages: DataFrame
 
 
-def page_answers(responses: DataFrame, content: Column, *keep: str) -> DataFrame:
+def page_answers(responses: DataFrame, content: Column) -> DataFrame:
     """Each page's first successful response whose body gives a non-null ``content``."""
     parsed = responses.where("http_status = 200 AND page_no >= 1").select(
-        *SYNC, "page_no", "response_id", "fetched_at", content.alias("content"), *keep
+        *SYNC, "page_no", "response_id", "fetched_at", content.alias("content")
     )
     return first_per_key(where_known(parsed, "content"), [*SYNC, "page_no"], ["response_id"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from dayloom.filesystem import FileSystem
-from dayloom.session import materialize
+from dayloom.session import materialize, scratch_scope
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import SCHEMAS, Landing
 
@@ -45,10 +45,15 @@ def for_each_batch(
 
     The batch is stored first, so that ``apply`` can read it many times while state advances once.
     """
+
+    def store_and_apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(materialize(batch, lake.spark), batch_id)
+
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", lake.folder("checkpoints", name))
-        .foreachBatch(lambda batch, batch_id: apply(materialize(batch, lake.spark), batch_id))
+        .foreachBatch(store_and_apply)
     )
 
 

@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from dayloom.session import in_parallel, materialize, shared_folder
+from dayloom.session import in_parallel, materialize, scratch_scope, shared_folder
 
 
 def test_scratch_tables_live_in_the_configured_shared_folder(spark):
@@ -10,6 +12,14 @@ def test_scratch_tables_live_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
+    assert not Path(urlparse(file).path).parent.exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
