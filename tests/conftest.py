@@ -2,10 +2,7 @@ import pytest
 
 from dayloom.session import build_session
 from dayloom.sinks.lake import Lake
-from dayloom.sources.landing import SCHEMAS
-from tests.support import land, sample_rows
-
-LOOKUPS = ("metric_catalogue", "source_ranks")
+from tests.support import land_empty_zone
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +29,5 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def landing(tmp_path):
     """A landing zone with the two lookup tables, and no rows in the others."""
-    folder = tmp_path / "landing"
-    for name in SCHEMAS:
-        land(folder, name, sample_rows("sf0.001", name) if name in LOOKUPS else [])
-    return folder
+    land_empty_zone(tmp_path / "landing")
+    return tmp_path / "landing"

@@ -1,11 +1,20 @@
+import html
+import io
+import re
+import zipfile
 from collections import Counter
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from dayloom.functions.text import normalize_name
 from dayloom.jobs import sql_for
 from dayloom.plans.spend import audits, delivery, reports, workbooks
+from dayloom.plans.spend.lines import SHEET_FIELDS
 from tests.builders import SHEET_HEADER, numbered, sheet_rows, spend_line, upload, workbook
-from tests.support import expected_rows, land, rows_of, sample_dir
+from tests.support import expected_rows, land, rows_of, sample_dir, sample_rows
+
+NUMERIC = ("transaction_id", "amount")
 
 
 def test_exports_are_audited_and_versioned_in_their_own_order(spark, landing):
@@ -82,6 +91,48 @@ def test_workbooks_are_typed_and_the_last_accepted_line_stands(spark, landing, l
     assert lake.quarantine("spend").read().count() == 3
 
 
+def sheet_as_text_search(content):
+    """The spending sheet's rows, found with regular expressions: number, then value by column."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: book.read(name).decode() for name in book.namelist()}
+
+    def text(xml):
+        return html.unescape("".join(re.findall(r"<t\b[^>]*>([^<]*)", xml)))
+
+    shared = [text(item) for item in parts.get("xl/sharedStrings.xml", "").split("<si>")[1:]]
+    for link in re.findall(r'name="Spending Data"[^>]*:id="(\w+)"', parts["xl/workbook.xml"]):
+        target = re.search(rf'"{link}"[^>]*Target="(.+?)"', parts["xl/_rels/workbook.xml.rels"])[1]
+        for number, row in re.findall(r'(?s)<row r="(\d+)">(.*?)</row>', parts[f"xl/{target}"]):
+            cells = {}
+            for column, kind, inside in re.findall(r'(?s)<c r="([A-Z]+)\d+"(.*?)>(.*?)</c>', row):
+                if "inlineStr" in kind:
+                    cells[column] = text(inside)
+                elif 't="e"' not in kind:
+                    stored = float(re.search("<v>(.*)</v>", inside)[1])
+                    cells[column] = shared[int(stored)] if 't="s"' in kind else stored
+            yield int(number), {column: value for column, value in cells.items() if value != ""}
+
+
+def test_sample_workbooks_read_as_a_text_search_reads_them(spark):
+    def day(value):
+        if isinstance(value, float):
+            return date(1899, 12, 30) + timedelta(days=int(value))
+        with suppress(ValueError):
+            return value and datetime.fromisoformat(value.strip()).date()
+
+    expected = []
+    for file in sample_rows("sf0.1", "sheet_files"):
+        readable = zipfile.is_zipfile(io.BytesIO(file["file_bytes"]))
+        rows = list(sheet_as_text_search(file["file_bytes"])) if readable else []
+        for number, cells in (row for row in rows[1:] if len(row[1]) >= 3):
+            line = {normalize_name(name): cells.get(column) for column, name in rows[0][1].items()}
+            line["date"] = day(line.get("date"))
+            line |= {key: None for key in NUMERIC if isinstance(line.get(key), str)}
+            values = map(line.get, SHEET_FIELDS)
+            expected.append((file["file_id"], number, file["subject_id"], *values))
+    assert rows_of(workbooks.spend_workbook_extract(spark, sample_dir("sf0.1"))) == sorted(expected)
+
+
 def test_frequent_outlets_are_found_among_far_more_than_the_sketch_tracks(spark):
     outlet = (
         "CASE WHEN id % 3 = 0 THEN IF(id % 2 = 0, ' Big', 'BIG ') WHEN id % 600 IN (1, 2, 4)"

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from dayloom.sources.landing import SCHEMAS
 
+LOOKUPS = ("metric_catalogue", "source_ranks")
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -49,6 +51,11 @@ def sample_rows(scale: str, name: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{sample_dir(scale)}/{name}.parquet").to_pylist()
 
 
+def land_empty_zone(folder: Path) -> None:
+    for name in SCHEMAS:
+        land(folder, name, sample_rows("sf0.001", name) if name in LOOKUPS else [])
+
+
 def expected_rows(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the landed tables."""
     connection = duckdb.connect()

@@ -1,13 +1,15 @@
 """What holds for every job."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from dayloom.cli import main
 from dayloom.jobs import all_jobs, has_sql, sql_for
 from dayloom.plans.spend.tables import SPEND
-from tests.support import differences, expected_rows, sample_dir
+from tests.hostile import land_hostile_zone
+from tests.support import differences, expected_rows, land_empty_zone, sample_dir
 
 JOBS = all_jobs()
 ALWAYS_FIFTEEN_ROWS = ("warehouse_full_load", "warehouse_resume")
@@ -16,20 +18,42 @@ ALWAYS_FIFTEEN_ROWS = ("warehouse_full_load", "warehouse_resume")
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-def test_a_job_returns_what_its_sql_says(spark, name):
-    data_dir = sample_dir("sf0.01")
-    result = JOBS[name](spark, data_dir)
-    assert not differences(result, expected_rows(sql_for(name), data_dir))
-    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+@pytest.fixture(scope="module")
+def runs(request, spark, tmp_path_factory):
+    """The selected tests' jobs, several running at once, since small jobs mostly wait."""
+    zones = {"sample": sample_dir("sf0.01")}
+    for zone, fill in (("empty", land_empty_zone), ("hostile", land_hostile_zone)):
+        zones[zone] = tmp_path_factory.mktemp(zone)
+        fill(zones[zone])
 
+    def run(zone, name):
+        result = JOBS[name](spark, str(zones[zone]))
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_runs_before_anything_has_landed(spark, landing, name):
-    rows = JOBS[name](spark, str(landing)).collect()
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(3)
+    yield {(case["zone"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("zone", "name"), [("sample", name) for name in JOBS if has_sql(name)])
+def test_a_job_returns_what_its_sql_says(runs, zone, name):
+    rows, plan = runs[zone, name].result()
+    assert not differences(rows, expected_rows(sql_for(name), sample_dir("sf0.01")))
+    assert not UNSCALABLE.search(plan)
+
+
+@pytest.mark.parametrize(("zone", "name"), [("empty", name) for name in JOBS])
+def test_a_job_runs_before_anything_has_landed(runs, zone, name):
+    rows, _ = runs[zone, name].result()
     assert len(rows) == (15 if name in ALWAYS_FIFTEEN_ROWS else 0)
 
 
+@pytest.mark.parametrize(("zone", "name"), [("hostile", name) for name in JOBS])
+def test_no_landed_value_makes_a_job_fail(runs, zone, name):
+    assert runs[zone, name].exception() is None
+
+
 def test_the_command_line_lists_every_job_with_its_purpose(capsys):
     main(["jobs"])
     lines = capsys.readouterr().out.splitlines()
