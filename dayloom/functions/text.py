@@ -65,9 +65,10 @@ def normalize_name(name: str) -> str:
     return re.sub(_WORD_BREAK, "_", name.strip(WHITE_SPACE)).lower()
 
 
-def normalized_name(name: Column | str) -> Column:
+def normalized_name(name: Column) -> Column:
     """:func:`normalize_name` for names that are data, such as the header of each uploaded file."""
-    return F.lower(F.regexp_replace(strip(name), _WORD_BREAK, "_"))
+    changed = F.lower(F.regexp_replace(strip(name), _WORD_BREAK, "_"))
+    return F.when(name.rlike(r"^[a-z0-9_.]*+\z"), name).otherwise(changed)
 
 
 def decode_entities(texts: Column) -> Column:

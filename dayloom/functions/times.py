@@ -118,10 +118,12 @@ def local_date(instant: Column | str, zone: str = HOME_ZONE) -> Column:
 
 
 def month_text(day_or_instant: Column | str) -> Column:
+    """The month as ``yyyy-MM``."""
     return F.date_format(day_or_instant, "yyyy-MM")
 
 
 def iso_text(instant: Column | str) -> Column:
+    """The instant like ``2024-03-29T15:04:46Z``."""
     return F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 

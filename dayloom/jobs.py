@@ -36,6 +36,7 @@ def _definitions() -> dict[str, str]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether a job's result is stated in SQL; see :func:`sql_for`."""
     return name in _definitions()
 
 

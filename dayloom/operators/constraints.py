@@ -73,17 +73,20 @@ class Number(Field):
 
 
 def text(name: str, length: int | None = None, required: bool = False) -> Field:
+    """A text column, cut to ``length`` code points if that is given."""
     if length is None:
         return Field(name, "string", required)
     return Text(name, "string", required, length=length)
 
 
 def decimal(name: str, precision: int, scale: int) -> Field:
+    """A decimal column that clamps to the largest value of its type on either side of zero."""
     high = Decimal(10**precision - 1).scaleb(-scale)
     return Number(name, f"decimal({precision},{scale})", scale=scale, low=-high, high=high)
 
 
 def unsigned(name: str, bits: int, required: bool = False) -> Field:
+    """A whole-number column that clamps to what ``bits`` can hold."""
     return Number(name, "int", required, scale=0, low=Decimal(0), high=Decimal(2**bits - 1))
 
 
@@ -170,10 +173,12 @@ def with_reasons(
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
+    """The rows for which :func:`with_reasons` found no reason."""
     return checked.where("reasons = ''")
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The rows for which :func:`with_reasons` found a reason."""
     return checked.where("reasons <> ''")
 
 

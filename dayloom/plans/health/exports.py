@@ -81,6 +81,7 @@ def _usable(parsed: DataFrame, lake: Lake) -> DataFrame:
 
 
 def store_records(elements: DataFrame, catalogue: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the raw records by the catalogued ones among ``elements``, and return them."""
     kept = records.catalogued(elements.where(F.col("tag") == RECORD), catalogue)
     number = F.col("element_no").alias("record_no")
     columns = ["export_id", number, "subject_id", "exported_at", "metric", *records.RECORD_TEXTS]
@@ -88,6 +89,7 @@ def store_records(elements: DataFrame, catalogue: DataFrame, lake: Lake) -> Data
 
 
 def store_summaries(elements: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the raw summaries by the typed ones among ``elements``, and return them."""
     kept = elements.where(F.col("tag") == SUMMARY).withColumnRenamed("element_no", "summary_no")
     typed = records.type_summaries(kept, ["export_id", "summary_no", "subject_id", "exported_at"])
     return lake.raw("health_export_summaries").overwrite(typed)

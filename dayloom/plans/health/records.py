@@ -100,18 +100,22 @@ def type_summaries(summaries: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def landed_records(landing: Landing, *only: str) -> DataFrame:
-    return usable_records(landing.spread("health_records"), landing.table("metric_catalogue"), only)
+    """The usable landed records, of the metrics named or else of all."""
+    return usable_records(landing.table("health_records"), landing.table("metric_catalogue"), only)
 
 
 def enriched_records(landing: Landing, *only: str) -> DataFrame:
+    """:func:`landed_records` with their typed columns."""
     return enrich(landed_records(landing, *only))
 
 
 def ranked_records(landing: Landing, *only: str) -> DataFrame:
+    """:func:`enriched_records` that have a date and a ranked source."""
     return rank_sources(enriched_records(landing, *only), landing.table("source_ranks"))
 
 
 def landed_summaries(landing: Landing) -> DataFrame:
+    """The landed daily summaries that aren't nearly empty, typed."""
     landed, keep = landing.table("activity_summaries"), ["summary_id", "subject_id"]
     texts = [name for name in landed.columns if name not in keep]
     return type_summaries(drop_sparse_rows(landed, texts, MIN_FILLED), keep)

@@ -37,18 +37,22 @@ SLEEP_STAGES = {
 
 
 def mean() -> Column:
+    """The unweighted mean of the samples' values."""
     return two_places(F.col("total") / F.col("samples"))
 
 
 def total() -> Column:
+    """The sum of the samples' values."""
     return two_places(F.col("total"))
 
 
 def samples() -> Column:
+    """The number of samples."""
     return F.col("samples")
 
 
 def minutes() -> Column:
+    """The samples' durations added up, overlaps included."""
     return in_units(F.col("seconds"), MINUTE)
 
 
@@ -74,10 +78,12 @@ ACTIVITY_MEASURES = {
 
 
 def metrics_of(measures: Mapping[str, Measure]) -> list[str]:
+    """The metrics that some measures are made from."""
     return sorted({measure.metric for measure in measures.values()})
 
 
 def sleep_stage() -> Column:
+    """A sleep record's stage, such as ``AsleepREM``."""
     return suffix_after("original_value", SLEEP_METRIC)
 
 

@@ -40,6 +40,7 @@ def _per_day(rows: DataFrame, instant: str, *aggregates: str) -> DataFrame:
 
 
 def steps_and_sleep(landing: Landing) -> list[DataFrame]:
+    """Each person's daily ``steps``, and their nightly ``total_sleep``."""
     return [
         trends.daily_steps(trends.steps_table(landing)),
         trends.sleep_table(landing).select(*DAY, "total_sleep"),

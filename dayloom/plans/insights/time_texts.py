@@ -23,7 +23,7 @@ def read_time_texts(texts: DataFrame) -> DataFrame:
 def time_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the UTC instant of every distinct time text of the health, workout and video sources."""
     landing = Landing(spark, data_dir)
-    answered = landing.spread("workout_responses").where("http_status = 200")
+    answered = landing.table("workout_responses").where("http_status = 200")
     sources = (
         landing.table("health_records").select("creation_date"),
         answered.select(json_object(F.col("body"), "struct<start_date: string>").start_date),

@@ -57,6 +57,7 @@ def clean_entries(entries: DataFrame, keep: Sequence[str] = ENTRY) -> DataFrame:
 
 
 def tags_of(activities: Column | str) -> Column:
+    """An entry's tags as written, with repeats and empty ones."""
     return F.split(activities, re.escape(TAG_SEPARATOR))
 
 
@@ -84,6 +85,7 @@ def stage_tags(
 
 
 def landed_entries(landing: Landing) -> DataFrame:
+    """The landed entries, cleaned."""
     return clean_entries(filled_entries(landing.table("journal_entries")))
 
 
@@ -94,10 +96,12 @@ def mood_scores(clean: DataFrame) -> DataFrame:
 
 
 def extract(landing: Landing, lake: Lake) -> None:
+    """Write the filled entries to the raw zone."""
     lake.raw("journal").overwrite(filled_entries(landing.table("journal_entries")))
 
 
 def transform(lake: Lake) -> None:
+    """Clean the raw entries, and stage their moods and tags."""
     stage(lake, lake.clean("journal").overwrite(clean_entries(lake.raw("journal").read())))
 
 

@@ -33,6 +33,7 @@ class Journal(NamedTuple):
 
 
 def scored_entries(clean: DataFrame) -> DataFrame:
+    """The loaded moods whose score is on the scale from 1 to 5."""
     return mood_scores(clean).where(VALID_SCORE)
 
 

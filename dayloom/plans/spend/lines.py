@@ -38,6 +38,7 @@ def latest_exports(lines: DataFrame) -> DataFrame:
 
 
 def landed_lines(landing: Landing, *keep: str) -> DataFrame:
+    """The landed lines, cleaned, with any landed columns to ``keep``."""
     return clean_lines(landing.table("spend_rows"), *keep)
 
 
@@ -47,10 +48,12 @@ def transactions_table(landing: Landing, *optional: str) -> DataFrame:
 
 
 def extract(landing: Landing, lake: Lake) -> None:
+    """Fix the landed lines in the raw zone, so that a resumed run works on the same ones."""
     lake.raw(SPEND.name).overwrite(landing.table("spend_rows"))
 
 
 def transform(lake: Lake) -> None:
+    """Clean the raw lines."""
     lake.clean(SPEND.name).overwrite(clean_lines(lake.raw(SPEND.name).read()))
 
 

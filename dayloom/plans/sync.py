@@ -1,16 +1,21 @@
-"""Walking everyone's workout and video feeds on the live services, and landing the answers."""
+"""Calling the live workout and video services, and landing their answers for the other jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.plans.workouts.ingest import WORKOUT_FEED
+from dayloom.plans.workouts.documents import WORKOUT, readable_responses
+from dayloom.plans.workouts.ingest import WORKOUT_FEED, fetch_unseen, open_ledger
 from dayloom.session import materialize
+from dayloom.sinks.lake import Lake
 from dayloom.sources.inbox import with_next_ids
+from dayloom.sources.landing import Landing
 from dayloom.sources.pages import FEED, SYNC
 from dayloom.sources.services import RetryPolicy, Service, walk_feeds
 
+CALLERS = 8
+
 
 def next_syncs(landed: DataFrame, new_feeds: DataFrame | None = None) -> DataFrame:
     """The next ``sync_no`` of every person's feed that has landed before or is in ``new_feeds``."""
@@ -25,8 +30,8 @@ def sync_feeds(
     landed: DataFrame,
     folder: str,
     service: Service,
-    policy: RetryPolicy = RetryPolicy(),
-    callers: int = 8,
+    policy: RetryPolicy | None = None,
+    callers: int = CALLERS,
 ) -> DataFrame:
     """Walk the feeds of ``syncs``, append every answer to the Parquet ``folder``, and return them.
 
@@ -35,8 +40,31 @@ def sync_feeds(
     the page before it. A person's feeds share a task, so no two tasks refresh the same token.
     """
     queues = syncs.repartition(callers, "subject_id").sortWithinPartitions(*FEED)
-    walked = walk_feeds(queues, [WORKOUT_FEED], service, policy)
-    answers = with_next_ids(materialize(walked), [*SYNC, "page_no", "attempt"], landed)
-    pages = answers.select(*landed.columns)
-    pages.write.mode("append").parquet(folder)
-    return pages
+    walked = walk_feeds(queues, [WORKOUT_FEED], service, policy or RetryPolicy())
+    return _land(materialize(walked), [*SYNC, "page_no", "attempt"], landed, folder)
+
+
+def sync_workouts(
+    landing: Landing,
+    lake: Lake,
+    service: Service,
+    policy: RetryPolicy | None = None,
+    callers: int = CALLERS,
+) -> DataFrame:
+    """Fetch the listed workouts that are neither landed nor in the ledger, and land the answers."""
+    landed = landing.table("workout_responses")
+    ledger = open_ledger(landing.table("workout_ledger"), lake).read()
+    seen = ledger.select(*WORKOUT).union(readable_responses(landed).select(*WORKOUT))
+    answers = (
+        fetch_unseen(landing, lake, seen, service, policy, callers)
+        .where("calls > 0")
+        .withColumnsRenamed({"calls": "attempt", "last_status": "http_status"})
+        .withColumn("fetched_at", F.current_timestamp())
+    )
+    return _land(answers, WORKOUT, landed, landing.path("workout_responses"))
+
+
+def _land(answers: DataFrame, order: list[str], landed: DataFrame, folder: str) -> DataFrame:
+    rows = with_next_ids(answers, order, landed).select(*landed.columns)
+    rows.write.mode("append").parquet(folder)
+    return rows

@@ -92,6 +92,7 @@ def _stage(lake: Lake, sources: list[DataFrame]) -> DataFrame:
 
 
 def merge(lake: Lake) -> None:
+    """Stage the merged log from the three clean sources, each person's rows newest first."""
     sources = ("history", feeds.LIKES, feeds.SUBSCRIPTIONS)
     _stage(lake, [lake.clean(f"video_{source}").read() for source in sources])
 

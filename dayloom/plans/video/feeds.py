@@ -96,6 +96,7 @@ def _events(items: DataFrame, feed: str, activity_type: str, **columns: Column)
 
 
 def clean_likes(items: DataFrame) -> DataFrame:
+    """The likes among the items, as activity rows."""
     site = VideoSite.of(items.sparkSession)
     content_id, channel_id = _text("resource_id.video_id"), _text("video_owner_channel_id")
     return _events(
@@ -114,6 +115,7 @@ def clean_likes(items: DataFrame) -> DataFrame:
 
 
 def clean_subscriptions(items: DataFrame) -> DataFrame:
+    """The subscriptions among the items, as activity rows."""
     channel_id = _text("resource_id.channel_id")
     return _events(
         items,
@@ -128,10 +130,12 @@ def clean_subscriptions(items: DataFrame) -> DataFrame:
 
 
 def feed_responses(landing: Landing, *feeds: str) -> DataFrame:
+    """The landed responses of the feeds named, or else of all video feeds."""
     return landing.table("api_pages").where(F.col("feed").isin(*(feeds or VIDEO_FEEDS)))
 
 
 def landed_items(landing: Landing, *feeds: str) -> DataFrame:
+    """The items of the feeds named, or else of all video feeds."""
     responses = feed_responses(landing, *feeds)
     return feed_items(collect_feeds(responses).pages, responses)
 
@@ -150,6 +154,7 @@ def extract(landing: Landing, lake: Lake) -> DataFrame:
 
 
 def transform(lake: Lake) -> None:
+    """Clean the raw likes and subscriptions."""
     cleaners = {f"video_{LIKES}": clean_likes, f"video_{SUBSCRIPTIONS}": clean_subscriptions}
     lake.overwrite_all(
         {lake.clean(name): clean(lake.raw(name).read()) for name, clean in cleaners.items()}

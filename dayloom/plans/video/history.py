@@ -24,6 +24,7 @@ CELL = ["history_id", "cell_no", "subject_id"]
 
 
 def history_cells(landing: Landing) -> DataFrame:
+    """One row per event cell of every landed history, whatever its verb."""
     documents = landing.spread("video_history").drop("exported_at")
     return html_cells.read_cells(documents, "html_text", CELL_CLASS)
 
@@ -64,6 +65,7 @@ def read_events(cells: DataFrame) -> DataFrame:
 
 
 def wanted(events: DataFrame) -> DataFrame:
+    """The events that have one of :data:`VERBS`."""
     return events.where("activity_type IS NOT NULL")
 
 
@@ -85,6 +87,7 @@ def activity_log(events: DataFrame) -> DataFrame:
 
 
 def landed_events(landing: Landing) -> DataFrame:
+    """The wanted events of all landed histories."""
     return wanted(read_events(history_cells(landing)))
 
 
@@ -102,6 +105,7 @@ def extract(landing: Landing, lake: Lake) -> DataFrame:
 
 
 def transform(lake: Lake) -> None:
+    """Turn the raw events into the clean log."""
     lake.clean("video_history").overwrite(activity_log(lake.raw("video_history").read()))
 
 

@@ -18,11 +18,12 @@ from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 
 # Bookkeeping columns start with an underscore, to keep clear of the documents' own field names.
-DOCUMENT = ["_subject_id", "_activity_id"]
+# The digest lets a workout that was fetched again after an edit be stored beside its old version.
+DOCUMENT = ["_subject_id", "_activity_id", "_digest"]
 FETCHED = "_fetched_at"
 SNAPSHOT = "_snapshot_ts"
 
-_BOOKKEEPING_SCHEMA = f"_subject_id bigint, _activity_id string, {FETCHED} timestamp"
+_BOOKKEEPING = f"_subject_id bigint, _activity_id string, _digest bigint, {FETCHED} timestamp"
 
 
 def flattened(documents: DataFrame) -> DataFrame:
@@ -30,6 +31,7 @@ def flattened(documents: DataFrame) -> DataFrame:
     marked = documents.selectExpr(
         "subject_id AS _subject_id",
         "string(activity_id) AS _activity_id",
+        "xxhash64(body) AS _digest",
         f"fetched_at AS {FETCHED}",
         "body",
     )
@@ -42,11 +44,12 @@ def snapshots(lake: Lake) -> Dataset:
 
 
 def snapshot_name(taken_at: Column) -> Column:
+    """A snapshot's partition, like ``20240131T221500``."""
     return F.date_format(taken_at, "yyyyMMdd'T'HHmmss")
 
 
 def _landed_fields(landing: Landing) -> DataFrame:
-    documents = materialize(full_documents(landing.spread("workout_responses")))
+    documents = materialize(full_documents(landing.table("workout_responses")))
     return flattened(documents).withColumn("_month", month_text(FETCHED))
 
 
@@ -63,8 +66,8 @@ def lake_snapshots(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
     texts = ["name", "sport_type", "start_date"]
     fields = ", ".join(f"{name} string" for name in (*texts, "distance"))
-    return stored.read(schema=f"{_BOOKKEEPING_SCHEMA}, {SNAPSHOT} timestamp, {fields}").select(
-        *(F.col(name).alias(name.lstrip("_")) for name in (*DOCUMENT, SNAPSHOT)),
+    return stored.read(schema=f"{_BOOKKEEPING}, {SNAPSHOT} timestamp, {fields}").select(
+        *(F.col(f"_{name}").alias(name) for name in ("subject_id", "activity_id", "snapshot_ts")),
         *(empty_to_null(name).alias(name) for name in texts),
         decimal_number("distance").alias("distance"),
     )
@@ -96,7 +99,7 @@ def workout_append_evolving(
     """
     table = Lake(spark, lake_dir).raw("workouts")
     if not table.exists():
-        table.clear(_BOOKKEEPING_SCHEMA)
+        table.clear(_BOOKKEEPING)
     unseen = _landed_fields(Landing(spark, data_dir)).join(table.read(), DOCUMENT, "left_anti")
     # Sorted by month, each append below reads only the row groups of its own batch.
     documents = materialize(unseen.hint("rebalance", "_month").sortWithinPartitions("_month"))

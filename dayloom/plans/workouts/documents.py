@@ -51,6 +51,7 @@ _DOCUMENT = (
 
 
 def is_document(body: Column) -> Column:
+    """Whether a body is a well-formed JSON object."""
     return json_object(body).isNotNull()
 
 
@@ -90,6 +91,7 @@ def is_full(body: Column) -> Column:
 
 
 def full_documents(responses: DataFrame) -> DataFrame:
+    """Each workout's first document, unless that is a stub."""
     return first_documents(with_numeric_ids(responses)).where(is_full(F.col("body")))
 
 
@@ -125,11 +127,13 @@ def clean_documents(documents: DataFrame, *keep: str) -> DataFrame:
 
 
 def clean_workouts(landing: Landing) -> DataFrame:
-    return clean_documents(full_documents(landing.spread("workout_responses")))
+    """One clean row per landed workout."""
+    return clean_documents(full_documents(landing.table("workout_responses")))
 
 
 def extract(landing: Landing, lake: Lake) -> None:
-    responses = landing.spread("workout_responses")
+    """Write the full documents to the raw zone, and quarantine unreadable answers."""
+    responses = landing.table("workout_responses")
     lake.overwrite_all(
         {
             lake.raw("workout_documents"): full_documents(responses),
@@ -139,6 +143,7 @@ def extract(landing: Landing, lake: Lake) -> None:
 
 
 def transform(lake: Lake) -> DataFrame:
+    """Write the clean workouts, and return them."""
     cleaned = clean_documents(lake.raw("workout_documents").read())
     return lake.clean("workouts").overwrite(cleaned.drop("elapsed_seconds"))
 
@@ -173,7 +178,7 @@ def post_load_spot_check(
 
 def workout_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field of every workout document under a normalised dotted name, with its value."""
-    documents = materialize(first_documents(Landing(spark, data_dir).spread("workout_responses")))
+    documents = materialize(first_documents(Landing(spark, data_dir).table("workout_responses")))
     fields = with_leaves(documents, "body").select(*WORKOUT, F.inline_outer("leaves"))
     return (
         fields.where("key IS NOT NULL")

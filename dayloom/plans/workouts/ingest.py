@@ -52,15 +52,19 @@ def collect_listings(responses: DataFrame) -> pages.Feeds:
 
 
 def list_ids(landing: Landing, lake: Lake) -> DataFrame:
-    """Store the workout ids of each person's latest unbroken sync, and every sync's outcome."""
+    """The workout ids of each person's latest unbroken sync. Every sync's outcome is reported."""
     listings = collect_listings(landing.table("api_pages"))
     ids = (
         listings.pages.withColumn("activity_id", F.explode(F.array_compact("content")))
         .groupBy(*WORKOUT, "sync_no")
         .agg(F.min("page_no").alias("first_page"))
     )
-    writes = {lake.raw("workout_ids"): ids, lake.report("workout_syncs"): listings.syncs}
-    return lake.overwrite_all(writes)[0]
+    listed, _ = together(
+        lake.spark,
+        lambda: materialize(ids),
+        lambda: lake.report("workout_syncs").overwrite(listings.syncs),
+    )
+    return listed
 
 
 def with_recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -107,9 +111,8 @@ def fetch_unseen(
     Without a ``service`` the landed responses answer, and nothing waits. ``callers`` is how many
     tasks call at once. The answers are stored before anything reads them, so no call is repeated.
     """
-    requests = list_ids(landing, lake).select(*WORKOUT).join(
-        seen.select(*WORKOUT).distinct(), WORKOUT, "left_anti"
-    )
+    listed = list_ids(landing, lake).select(*WORKOUT)
+    requests = listed.join(seen.select(*WORKOUT).distinct(), WORKOUT, "left_anti")
     if service is None:
         requests = with_recorded_answers(requests, landing.table("workout_responses"))
         service, policy = recorded_service, policy or _WITHOUT_WAITING
@@ -141,6 +144,7 @@ def open_ledger(landed: DataFrame, lake: Lake) -> Dataset:
 
 
 def record_ids(ledger: Dataset, entries: DataFrame) -> None:
+    """Append entries to the ledger, partitioned so that forgetting ids rewrites little."""
     ledger.append(entries, F.expr(BY_SUBJECT_BLOCK))
 
 
@@ -232,7 +236,7 @@ def ledger_forget_ids(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Take edited workouts out of the ledger, so that the next run fetches them again."""
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
     ledger = open_ledger(landing.table("workout_ledger"), lake)
-    edited = materialize(edited_workouts(landing.spread("workout_responses")))
+    edited = materialize(edited_workouts(landing.table("workout_responses")))
     lake.log("workout_ledger").add(removed_rows=forget_ids(ledger, edited))
     return (
         ledger.read()

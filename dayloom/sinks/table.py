@@ -17,6 +17,7 @@ BY_SUBJECT_BLOCK = "pmod(subject_id div 1024, 4096)"
 
 
 def by_month(column: str) -> str:
+    """A partition per month, so that a load of recent days leaves the older ones alone."""
     return f"date_format({column}, 'yyyy-MM')"
 
 

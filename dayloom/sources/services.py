@@ -32,6 +32,8 @@ _BODIES_PER_BATCH = 1_000
 
 
 class Answer(NamedTuple):
+    """What one call gets back."""
+
     status: int
     body: str | None = None
 

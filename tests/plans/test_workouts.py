@@ -133,6 +133,16 @@ def test_forgetting_removes_every_occurrence_once(spark, landing, lake):
     assert [entry["removed_rows"] for entry in lake.log("workout_ledger").entries()] == [2, 0]
 
 
+def test_a_forgotten_workout_is_stored_again_in_its_edited_form(spark, listed, lake):
+    def service(request):
+        return [Answer(200, workout_body(sportType="Edited"))] * (request["activity_id"] == "2")
+
+    ingest.workout_incremental_ingest(spark, listed, lake.root)
+    ingest.ledger_forget_ids(spark, listed, lake.root)
+    ingest.workout_incremental_ingest(spark, listed, lake.root, service)
+    assert rows_of(lake.raw("workouts").read(), "sport_type") == [("Edited",), ("Run",)]
+
+
 def test_odd_documents_are_cleaned_or_left_out(spark, landing, lake):
     odd = workout_body(
         sport_type="Workout", name="", gear="none", distance=1.015, moving_time=90, calories=True

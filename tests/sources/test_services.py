@@ -2,7 +2,7 @@ import io
 import json
 from urllib.error import HTTPError, URLError
 
-from dayloom.plans.sync import next_syncs, sync_feeds
+from dayloom.plans.sync import next_syncs, sync_feeds, sync_workouts
 from dayloom.plans.workouts.ingest import workout_list_ids
 from dayloom.sources.landing import Landing
 from dayloom.sources.services import Answer, HttpService, RetryPolicy
@@ -68,3 +68,15 @@ def test_feeds_are_walked_to_their_ends_and_landed(spark, landing):
     assert rows_of(pages, "response_id") == [(n,) for n in range(11, 216)]
     assert rows_of(pages.where("page_no = 3"), "page_token") == [("after 2",)]
     assert workout_list_ids(spark, str(landing)).where("sync_no = 2").count() == 75
+
+
+def test_live_workout_answers_are_landed_and_only_failures_are_asked_again(spark, landing, lake):
+    def service(request):
+        return [Answer(200, "{}") if request["activity_id"] == "1" else Answer(500)]
+
+    land(landing, "api_pages", numbered("response_id", [id_page(1, [1, 2])]))
+    zone = Landing(spark, str(landing))
+    for _ in range(2):
+        sync_workouts(zone, lake, service)
+    landed = rows_of(zone.table("workout_responses"), "response_id", "activity_id", "http_status")
+    assert landed == [(1, "1", 200), (2, "2", 500), (3, "2", 500)]
