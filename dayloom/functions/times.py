@@ -56,7 +56,8 @@ def parse_instant(text: Column | str) -> Column:
     The text may end in a name from :data:`ZONE_OFFSETS` or an offset; without either it is UTC.
     """
     local, zone = _split_zone(text)
-    wall = F.coalesce(
+    # At most one layout fits. Unlike with coalesce, Spark then splits the text only once.
+    wall = F.greatest(
         *(
             F.when(_fits(local, shape), F.try_to_timestamp(local, F.lit(pattern)))
             for shape, pattern in LAYOUTS
@@ -71,7 +72,7 @@ def parse_instant(text: Column | str) -> Column:
 def time_layout(text: Column | str) -> Column:
     """The number of the layout whose shape the text has, even if its date is impossible."""
     local, _ = _split_zone(text)
-    return F.coalesce(
+    return F.greatest(
         *(F.when(_fits(local, shape), number) for number, (shape, _) in enumerate(LAYOUTS, 1))
     )
 
