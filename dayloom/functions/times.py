@@ -5,6 +5,8 @@ The expressions assume a session in UTC, which :func:`dayloom.session.configure`
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,9 +47,18 @@ def _offset_seconds(hhmm: Column) -> Column:
     return (digits - minutes) * (HOUR // 100) + minutes * MINUTE
 
 
-def _split_zone(text: Column | str) -> tuple[Column, Column]:
-    tidy = F.regexp_replace(strip(text), r"(?U)\s+", " ")
-    return F.regexp_replace(tidy, _ZONE, ""), F.regexp_extract(tidy, _ZONE, 1)
+def _with_zone_apart(text: Column | str, read: Callable[[Column, Column], Column]) -> Column:
+    """``read(local, zone)`` for the two parts of a time text.
+
+    Spark would compute the parts again in every branch that uses them, so they are bound to the
+    variable of a lambda over a list of one.
+    """
+
+    def apart(tidy: Column) -> Column:
+        return F.array(F.regexp_replace(tidy, _ZONE, ""), F.regexp_extract(tidy, _ZONE, 1))
+
+    tidied = F.array(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
+    return F.transform(F.transform(tidied, apart), lambda parts: read(parts[0], parts[1]))[0]
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -55,26 +66,31 @@ def parse_instant(text: Column | str) -> Column:
 
     The text may end in a name from :data:`ZONE_OFFSETS` or an offset; without either it is UTC.
     """
-    local, zone = _split_zone(text)
-    # At most one layout fits. Unlike with coalesce, Spark then splits the text only once.
-    wall = F.greatest(
-        *(
-            F.when(_fits(local, shape), F.try_to_timestamp(local, F.lit(pattern)))
-            for shape, pattern in LAYOUTS
-        )
-    )
     named = F.create_map(*(F.lit(part) for entry in ZONE_OFFSETS.items() for part in entry))
-    written = _offset_seconds(F.translate(zone, ":", ""))
-    offset = F.coalesce(F.try_element_at(named, zone), written, F.lit(0))
-    return F.timestamp_seconds(F.unix_seconds(wall) - offset)
+
+    def instant(local: Column, zone: Column) -> Column:
+        wall = F.coalesce(
+            *(
+                F.when(_fits(local, shape), F.try_to_timestamp(local, F.lit(pattern)))
+                for shape, pattern in LAYOUTS
+            )
+        )
+        written = _offset_seconds(F.translate(zone, ":", ""))
+        offset = F.coalesce(F.try_element_at(named, zone), written, F.lit(0))
+        return F.timestamp_seconds(F.unix_seconds(wall) - offset)
+
+    return _with_zone_apart(text, instant)
 
 
 def time_layout(text: Column | str) -> Column:
     """The number of the layout whose shape the text has, even if its date is impossible."""
-    local, _ = _split_zone(text)
-    return F.greatest(
-        *(F.when(_fits(local, shape), number) for number, (shape, _) in enumerate(LAYOUTS, 1))
-    )
+
+    def layout(local: Column, zone: Column) -> Column:
+        return F.coalesce(
+            *(F.when(_fits(local, shape), number) for number, (shape, _) in enumerate(LAYOUTS, 1))
+        )
+
+    return _with_zone_apart(text, layout)
 
 
 def wall_clock(text: Column) -> Column:
