@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayloom.models import training
 from dayloom.plans.health.trends import daily_steps, steps_table
-from dayloom.session import materialize
+from dayloom.session import in_parallel, materialize
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 
@@ -20,6 +20,7 @@ SHAPES = 4
 MIN_SHAPED_STEPS = 1000
 
 _HOURS = range(24)
+_STARTS = 4
 
 
 def forecast_steps(days: DataFrame) -> DataFrame:
@@ -62,15 +63,25 @@ def day_shapes(hourly: DataFrame) -> DataFrame:
     )
 
 
+def _tightest_clustering(vectors: DataFrame) -> KMeansModel:
+    """The best of a few starts, since a single one often leaves two real shapes in one cluster."""
+
+    def fit(start: int) -> KMeansModel:
+        seed = training.SEED + start
+        return KMeans(k=SHAPES, predictionCol="cluster", maxIter=60, seed=seed).fit(vectors)
+
+    models = in_parallel(vectors.sparkSession, fit, range(_STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def cluster_shapes(shapes: DataFrame, lake: Lake) -> DataFrame:
     """Sort the days into clusters by k-means, and store each cluster's mean shape."""
     shapes = materialize(shapes)
     if shapes.isEmpty():
         clustered = shapes.withColumn("cluster", F.lit(0))
     else:
-        means = KMeans(k=SHAPES, predictionCol="cluster", maxIter=60, seed=training.SEED)
         vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        clustered = means.fit(vectors).transform(vectors)
+        clustered = _tightest_clustering(vectors).transform(vectors)
     centre = F.array(*(F.expr(f"avg(shape[{hour}])") for hour in _HOURS))
     centres = lake.report("day_shape_centres").overwrite(
         clustered.groupBy("cluster").agg(F.count("*").alias("days"), centre.alias("centre"))
