@@ -11,7 +11,7 @@ from dayloom.operators.constraints import as_loaded, names
 from dayloom.operators.keyed import last_per_key, lookup
 from dayloom.plans.video import feeds, history
 from dayloom.plans.video.tables import ACTIVITY
-from dayloom.session import materialize, together
+from dayloom.session import in_parallel, materialize, together
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 
@@ -91,6 +91,16 @@ def _stage(lake: Lake, sources: list[DataFrame]) -> DataFrame:
     return lake.clean(ACTIVITY.name).overwrite(newest_first)
 
 
+def extract(landing: Landing, lake: Lake) -> None:
+    """Extract the feeds and the history, which don't depend on each other."""
+    in_parallel(lake.spark, lambda source: source.extract(landing, lake), (feeds, history))
+
+
+def transform(lake: Lake) -> None:
+    """Clean the raw feeds and the raw history."""
+    in_parallel(lake.spark, lambda source: source.transform(lake), (feeds, history))
+
+
 def merge(lake: Lake) -> None:
     """Stage the merged log from the three clean sources, each person's rows newest first."""
     sources = ("history", feeds.LIKES, feeds.SUBSCRIPTIONS)
