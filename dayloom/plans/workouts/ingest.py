@@ -109,7 +109,7 @@ def fetch_unseen(
     """Fetch the listed workouts that are not among ``seen``, and report those that failed.
 
     Without a ``service`` the landed responses answer, and nothing waits. ``callers`` is how many
-    tasks call at once. The answers are stored before anything reads them, so no call is repeated.
+    tasks call at once. The answers are stored first, so reading them again repeats no call.
     """
     listed = list_ids(landing, lake).select(*WORKOUT)
     requests = listed.join(seen.select(*WORKOUT).distinct(), WORKOUT, "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.operators.constraints import TableSpec, names
+from dayloom.operators.keyed import lookup
 from dayloom.operators.merge import ADDED, UPDATED, upsert, with_change
 from dayloom.sinks.dataset import Dataset
 
@@ -80,7 +81,7 @@ class Table:
         """
         partitions = self.partitions_of(groups) if partitions is None else partitions
         if partitions:
-            kept = self.read(partitions).join(groups, list(on), "left_anti")
+            kept = lookup(self.read(partitions), groups, on, "left_anti")
             self.rewrite(partitions, kept.unionByName(rows.select(*kept.columns)))
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
