@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_JOB_PACKAGES = ("models", "plans", "streaming")
 
 
 @cache
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the library whose first arguments are ``(spark, data_dir)``."""
+    """Every public function of the job packages whose first arguments are ``(spark, data_dir)``."""
     jobs = {}
-    for found in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            arguments = list(inspect.signature(function).parameters)
-            if arguments[:2] == ["spark", "data_dir"] and not name.startswith("_"):
-                jobs[name] = function
+    for package in _JOB_PACKAGES:
+        for found in pkgutil.walk_packages([str(_PACKAGE / package)], f"{__package__}.{package}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                arguments = list(inspect.signature(function).parameters)
+                if arguments[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+                    jobs[name] = function
     return dict(sorted(jobs.items()))
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,30 +76,43 @@ def _all_stars(links: DataFrame, scope: Sequence[str]) -> bool:
 
 def _merge_within_tasks(links: DataFrame, scope: Sequence[str], nodes_per_merge: int) -> DataFrame:
     """Replace each task's links by stars with the same reach, a bounded number of nodes at once."""
+    links_per_merge = max(nodes_per_merge // 2, 1)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[tuple, tuple] = {}
-
-        def root(node: tuple) -> tuple:
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
-
-        def stars(schema: pa.Schema) -> pa.RecordBatch:
-            rows = [(*node, root(node)[-1]) for node in parents]
-            parents.clear()
-            return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
-
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            for *within, a, b in zip(*(column.to_pylist() for column in batch.columns)):
-                low, high = sorted((root((*within, a)), root((*within, b))))
-                if low != high:
-                    parents[high] = low
-                if len(parents) >= nodes_per_merge:
-                    yield stars(batch.schema)
-        if parents:
-            yield stars(batch.schema)
+            waiting.append(batch)
+            while sum(map(len, waiting)) >= links_per_merge:
+                held = pa.concat_batches(waiting)
+                yield _stars(held[:links_per_merge])
+                waiting = [held[links_per_merge:]]
+        if any(map(len, waiting)):
+            yield _stars(pa.concat_batches(waiting))
 
     # Rebalancing keeps related links together, but splits what would be too much for one task.
     return links.hint("rebalance", *(scope or ["node"])).mapInArrow(merge, links.schema)
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    *scope, upper, lower = links.columns
+    ends = [pa.concat_arrays(pair) for pair in (*zip(scope, scope), (upper, lower))]
+    ranks = np.column_stack([pc.rank(column, tiebreaker="dense") for column in ends])
+    _, end_of_node, nodes = np.unique(ranks, axis=0, return_index=True, return_inverse=True)
+    least = merge_labels(np.arange(len(end_of_node)), *nodes.reshape(2, -1))
+    tips = np.flatnonzero(least != np.arange(len(least)))
+    columns = [column.take(end_of_node[tips]) for column in ends]
+    return pa.record_batch([*columns, ends[-1].take(end_of_node[least[tips]])], schema=links.schema)
+
+
+def merge_labels(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges ``(a, b)`` to a graph of numbered nodes that one task holds.
+
+    ``least`` gives the least node that each node reaches before, and the result does so after.
+    """
+    least = least.copy()
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(onward := least[least], least):
+            least = onward
+    return least

@@ -96,13 +96,22 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or spark).read.schema(rows.schema).parquet(scratch.path)
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize ``step(*arguments)``, and remove the scratch tables that it made on the way."""
+    with scratch_scope() as made:
+        stored = materialize(step(*arguments))
+        result = made.pop()
+    _scoped_scratch.get([]).append(result)
+    return stored
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables that this thread makes in the block, so streams don't pile up."""
+def scratch_scope() -> Iterator[list[ScratchFolder]]:
+    """Remove the scratch tables that this thread makes in the block, so that none pile up."""
     made: list[ScratchFolder] = []
     token = _scoped_scratch.set(made)
     try:
-        yield
+        yield made
     finally:
         _scoped_scratch.reset(token)
         for scratch in made:
