@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from typing import NamedTuple
 
@@ -39,6 +38,10 @@ class FileSystem:
             return 0
         return len(self._files.listStatus(path, self._hadoop("fs.GlobFilter")(pattern)))
 
+    def uri(self, path: str) -> str:
+        """The place that Spark means by a path, which without a scheme need not be local disk."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -88,10 +91,9 @@ class ScratchFolder(FileSystem):
         self._files.delete(self._own, True)
 
 
-def write_from_task(folder: str, name: str, text: str) -> None:
-    """Write a file to shared storage from Python code in a task, which has no JVM to go through."""
-    location = folder if "://" in folder else os.path.abspath(folder.removeprefix("file:"))
-    files, path = fs.FileSystem.from_uri(location)
+def write_from_task(folder_uri: str, name: str, text: str) -> None:
+    """Write a file from Python code in a task, to a folder named by :meth:`FileSystem.uri`."""
+    files, path = fs.FileSystem.from_uri(folder_uri)
     files.create_dir(path)
     with files.open_output_stream(f"{path}/{name}") as stream:
         stream.write(text.encode())

@@ -71,9 +71,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     rows over many tasks, but only if both sides come straight from a shuffle, which a table that
     was just grouped by ``on`` does not. A redundant join key gives it that shuffle.
     """
-    # Equal values of different types hash differently, so both sides hash the wider type.
-    keys = rows.select(*on).union(table.select(*on)).schema
-    route = F.hash(*(F.col(name).cast(key.dataType) for name, key in zip(on, keys)))
+    keys = [rows.schema[name] for name in on]
+    if any(key.dataType != table.schema[key.name].dataType for key in keys):
+        # Equal values of different types hash differently, so both sides hash the wider type.
+        keys = rows.select(*on).union(table.select(*on)).schema
+    route = F.hash(*(F.col(key.name).cast(key.dataType.simpleString()) for key in keys))
     joined = rows.withColumn("_route", route).join(
         table.withColumn("_route", route), [*on, "_route"], how
     )

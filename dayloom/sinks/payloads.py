@@ -58,9 +58,14 @@ class FolderReceiver:
     """A receiver that keeps each payload as a file, named by its id, in a shared folder."""
 
     folder: str
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> FolderReceiver:
+        return cls(folder, FileSystem(spark, folder).uri(folder))
 
     def __call__(self, payload_id: str, payload: str) -> bool:
-        write_from_task(self.folder, f"{payload_id}.json", payload)
+        write_from_task(self.uri, f"{payload_id}.json", payload)
         return True
 
     def records(self, spark: SparkSession, record_schema: StructType) -> DataFrame:

@@ -35,8 +35,8 @@ def expand_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for index in range(batch.num_rows):
-                for values in expand(batch.slice(index, 1).to_pylist()[0]):
+            for index, row in enumerate(batch.to_struct_array()):
+                for values in expand(row.as_py()):
                     found.append((index, *values))
                     if len(found) == rows_per_batch:
                         yield pack(batch, found)

@@ -38,3 +38,8 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
     with settings(spark, {**EAGER_SKEW_SPLITTING, "spark.sql.shuffle.partitions": 32}):
         joined = lookup(facts, facts.groupBy("key").count(), ["key"], how)
         assert "skew=true" in executed_plan(joined.agg(F.max(F.hash("*"))))
+
+
+def test_keys_of_different_widths_match(spark):
+    narrow, wide = spark.range(5).selectExpr("int(id) AS id"), spark.range(5)
+    assert lookup(narrow, wide, ["id"], "inner").count() == 5

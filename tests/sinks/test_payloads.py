@@ -16,7 +16,7 @@ def test_payloads_are_bounded_and_the_same_however_the_rows_are_split(spark):
 
 
 def test_sending_again_doubles_nothing(spark, tmp_path):
-    rows, receiver = spark.range(1200), FolderReceiver(str(tmp_path / "received"))
+    rows, receiver = spark.range(1200), FolderReceiver.at(spark, str(tmp_path / "all received"))
     for _ in range(2):
         deliver(as_payloads(rows, "id", "warehouse", "spend"), receiver)
     assert rows_of(receiver.records(spark, rows.schema), "id") == rows_of(rows)

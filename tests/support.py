@@ -13,6 +13,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dayloom.sources.landing import SCHEMAS
@@ -30,6 +31,8 @@ _ARROW_TYPES = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
