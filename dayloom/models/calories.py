@@ -6,32 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.models import training
-from dayloom.plans.workouts.documents import WORKOUT, clean_workouts
+from dayloom.plans.workouts.documents import MEASURES, WORKOUT, clean_workouts
 from dayloom.session import materialize
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 
 NAME = "workout_calorie_model"
 
-_MOST_CALORIES = 20_000
-
 # Calories are about a sport's rate times duration times intensity, which is linear in logarithms.
+# The inverse hyperbolic sine is a logarithm that also takes zero and negative glitches.
 _NUMBERS = {
-    "log_minutes": f"log1p({training.clipped('coalesce(moving_time, elapsed_time)', 0, 1440)})",
-    "log_heart_rate": f"log({training.clipped('average_heartrate', 40, 220)})",
-    "log_effort": f"log1p({training.clipped('suffer_score', 0, 1000)})",
-    "log_speed": f"log1p({training.clipped('average_speed', 0, 30)})",
+    "log_minutes": "asinh(coalesce(moving_time, elapsed_time))",
+    "log_heart_rate": "asinh(average_heartrate)",
+    "log_effort": "asinh(suffer_score)",
+    "log_speed": "asinh(average_speed)",
 }
+_LABEL = {"label": "asinh(calories)"}
 
 
 def predict_calories(workouts: DataFrame, lake: Lake) -> DataFrame:
     """Predict the workouts without calories, and each person's latest fifth of the others."""
-    examples = materialize(
-        training.with_numbers(workouts, _NUMBERS)
-        .withColumn("tokens", F.expr("array(coalesce(sport_type, '(none)'))"))
-        .withColumn("label", F.expr(f"log1p({training.clipped('calories', 0, _MOST_CALORIES)})"))
-        .drop(*(name for name in workouts.columns if name not in (*WORKOUT, "calories")))
-    )
+    sport = F.array(training.token_slot("sport_type")).alias("tokens")
+    examples = materialize(workouts.select(*WORKOUT, *MEASURES, sport))
     measured = materialize(
         training.hold_out_latest(examples.where("calories IS NOT NULL"), ["activity_id"])
     )
@@ -42,13 +38,14 @@ def predict_calories(workouts: DataFrame, lake: Lake) -> DataFrame:
     if known.isEmpty():
         scored = asked.withColumn("prediction", F.lit(0.0))
     else:
-        stages = training.ridge_stages(list(_NUMBERS), "label")
+        numbers = training.robust_numbers(known, _NUMBERS | _LABEL)
+        stages = [numbers, *training.ridge_stages(list(_NUMBERS), "label")]
         scored = training.fit_and_save(lake, NAME, stages, known).transform(asked)
     predictions = scored.select(
         *WORKOUT,
         F.expr("IF(calories IS NULL, 'missing', 'held_out') AS role"),
         "calories",
-        F.expr(f"{training.clipped('expm1(prediction)', 0, _MOST_CALORIES)} AS predicted_calories"),
+        F.expr("greatest(sinh(prediction), 0) AS predicted_calories"),
         known.select(F.avg("calories")).scalar().alias("baseline"),
     )
     scores = [

@@ -1,58 +1,89 @@
-"""Suggesting a transaction's broad category from its outlet, description and amount."""
+"""Suggesting a transaction's broad category from its outlet, description and amount.
+
+People name categories freely, so the model is naive Bayes kept as tables of counts, which hold any
+number of categories and clues. Each clue of a transaction puts forward the category that it was
+seen with most, and those candidates are scored on all the clues.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.text import folded
 from dayloom.models import training
+from dayloom.operators.keyed import last_per_key, lookup
 from dayloom.plans.spend.lines import transactions_table
 from dayloom.plans.spend.tables import SPEND
 from dayloom.session import materialize
+from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 
 NAME = "spend_category_model"
 
-# People name categories freely, and the model holds one weight per category and feature. Only the
-# most used ones are ever suggested, which bounds its size.
-MAX_CATEGORIES = 100
-_FEATURES = 2**15
+_SMOOTHING = 0.05
+_ANY_CLUE = ""
+
+
+class Counts(NamedTuple):
+    """How often each ``clue`` was seen with each ``category``, and each category's totals."""
+
+    pairs: DataFrame
+    categories: DataFrame
 
 
 def _clues() -> Column:
-    """The outlet as a whole, the words of outlet and description, and the amount's magnitude."""
+    """The outlet as a whole, the words of outlet and description, and the amount's magnitude.
+
+    One clue is common to all transactions, so that each has at least one candidate.
+    """
 
     def words(name: str) -> Column:
         found = F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"\p{L}+"), 0)
         return F.transform(F.array_distinct(found), lambda word: F.concat(F.lit(f"{name}:"), word))
 
     magnitude = F.expr("concat_ws(':', 'amount', sign(amount), floor(log2(abs(amount) + 1)))")
-    return F.concat(F.array(folded("outlet"), magnitude), words("outlet"), words("description"))
+    plain = F.array(F.lit(_ANY_CLUE), folded("outlet"), magnitude)
+    return F.concat(plain, words("outlet"), words("description"))
+
+
+def _fit_and_save(known: DataFrame, lake: Lake) -> Counts:
+    category = F.col("category_a").alias("category")
+    pairs = known.select(category, F.explode("clues").alias("clue"))
+    totals = F.count("*").alias("rows"), F.sum(F.size("clues")).alias("all_clues")
+    counts = Counts(pairs.groupBy(pairs.columns).count(), known.groupBy(category).agg(*totals))
+    folder = training.new_version(lake, NAME)
+    datasets = (Dataset(lake.spark, f"{folder}/{name}") for name in Counts._fields)
+    return Counts(*lake.overwrite_all(dict(zip(datasets, counts))))
+
+
+def _predict(model: Counts, cases: DataFrame) -> DataFrame:
+    """The ``predicted_category`` of each distinct set of ``clues``."""
+    clues = cases.select("clues").distinct().withColumn("clue", F.explode("clues"))
+    favourites = last_per_key(model.pairs, ["clue"], ["count", "category"])
+    candidates = lookup(clues, favourites, ["clue"], "inner").select("clues", "category").distinct()
+    weighed = lookup(candidates, model.categories, ["category"], "inner")
+    weighed = weighed.withColumn("clue", F.explode("clues"))
+    evidence = lookup(weighed, model.pairs, ["clue", "category"])
+    known_clues = model.pairs.select("clue").distinct().count()
+    seen = F.coalesce("count", F.lit(0)) + _SMOOTHING
+    likelihood = seen / (F.col("all_clues") + _SMOOTHING * known_clues)
+    score = F.log(F.max("rows")) + F.sum(F.log(likelihood))
+    scored = evidence.groupBy("clues", "category").agg(F.round(score, 9).alias("score"))
+    best = last_per_key(scored, ["clues"], ["score", "category"])
+    return best.selectExpr("clues", "category AS predicted_category")
 
 
 def suggest_categories(transactions: DataFrame, lake: Lake) -> DataFrame:
     """Learn from each person's earlier transactions, and categorise the latest fifth."""
     described = transactions.select(*SPEND.key_names, "date", "category_a", _clues().alias("clues"))
     examples = materialize(training.hold_out_latest(described, ["date", "transaction_id"]))
-    known, held_out = examples.where("NOT held_out"), examples.where("held_out")
-    by_use = known.groupBy("category_a").count().orderBy(F.desc("count"), "category_a")
-    categories = [row.category_a for row in by_use.take(MAX_CATEGORIES)]
-
-    if categories:
-        labeller = StringIndexerModel.from_labels(categories, "category_a", "label", "skip")
-        stages = [
-            HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURES),
-            NaiveBayes(smoothing=0.05),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-        ]
-        model = training.fit_and_save(lake, NAME, stages, labeller.transform(known))
-        scored = model.transform(held_out)
-    else:
-        scored = held_out.withColumn("predicted_category", F.lit(None).cast("string"))
+    model = _fit_and_save(examples.where("NOT held_out"), lake)
+    held_out = examples.where("held_out")
+    scored = lookup(held_out, _predict(model, held_out), ["clues"])
     predictions = scored.select(*SPEND.key_names, "category_a", "predicted_category")
     scores = ["count(*) AS held_out", "avg(int(predicted_category = category_a)) AS accuracy"]
     return training.publish(lake, NAME, predictions, scores, by=["category_a"])

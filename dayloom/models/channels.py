@@ -28,7 +28,6 @@ TASTES = 16
 _FOLLOW = ["subject_id", "channel_id"]
 _EVERYONE = -1
 _PROFILE_SLOTS = 2**14
-_TELLING_FOLLOWERS = 3
 
 
 def follows_in(activity: DataFrame) -> DataFrame:
@@ -38,15 +37,10 @@ def follows_in(activity: DataFrame) -> DataFrame:
     return training.hold_out_latest(firsts, ["since", "channel_id"])
 
 
-def _tastes(known: DataFrame, popularity: DataFrame, lake: Lake) -> DataFrame:
-    """Cluster people by the channels they share with others, hashed into profiles of fixed size."""
-    telling = popularity.where(F.col("followers") >= _TELLING_FOLLOWERS)
-    slot = F.pmod(F.xxhash64("channel_id"), F.lit(_PROFILE_SLOTS)).cast("string")
-    profiles = materialize(
-        lookup(known, telling, ["channel_id"], "left_semi")
-        .groupBy("subject_id")
-        .agg(F.collect_set(slot).alias("slots"))
-    )
+def _tastes(known: DataFrame, lake: Lake) -> DataFrame:
+    """Cluster people by all the channels that they follow, hashed into profiles of fixed size."""
+    slot = training.token_slot("channel_id", _PROFILE_SLOTS)
+    profiles = materialize(known.groupBy("subject_id").agg(F.collect_set(slot).alias("slots")))
     if profiles.isEmpty():
         return profiles.select("subject_id", F.lit(0).alias("taste"))
     stages = [
@@ -65,7 +59,7 @@ def candidates(known: DataFrame, lake: Lake) -> DataFrame:
     follows are numbered 1 to n, so those rows can stand for the places to look at.
     """
     popularity = known.groupBy("channel_id").agg(F.count("*").alias("followers"))
-    tastes = _tastes(known, popularity, lake)
+    tastes = _tastes(known, lake)
     votes = lookup(known, tastes, ["subject_id"]).withColumn(
         "taste", F.expr(f"explode(array_compact(array(taste, {_EVERYONE})))")
     )

@@ -22,11 +22,7 @@ NAME = "mood_model"
 _USUAL_MOOD = (
     "(known_total - IF(held_out, 0, mood_score) + 5 * 3) / (known_entries - IF(held_out, 0, 1) + 5)"
 )
-_NUMBERS = {
-    "usual_mood": _USUAL_MOOD,
-    "sleep_hours": training.clipped("total_sleep", 3, 11),
-    "step_thousands": training.clipped("steps / 1000", 0, 25),
-}
+_NUMBERS = {"usual_mood": _USUAL_MOOD, "sleep_hours": "total_sleep", "kilosteps": "steps / 1000"}
 
 
 def predict_moods(journal: Journal, health_days: DataFrame, lake: Lake) -> DataFrame:
@@ -38,29 +34,26 @@ def predict_moods(journal: Journal, health_days: DataFrame, lake: Lake) -> DataF
             F.count("*").alias("known_entries"), F.sum("mood_score").alias("known_total")
         )
     )
-    known_tags = journal.tags.join(known, MOMENT, "left_semi")
-    vocabulary = known_tags.groupBy("tag").count().orderBy(F.desc("count"), "tag")
-    tags = (
-        journal.tags.join(vocabulary.limit(training.MAX_TOKENS), "tag", "left_semi")
-        .groupBy(*MOMENT)
-        .agg(F.collect_list("tag").alias("tags"))
-    )
+    slots = F.collect_set(training.token_slot("tag"))
+    tags = journal.tags.groupBy(*MOMENT).agg(slots.alias("tags"))
     described = entries.join(tags, MOMENT, "left").withColumn("date", local_date("date_time"))
     described = lookup(described.join(health_days, DAY, "left"), people, ["subject_id"])
-    tokens = F.expr("array_append(coalesce(tags, array()), date_format(date, 'EEEE'))")
-    examples = materialize(training.with_numbers(described, _NUMBERS).withColumn("tokens", tokens))
+    weekday = training.token_slot(F.date_format("date", "EEEE"))
+    tokens = F.array_append(F.coalesce("tags", F.array()), weekday)
+    examples = materialize(described.withColumn("tokens", tokens))
 
-    held_out = examples.where("held_out")
+    taught, held_out = examples.where("NOT held_out"), examples.where("held_out")
     if entries.isEmpty():
         scored = held_out.withColumn("prediction", F.lit(3.0))
     else:
-        stages = training.ridge_stages(list(_NUMBERS), "mood_score")
-        model = training.fit_and_save(lake, NAME, stages, examples.where("NOT held_out"))
+        numbers = training.robust_numbers(taught, _NUMBERS)
+        stages = [numbers, *training.ridge_stages(list(_NUMBERS), "mood_score")]
+        model = training.fit_and_save(lake, NAME, stages, taught)
         scored = model.transform(held_out)
     predictions = scored.select(
         *MOMENT,
         "mood_score",
-        F.expr(training.clipped("prediction", 1, 5)).alias("predicted_score"),
+        F.expr("least(greatest(prediction, 1), 5) AS predicted_score"),
         known.select(F.avg("mood_score")).scalar().alias("baseline"),
     )
     scores = [

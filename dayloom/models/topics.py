@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayloom.models import training
+from dayloom.operators.keyed import lookup
 from dayloom.plans.journal.entries import ENTRY, landed_entries
 from dayloom.session import materialize
 from dayloom.sinks.lake import Lake
@@ -18,10 +19,7 @@ NAME = "journal_note_topics"
 TOPICS = 10
 LABEL_WORDS = 4
 
-_VOCABULARY = 20_000
-# A word in over a fifth of all notes is part of how people write, not of what they write about.
-_MOST_NOTES = 0.2
-_FEWEST_NOTES = 2
+_WORD_SLOTS = 2**16
 
 
 def _note_words(entries: DataFrame) -> DataFrame:
@@ -30,45 +28,48 @@ def _note_words(entries: DataFrame) -> DataFrame:
         *ENTRY, F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{3,}"), 0).alias("written")
     )
     remover = StopWordsRemover(inputCol="written", outputCol="words", locale="en_GB")
-    return remover.transform(notes).drop("written")
-
-
-def _telling_words(notes: DataFrame) -> list[str]:
-    most = max(_MOST_NOTES * notes.count(), _FEWEST_NOTES)
-    uses = notes.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = uses.where(F.col("count").between(_FEWEST_NOTES, most))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(_VOCABULARY)]
+    slots = F.transform("words", lambda word: training.token_slot(word, _WORD_SLOTS))
+    return remover.transform(notes).drop("written").withColumn("slots", slots)
+
+
+def _topic_words(notes: DataFrame) -> DataFrame:
+    """For each ``topic``, the words with the most weight in its notes."""
+    words = notes.select("topic", F.explode(F.array_distinct("words")).alias("word"))
+    # A word has at most one row per topic.
+    rarity = F.log(notes.count() / F.sum("count").over(Window.partitionBy("word")))
+    weighed = words.groupBy("topic", "word").count().withColumn("weight", F.col("count") * rarity)
+    heaviest_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    return (
+        weighed.where("weight > 0")
+        .withColumn("rank", F.row_number().over(heaviest_first))
+        .where(F.col("rank") <= LABEL_WORDS)
+        .groupBy("topic")
+        .agg(F.expr("array_join(sort_array(collect_list((rank, word))).word, ', ') AS topic_words"))
+    )
 
 
 def label_notes(entries: DataFrame, lake: Lake, topics: int = TOPICS) -> DataFrame:
     """Give each entry that has a note its ``topic`` and the ``topic_words`` that describe it.
 
     Notes are short and mostly about one thing, so they are clustered whole, by k-means on their
-    TF-IDF directions. A note with none of the vocabulary's words has no topic.
+    TF-IDF directions. Words are hashed, so all of them count. A note without any has no topic.
     """
     notes = materialize(_note_words(entries))
-    vocabulary = _telling_words(notes)
-    if not vocabulary:
+    worded = notes.where("size(words) > 0")
+    if worded.isEmpty():
         return notes.selectExpr(*ENTRY, "int(NULL) AS topic", "string(NULL) AS topic_words")
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts", binary=True)
     stages = [
-        counter,
+        CountVectorizer(inputCol="slots", outputCol="counts", vocabSize=_WORD_SLOTS, binary=True),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=topics, initSteps=4, seed=training.SEED),
     ]
-    says_something = F.size(F.unwrap_udt("counts").indices) > 0
-    telling_notes = counter.transform(notes).where(says_something).drop("counts")
-    model = training.fit_and_save(lake, NAME, stages, telling_notes)
-    labels = [
-        ", ".join(vocabulary[word] for word in (-centre).argsort()[:LABEL_WORDS] if centre[word])
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    topic = F.when(says_something, F.col("prediction"))
-    labelled = model.transform(notes).select(
-        *ENTRY, topic.alias("topic"), F.get(F.lit(labels), topic).alias("topic_words")
-    )
+    model = training.fit_and_save(lake, NAME, stages, worded)
+    topic = F.when(F.size("words") > 0, F.col("prediction")).alias("topic")
+    sorted_notes = materialize(model.transform(notes).select(*ENTRY, topic, "words"))
+    names = _topic_words(sorted_notes.where("topic IS NOT NULL"))
+    labelled = lookup(sorted_notes, names, ["topic"]).select(*ENTRY, "topic", "topic_words")
     scores = ["count(*) AS entries", "count(DISTINCT subject_id) AS subjects"]
     return training.publish(lake, NAME, labelled, scores, by=["topic", "topic_words"])
 

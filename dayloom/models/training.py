@@ -6,17 +6,18 @@ import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.operators.ordered import numbered
 from dayloom.sinks.lake import Lake
 
 SEED = 42
-MAX_TOKENS = 1000
+TOKEN_SLOTS = 2**11
 
 
 def hold_out_latest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -26,36 +27,51 @@ def hold_out_latest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ranked.withColumn("held_out", held_out).drop("group_size")
 
 
+def new_version(lake: Lake, name: str) -> str:
+    """The folder for a new version of the model ``name``."""
+    return lake.folder("models", name, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+
 def fit_and_save(
     lake: Lake, name: str, stages: Sequence[Estimator | Transformer], training: DataFrame
 ) -> PipelineModel:
     """Fit the stages, save them as a new version of the model ``name``, and load that back."""
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    folder = lake.folder("models", name, version)
+    folder = new_version(lake, name)
     Pipeline(stages=list(stages)).fit(training).save(folder)
     return PipelineModel.load(folder)
 
 
-def with_numbers(rows: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
-    """Add numeric features, given as SQL. A null becomes 0 and sets the feature's missing flag."""
-    values = (f"coalesce(double({sql}), 0) AS {name}" for name, sql in numbers.items())
-    flags = (f"double(({sql}) IS NULL) AS {name}_missing" for name, sql in numbers.items())
-    return rows.selectExpr("*", *values, *flags)
+def token_slot(token: Column | str, slots: int = TOKEN_SLOTS) -> Column:
+    """One of a fixed number of names for a token, so that any number of tokens fit a model."""
+    return F.pmod(F.xxhash64(token), F.lit(slots)).cast("string")
 
 
-def clipped(sql: str, low: float, high: float) -> str:
-    """SQL that keeps a glitch from outweighing everything else; null stays null."""
-    return f"CASE WHEN {sql} < {low} THEN {low} WHEN {sql} > {high} THEN {high} ELSE {sql} END"
+def robust_numbers(training: DataFrame, numbers: Mapping[str, str]) -> SQLTransformer:
+    """A stage that adds numeric features, given as SQL, in a form that glitches can't dominate.
+
+    A value counts as it is within a few times the spread of the training rows, and fades smoothly
+    to their median beyond that. A null is the median too, and sets the feature's missing flag.
+    """
+    values = (F.expr(sql).cast("double") for sql in numbers.values())
+    quantiles = training.select([F.percentile_approx(each, [0.05, 0.5, 0.95]) for each in values])
+    features = []
+    for (name, sql), found in zip(numbers.items(), quantiles.first()):
+        low, median, high = np.nan_to_num(found or [0, 0, 0], posinf=0, neginf=0)
+        gap, reach = f"(double({sql}) - ({median}D))", 4 * (high - low) or abs(median) + 1
+        faded = f"{gap} / (1 + pow({gap} / {reach}D, 8))"
+        features.append(f"{median}D + coalesce(nanvl({faded}, 0), 0) AS {name}")
+        features.append(f"double(({sql}) IS NULL) AS {name}_missing")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(features)} FROM __THIS__")
 
 
 def ridge_stages(numbers: Sequence[str], label: str) -> list[Estimator | Transformer]:
-    """A ridge regression on an array of ``tokens`` and the features of :func:`with_numbers`.
+    """A ridge regression on the features of :func:`robust_numbers` and an array of ``tokens``.
 
-    The vocabulary is bounded, so the normal equations are summed up in a single pass.
+    The tokens are those of :func:`token_slot`, so the normal equations are summed in one pass.
     """
     features = ["token_counts", *numbers, *(f"{name}_missing" for name in numbers)]
     return [
-        CountVectorizer(inputCol="tokens", outputCol="token_counts", vocabSize=MAX_TOKENS),
+        CountVectorizer(inputCol="tokens", outputCol="token_counts", vocabSize=TOKEN_SLOTS),
         VectorAssembler(inputCols=features, outputCol="features"),
         LinearRegression(labelCol=label, regParam=0.001, solver="normal"),
     ]

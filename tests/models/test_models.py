@@ -9,6 +9,8 @@ from dayloom.models import calories, categories, channels, mood, steps, topics
 from tests.builders import entry, numbered, response, spend_line, workout_body
 from tests.support import expected_rows, land, rows_of, sample_dir
 
+NOTES = "entry_id long, subject_id long, note_title string, note string"
+
 
 def scores(lake, name):
     return lake.report(f"{name}_scores").read().first()
@@ -127,8 +129,33 @@ def test_notes_on_one_theme_share_a_topic(spark, lake):
     # The notes are made up for the test.
     themes = ["river hill", "desk inbox", "soup oven", "film sofa", "train ticket", "song choir"]
     notes = [(n, 1, None, f"Today the {themes[n % 6]}.") for n in range(60)] + [(60, 1, "?", None)]
-    schema = "entry_id long, subject_id long, note_title string, note string"
-    entries = spark.createDataFrame(notes, schema)
+    entries = spark.createDataFrame(notes, NOTES)
     labelled = rows_of(topics.label_notes(entries, lake, topics=6), "entry_id", "topic_words")
     assert labelled.pop() == (60, None)
     assert all(set(words.split(", ")) == set(themes[n % 6].split()) for n, words in labelled)
+
+
+def test_common_themes_label_every_note(spark, lake):
+    # The notes are made up for the test.
+    themes = ["river hill", "desk inbox", "soup oven", "film sofa"]
+    notes = [(n, 1, None, themes[n % 4]) for n in range(80)]
+    entries = spark.createDataFrame(notes, NOTES)
+    labelled = rows_of(topics.label_notes(entries, lake), "entry_id", "topic_words")
+    assert [set(words.split(", ")) for _, words in labelled] == [set(n[3].split()) for n in notes]
+
+
+def test_any_number_of_categories_can_be_suggested(spark, landing):
+    lines = [spend_line(n, category_a=f"c{n % 200}", outlet=f"o{n % 200}") for n in range(2000)]
+    land(landing, "spend_rows", numbered("row_id", lines))
+    suggested = rows_of(categories.spend_category_model(spark, str(landing)))
+    assert [truth == guess for *_, truth, guess in suggested] == [True] * 400
+
+
+def test_calories_have_no_ceiling_and_glitches_do_no_harm(spark, landing):
+    bodies = [workout_body(moving_time=6000 * n, calories=1000 * n) for n in range(1, 101)]
+    bodies[3] = workout_body(moving_time=1e40, calories=1e300)
+    answers = [response(n, body) for n, body in enumerate(bodies)]
+    land(landing, "workout_responses", numbered("response_id", answers))
+    predicted = calories.workout_calorie_model(spark, str(landing))
+    truth, guesses = zip(*rows_of(predicted, "calories", "predicted_calories"))
+    assert guesses == pytest.approx(truth, rel=0.05)
