@@ -5,7 +5,7 @@ together and are about as long; a *route* is a chain of links. Comparing all pai
 quadratic for someone who runs the same loop every day. So each workout becomes a point in seven
 dimensions (start, end and length), and the points fall into grid cells so small that all workouts
 in a cell are linked. Only neighbouring cells remain to be compared, first through one workout each.
-Single workouts are compared only between cells that this leaves apart although they are in reach.
+Cells that this leaves apart although they are in reach are halved until their parts decide.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions import geo
+from dayloom.operators.columns import union_all
 from dayloom.operators.components import connected_components, with_component
 from dayloom.operators.keyed import lookup
 from dayloom.operators.ordered import numbered
@@ -38,6 +39,7 @@ _REACH = 1.000001
 # Just under 1 / sqrt(3), so that even opposite corners of a cell are linked.
 _CELL_WIDTH = 0.577
 _BLOCK_WIDTH = 8 * _CELL_WIDTH
+_FEW_WORKOUTS = 64
 
 
 def route_points(workouts: DataFrame) -> DataFrame:
@@ -73,10 +75,11 @@ def route_shapes(points: DataFrame) -> DataFrame:
     )
 
 
-def same_routes(shapes: DataFrame) -> DataFrame:
+def same_routes(shapes: DataFrame, few: int = _FEW_WORKOUTS) -> DataFrame:
     """Add ``route_id``: the lowest activity id among the workouts on the same route.
 
-    ``shapes`` has the columns of :func:`route_shapes` and a ``sport_type``.
+    ``shapes`` has the columns of :func:`route_shapes` and a ``sport_type``. Single workouts are
+    compared only between boxes of at most ``few``, which affects only the cost.
     """
     placed = materialize(_place(shapes))
     members = placed.where("sport_type IS NOT NULL AND NOT isnan(length_m)")
@@ -84,8 +87,7 @@ def same_routes(shapes: DataFrame) -> DataFrame:
         members.groupBy(*_SPORT, "cell").agg(
             F.min("activity_id").alias("cell_id"),
             F.min_by("shape", "activity_id").alias("shape"),
-            F.array(*(F.expr(f"min(point[{axis}])") for axis in _AXES)).alias("low"),
-            F.array(*(F.expr(f"max(point[{axis}])") for axis in _AXES)).alias("high"),
+            *_corners(),
         )
     )
     placed = lookup(placed, cells.select(*_SPORT, "cell", "cell_id"), [*_SPORT, "cell"])
@@ -98,7 +100,7 @@ def same_routes(shapes: DataFrame) -> DataFrame:
     apart = apart.where("route_a <> route_b")
     if not apart.isEmpty():
         known = components.toDF(*_SCOPE, "a", "b")
-        components = connected_components(known.union(_member_links(apart, placed)), _SCOPE)
+        components = connected_components(known.union(_member_links(apart, placed, few)), _SCOPE)
 
     alone = placed.withColumn("cell_id", F.coalesce("cell_id", "activity_id"))
     routed = with_component(alone, "cell_id", components, "route_id", _SCOPE)
@@ -115,6 +117,14 @@ def _place(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _corners() -> list[Column]:
+    """Aggregates for the ``low`` and ``high`` corner of the box around some points."""
+    return [
+        F.array(*(extreme(F.col("point")[axis]) for axis in _AXES)).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
 def _linked(a: Column, b: Column) -> Column:
     return (
         (geo.great_circle_m(a.start_lat, a.start_lon, b.start_lat, b.start_lon) <= NEAR_M)
@@ -161,21 +171,65 @@ def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def _member_links(cell_pairs: DataFrame, placed: DataFrame) -> DataFrame:
-    """The pairs of cells that hold two linked workouts, comparing only those facing each other."""
-    pair = [*_SCOPE, "a", "b"]
+def _member_links(cell_pairs: DataFrame, placed: DataFrame, few: int) -> DataFrame:
+    """The pairs of cells that hold two linked workouts.
 
-    def facing(own: str, other: str) -> DataFrame:
-        members = placed.selectExpr(*_SCOPE, f"cell_id AS {own}", "point", f"shape AS shape_{own}")
-        near = lookup(members.distinct(), cell_pairs, [*_SCOPE, own], "inner").where(
-            _in_reach("point", "point", f"low_{other}", f"high_{other}")
+    Each cell starts as one box. A pair of boxes is settled if they are out of reach, if one workout
+    of each is linked, or if both have so few that all can be tried. Otherwise the larger ones are
+    halved. No join key so ever holds more than ``few`` by ``few`` workouts.
+    """
+    cell_pair, box = [*_SCOPE, "a", "b"], [*_SCOPE, "box"]
+    pairs = materialize(cell_pairs.selectExpr(*cell_pair, "a AS box_a", "b AS box_b"))
+    members = placed.selectExpr(*_SCOPE, "cell_id AS box", "point", "shape").distinct()
+    links = []
+    while not pairs.isEmpty():
+        in_play = pairs.selectExpr(*_SCOPE, "explode(array(box_a, box_b)) AS box").distinct()
+        members = materialize(lookup(members, in_play, box, "left_semi"))
+        boxes = materialize(_boxes(members, few))
+        for side in "ab":
+            described = boxes.selectExpr(*_SCOPE, f"box AS box_{side}", f"struct(*) AS of_{side}")
+            pairs = lookup(pairs, described, [*_SCOPE, f"box_{side}"], "inner")
+        linked = F.exists("of_a.tried", lambda a: F.exists("of_b.tried", lambda b: _linked(a, b)))
+        pairs = materialize(
+            pairs.where(_in_reach("of_a.low", "of_a.high", "of_b.low", "of_b.high")).select(
+                *cell_pair,
+                linked.alias("linked"),
+                *(F.col(f"of_{side}.parts").alias(f"parts_{side}") for side in "ab"),
+            )
+        )
+        links.append(pairs.where("linked").select(*cell_pair).distinct())
+        pairs = materialize(
+            lookup(pairs.where("size(parts_a) + size(parts_b) > 2"), links[-1], cell_pair, "anti")
+            .withColumn("box_a", F.explode("parts_a"))
+            .select(*cell_pair, "box_a", F.explode("parts_b").alias("box_b"))
         )
-        return near.select(*pair, f"shape_{own}").alias(f"side_{own}")
+        half = "IF(point[axis] - low[axis] < high[axis] - point[axis], 1, -1)"
+        members = lookup(members, boxes, box, "inner").selectExpr(
+            *_SCOPE, f"element_at(parts, {half}) AS box", "point", "shape"
+        )
+    return union_all(links)
+
 
-    same_pair = [F.col(f"side_a.{name}") == F.col(f"side_b.{name}") for name in pair]
-    linked = _linked(F.col("shape_a"), F.col("shape_b"))
-    found = facing("a", "b").join(facing("b", "a"), [*same_pair, linked], "left_semi")
-    return found.select(*pair).distinct()
+def _boxes(members: DataFrame, few: int) -> DataFrame:
+    """Each box's corners, the shapes to be ``tried``, and its ``parts`` along an ``axis``."""
+    box = [*_SCOPE, "box"]
+    widest = "array_max(transform(high, (x, axis) -> (x - low[axis] AS width, axis AS axis)))"
+    boxes = (
+        members.groupBy(*box)
+        .agg(*_corners(), F.min("shape").alias("first"), (F.count("*") > few).alias("many"))
+        .withColumn("axis", F.expr(widest).axis)
+    )
+    small = lookup(members, boxes.where("NOT many"), box, "left_semi")
+    listed = small.groupBy(*box).agg(F.collect_list("shape").alias("shapes"))
+    halves = "array(xxhash64(box, 1), xxhash64(box, 2))"
+    return boxes.join(listed, box, "left").selectExpr(
+        *box,
+        "low",
+        "high",
+        "axis",
+        "coalesce(shapes, array(first)) AS tried",
+        f"IF(many AND low <> high, {halves}, array(box)) AS parts",
+    )
 
 
 def workout_route_decode(

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,44 +74,45 @@ def personal_bests(workouts: DataFrame) -> DataFrame:
     )
 
 
-def fading_average(series: Column | str, days: int) -> Column:
-    """After each day of a series, an average in which that day weighs ``1 / days``."""
-
-    def step(average: float, value: float) -> float:
-        return average * (days - 1) / days + value / days
-
-    def averages(batch: pa.Array) -> pa.Array:
-        faded = [list(accumulate(each.as_py(), step, initial=0.0))[1:] for each in batch]
-        return pa.array(faded, pa.list_(pa.float64()))
-
-    return F.arrow_udf(averages, "array<double>")(series)
-
-
 def fitness_and_fatigue(workouts: DataFrame) -> DataFrame:
     """Each person's daily effort with its slow and its fast fading average, rest days included.
 
-    Workouts are summed per day first, so a person's series is no longer than the calendar.
+    Workouts are summed per day first, so a person's series is no longer than the calendar. The
+    averages are folded over the workout days, and simply fade on the days between.
     """
-    days = (
+    spans = {"fitness": FITNESS_DAYS, "fatigue": FATIGUE_DAYS}
+
+    def faded(state: Column, name: str, date: Column) -> Column:
+        return state[name] * F.pow(1 - 1 / spans[name], F.datediff(date, state.date))
+
+    def step(states: Column, day: Column) -> Column:
+        before = F.try_element_at(states, F.lit(-1))
+        for name, span in spans.items():
+            carried = F.coalesce(faded(before, name, day.date), F.lit(0.0))
+            day = day.withField(name, carried + day.day_load / span)
+        return F.array_append(states, day)
+
+    following = F.lead("date").over(Window.partitionBy("subject_id").orderBy("date"))
+    unknown = (F.lit(0.0).alias(name) for name in spans)
+    series = (
         workouts.where("start_date IS NOT NULL")
         .groupBy("subject_id", local_date("start_date").alias("date"))
         .agg(F.expr("coalesce(sum(suffer_score), 0) AS day_load"))
-    )
-    following = F.lead("date").over(Window.partitionBy("subject_id").orderBy("date"))
-    rest = F.array_repeat(F.lit(0.0), F.coalesce(F.datediff(following, "date") - 1, F.lit(0)))
-    series = (
-        days.withColumn("stretch", F.array_prepend(rest, F.col("day_load")))
+        .withColumn("until", F.coalesce(F.date_sub(following, 1), "date"))
         .groupBy("subject_id")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.expr("flatten(sort_array(collect_list((date, stretch))).stretch) AS day_load"),
+        .agg(F.collect_list(F.struct("date", "until", "day_load", *unknown)).alias("days"))
+    )
+    states = F.aggregate(F.sort_array("days"), F.slice("days", 1, 0), step)
+    return (
+        series.select("subject_id", F.explode(states).alias("state"))
+        .withColumn("date", F.explode(F.sequence("state.date", "state.until")))
+        .select(
+            "subject_id",
+            "date",
+            F.expr("IF(date = state.date, state.day_load, 0) AS day_load"),
+            *(faded(F.col("state"), name, F.col("date")).alias(name) for name in spans),
         )
-        .withColumn("fitness", fading_average("day_load", FITNESS_DAYS))
-        .withColumn("fatigue", fading_average("day_load", FATIGUE_DAYS))
     )
-    return series.select(
-        "subject_id", "first_date", F.posexplode(F.arrays_zip("day_load", "fitness", "fatigue"))
-    ).selectExpr("subject_id", "date_add(first_date, pos) AS date", "col.*")
 
 
 def timed_workouts(workouts: DataFrame, *keep: str) -> DataFrame:

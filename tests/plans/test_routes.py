@@ -1,7 +1,9 @@
+import math
 import random
 
 import pytest
 
+from dayloom.functions.geo import EARTH_RADIUS_M
 from dayloom.jobs import sql_for
 from dayloom.plans.workouts import routes
 from tests.builders import numbered, response, workout_body
@@ -69,3 +71,21 @@ def test_routes_equal_a_comparison_of_all_pairs(spark, landing, spread):
     with settings(spark, LIKE_A_CLUSTER):
         grouped = routes.workout_repeat_routes(spark, data)
         assert not differences(grouped, expected_rows(sql_for("workout_repeat_routes"), data))
+
+
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_dense_cells_are_halved_until_they_decide(spark, bridged):
+    def shape(activity_id, along_m, across_m):
+        # The starts lie on two parallel diagonals, so that their boxes are in reach.
+        north, east = along_m + across_m, along_m - across_m
+        lat, lon = (math.degrees(metres / 2**0.5 / EARTH_RADIUS_M) for metres in (north, east))
+        return 1, activity_id, "Run", lat, lon, 1.0, 1.0, 5000.0
+
+    lines = [shape(n, 5 + n % 400 / 20, 101 * (n // 400)) for n in range(800)]
+    columns = "start_lat double, start_lon double, end_lat double, end_lon double, length_m double"
+    shapes = spark.createDataFrame(
+        lines + [shape(800, 15, 99.9)] * bridged,
+        f"subject_id long, activity_id long, sport_type string, {columns}",
+    )
+    sizes = dict(rows_of(routes.same_routes(shapes).groupBy("route_id").count()))
+    assert sizes == ({0: 801} if bridged else {0: 400, 400: 400})
