@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from dayloom.jobs import all_jobs
 from dayloom.plans.health import exports
 from dayloom.plans.health.catalogue import create_lookups
-from dayloom.plans.warehouse.run import WarehouseRun, publish
+from dayloom.plans.warehouse.publishing import publish
+from dayloom.plans.warehouse.run import WarehouseRun
 from dayloom.plans.warehouse.tables import TABLES
 from dayloom.session import build_session
 from dayloom.sinks.database import Database
@@ -65,7 +66,8 @@ def _run(given: argparse.Namespace) -> None:
 def _load(given: argparse.Namespace) -> None:
     """Load all five sources into the warehouse, and validate it."""
     spark = _session(given)
-    run = WarehouseRun(Landing(spark, given.data), Lake(spark, given.lake), given.run_id)
+    landing, lake = Landing(spark, given.data), Lake(spark, given.lake)
+    run = WarehouseRun(landing, lake, given.run_id, from_files=not given.from_rows)
     if given.stage is None:
         print(f"run id: {run.run_id}", flush=True)
         run.run()
@@ -125,6 +127,11 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "data", "lake")
     load.add_argument("--run-id", help="give the id of an interrupted run to finish it")
+    load.add_argument(
+        "--from-rows",
+        action="store_true",
+        help="take health, journal and spending from landed rows instead of export files",
+    )
     load.add_argument("--stage", help="run only this stage, such as spend.transform")
     command("load-exports", _load_exports, "inbox", "data", "lake")
     command("publish", _publish, "lake").add_argument("--url", required=True, help="a JDBC URL")

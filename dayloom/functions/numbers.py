@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from dayloom.functions.text import strip
 _DECIMAL_TEXT = r"^[-+.\deE]++\z"
 _WHOLE_TEXT = r"^ *[+-]?\d+ *\z"
 
-# Far above every column's range, and low enough that 10^8 such glitches still add up.
-_LARGEST_EXACT = 999_999_999_999.0
+_EXACT = "decimal(30,18)"
+_EXACT_BELOW = 1e12
+_FIGURE = "decimal(24,2)"
+_LARGEST_FIGURE = Decimal(10**24 - 1).scaleb(-2)
 
 
 def decimal_number(text: Column | str) -> Column:
@@ -31,15 +35,37 @@ def whole_number(text: Column, data_type: str = "bigint") -> Column:
 
 
 def exact(number: Column) -> Column:
-    """A double as the decimal it was written as, so that sums and means of it are exact."""
-    limit = _LARGEST_EXACT
-    bounded = F.when(F.abs(number) > limit, F.signum(number) * limit).otherwise(number)
-    return bounded.cast("decimal(30,18)")
+    """A double as a *total*: the sum of a ``fine`` and a ``wide`` part, of which one is zero.
+
+    The fine part is the decimal that the number was written as, so that sums and means are exact.
+    A number too large for that, which has next to no fraction left, stays a double.
+    """
+    oversized = F.abs(number) >= _EXACT_BELOW
+    fine = F.when(oversized, 0).otherwise(number).cast(_EXACT)
+    return F.struct(fine.alias("fine"), F.when(oversized, number).otherwise(0).alias("wide"))
+
+
+def exact_sum(number: Column) -> Column:
+    """An aggregate that adds doubles up into a total; see :func:`exact`."""
+    parts = exact(number)
+    return F.struct(F.sum(parts.fine).alias("fine"), F.sum(parts.wide).alias("wide"))
+
+
+def as_double(total: Column) -> Column:
+    return total.fine + total.wide
+
+
+def as_figure(total: Column, divisor: Column | int = 1) -> Column:
+    """A total over ``divisor`` with two places, or the nearest figure that has 22 digits."""
+    precise = (total.fine.try_cast("decimal(37,18)") + total.wide.try_cast(_EXACT)) / divisor
+    rough = as_double(total) / divisor
+    nearest = F.when(rough > 0, _LARGEST_FIGURE).when(rough < 0, -_LARGEST_FIGURE)
+    return F.coalesce(two_places(precise), rough.try_cast(_FIGURE), nearest)
 
 
 def two_places(number: Column) -> Column:
     """An exact decimal rounded to two places, ties to even."""
-    return F.bround(number, 2).cast("decimal(24,2)")
+    return F.bround(number, 2).cast(_FIGURE)
 
 
 def in_units(seconds: Column, unit_seconds: int) -> Column:

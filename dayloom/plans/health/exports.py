@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayloom.functions.text import suffix_after
+from dayloom.functions.text import first_match, suffix_after
 from dayloom.operators.columns import union_all
-from dayloom.operators.constraints import Number, TableSpec
+from dayloom.operators.constraints import TableSpec
+from dayloom.operators.keyed import lookup
 from dayloom.plans.health import loads, records
-from dayloom.plans.health.tables import HEALTH_TABLES, table_group
-from dayloom.session import materialize, together
+from dayloom.plans.health.tables import table_group
+from dayloom.session import materialize
 from dayloom.sinks.lake import Lake
 from dayloom.sources.documents import problems, readable
 from dayloom.sources.inbox import subject_of
@@ -20,7 +21,7 @@ from dayloom.sources.landing import Landing
 from dayloom.sources.xml_exports import read_elements, read_elements_with_children, read_paths
 from dayloom.sources.xml_files import read_split_elements
 
-ROOT, RECORD, SUMMARY = "HealthData", "Record", "ActivitySummary"
+RECORD, SUMMARY = "Record", "ActivitySummary"
 
 # The attributes that are read from each kind of element, by the column that holds them.
 ATTRIBUTES = {
@@ -49,24 +50,36 @@ ATTRIBUTES = {
 }
 
 EXPORT = ["subject_id", "exported_at", "export_id"]
-EXPORTED_TABLES = [
-    spec.versioned_by(exported_at="timestamp", export_id="bigint") for spec in HEALTH_TABLES
-]
+RAW_RECORDS, RAW_SUMMARIES = "health_export_records", "health_export_summaries"
+
+
+def exported_tables(lake: Lake) -> list[TableSpec]:
+    """The staged health tables, with rows that remember the export that they came from."""
+    tables = loads.staged_tables(lake)
+    return [spec.versioned_by(exported_at="timestamp", export_id="bigint") for spec in tables]
+
+
+def read_exports(exports: DataFrame, *tags: str) -> DataFrame:
+    """The elements of some landed exports, and the ``problem`` of each malformed one."""
+    return read_elements(exports, "xml_text", tags, _attributes(tags))
 
 
 def parse_exports(landing: Landing, lake: Lake, *tags: str) -> DataFrame:
-    """Parse every landed export once, quarantine malformed ones, and give the filled elements."""
-    exports = landing.spread("health_exports")
-    return _usable(materialize(read_elements(exports, "xml_text", tags, _attributes(tags))), lake)
+    """Parse every landed export once, quarantine malformed ones, and give the elements."""
+    return _usable(materialize(read_exports(landing.spread("health_exports"), *tags)), lake)
 
 
 def parse_export_files(inbox: str, lake: Lake, *tags: str) -> DataFrame:
-    """:func:`parse_exports` for ``<inbox>/<subject_id>/*.xml``, whose files may be of any size."""
-    parsed = read_split_elements(lake.spark, inbox, ROOT, tags, _attributes(tags))
+    """:func:`parse_exports` for ``<inbox>/<subject_id>/*.xml``, whose files may be of any size.
+
+    An export's id is the number that its name ends in, or else a hash of its folder and name.
+    """
+    parsed = read_split_elements(lake.spark, inbox, tags, _attributes(tags))
+    number = first_match("path", r"(\d+)\.xml\z").try_cast("bigint")
     identity = {
         "subject_id": subject_of("path"),
         "exported_at": F.col("changed_at"),
-        "export_id": F.xxhash64(F.substring_index("path", "/", -2)),
+        "export_id": F.coalesce(number, F.xxhash64(F.substring_index("path", "/", -2))),
     }
     return _usable(parsed.withColumns(identity).where("subject_id IS NOT NULL"), lake)
 
@@ -77,38 +90,82 @@ def _attributes(tags: Sequence[str]) -> dict[str, str]:
 
 def _usable(parsed: DataFrame, lake: Lake) -> DataFrame:
     lake.quarantine("health_exports").overwrite(problems(parsed, EXPORT))
-    return readable(parsed).where(F.col("attribute_count") >= records.MIN_FILLED)
+    return readable(parsed)
+
+
+def _filled(elements: DataFrame, tag: str) -> DataFrame:
+    return elements.where((F.col("tag") == tag) & (F.col("attribute_count") >= records.MIN_FILLED))
 
 
-def store_records(elements: DataFrame, catalogue: DataFrame, lake: Lake) -> DataFrame:
-    """Replace the raw records by the catalogued ones among ``elements``, and return them."""
-    kept = records.catalogued(elements.where(F.col("tag") == RECORD), catalogue)
+def raw_records(elements: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The catalogued records among ``elements`` that aren't nearly empty, still as text."""
     number = F.col("element_no").alias("record_no")
     columns = ["export_id", number, "subject_id", "exported_at", "metric", *records.RECORD_TEXTS]
-    return lake.raw("health_export_records").overwrite(kept.select(*columns))
+    return records.catalogued(_filled(elements, RECORD), catalogue).select(*columns)
+
+
+def raw_summaries(elements: DataFrame) -> DataFrame:
+    """The daily summaries among ``elements`` that aren't nearly empty, typed."""
+    kept = _filled(elements, SUMMARY).withColumnRenamed("element_no", "summary_no")
+    return records.type_summaries(kept, ["export_id", "summary_no", "subject_id", "exported_at"])
+
+
+def store_raw(elements: DataFrame, landing: Landing, lake: Lake) -> None:
+    """Replace the raw records and summaries by those among ``elements``."""
+    lake.overwrite_all(
+        {
+            lake.raw(RAW_RECORDS): raw_records(elements, landing.table("metric_catalogue")),
+            lake.raw(RAW_SUMMARIES): raw_summaries(elements),
+        }
+    )
+
+
+def extract(landing: Landing, lake: Lake) -> None:
+    """Write the records and summaries of all landed exports to the raw zone."""
+    store_raw(parse_exports(landing, lake, RECORD, SUMMARY), landing, lake)
 
 
-def store_summaries(elements: DataFrame, lake: Lake) -> DataFrame:
-    """Replace the raw summaries by the typed ones among ``elements``, and return them."""
-    kept = elements.where(F.col("tag") == SUMMARY).withColumnRenamed("element_no", "summary_no")
-    typed = records.type_summaries(kept, ["export_id", "summary_no", "subject_id", "exported_at"])
-    return lake.raw("health_export_summaries").overwrite(typed)
+def transform(landing: Landing, lake: Lake) -> None:
+    """Stage the health tables. A later export repeats earlier ones, so each is rolled up alone."""
+    raw, summaries = (lake.raw(name).read() for name in (RAW_RECORDS, RAW_SUMMARIES))
+    loads.stage_all(landing, lake, lambda _: raw, summaries, EXPORT, "record_no", "summary_no")
+
 
+def load_elements(elements: DataFrame, landing: Landing, lake: Lake) -> None:
+    """Load the health tables from parsed elements; a day's or hour's latest export supplies it."""
+    store_raw(elements, landing, lake)
+    transform(landing, lake)
+    loads.load_staged(lake, exported_tables(lake))
 
-def load_elements(elements: DataFrame, landing: Landing, lake: Lake) -> list[DataFrame]:
-    """Load the nine health tables from parsed records and summaries, and return the tables.
 
-    A later export repeats the earlier ones, so each export is rolled up alone, and the latest one
-    that has a day or hour supplies its row.
+def record_history(raw: DataFrame, well_formed: DataFrame) -> DataFrame:
+    """One row per record of each person's overlapping exports, with the exports that hold it.
+
+    Rows of equal text are told apart by their ``occurrence`` within an export, so that a sample
+    which was really taken twice stays twice, and a repeated export adds nothing.
     """
-    catalogue = landing.table("metric_catalogue")
-    raw, summaries = together(
-        lake.spark,
-        lambda: store_records(elements, catalogue, lake),
-        lambda: store_summaries(elements, lake),
+    alike = ["subject_id", "metric", *records.RECORD_TEXTS]
+    export = ("exported_at", "export_id")
+    in_export = Window.partitionBy("export_id", *alike).orderBy("record_no")
+    history = (
+        raw.withColumn("occurrence", F.row_number().over(in_export))
+        .groupBy(*alike, "occurrence")
+        .agg(
+            F.min(F.struct(*export, "record_no")).alias("first"),
+            F.max(F.struct(*export)).export_id.alias("last_export_id"),
+            F.count("*").cast("int").alias("exports"),
+        )
+    )
+    latest = well_formed.groupBy("subject_id").agg(F.max(F.struct(*export)).alias("latest"))
+    return lookup(history, latest, ["subject_id"], "inner").select(
+        "first.export_id",
+        "first.record_no",
+        *alike,
+        "occurrence",
+        "last_export_id",
+        "exports",
+        F.expr("last_export_id = latest.export_id AS still_present"),
     )
-    loads.stage_all(landing, lake, lambda _: raw, summaries, EXPORT, "record_no", "summary_no")
-    return loads.load_staged(lake, EXPORTED_TABLES)
 
 
 def health_export_extract(
@@ -116,8 +173,23 @@ def health_export_extract(
 ) -> DataFrame:
     """Extract the catalogued sensor records of all XML exports into the raw zone, still as text."""
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
+    return _extract_records(landing, lake).drop("exported_at")
+
+
+def _extract_records(landing: Landing, lake: Lake) -> DataFrame:
     elements = parse_exports(landing, lake, RECORD)
-    return store_records(elements, landing.table("metric_catalogue"), lake).drop("exported_at")
+    return lake.raw(RAW_RECORDS).overwrite(raw_records(elements, landing.table("metric_catalogue")))
+
+
+def health_record_history(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Reduce each person's exports to one history of records, and say which the latest holds."""
+    landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
+    raw = _extract_records(landing, lake)
+    malformed = lake.quarantine("health_exports").read()
+    well_formed = landing.table("health_exports").join(malformed, "export_id", "left_anti")
+    return lake.clean("health_record_history").overwrite(record_history(raw, well_formed))
 
 
 def health_export_summaries(
@@ -126,7 +198,7 @@ def health_export_summaries(
     """Extract the daily activity summaries of all XML exports into the raw zone, typed."""
     lake = Lake(spark, lake_dir)
     elements = parse_exports(Landing(spark, data_dir), lake, SUMMARY)
-    return store_summaries(elements, lake).drop("exported_at")
+    return lake.raw(RAW_SUMMARIES).overwrite(raw_summaries(elements)).drop("exported_at")
 
 
 def health_export_load(
@@ -137,21 +209,15 @@ def health_export_load(
     ``hour`` is -1 for the daily tables.
     """
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
-    loaded = load_elements(parse_exports(landing, lake, RECORD, SUMMARY), landing, lake)
-    return union_all(map(_measures, EXPORTED_TABLES, loaded))
+    load_elements(parse_exports(landing, lake, RECORD, SUMMARY), landing, lake)
 
+    def measures(spec: TableSpec) -> DataFrame:
+        group = f"'{table_group(spec)}' AS table_group"
+        return loads.measure_rows(spec, lake.table(spec).read(), group, "export_id")
 
-def _measures(spec: TableSpec, loaded: DataFrame) -> DataFrame:
-    numbers = [field.name for field in spec.values if isinstance(field, Number)]
-    pairs = ", ".join(f"'{name}', CAST({name} AS decimal(9,2))" for name in numbers)
-    return loaded.selectExpr(
-        "subject_id",
-        f"'{table_group(spec)}' AS table_group",
-        "date",
-        "hour" if "hour" in spec.key_names else "-1 AS hour",
-        f"stack({len(numbers)}, {pairs}) AS (column_name, value)",
-        "export_id",
-    ).where("value IS NOT NULL")
+    return union_all(map(measures, exported_tables(lake))).select(
+        "subject_id", "table_group", "date", "hour", "column_name", "value", "export_id"
+    )
 
 
 def health_workout_elements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.functions.numbers import decimal_number, exact
+from dayloom.functions.numbers import as_double, decimal_number, exact_sum
 from dayloom.functions.text import strip
 from dayloom.functions.times import HOUR, month_text, seconds_between, wall_clock
 from dayloom.operators.columns import where_known
@@ -88,11 +88,11 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         where_known(enriched_records(landing), "date", "source_name")
         .join(kinds, "metric")
         .groupBy(*day, "agg_kind", "source_name")
-        .agg(F.sum(exact(F.col("value"))).alias("total"), F.count("*").alias("samples"))
+        .agg(as_double(exact_sum(F.col("value"))).alias("total"), F.count("*").alias("samples"))
         .selectExpr(*day, "source_name", "total / IF(agg_kind = 'mean', samples, 1) AS figure")
     )
     first, second = (
-        figures.selectExpr(*day, f"source_name AS source_{side}", f"double(figure) AS {side}")
+        figures.selectExpr(*day, f"source_name AS source_{side}", f"figure AS {side}")
         for side in "ab"
     )
     return (

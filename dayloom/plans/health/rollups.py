@@ -15,10 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.functions.numbers import exact, in_units, two_places
+from dayloom.functions.numbers import as_figure, exact, exact_sum, in_units
 from dayloom.functions.text import suffix_after
 from dayloom.functions.times import HOUR, MINUTE, seconds_between
-from dayloom.operators.keyed import first_per_key, keep_least, keep_listed, last_per_key
+from dayloom.operators.keyed import first_per_key, keep_least, last_per_key
 from dayloom.plans.health.records import SUMMARY_MEASURES
 
 SUBJECT = ("subject_id",)
@@ -38,12 +38,12 @@ SLEEP_STAGES = {
 
 def mean() -> Column:
     """The unweighted mean of the samples' values."""
-    return two_places(F.col("total") / F.col("samples"))
+    return as_figure(F.col("total"), F.col("samples"))
 
 
 def total() -> Column:
     """The sum of the samples' values."""
-    return two_places(F.col("total"))
+    return as_figure(F.col("total"))
 
 
 def samples() -> Column:
@@ -95,7 +95,7 @@ def best_totals(ranked: DataFrame, keys: Sequence[str], within: Sequence[str] =
     day = [*keys, "date"]
     totals = ranked.groupBy(*day, "metric", "source_rank", *within).agg(
         F.count("*").alias("samples"),
-        F.sum(exact(F.col("value"))).alias("total"),
+        exact_sum(F.col("value")).alias("total"),
         F.sum(seconds_between("started_at", "ended_at")).alias("seconds"),
     )
     # One shuffle by day serves this choice and the pivot into columns that follows it.
@@ -111,11 +111,14 @@ def roll_up(
     """One column per measure, and one row per day, or part ``within`` it, that has any of them."""
     totals = best_totals(ranked.where(F.col("metric").isin(metrics_of(measures))), keys, within)
     grain = [*keys, "date", *within]
+    # Each kind of figure is computed once, however many measures use it.
+    kinds = list(dict.fromkeys(measure.figure for measure in measures.values()))
+    figures = totals.withColumns({f"figure_{n}": kind() for n, kind in enumerate(kinds)})
     columns = (
-        F.max(F.when(F.col("metric") == metric, figure())).alias(name)
-        for name, (metric, figure) in measures.items()
+        F.max(F.when(F.col("metric") == metric, F.col(f"figure_{kinds.index(kind)}"))).alias(name)
+        for name, (metric, kind) in measures.items()
     )
-    return totals.dropna(subset=grain).groupBy(*grain).agg(*columns)
+    return figures.dropna(subset=grain).groupBy(*grain).agg(*columns)
 
 
 def hourly(ranked: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
@@ -132,34 +135,11 @@ def daily_activity(
     """Energy, flights and mindful sessions per day, beside the watch's last summary of that day."""
     day = [*keys, "date"]
     latest = last_per_key(summaries.where("date IS NOT NULL"), day, [summary_order]).select(
-        *day, *(two_places(exact(F.col(name))).alias(name) for name in SUMMARY_MEASURES)
+        *day, *(as_figure(exact(F.col(name))).alias(name) for name in SUMMARY_MEASURES)
     )
     return roll_up(ranked, ACTIVITY_MEASURES, keys).join(latest, day, "full")
 
 
-def mean_totals(
-    ranked: DataFrame, catalogue: DataFrame, keys: Sequence[str] = SUBJECT
-) -> DataFrame:
-    """Totals of the metrics that the catalogue averages by day, with their table and column."""
-    averaged = catalogue.where("grain = 'day' AND agg_kind = 'mean'")
-    totals = best_totals(keep_listed(ranked, averaged, "metric"), keys)
-    return totals.join(averaged, "metric").select(
-        *keys, "date", "table_group", "output_column", "samples", "total"
-    )
-
-
-def daily_means(
-    totals: DataFrame, columns: Sequence[str], keys: Sequence[str] = SUBJECT
-) -> DataFrame:
-    """Pivot :func:`mean_totals` into one row per day, with a mean or null in each column."""
-
-    def mean_in(column: str) -> Column:
-        own = f"FILTER (WHERE output_column = '{column}')"
-        return two_places(F.expr(f"sum(total) {own} / sum(samples) {own}")).alias(column)
-
-    return totals.groupBy(*keys, "date").agg(*map(mean_in, columns))
-
-
 def sleep_nights(
     ranked: DataFrame, keys: Sequence[str] = SUBJECT, record_order: str = "record_id"
 ) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from dayloom.operators.constraints import Field, TableSpec, decimal, text, unsigned
-from dayloom.sinks.table import by_month
+from dayloom.sinks.table import by_subject_and_month
 
 DAY_KEY = (Field("subject_id", "bigint"), Field("date", "date"))
 HOUR_KEY = (*DAY_KEY, Field("hour", "int"))
@@ -12,7 +14,7 @@ _PREFIX = "health_"
 
 
 def _table(group: str, key: tuple[Field, ...], *values: Field) -> TableSpec:
-    return TableSpec(_PREFIX + group, key, values, by_month("date"))
+    return TableSpec(_PREFIX + group, key, values, by_subject_and_month("date"))
 
 
 def table_group(spec: TableSpec) -> str:
@@ -81,4 +83,28 @@ BLOOD_GLUCOSE = _table("blood_glucose", HOUR_KEY, decimal("avg_blood_glucose_mmo
 
 MEAN_TABLES = (WALKING, FITNESS, RUNNING)
 HOURLY_TABLES = (STEPS, LOW_HR_EVENT, HEART_RATE, BLOOD_GLUCOSE)
-HEALTH_TABLES = (*MEAN_TABLES, DAILY_ACTIVITY, SLEEP, *HOURLY_TABLES)
+FIXED_TABLES = (DAILY_ACTIVITY, SLEEP, *HOURLY_TABLES)
+HEALTH_TABLES = (*MEAN_TABLES, *FIXED_TABLES)
+
+MEAN_FIELDS = {field.name: field for spec in MEAN_TABLES for field in spec.values}
+
+
+def mean_fields(columns: Sequence[str]) -> list[Field]:
+    """The columns as they are declared above, and then any others with room for large means."""
+    declared = [field for name, field in MEAN_FIELDS.items() if name in columns]
+    return declared + [decimal(name, 9, 2) for name in sorted(set(columns) - MEAN_FIELDS.keys())]
+
+
+def mean_tables(groups: Mapping[str, Sequence[str]]) -> list[TableSpec]:
+    """The tables of daily means with the columns that a catalogue gives each table group.
+
+    A standard table that the catalogue gives nothing stays as it is declared above.
+    """
+    tables = {table_group(spec): spec for spec in MEAN_TABLES}
+    for group, columns in groups.items():
+        if group in map(table_group, FIXED_TABLES):
+            raise ValueError(f"the table group {group} cannot take daily means")
+        if not all(map(str.isidentifier, (group, *columns))):
+            raise ValueError(f"the table group {group!r} or one of its columns has no plain name")
+        tables[group] = _table(group, DAY_KEY, *mean_fields(columns))
+    return list(tables.values())

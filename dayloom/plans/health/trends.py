@@ -13,6 +13,7 @@ from dayloom.operators.constraints import conform
 from dayloom.operators.intervals import label_runs
 from dayloom.operators.keyed import keep_least
 from dayloom.plans.health import rollups
+from dayloom.plans.health.catalogue import daily_means
 from dayloom.plans.health.records import ranked_records
 from dayloom.plans.health.tables import DAY_KEY, FITNESS, SLEEP, STEPS
 from dayloom.sources.landing import Landing
@@ -44,9 +45,11 @@ def sleep_table(landing: Landing) -> DataFrame:
 def resting_heart_rates(landing: Landing) -> DataFrame:
     """The days of the fitness table that have an ``avg_resting_hr``."""
     field = FITNESS.field("avg_resting_hr")
-    catalogue = landing.table("metric_catalogue").where(F.col("output_column") == field.name)
-    totals = rollups.mean_totals(ranked_records(landing), catalogue)
-    return conform(rollups.daily_means(totals, [field.name]), [*DAY_KEY, field])
+    measure = daily_means(landing.table("metric_catalogue")).measures.get(field.name)
+    if measure is None:
+        return landing.spark.createDataFrame([], FITNESS.only(field.name).schema)
+    days = rollups.roll_up(ranked_records(landing, measure.metric), {field.name: measure})
+    return conform(days, [*DAY_KEY, field])
 
 
 def _days_back(earliest: int, latest: int) -> Window:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dayloom.operators.constraints import Field, TableSpec, text, unsigned
-from dayloom.sinks.table import BY_SUBJECT_BLOCK, by_month
+from dayloom.sinks.table import BY_SUBJECT_BLOCK, by_subject_and_month
 
 MOOD = TableSpec(
     "journal_mood",
@@ -14,7 +14,7 @@ MOOD = TableSpec(
         text("note_title"),
         text("note"),
     ),
-    by_month("date_time"),
+    by_subject_and_month("date_time"),
 )
 TAG = TableSpec(
     "journal_activity",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dayloom.operators.constraints import Field, TableSpec, text
-from dayloom.sinks.table import by_month
+from dayloom.sinks.table import by_subject_and_month
 
 # An id contains its event's time, so the month follows from the key.
 ACTIVITY = TableSpec(
@@ -24,6 +24,6 @@ ACTIVITY = TableSpec(
         text("channel_url", 255),
         text("channel_thumbnail", 255),
     ),
-    by_month("published_at"),
+    by_subject_and_month("published_at"),
     order=("history_id", "cell_no", "item_no"),
 )

@@ -9,9 +9,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayloom.operators.constraints import (
     Field,
@@ -23,17 +25,19 @@ from dayloom.operators.constraints import (
     standing_rows,
     with_reasons,
 )
+from dayloom.operators.merge import ADDED, UNCHANGED, UPDATED, with_change
+from dayloom.session import in_parallel, materialize
 from dayloom.sinks.lake import Lake
 
 URL_SETTING = "spark.dayloom.jdbcUrl"
-
-_LONGEST_TEXT_KEY = 700
+KEY_TOO_LONG = "key_too_long"
 
 
 class _Dialect:
-    """The SQL that differs between databases."""
+    """The SQL that differs between databases, and the most characters that a key can have."""
 
     quote: str
+    longest_key: int
     types: Mapping[str, str]
 
     def name(self, name: str) -> str:
@@ -59,13 +63,14 @@ class _Dialect:
             # Some databases count UTF-16 units, of which a code point takes up to two.
             return f"VARCHAR({2 * field.length})"
         if in_key and field.data_type == "string":
-            return f"VARCHAR({_LONGEST_TEXT_KEY})"
+            return self.types["key"]
         return self.types.get(field.data_type, field.data_type.upper())
 
 
 class _Derby(_Dialect):
     quote = '"'
-    types = {"string": "CLOB"}
+    longest_key = 2_500
+    types = {"string": "CLOB", "key": f"VARCHAR({2 * longest_key})"}
 
     def merge(self, spec: TableSpec, staging: str) -> str:
         def staged(field: Field) -> str:
@@ -84,7 +89,8 @@ class _Derby(_Dialect):
 
 class _MySql(_Dialect):
     quote = "`"
-    types = {"string": "LONGTEXT", "timestamp": "DATETIME"}
+    longest_key = 700
+    types = {"string": "LONGTEXT", "timestamp": "DATETIME", "key": f"VARCHAR({longest_key})"}
 
     def create(self, spec: TableSpec) -> str:
         return super().create(spec) + " CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin"
@@ -103,7 +109,7 @@ DIALECTS = {"derby": _Derby(), "mysql": _MySql()}
 
 
 class Database:
-    """The database at a JDBC ``url``, used over at most ``connections`` connections at once."""
+    """The database at a JDBC ``url``, with at most ``connections`` connections per table."""
 
     def __init__(
         self,
@@ -162,13 +168,31 @@ class Database:
                 self._execute(f"DROP TABLE {staging}")
 
     def load(self, staged: Mapping[TableSpec, DataFrame], lake: Lake) -> None:
-        """Load staged rows, parents before children. Rejected rows go to the lake's quarantine."""
-        for spec in sorted(staged, key=_ancestors):
-            self.create(spec)
+        """Load staged rows, parents before children, and send only those that change something.
+
+        Rejected rows, such as those whose key the database can't hold, go to the lake's quarantine.
+        Its ``database_loads`` log gets the counts.
+        """
+
+        def compared(spec: TableSpec) -> tuple[DataFrame, dict[str, int]]:
+            texts = [F.length(field.name) for field in spec.key if field.data_type == "string"]
+            too_long = F.array_max(F.array(F.lit(0), *texts)) > self._dialect.longest_key
             parents = self.read(spec.parent) if spec.parent else None
-            checked = with_reasons(staged[spec], spec, parents)
+            checked = with_reasons(staged[spec], spec, parents, {KEY_TOO_LONG: too_long})
             lake.quarantine(f"{spec.name}_database").overwrite(rejected_rows(checked))
-            self.upsert(spec, conform(standing_rows(checked, spec), spec.fields))
+            batch = conform(standing_rows(checked, spec), spec.fields)
+            changes = materialize(with_change(batch, self.read(spec), spec.key_names))
+            counts = dict(changes.groupBy("change").count().collect())
+            return changes, dict.fromkeys((ADDED, UPDATED, UNCHANGED), 0) | counts
+
+        for spec in staged:
+            self.create(spec)
+        for _, siblings in groupby(sorted(staged, key=_ancestors), _ancestors):
+            specs = list(siblings)
+            for spec, (changes, counts) in zip(specs, in_parallel(self.spark, compared, specs)):
+                if counts[ADDED] or counts[UPDATED]:
+                    self.upsert(spec, changes.where(F.col("change") != UNCHANGED).drop("change"))
+                lake.log("database_loads").add(table_name=spec.name, **counts)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The whole table, read in parallel. An unreachable or missing table is an error."""

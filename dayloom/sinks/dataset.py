@@ -93,9 +93,16 @@ class Dataset:
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or unfinished writes that hold none of the current rows."""
-        live = {folder.split("/")[0] for each in self._current()[1].values() for folder in each}
-        written = (name for name in self._files.names(self.path) if name.startswith("write-"))
-        return [f"{self.path}/{name}" for name in written if name not in live]
+        live = {folder for each in self._current()[1].values() for folder in each}
+        in_use = {folder.split("/")[0] for folder in live}
+        written = {name for name in self._files.names(self.path) if name.startswith("write-")}
+        partitions = {
+            f"{write}/{name}"
+            for write in in_use - live
+            for name in self._files.names(f"{self.path}/{write}")
+            if name.startswith(_PARTITION)
+        }
+        return [f"{self.path}/{name}" for name in sorted(written - in_use | partitions - live)]
 
     def _paths(self, folders: Folders, partitions: Collection[str] | None = None) -> list[str]:
         wanted = folders if partitions is None else folders.keys() & set(partitions)

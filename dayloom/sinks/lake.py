@@ -80,8 +80,10 @@ class Lake:
         table, quarantine = self.table(spec), self.quarantine(spec.name)
         table.create()
         checked = self.check(spec, staged, rules)
+        if spec.parent:
+            checked = materialize(checked)
         standing = standing_rows(checked, spec)
-        if spec.order or spec.parent:
+        if spec.order:
             standing = materialize(standing)
 
         def set_aside() -> dict:

@@ -13,8 +13,10 @@ from dayloom.operators.keyed import lookup
 from dayloom.operators.merge import ADDED, UPDATED, upsert, with_change
 from dayloom.sinks.dataset import Dataset
 
-# Blocks of 1,024 people, so that the number of partitions grows with the population up to 4,096.
-BY_SUBJECT_BLOCK = "pmod(subject_id div 1024, 4096)"
+# A partition holds a fixed number of people, so the cost of a change doesn't grow with the
+# population until millions of people wrap around. One that is also cut by month holds more of them.
+BY_SUBJECT_BLOCK = "pmod(subject_id div 128, 65536)"
+_MONTHLY_BLOCK = "pmod(subject_id div 1024, 8192)"
 
 
 def by_month(column: str) -> str:
@@ -22,6 +24,17 @@ def by_month(column: str) -> str:
     return f"date_format({column}, 'yyyy-MM')"
 
 
+def by_subject_and_month(column: str) -> str:
+    """A partition per block of people and month, so that a late row leaves other people alone."""
+    return f"concat({_MONTHLY_BLOCK}, '_', {by_month(column)})"
+
+
+def partitions_of_people(dataset: Dataset, some: Collection[str]) -> list[str]:
+    """All months of the people who are in ``some`` partitions of :func:`by_subject_and_month`."""
+    blocks = {name.partition("_")[0] for name in some}
+    return [name for name in dataset.partitions() if name.partition("_")[0] in blocks]
+
+
 class Table:
     """A declared table. Each change reads and rewrites only the partitions that it touches.
 
@@ -79,6 +92,9 @@ class Table:
         A group may so end up with fewer rows or none. ``on`` must determine the partition; a caller
         that already knows the groups' ``partitions`` saves a pass by giving them.
         """
+        if not self.dataset.partitions():
+            self.rewrite((), rows)
+            return
         partitions = self.partitions_of(groups) if partitions is None else partitions
         if partitions:
             kept = lookup(self.read(partitions), groups, on, "left_anti")

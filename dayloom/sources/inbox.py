@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dayloom.functions.text import first_match
 from dayloom.operators.ordered import numbered
 from dayloom.session import in_parallel, materialize
+from dayloom.sinks.dataset import Dataset
 from dayloom.sources.landing import Landing
 
 
@@ -49,7 +50,8 @@ def subject_of(path: Column | str) -> Column:
 def land_files(inbox: str, landing: Landing) -> dict[str, int]:
     """Append the inbox's new files to their landed tables, and count them per table.
 
-    A file is known by its person and modification time, so running again lands only what is new.
+    Running again lands only what is new. A file whose path, time and size have been seen is not
+    read again, and any other is landed unless its person, time and content already are.
     """
     counts = in_parallel(landing.spark, lambda table: _land(inbox, landing, table), KINDS)
     return dict(zip(KINDS, counts))
@@ -63,16 +65,31 @@ def _land(inbox: str, landing: Landing, table: str) -> int:
     landing.create(table)
     landed = landing.table(table)
 
-    # Only the listing is compared and numbered. Contents are read last, and from no older file.
-    listed = files.withColumn("subject_id", subject_of("path")).where("subject_id IS NOT NULL")
-    listed = listed.selectExpr("path", "changed_at", "subject_id", *kind.identity)
-    unseen = listed.join(landed, listed.columns[2:], "left_anti")
-    news = materialize(with_next_ids(unseen, ["changed_at", "path"], landed))
-    count, oldest = news.selectExpr("count(*)", "min(unix_micros(changed_at))").first()
-    if count:
-        recent = files.where(f"changed_at >= timestamp_micros({oldest})").select("path", "content")
-        rows = recent.join(news, "path").selectExpr("*", *kind.content).select(*landed.columns)
-        rows.write.mode("append").parquet(landing.path(table))
+    listed = files.drop("content")
+    seen = Dataset(landing.spark, f"{landing.folder}/seen_files/{table}")
+    unseen = materialize(listed.join(seen.read(schema=listed.schema), listed.columns, "left_anti"))
+    oldest = unseen.selectExpr("min(unix_micros(changed_at))").first()[0]
+    if oldest is None:
+        return 0
+
+    rows = (
+        files.where(f"changed_at >= timestamp_micros({oldest})")
+        .withColumn("subject_id", subject_of("path"))
+        .where("subject_id IS NOT NULL")
+        .selectExpr("path", "changed_at", "subject_id", *kind.identity, *kind.content)
+    )
+    identity = ["subject_id", *files.selectExpr(*kind.identity).columns]
+    digest = F.sha2(landed.columns[-1], 256).alias("digest")
+    news = (
+        rows.select("path", "changed_at", *identity, digest)
+        .join(unseen, "path", "left_semi")
+        .join(landed.select(*identity, digest), [*identity, "digest"], "left_anti")
+    )
+    ids = with_next_ids(materialize(news), ["changed_at", "path"], landed)
+    ids = materialize(ids.select("path", landed.columns[0]))
+    if count := ids.count():
+        rows.join(ids, "path").select(*landed.columns).write.parquet(landing.path(table), "append")
+    seen.append(unseen)
     return count
 
 

@@ -1,69 +1,188 @@
 """Rows from XML files that are too large for one task.
 
 Years of sensor samples make an export of several gigabytes. Spark's XML reader gives each file to
-a single task, and such a document doesn't fit in a cell. But ``<`` can only begin a tag, so reading
-the file as text cut at ``<`` lets any number of tasks share it.
+a single task, and such a document doesn't fit in a cell. Reading the file as text cut at ``<`` lets
+any number of tasks share it. What a task can't know alone is handed from split to split in small
+summaries: whether the split starts inside a comment, and which tags it leaves unmatched.
 
-This doesn't prove a document well-formed, only that it runs to its closing tag, and a tag inside a
-comment or CDATA section is taken for real.
+A file that uses other than the predefined and numeric entities counts as malformed. One of zero
+bytes is not reported at all, because Spark doesn't list it.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dayloom.functions.text import first_match
 from dayloom.operators.columns import union_all
 from dayloom.operators.keyed import lookup
 from dayloom.operators.ordered import numbered
 from dayloom.session import materialize
 
-_ATTRIBUTE = r"""\s++[^\s=>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 _FILES = {"pathGlobFilter": "*.xml", "recursiveFileLookup": True}
+_FILE = (
+    "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+    "_metadata.file_modification_time AS changed_at",
+)
+_SPLIT = ["path", "split"]
+
+_NAME = r"""[^\s\d.\-/=>!?"'&][^\s/=>!?"'&]*+"""
+_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+_ATTRIBUTES = rf"(?:\s++{_NAME}{_VALUE})*+"
+_FORBIDDEN = r"&(?!(?:lt|gt|amp|quot|apos|#\d+|#x\p{XDigit}+);)|[\x00-\x08\x0B\x0C\x0E-\x1F]"
+
+# How the sections in which "<" is plain text open and close. State n is inside the nth of them.
+_SECTIONS = {"!--": "-->", "![CDATA[": "]]>", "?": "?>"}
+_IN_MARKUP = 0
+
+# Besides "name" and "/name" for tags, an outline has whole elements, text, and what is broken.
+_ELEMENT, _TEXT, _BROKEN = "<>", "<text>", "<broken>"
 
 
 def read_split_elements(
-    spark: SparkSession, folder: str, root: str, tags: Sequence[str], attributes: Mapping[str, str]
+    spark: SparkSession, folder: str, tags: Sequence[str], attributes: Mapping[str, str]
 ) -> DataFrame:
     """The rows of :func:`dayloom.sources.xml_exports.read_elements` for the files in a folder.
 
-    Each row has its file's ``path`` and ``changed_at``. A file that never closes its ``root``
-    element gives one row with a ``problem``.
+    Each row has its file's ``path`` and ``changed_at``. A malformed file gives only one row, with
+    a ``problem``.
     """
-    file = ["_metadata.file_path AS path", "_metadata.file_modification_time AS changed_at"]
-    closing = f"/{root}"
-    wanted = rf"^({'|'.join(map(re.escape, (*tags, closing)))})(?=[\s/>])((?:{_ATTRIBUTE})*+)"
-    written = F.regexp_extract("value", wanted, 2)
+    pieces = materialize(_pieces(spark, folder, tags, attributes))
+    entered = lookup(pieces, _entry_states(pieces), _SPLIT)
+    scanned = materialize(entered.groupBy(*_SPLIT).applyInArrow(_scan_split, entered.schema))
+
+    @F.arrow_udf("boolean")
+    def is_one_element(outlines: pa.Array) -> pa.Array:
+        return pa.array([_condense(each.as_py()) == [_ELEMENT] for each in outlines], pa.bool_())
+
+    whole = materialize(
+        scanned.where("outline IS NOT NULL")
+        .groupBy("path")
+        .agg(F.expr("flatten(sort_array(collect_list((split, outline))).outline) AS outline"))
+        .where(is_one_element("outline"))
+        .select("path")
+    )
+    kept = lookup(scanned.where("outline IS NULL"), whole, ["path"], "left_semi")
+    elements = numbered(kept, ["path", "tag"], ["split", "place"]).selectExpr(
+        "path",
+        "changed_at",
+        "tag",
+        "int(position) AS element_no",
+        "attribute_count",
+        *(f"element._{name} AS {column}" for column, name in attributes.items()),
+    )
+    listed = spark.read.format("binaryFile").options(**_FILES).load(folder).selectExpr(*_FILE)
+    malformed = listed.join(whole, "path", "left_anti")
+    return union_all([elements, malformed.withColumn("problem", F.lit("malformed XML"))])
+
+
+def _pieces(
+    spark: SparkSession, folder: str, tags: Sequence[str], attributes: Mapping[str, str]
+) -> DataFrame:
+    """What each piece between two ``<`` says as markup, and the state that it ``leads_to``."""
+    piece, names = F.col("value"), F.col("names")
+    end_tag = first_match(piece, rf"^(/{_NAME})\s*+>")
+    token = (
+        F.when(piece.startswith("![CDATA["), _TEXT)
+        .when(piece.rlike("^[!?]"), None)
+        .when(piece.rlike(_FORBIDDEN) | (F.size(F.array_distinct(names)) < F.size(names)), _BROKEN)
+        .when(piece.rlike(rf"^{_NAME}{_ATTRIBUTES}\s*+/>"), _ELEMENT)
+        .otherwise(F.coalesce("name", end_tag, F.lit(_BROKEN)))
+    )
+    text = F.when(piece.rlike(rf"^/?{_NAME}{_ATTRIBUTES}\s*+/?>\s*+\S"), _TEXT)
+    wanted = F.col("name").isin(*tags)
     element = F.from_xml(
-        F.concat(F.lit("<element"), written, F.lit("/>")),
+        F.concat(F.lit("<element"), "written", F.lit("/>")),
         ", ".join(f"_{name} string" for name in attributes.values()),
         {"ignoreSurroundingSpaces": "false"},
     )
-    found = materialize(
+    return (
         spark.read.options(**_FILES)
         .text(folder, lineSep="<")
-        .where(F.col("value").rlike(wanted))
+        .selectExpr(*_FILE, "_metadata.file_block_start AS split", "value")
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("name", first_match(piece, rf"^({_NAME}){_ATTRIBUTES}\s*+/?>"))
+        .withColumn("written", F.regexp_extract(piece, f"^{_NAME}({_ATTRIBUTES})", 1))
+        .withColumn("names", F.regexp_extract_all("written", F.lit(f"({_NAME}){_VALUE}"), 1))
         .select(
-            *map(F.expr, file),
-            F.expr("(_metadata.file_block_start, monotonically_increasing_id()) AS place"),
-            F.regexp_extract("value", r"^/?[^\s/>]++", 0).alias("tag"),
-            F.regexp_count(written, F.lit(_ATTRIBUTE)).alias("attribute_count"),
-            element.alias("element"),
+            *_SPLIT,
+            "changed_at",
+            "place",
+            _leads_to(piece).alias("leads_to"),
+            piece.rlike(r"\S").alias("filled"),
+            F.array_compact(F.array(token, text)).alias("outline"),
+            F.when(wanted, F.col("name")).alias("tag"),
+            F.size(names).alias("attribute_count"),
+            F.when(wanted, element).alias("element"),
         )
     )
-    whole = found.where(F.col("tag") == closing).select("path")
-    kept = lookup(found.where(F.col("tag") != closing), whole, ["path"], "left_semi")
-    elements = numbered(kept, ["path", "tag"], ["place"]).selectExpr(
-        "path",
-        "changed_at",
-        "tag",
-        "int(position) AS element_no",
-        "attribute_count",
-        *(f"element._{name} AS {column}" for column, name in attributes.items()),
+
+
+def _leads_to(piece: Column) -> Column:
+    """For each state in which a piece may start, the state in which it ends."""
+    opened, stays = F.lit(_IN_MARKUP), []
+    for state, (opener, closer) in enumerate(_SECTIONS.items(), 1):
+        left_open = piece.startswith(opener) & (F.locate(closer, piece, len(opener) + 1) == 0)
+        opened = F.when(left_open, state).otherwise(opened)
+        stays.append(F.when(piece.contains(closer), _IN_MARKUP).otherwise(state))
+    return F.array(opened, *stays)
+
+
+def _entry_states(pieces: DataFrame) -> DataFrame:
+    """The state in which each split starts, from what each earlier split does to any state."""
+    states = F.sequence(F.lit(0), F.lit(len(_SECTIONS)))
+
+    def after(steps: Column, start: Column) -> Column:
+        return F.aggregate(steps, start, lambda state, leads_to: leads_to[state])
+
+    changes = F.collect_list(F.when(F.col("leads_to") != states, F.struct("place", "leads_to")))
+    splits = pieces.groupBy(*_SPLIT).agg(F.sort_array(changes).leads_to.alias("steps"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        splits.withColumn("leads_to", F.transform(states, lambda at: after(F.col("steps"), at)))
+        .withColumn("steps", F.collect_list("leads_to").over(earlier))
+        .select(*_SPLIT, after(F.col("steps"), F.lit(_IN_MARKUP)).alias("entry"))
     )
-    listed = spark.read.format("binaryFile").options(**_FILES).load(folder).selectExpr(*file)
-    cut_off = listed.join(whole, "path", "left_anti")
-    return union_all([elements, cut_off.withColumn("problem", F.lit(f"<{closing}> is missing"))])
+
+
+def _scan_split(pieces: pa.Table) -> pa.Table:
+    """The wanted elements of a split that are real markup, and one more row with its outline."""
+    pieces = pieces.sort_by("place")
+    first = pieces.slice(0, 1).to_pylist()[0]
+    state, outline, real = first["entry"], [], []
+    columns = (pieces[name].to_numpy() for name in ("leads_to", "outline", "tag"))
+    for row, (leads_to, tokens, tag) in enumerate(zip(*columns)):
+        if row == first["split"] == 0:
+            # A file's first piece is what comes before its first "<".
+            outline += [_TEXT] * first["filled"]
+            continue
+        if state == _IN_MARKUP:
+            outline.extend(tokens)
+            real += [row] * (tag is not None)
+        state = leads_to[state]
+    outlines = pa.array([None] * len(real) + [_condense(outline)], pa.list_(pa.string()))
+    return pieces.take([*real, 0]).drop_columns("outline").append_column("outline", outlines)
+
+
+def _condense(outline: Iterable[str]) -> list[str]:
+    """An outline with matching tags replaced by whole elements, and as few of those as matter."""
+    outside: list[str] = []
+    still_open: list[str] = []
+    for token in outline:
+        if token.startswith("/") and still_open:
+            token = _ELEMENT if still_open.pop() == token[1:] else _BROKEN
+        if token == _BROKEN:
+            return [_BROKEN]
+        if token.startswith("/"):
+            outside.append(token)
+        elif token not in (_ELEMENT, _TEXT):
+            still_open.append(token)
+        elif not still_open:
+            # Like text, several elements in a row are fine anywhere but at the top of a document.
+            follows_content = outside[-1:] in ([_ELEMENT], [_TEXT])
+            outside[len(outside) - follows_content :] = [_TEXT if follows_content else token]
+    return outside + still_open

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,17 +28,6 @@ HOURLY_CALLS = TableSpec(
 )
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    """Drop copies within each task first, which a stream's ``dropDuplicates`` doesn't do itself."""
-
-    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(within_task, rows.schema).dropDuplicates()
-
-
 def maintain_call_counts(pages: DataFrame, details: DataFrame, lake: Lake) -> DataStreamWriter:
     """Count each response of the two streams once, by feed, hour and outcome."""
     table = lake.table(HOURLY_CALLS)
@@ -51,7 +37,7 @@ def maintain_call_counts(pages: DataFrame, details: DataFrame, lake: Lake) -> Da
     )
     status = F.col("http_status")
     counts = (
-        _distinct(responses)
+        responses.dropDuplicates()
         .groupBy("feed", F.window("fetched_at", "1 hour").start.alias("hour_start"))
         .agg(
             F.count("*").alias("calls"),

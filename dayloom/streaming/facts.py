@@ -17,16 +17,16 @@ def refresh_groups(
     reduce: Callable[[DataFrame], DataFrame],
     summary: Table,
     summarise: Callable[[DataFrame], DataFrame],
-) -> None:
+) -> list[str]:
     """Fold ``arrived`` into the stored ``facts``, and summarise again the groups that it touches.
 
     ``reduce`` leaves one row per fact and must not mind seeing a row twice, as a minimum or a
     maximum doesn't. Replaying a batch, even one that stopped between the two writes, is then safe.
-    The two tables must be partitioned alike.
+    The two tables must be partitioned alike; the result is the partitions that were touched.
     """
     partitions = facts.partitions_of(arrived)
     if not partitions:
-        return
+        return []
     touched = arrived.select(*group).distinct()
     known = facts.read(partitions).join(touched, list(group), "left_semi")
     current = materialize(reduce(known.unionByName(arrived)))
@@ -35,3 +35,4 @@ def refresh_groups(
         lambda: facts.replace_groups(touched, group, current, partitions),
         lambda: summary.replace_groups(touched, group, summarise(current), partitions),
     )
+    return partitions

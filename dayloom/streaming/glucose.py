@@ -21,7 +21,7 @@ from dayloom.operators.keyed import lookup
 from dayloom.plans.health.records import enrich, usable_records
 from dayloom.plans.health.tables import DAY_KEY
 from dayloom.sinks.lake import Lake
-from dayloom.sinks.table import BY_SUBJECT_BLOCK, by_month
+from dayloom.sinks.table import BY_SUBJECT_BLOCK, by_subject_and_month, partitions_of_people
 from dayloom.sources.landing import Landing
 from dayloom.streaming.facts import refresh_groups
 from dayloom.streaming.runner import catch_up, for_each_batch, landed_stream
@@ -37,13 +37,16 @@ _FIGURES = (Field("ended_at", "timestamp"), Field("readings", "int"), Field("pea
 
 EPISODES = TableSpec("live_glucose_episodes", (DAY_KEY[0], _START), _FIGURES, BY_SUBJECT_BLOCK)
 _READINGS = TableSpec(
-    "live_glucose_readings", (*DAY_KEY, _START), (Field("value", "double"),), by_month("date")
+    "live_glucose_readings",
+    (*DAY_KEY, _START),
+    (Field("value", "double"),),
+    by_subject_and_month("date"),
 )
 _STRETCHES = TableSpec(
     "live_glucose_stretches",
     (*DAY_KEY, _START),
     (*_FIGURES, Field("opens_day", "boolean"), Field("closes_day", "boolean")),
-    by_month("date"),
+    by_subject_and_month("date"),
 )
 
 
@@ -107,9 +110,12 @@ def maintain_glucose_episodes(
     readings, stretches, episodes = map(lake.table, (_READINGS, _STRETCHES, EPISODES))
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        refresh_groups(arrived, _DAY, readings, _highest_per_instant, stretches, _stretches)
+        months = refresh_groups(
+            arrived, _DAY, readings, _highest_per_instant, stretches, _stretches
+        )
         people = arrived.select("subject_id").distinct()
-        theirs = lookup(stretches.read(), people, ["subject_id"], "left_semi")
+        nearby = stretches.read(partitions_of_people(stretches.dataset, months))
+        theirs = lookup(nearby, people, ["subject_id"], "left_semi")
         episodes.replace_groups(people, ["subject_id"], _episodes(theirs))
 
     measured = (

@@ -14,7 +14,7 @@ from dayloom.plans.journal.entries import clean_entries, filled_entries
 from dayloom.plans.journal.tables import MOOD
 from dayloom.plans.journal.tags import VALID_SCORE
 from dayloom.sinks.lake import Lake
-from dayloom.sinks.table import by_month
+from dayloom.sinks.table import by_subject_and_month
 from dayloom.sources.landing import Landing
 from dayloom.streaming.facts import refresh_groups
 from dayloom.streaming.runner import catch_up, for_each_batch, landed_stream
@@ -29,7 +29,7 @@ DAILY_MOODS = TableSpec(
         Field("max_score", "int"),
         Field("last_score", "int"),
     ),
-    by_month("date"),
+    by_subject_and_month("date"),
 )
 
 # A first entry that doesn't count is kept too, with a null score, since it still blocks the others.
@@ -37,7 +37,7 @@ _FIRST_ENTRIES = TableSpec(
     "live_first_entries",
     (*DAY_KEY, Field("date_time", "timestamp")),
     (Field("entry_id", "bigint"), Field("score", "int")),
-    by_month("date"),
+    by_subject_and_month("date"),
 )
 
 

@@ -13,29 +13,41 @@ from dayloom.session import materialize, scratch_scope
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import SCHEMAS, Landing
 
-BATCHES = 3
+BATCH_BYTES_SETTING = "spark.dayloom.maxBytesPerTrigger"
 
+_BATCH_BYTES = 16 * 2**30
+_LEAST_BATCHES = 3
 _FILE_BYTES = 32 * 2**20
 
 
-def landed_stream(landing: Landing, lake: Lake, name: str, batches: int = BATCHES) -> DataFrame:
-    """A landed table as a stream that catches up with it in about ``batches`` micro-batches.
+def landed_stream(landing: Landing, lake: Lake, name: str) -> DataFrame:
+    """A landed table as a stream whose micro-batches are bounded in bytes.
 
-    A folder of files is followed where it is. A table that is a single file can't be followed, so
-    it is cut into files in the lake, once.
+    The bound is the setting ``spark.dayloom.maxBytesPerTrigger``, or a third of a smaller table. A
+    folder of files is followed where it is, and a single file through a copy in the lake.
     """
-    folder = landing.path(name)
-    storage = FileSystem(landing.spark, folder)
-    files, size = storage.usage(folder)
-    if not storage.is_folder(folder):
-        files = batches * math.ceil(size / batches / _FILE_BYTES)
-        pieces = lake.raw(f"{name}_pieces")
-        if not pieces.exists():
-            rows = landing.table(name)
-            pieces.overwrite(rows.repartitionByRange(files, rows.columns[0]))
-        (folder,) = pieces.folders()
-    reader = landing.spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(folder)
+    spark, folder = landing.spark, landing.path(name)
+    if not FileSystem(spark, folder).is_folder(folder):
+        folder = _follow_file(landing, lake, name)
+    share = math.ceil(FileSystem(spark, folder).usage(folder).bytes / _LEAST_BATCHES)
+    most = int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", min(share or most, most)).parquet(folder)
+
+
+def _follow_file(landing: Landing, lake: Lake, name: str) -> str:
+    """Add the rows that a single-file table has gained, by their ids, to a folder in the lake."""
+    spark, file, folder = landing.spark, landing.path(name), lake.folder("followed", name)
+    unseen = landing.table(name)
+    row_id = unseen.columns[0]
+    if FileSystem(spark, folder).exists(folder):
+        unseen = unseen.join(spark.read.schema(unseen.schema).parquet(folder), row_id, "left_anti")
+        if not unseen.isEmpty():
+            unseen.hint("rebalance").write.mode("append").parquet(folder)
+    else:
+        files = max(FileSystem(spark, file).usage(file).bytes // _FILE_BYTES, _LEAST_BATCHES)
+        unseen.repartitionByRange(files, row_id).write.parquet(folder)
+    return folder
 
 
 def for_each_batch(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dayloom.functions.numbers import exact, two_places
+from dayloom.functions.numbers import as_figure, exact_sum
 from dayloom.operators.constraints import Field, TableSpec, conform
 from dayloom.operators.merge import upsert
 from dayloom.plans.health.records import enrich, rank_sources, usable_records
@@ -32,20 +32,20 @@ def maintain_hourly_steps(
     day, source_hour = _DAY_WINNERS.key_names, [*LIVE_STEPS.key_names, _RANK.name]
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        months = hours.partitions_of(changed)
-        if not months:
+        touched = hours.partitions_of(changed)
+        if not touched:
             return
-        contenders = winners.read(months).union(changed.select(*day, _RANK.name))
+        contenders = winners.read(touched).union(changed.select(*day, _RANK.name))
         best = contenders.groupBy(*day).agg(F.min(_RANK.name).alias(_RANK.name))
-        totals = upsert(hours.read(months), changed.where("hour IS NOT NULL"), source_hour)
+        totals = upsert(hours.read(touched), changed.where("hour IS NOT NULL"), source_hour)
         writes = {hours: totals.join(best, best.columns, "left_semi"), winners: best}
-        in_parallel(lake.spark, lambda table: table.rewrite(months, writes[table]), writes)
+        in_parallel(lake.spark, lambda table: table.rewrite(touched, writes[table]), writes)
 
     steps = usable_records(records, catalogue, [HOURLY_MEASURES["step_count"].metric])
     totals = (
         rank_sources(enrich(steps), ranks)
         .groupBy(*source_hour)
-        .agg(two_places(F.sum(exact(F.col("value")))).alias("step_count"))
+        .agg(as_figure(exact_sum(F.col("value"))).alias("step_count"))
     )
     return for_each_batch(conform(totals, LIVE_STEPS.fields), lake, LIVE_STEPS.name, apply)
 

@@ -17,12 +17,18 @@ def test_whole_numbers_must_fit(spark):
 
 
 def test_ties_go_to_even_by_the_written_digits(spark):
-    values = [0.125, 0.375, 1.015, 2.675, -0.125, 1e300, None]
-    rounded = evaluate(spark, lambda v: numbers.two_places(numbers.exact(v)), values, "double")
-    expected = ["0.12", "0.38", "1.02", "2.68", "-0.12", "999999999999"]
+    values = [0.125, 0.375, 1.015, 2.675, -0.125, 5e12, -1e300, None]
+    rounded = evaluate(spark, lambda v: numbers.as_figure(numbers.exact(v)), values, "double")
+    expected = ["0.12", "0.38", "1.02", "2.68", "-0.12", "5e12", "-" + "9" * 22 + ".99"]
     assert rounded == [*map(Decimal, expected), None]
 
 
+def test_huge_values_that_cancel_leave_the_small_ones_exact(spark):
+    values = spark.sql("SELECT explode(array(1e300D, 0.015D, -1e300D, 0.01D)) AS value")
+    total = numbers.as_figure(numbers.exact_sum(values.value))
+    assert values.agg(total).first()[0] == Decimal("0.02")
+
+
 def test_measures_are_divided_before_they_are_rounded(spark):
     texts = ["90.3", "90.9", "6e30", "true", "NaN"]
     minutes = evaluate(spark, lambda text: numbers.rounded_measure(text, 60), texts)

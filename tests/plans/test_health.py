@@ -7,7 +7,7 @@ from dayloom.jobs import sql_for
 from dayloom.plans.health import loads, quality, records, trends
 from dayloom.plans.health.tables import FITNESS, HEART_RATE, STEPS, WALKING
 from tests.builders import PHONE, RING, numbered, sample
-from tests.support import expected_rows, land, rows_of, sample_dir
+from tests.support import expected_rows, land, rows_of, sample_dir, sample_rows
 
 
 def june(day):
@@ -151,3 +151,23 @@ def test_person_hours_are_close_to_the_exact_counts(spark):
     estimated = rows_of(quality.approx_coverage_rollup(spark, data))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert all(abs(a[3] - b[3]) <= max(0.05 * b[3], 2) for a, b in zip(estimated, exact))
+
+
+def test_huge_values_are_summed_before_the_result_is_clamped(spark, landing):
+    data = land_records(landing, *(sample("StepCount", n, "06-01 10:00") for n in (5e12, -2e12)))
+    assert rows_of(loads.health_hourly_tables(spark, data), "step_count") == [(65535,)]
+
+
+def test_the_catalogue_decides_which_table_and_column_a_mean_goes_to(spark, tmp_path, lake):
+    catalogue = {row["metric"]: row for row in sample_rows("sf0.001", "metric_catalogue")}
+    catalogue["VO2Max"]["table_group"] = "running_metrics"
+    weight = {"metric": "BodyMass", "output_column": "weight_kg", "table_group": "body"}
+    land(tmp_path, "metric_catalogue", [*catalogue.values(), catalogue["VO2Max"] | weight])
+    land(tmp_path, "source_ranks", sample_rows("sf0.001", "source_ranks"))
+    samples = sample("VO2Max", 40, "06-01 10:00"), sample("BodyMass", 71.5, "06-01 10:00")
+    means = loads.health_daily_means(spark, land_records(tmp_path, *samples), lake.root)
+    assert rows_of(means, "vo2max_mlmin_kg", "weight_kg") == [(40, 71.5)]
+    tables = {spec.name: lake.table(spec).read() for spec in loads.staged_tables(lake)}
+    assert rows_of(tables["health_running_metrics"], "vo2max_mlmin_kg") == [(40,)]
+    assert rows_of(tables["health_body"]) == [(1, june(1), 71.5)]
+    assert "vo2max_mlmin_kg" not in tables["health_fitness_metrics"].columns

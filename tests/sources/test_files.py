@@ -9,7 +9,8 @@ from dayloom.plans.health import exports
 from dayloom.plans.health.tables import STEPS
 from dayloom.sources.inbox import land_files
 from dayloom.sources.landing import Landing
-from tests.support import at, rows_of, sample_dir, sample_rows, settings
+from tests.builders import LANDED, numbered
+from tests.support import at, land, rows_of, sample_dir, sample_rows, settings
 
 
 def drop_off(inbox, path, content, changed_at):
@@ -53,7 +54,7 @@ def test_a_new_zone_takes_each_file_once(spark, tmp_path):
 def test_files_shared_by_many_tasks_give_the_rows_of_whole_documents(spark, sample_inbox, lake):
     tags = (exports.RECORD, exports.SUMMARY)
     landed = Landing(spark, sample_dir("sf0.01"))
-    whole = exports.parse_exports(landed, lake, *tags).drop("export_id")
+    whole = exports.parse_exports(landed, lake, *tags)
     quarantine = lake.quarantine("health_exports")
     malformed = rows_of(quarantine.read(), "subject_id", "exported_at")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
@@ -68,3 +69,40 @@ def test_the_health_tables_load_straight_from_files(spark, sample_inbox, lake):
     main(["load-exports", "--inbox", sample_inbox, "--data", data, "--lake", lake.root])
     landed = exports.health_export_load(spark, data).where("column_name = 'step_count'")
     assert rows_of(lake.table(STEPS).read()) == rows_of(landed, *STEPS.key_names, "value")
+
+
+def test_a_different_file_with_the_same_time_lands_and_a_copy_does_not(spark, tmp_path):
+    inbox, zone = tmp_path / "inbox", Landing(spark, str(tmp_path / "zone"))
+    for files in ({"a.xml": b"first"}, {"b.xml": b"other", "copy.xml": b"first"}):
+        for name, content in files.items():
+            drop_off(inbox, f"7/{name}", content, LANDED)
+        assert land_files(str(inbox), zone)["health_exports"] == 1
+    assert rows_of(zone.table("health_exports"), "xml_text") == [("first",), ("other",)]
+
+
+def test_comments_and_unmatched_tags_are_followed_across_splits(spark, landing, tmp_path, lake):
+    # The malformed documents are made up for the test.
+    many = "".join(f'<Record type="t" value="{n} &amp; >"><Note/></Record>\n' for n in range(20))
+    documents = [
+        f"<?xml version='1.0'?><!DOCTYPE a [<!ELEMENT a ANY>]><a><!-- {many} ]]> -->{many}</a>",
+        f"<a>{many}<![CDATA[{many}<!--]]>{many}<?note {many}?><Record value=''/></a><!-- end -->",
+        f"<a><b>{many}</c>{many}</a>",
+        f"<a><b>{many}</a></b>",
+        f"<a>{many}</a><a>{many}</a>",
+        f"<a>{many}<!-- </a>",
+        f"<a>{many}</a> text",
+        f"text <a>{many}</a>",
+        f"<a>{many}<Record value='1' value='2'/></a>",
+        f"<a>{many}<Record value='a & b'/></a>",
+        " ",
+    ]
+    rows = numbered("export_id", [{"exported_at": LANDED, "xml_text": text} for text in documents])
+    land(landing, "health_exports", rows)
+    for row in rows:
+        drop_off(tmp_path / "inbox", f"1/{row['export_id']}.xml", row["xml_text"].encode(), LANDED)
+    whole = exports.parse_exports(Landing(spark, str(landing)), lake, exports.RECORD)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        split = exports.parse_export_files(str(tmp_path / "inbox"), lake, exports.RECORD)
+    assert rows_of(split.groupBy("export_id").count()) == [(1, 20), (2, 41)]
+    assert rows_of(split, *whole.columns) == rows_of(whole)
+    assert lake.quarantine("health_exports").read().count() == len(documents) - 2

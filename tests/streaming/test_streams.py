@@ -1,12 +1,24 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dayloom.jobs import all_jobs, sql_for
+from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.table import Table
-from tests.builders import PHONE, numbered, response, sample, workout_body
-from tests.support import at, differences, expected_rows, land, rows_of, sample_rows
+from dayloom.streaming.runner import BATCH_BYTES_SETTING
+from tests.builders import PHONE, entry, numbered, response, sample, spend_line, workout_body
+from tests.support import (
+    at,
+    differences,
+    expected_rows,
+    land,
+    rows_of,
+    sample_dir,
+    sample_rows,
+    settings,
+)
 
 STREAMED_TABLES = {
     "stream_hourly_steps": ["health_records"],
@@ -89,3 +101,52 @@ def test_an_earlier_stub_that_lands_late_takes_a_workout_out_again(run, landing)
     assert run("stream_workout_ingest").count() == 1
     land(landing, "workout_responses", numbered("response_id", [response(1, "{}")], 2))
     assert run("stream_workout_ingest").count() == 0
+
+
+def test_a_single_file_that_has_grown_is_picked_up(spark, tmp_path, lake):
+    lines = pq.read_table(f"{sample_dir('sf0.001')}/spend_rows.parquet")
+    for landed in (lines[::2], lines):
+        pq.write_table(landed, tmp_path / "spend_rows.parquet")
+        table = all_jobs()["stream_spend_upsert"](spark, str(tmp_path), lake.root)
+    assert not differences(table, expected_rows(sql_for("stream_spend_upsert"), str(tmp_path)))
+
+
+def test_a_batch_is_bounded_in_bytes(spark, run, landing, tmp_path):
+    for n in range(1, 7):
+        land(landing, "spend_rows", numbered("row_id", [spend_line(n)], n))
+    with settings(spark, {BATCH_BYTES_SETTING: 1}):
+        assert run("stream_spend_upsert").count() == 6
+    batches = list(tmp_path.glob("lake/checkpoints/live_spend/commits/[0-9]*"))
+    assert len(batches) == len(list(landing.glob("spend_rows.parquet/*")))
+
+
+@pytest.mark.parametrize(
+    ("name", "row_at"),
+    [
+        ("stream_hourly_steps", lambda n: sample("StepCount", 5, f"06-01 10:{n}")),
+        ("stream_glucose_episodes", lambda n: sample("BloodGlucose", 12, f"06-01 10:{n}")),
+        ("stream_journal_moods", lambda n: entry("2024-06-01", f"1:{n} pm", "4-good")),
+        ("stream_spend_upsert", spend_line),
+    ],
+)
+def test_one_late_row_reads_and_rewrites_only_its_own_block_of_people(
+    run, landing, monkeypatch, name, row_at
+):
+    (table,) = STREAMED_TABLES[name]
+    id_column = {"health_records": "record_id", "journal_entries": "entry_id"}.get(table, "row_id")
+    people = [block * 1024 + n for block in range(10) for n in range(20)]
+    rows = [{**row_at(minute), "subject_id": person} for person in people for minute in (10, 20)]
+    land(landing, table, numbered(id_column, rows))
+    before = set(run(name).inputFiles())
+
+    def noting_read(*arguments):
+        stored = read(*arguments)
+        files_read.append(len(stored.inputFiles()))
+        return stored
+
+    read, files_read = Dataset.read, []
+    monkeypatch.setattr(Dataset, "read", noting_read)
+    land(landing, table, numbered(id_column, [row_at(30)], len(rows) + 1))
+    after = set(run(name).inputFiles())
+    assert (len(before), len(after), len(after - before)) == (10, 10, 1)
+    assert set(files_read[:-1]) == {1}
