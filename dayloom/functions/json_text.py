@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dayloom.functions.text import normalized_name
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_END_MARK = uuid.uuid4().hex
 
 
 def _parse(text: Column, opener: str, schema: str) -> Column:
-    # The parser stops after the first value. Inside a wrapper it has to read to the end, so text
-    # after the document counts as malformed too.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]")))
-    return F.when(text.rlike(rf"^\s*\{opener}"), F.try_variant_get(wrapped, "$[0].v", schema))
+    # The parser stops after the first value. So the text is put in a list before a mark that it
+    # can't know, and has ended exactly with its first value if that mark is the second.
+    def first(pair: Column) -> Column:
+        ended = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(ended, F.try_variant_get(pair, "$[0]", schema))
+
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.when(text.rlike(rf"^\s*\{opener}"), F.transform(F.array(wrapped), first)[0])
 
 
 def json_object(text: Column, schema: str = "variant") -> Column:
@@ -56,8 +63,8 @@ def object_depth(text: Column) -> Column:
     return F.aggregate(F.split(braces, ""), start, step).deepest
 
 
-def leaves(document: Column, depth: int) -> Column:
-    """The non-null leaves of a variant object that is nested at most ``depth`` deep.
+def leaves(object_text: Column) -> Column:
+    """The non-null leaves of a well-formed JSON object, opened level by level as deep as it goes.
 
     Gives an array of ``(key, value)``: the normalised dotted path and the leaf as a variant.
     """
@@ -75,9 +82,11 @@ def leaves(document: Column, depth: int) -> Column:
         )
         return F.coalesce(children, F.array(parent))
 
-    entries = members(document)
-    for _ in range(depth - 1):
-        entries = F.flatten(F.transform(entries, opened))
+    entries = F.aggregate(
+        F.array_repeat(F.lit(True), object_depth(object_text) - 1),
+        members(F.parse_json(object_text)),
+        lambda found, _: F.flatten(F.transform(found, opened)),
+    )
     filled = F.filter(entries, lambda leaf: ~F.is_variant_null(leaf.value))
     return F.transform(filled, lambda leaf: entry(normalized_name(leaf.key), leaf.value))
 

@@ -1,58 +1,64 @@
-"""Flattening JSON documents whose fields are not known beforehand."""
+"""Flattening JSON documents whose fields are not known beforehand.
+
+Flattened fields are stored as a map from dotted name to text, arrays as JSON. A stored table then
+takes any number of new fields, and fields that change their type, and is widened when it is read.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.functions.json_text import leaves, object_depth
-
-MAX_NAMES = 100_000
+from dayloom.functions.json_text import leaf_kind, leaves
 
 
-def with_leaves(documents: DataFrame, column: str) -> DataFrame:
-    """Replace a column of well-formed JSON objects by ``leaves``, an array of ``(key, value)``.
+def with_fields(documents: DataFrame, column: str, strict: bool = True) -> DataFrame:
+    """Replace a column of well-formed JSON objects by their ``fields``, and their ``kinds``.
 
-    The documents are read once to learn how deep they go. The job fails on a document in which
-    two fields get the same normalised name, because one of the values would be lost.
+    If two fields of a document get the same normalised name, the job fails, because one of the
+    values would be lost; unless it is not ``strict``, and keeps the first.
     """
-    depth = documents.agg(F.max(object_depth(F.col(column)))).first()[0] or 1
-    opened = documents.withColumn("leaves", leaves(F.parse_json(column), depth))
-    names = F.col("leaves.key")
-    clash = F.concat_ws(" ", F.lit("two fields flatten to the same name among:"), names)
-    checked = F.when(F.size(F.array_distinct(names)) < F.size(names), F.raise_error(clash))
-    return opened.withColumn("leaves", checked.otherwise(F.col("leaves"))).drop(column)
+    found, names = F.col("_leaves"), F.col("_leaves.key")
+    if strict:
+        clash = F.raise_error(F.concat_ws(" ", F.lit("two fields flatten to one name:"), names))
+    else:
+        clash = F.filter(found, lambda leaf, at: F.array_position(names, leaf.key) == at + 1)
+    distinct = F.when(F.size(F.array_distinct(names)) < F.size(names), clash).otherwise(found)
+    return (
+        documents.withColumn("_leaves", leaves(F.col(column)))
+        .withColumn("_leaves", distinct)
+        .withColumn("fields", F.map_from_entries(found).cast("map<string,string>"))
+        .withColumn("kinds", F.transform(found, lambda leaf: leaf_kind(leaf.value)))
+        .drop("_leaves", column)
+    )
 
 
-def with_fields(documents: DataFrame, column: str) -> DataFrame:
-    """Replace a column of JSON objects by ``fields``, a map from dotted name to the value's text.
+def field_rows(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row per field: its ``column_name``, its ``kind``, and its text or its number.
 
-    Values are kept as text, arrays as JSON, so that a field may change its type between batches.
+    A boolean is a text, and the number of an array is its length.
     """
-    fields = F.map_from_entries("leaves").cast("map<string,string>")
-    return with_leaves(documents, column).withColumn("fields", fields).drop("leaves")
 
+    def described(field: Column, kind: Column) -> Column:
+        number = F.when(kind == "number", field.value.cast("double"))
+        return F.struct(
+            field.key.alias("column_name"),
+            kind.alias("kind"),
+            F.when(kind.isin("string", "boolean"), field.value).alias("text_value"),
+            number.when(kind == "array", F.json_array_length(field.value)).alias("number_value"),
+        )
 
-def field_names_by(documents: DataFrame, batch: Column | str) -> dict[Any, list[str]]:
-    """The sorted names in the ``fields`` of each batch; an error if they can't all be columns."""
-    names = documents.select(batch, F.explode(F.map_keys("fields"))).distinct()
-    found = names.take(MAX_NAMES + 1)
-    if len(found) > MAX_NAMES:
-        raise ValueError(f"over {MAX_NAMES} distinct fields; keep these documents as a map")
-    batches = defaultdict(list)
-    for key, name in sorted(found):
-        batches[key].append(name)
-    return batches
+    fields = F.zip_with(F.map_entries("fields"), "kinds", described)
+    return documents.select(*keep, F.inline(fields))
 
 
 def widen(documents: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Turn ``fields`` into one column per name, by default for every name that occurs."""
     if names is None:
-        names = field_names_by(documents, F.lit("all"))["all"]
+        found = documents.select(F.explode(F.map_keys("fields"))).distinct()
+        names = sorted(name for (name,) in found.collect())
     fields = F.col("fields")
-    others = [name for name in documents.columns if name != "fields"]
+    others = [name for name in documents.columns if name not in ("fields", "kinds")]
     return documents.select(*others, *(fields[name].alias(name) for name in names))

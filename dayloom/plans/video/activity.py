@@ -85,7 +85,8 @@ def activity_table(landing: Landing, *columns: str) -> DataFrame:
 
 
 def _stage(lake: Lake, sources: list[DataFrame]) -> DataFrame:
-    newest_first = merge_activity(*sources).orderBy(
+    # Sorting samples its input first, which would run the merge twice if it weren't stored.
+    newest_first = materialize(merge_activity(*sources)).orderBy(
         "subject_id", F.desc("published_at"), *ACTIVITY.order
     )
     return lake.clean(ACTIVITY.name).overwrite(newest_first)

@@ -9,10 +9,13 @@ from dayloom.functions.json_text import json_object, leaf_count
 from dayloom.functions.links import VideoSite
 from dayloom.functions.text import defang_urls, empty_to_null, escape_formula
 from dayloom.functions.times import HOUR, parse_instant, seconds_between
-from dayloom.operators.columns import flatten_structs, normalize_columns, quoted
+from dayloom.operators.columns import flatten_structs, normalize_columns, quoted, union_all
+from dayloom.operators.constraints import Field, TableSpec, text
+from dayloom.operators.flatten import field_rows, with_fields
 from dayloom.operators.keyed import lookup
-from dayloom.session import materialize
+from dayloom.session import in_parallel, materialize, together
 from dayloom.sinks.lake import Lake
+from dayloom.sinks.table import BY_SUBJECT_BLOCK, Table
 from dayloom.sources import pages
 from dayloom.sources.landing import Landing
 from dayloom.sources.pages import FEED, SYNC, Feeds
@@ -34,12 +37,22 @@ _ITEM = (
     + ", ".join(f"{size}: struct<url: string, width: int>" for size in THUMBNAILS)
     + ">>>"
 )
+_ARCHIVE = TableSpec(
+    "video_items",
+    (Field("subject_id", "bigint"), text("feed"), Field("item_no", "int")),
+    (
+        Field("sync_no", "int"),
+        Field("fields", "map<string,string>"),
+        Field("kinds", "array<string>"),
+    ),
+    BY_SUBJECT_BLOCK,
+)
 
 
-def collect_feeds(responses: DataFrame) -> Feeds:
-    """Find the pages of each person's feeds that count, without moving their bodies."""
+def answered_pages(responses: DataFrame) -> DataFrame:
+    """Each page's answer with its number of ``entries`` and whether it ``is_last``, but no body."""
     read = responses.where(F.col("page_no") <= pages.MAX_LINKED_PAGES)
-    answers = materialize(
+    return materialize(
         pages.page_answers(read, json_object(F.col("body"), _PAGE)).selectExpr(
             *SYNC,
             "page_no",
@@ -50,26 +63,47 @@ def collect_feeds(responses: DataFrame) -> Feeds:
             " AS is_last",
         )
     )
+
+
+def collect_feeds(responses: DataFrame) -> Feeds:
+    """Find the pages of each person's feeds that count, without moving their bodies."""
+    answers = answered_pages(responses)
     syncs = pages.sync_outcomes(responses, answers)
     return Feeds(syncs, pages.latest_pages(answers, syncs.where(F.col("status") == pages.COMPLETE)))
 
 
-def feed_items(feed_pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """One numbered row per item that isn't a stub, flattened, with a description safe to open."""
-    # A feed has at most 200 pages, so this window is small for everyone.
-    in_order = Window.partitionBy(*FEED).orderBy("page_no")
+def feed_items(feed_pages: DataFrame, responses: DataFrame, all_fields: bool = False) -> DataFrame:
+    """One numbered row per item that isn't a stub, flattened, with a description safe to open.
+
+    The fields that the tables use are columns. ``all_fields`` adds every field that the item has,
+    as :func:`dayloom.operators.flatten.with_fields` gives them.
+    """
+    # A sync has at most 200 pages, so this window is small for everyone.
+    in_order = Window.partitionBy(*SYNC).orderBy("page_no")
     before = F.sum("entries").over(in_order) - F.col("entries")
     bodies = responses.where("http_status = 200").select("response_id", "body")
     items = (
-        bodies.dropDuplicates(["response_id"])
-        .join(feed_pages.withColumn("before", before), "response_id")
+        bodies.join(feed_pages.select(*SYNC, "response_id", before.alias("before")), "response_id")
+        .distinct()
         .select(*SYNC, "before", F.posexplode(F.from_json("body", "items array<string>").items))
         .where(F.col("col").startswith("{") & (leaf_count(F.col("col")) >= MIN_LEAVES))
         .withColumn("item", json_object(F.col("col"), _ITEM))
-        .selectExpr(*FEED, "int(before + pos + 1) AS item_no", "sync_no", "item.*")
+        .selectExpr(*FEED, "int(before + pos + 1) AS item_no", "sync_no", "item.*", "col AS json")
     )
-    safe = escape_formula(defang_urls(_snippet("description")))
-    return normalize_columns(flatten_structs(items)).withColumn("snippet.description", safe)
+    flat = normalize_columns(flatten_structs(items))
+    flat = flat.withColumn("snippet.description", _safe(_snippet("description")))
+    if all_fields:
+        safe_fields = F.transform_values("fields", _safe_field)
+        flat = with_fields(flat, "json", strict=False).withColumn("fields", safe_fields)
+    return flat.drop("json")
+
+
+def _safe(description: Column) -> Column:
+    return escape_formula(defang_urls(description))
+
+
+def _safe_field(name: Column, value: Column) -> Column:
+    return F.when(name == "snippet.description", _safe(value)).otherwise(value)
 
 
 def _snippet(path: str) -> Column:
@@ -140,16 +174,33 @@ def landed_items(landing: Landing, *feeds: str) -> DataFrame:
     return feed_items(collect_feeds(responses).pages, responses)
 
 
+def feed_archive(lake: Lake, feed: str) -> Table:
+    """Each person's latest good copy of a feed, with all the fields of its items."""
+    return Table(lake.archive(f"video_{feed}", "parquet"), _ARCHIVE)
+
+
 def extract(landing: Landing, lake: Lake) -> DataFrame:
-    """Report every sync's outcome, and give each feed a raw table and an archived copy."""
+    """Report every sync's outcome, and give each feed a raw table and an archived copy.
+
+    A person whose feed has no good sync keeps the copy that the archive already has.
+    """
     responses = feed_responses(landing)
     feeds = collect_feeds(responses)
-    items = materialize(feed_items(feeds.pages, responses))
-    writes = {lake.report("video_syncs"): feeds.syncs}
-    for feed in VIDEO_FEEDS:
-        own = items.where(F.col("feed") == feed)
-        writes |= {lake.raw(f"video_{feed}"): own, lake.archive(f"video_{feed}", "parquet"): own}
-    lake.overwrite_all(writes)
+    items = materialize(feed_items(feeds.pages, responses, all_fields=True))
+
+    def store(feed: str) -> None:
+        own, synced = (rows.where(F.col("feed") == feed) for rows in (items, feeds.pages))
+        together(
+            lake.spark,
+            lambda: lake.raw(f"video_{feed}").overwrite(own.drop("fields", "kinds")),
+            lambda: feed_archive(lake, feed).replace_groups(synced, FEED, own),
+        )
+
+    together(
+        lake.spark,
+        lambda: lake.report("video_syncs").overwrite(feeds.syncs),
+        lambda: in_parallel(lake.spark, store, VIDEO_FEEDS),
+    )
     return items
 
 
@@ -173,6 +224,18 @@ def video_api_extract(spark: SparkSession, data_dir: str, lake_dir: str | None =
     )
 
 
+def video_feed_archive(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Archive every field of the video feeds' items, also those no table uses, and list them."""
+    lake = Lake(spark, lake_dir)
+    extract(Landing(spark, data_dir), lake)
+    archived = union_all(feed_archive(lake, feed).read() for feed in VIDEO_FEEDS)
+    return field_rows(archived, *SYNC, "item_no").select(
+        *FEED, "item_no", "column_name", "sync_no", "kind", "text_value", "number_value"
+    )
+
+
 def video_likes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Turn the likes feed into clean activity rows, with links and the largest thumbnail."""
     likes = clean_likes(landed_items(Landing(spark, data_dir), LIKES))

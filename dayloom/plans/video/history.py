@@ -23,10 +23,9 @@ VERBS = ("Liked", "Disliked", "Subscribed", "Voted", "Saved")
 CELL = ["history_id", "cell_no", "subject_id"]
 
 
-def history_cells(landing: Landing) -> DataFrame:
-    """One row per event cell of every landed history, whatever its verb."""
-    documents = landing.spread("video_history").drop("exported_at")
-    return html_cells.read_cells(documents, "html_text", CELL_CLASS)
+def cells_in(histories: DataFrame) -> DataFrame:
+    """One row per event cell of some landed histories, whatever its verb."""
+    return html_cells.read_cells(histories.drop("exported_at"), "html_text", CELL_CLASS)
 
 
 def _verb(text: Column | str) -> Column:
@@ -86,14 +85,19 @@ def activity_log(events: DataFrame) -> DataFrame:
     ).select(*CELL, *ACTIVITY.value_names)
 
 
+def events_in(histories: DataFrame) -> DataFrame:
+    """The wanted events of some landed histories."""
+    return wanted(read_events(cells_in(histories)))
+
+
 def landed_events(landing: Landing) -> DataFrame:
     """The wanted events of all landed histories."""
-    return wanted(read_events(history_cells(landing)))
+    return events_in(landing.spread("video_history"))
 
 
 def extract(landing: Landing, lake: Lake) -> DataFrame:
     """Write the wanted events to the raw zone and the archive, and log how many were dropped."""
-    events = materialize(read_events(history_cells(landing)))
+    events = materialize(read_events(cells_in(landing.spread("video_history"))))
     raw, _, dropped = together(
         lake.spark,
         lambda: lake.raw("video_history").overwrite(wanted(events)),
@@ -124,7 +128,7 @@ def video_history_log(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def history_verb_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that history cells begin with, to show which events are kept and dropped."""
-    cells = history_cells(Landing(spark, data_dir))
+    cells = cells_in(Landing(spark, data_dir).spread("video_history"))
     written = cells.groupBy("subject_id", html_cells.leading_text("cell").alias("lead")).count()
     return (
         written.withColumn("lead_text", strip(decode_entities(F.array("lead"))[0]))

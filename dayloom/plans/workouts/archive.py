@@ -1,4 +1,7 @@
-"""Keeping workout documents with all their fields, whichever fields the service adds over time."""
+"""Keeping workout documents with all their fields, whichever fields the service adds over time.
+
+The stored ``fields`` are a map; :func:`dayloom.operators.flatten.widen` reads them as columns.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,7 @@ from pyspark.sql import functions as F
 from dayloom.functions.numbers import decimal_number
 from dayloom.functions.text import empty_to_null
 from dayloom.functions.times import month_text
-from dayloom.operators.columns import quoted
-from dayloom.operators.flatten import field_names_by, widen, with_fields
+from dayloom.operators.flatten import widen, with_fields
 from dayloom.operators.keyed import lookup
 from dayloom.plans.workouts.documents import full_documents
 from dayloom.session import materialize
@@ -23,7 +25,10 @@ DOCUMENT = ["_subject_id", "_activity_id", "_digest"]
 FETCHED = "_fetched_at"
 SNAPSHOT = "_snapshot_ts"
 
-_BOOKKEEPING = f"_subject_id bigint, _activity_id string, _digest bigint, {FETCHED} timestamp"
+_DOCUMENTS = (
+    f"_subject_id bigint, _activity_id string, _digest bigint, {FETCHED} timestamp,"
+    " fields map<string,string>"
+)
 
 
 def flattened(documents: DataFrame) -> DataFrame:
@@ -35,14 +40,19 @@ def flattened(documents: DataFrame) -> DataFrame:
         f"fetched_at AS {FETCHED}",
         "body",
     )
-    return with_fields(marked, "body")
+    return with_fields(marked, "body").drop("kinds")
 
 
 def snapshots(lake: Lake) -> Dataset:
-    """The archive of workout documents, with one partition per snapshot."""
+    """The archive of ingested workout documents, with one partition per run."""
     return lake.archive("workout_snapshots", "parquet")
 
 
+def monthly_snapshots(lake: Lake) -> Dataset:
+    """The archive of landed workout documents, with one partition per month."""
+    return lake.archive("workout_months", "parquet")
+
+
 def snapshot_name(taken_at: Column) -> Column:
     """A snapshot's partition, like ``20240131T221500``."""
     return F.date_format(taken_at, "yyyyMMdd'T'HHmmss")
@@ -56,30 +66,33 @@ def _landed_fields(landing: Landing) -> DataFrame:
 def lake_snapshots(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Archive each month's new workout documents as a snapshot named by its time; read them back.
 
-    One snapshot is read alone with ``snapshots(lake).read(["20240131T221500"])``.
+    One snapshot is read alone with ``monthly_snapshots(lake).read(["20240131T221500"])``. A month
+    that has gained documents gets a later name, and its earlier snapshot goes.
     """
     documents = materialize(_landed_fields(Landing(spark, data_dir)))
     times = documents.groupBy("_month").agg(F.max(FETCHED).alias(SNAPSHOT))
-    stored = snapshots(Lake(spark, lake_dir))
-    dated = lookup(widen(documents), times, ["_month"], "inner").hint("rebalance", "_month")
-    stored.replace_partitions(dated.drop("_month"), snapshot_name(F.col(SNAPSHOT)))
+    stored = monthly_snapshots(Lake(spark, lake_dir))
+    months = tuple(month.replace("-", "") for month in _months(documents))
+    earlier = [name for name in stored.partitions() if name.startswith(months)]
+    dated = lookup(documents, times, ["_month"], "inner").hint("rebalance", "_month")
+    stored.replace_partitions(dated.drop("_month"), snapshot_name(F.col(SNAPSHOT)), earlier)
 
     texts = ["name", "sport_type", "start_date"]
-    fields = ", ".join(f"{name} string" for name in (*texts, "distance"))
-    return stored.read(schema=f"{_BOOKKEEPING}, {SNAPSHOT} timestamp, {fields}").select(
+    return widen(stored.read(), [*texts, "distance"]).select(
         *(F.col(f"_{name}").alias(name) for name in ("subject_id", "activity_id", "snapshot_ts")),
         *(empty_to_null(name).alias(name) for name in texts),
         decimal_number("distance").alias("distance"),
     )
 
 
+def _months(documents: DataFrame) -> list[str]:
+    return sorted(month for (month,) in documents.select("_month").distinct().collect())
+
+
 def column_history(table: DataFrame) -> DataFrame:
     """For each field of the raw table, the months that have it and how many rows it fills."""
-    fields = [name for name in table.columns if name not in (*DOCUMENT, FETCHED)]
-    filled = F.array(*(F.when(F.isnotnull(quoted(name)), name) for name in fields))
     cells = table.select(
-        month_text(FETCHED).alias("batch"),
-        F.explode(F.array_compact(filled.cast("array<string>"))).alias("column_name"),
+        month_text(FETCHED).alias("batch"), F.explode(F.map_keys("fields")).alias("column_name")
     )
     history = cells.groupBy("column_name").agg(
         F.min("batch").alias("first_batch"),
@@ -99,10 +112,10 @@ def workout_append_evolving(
     """
     table = Lake(spark, lake_dir).raw("workouts")
     if not table.exists():
-        table.clear(_BOOKKEEPING)
+        table.clear(_DOCUMENTS)
     unseen = _landed_fields(Landing(spark, data_dir)).join(table.read(), DOCUMENT, "left_anti")
     # Sorted by month, each append below reads only the row groups of its own batch.
     documents = materialize(unseen.hint("rebalance", "_month").sortWithinPartitions("_month"))
-    for month, names in sorted(field_names_by(documents, "_month").items()):
-        table.append(widen(documents.where(F.col("_month") == month).drop("_month"), names))
+    for month in _months(documents):
+        table.append(documents.where(F.col("_month") == month).drop("_month"))
     return column_history(table.read())

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.functions.json_text import json_object, leaf_count, leaf_kind
+from dayloom.functions.json_text import json_object, leaf_count
 from dayloom.functions.numbers import decimal_number, rounded_measure, whole_number
 from dayloom.functions.text import empty_to_null, split_camel_case
 from dayloom.functions.times import MINUTE, parse_instant
 from dayloom.operators.columns import computed_once
-from dayloom.operators.flatten import with_leaves
-from dayloom.operators.keyed import first_per_key
+from dayloom.operators.flatten import field_rows, with_fields
+from dayloom.operators.keyed import first_per_key, lookup
 from dayloom.operators.reconcile import with_differences
 from dayloom.operators.sampling import sample_per_key
 from dayloom.plans.workouts.tables import EVENT, METRICS
@@ -55,22 +55,14 @@ def is_document(body: Column) -> Column:
     return json_object(body).isNotNull()
 
 
-def _successful(responses: DataFrame, readable: bool) -> DataFrame:
-    checked = computed_once(
-        responses.where("http_status = 200"), "readable", is_document(F.col("body"))
-    )
-    return checked.where(F.col("readable") == readable).drop("readable")
-
-
 def readable_responses(responses: DataFrame) -> DataFrame:
     """The successful responses whose body is a well-formed JSON object."""
-    return _successful(responses, readable=True)
+    return _judged(responses).where("readable").drop("readable")
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The successful responses that :func:`readable_responses` leaves out, with a ``reason``."""
-    broken = _successful(responses, readable=False).distinct()
-    return broken.withColumn("reason", F.lit("not a well-formed JSON object"))
+def _judged(responses: DataFrame) -> DataFrame:
+    successful = responses.where("http_status = 200")
+    return computed_once(successful, "readable", is_document(F.col("body")))
 
 
 def first_documents(responses: DataFrame) -> DataFrame:
@@ -132,12 +124,25 @@ def clean_workouts(landing: Landing) -> DataFrame:
 
 
 def extract(landing: Landing, lake: Lake) -> None:
-    """Write the full documents to the raw zone, and quarantine unreadable answers."""
+    """Write the full documents to the raw zone, and quarantine unreadable answers.
+
+    Each body is parsed once. The choices are made among ids, which then fetch their bodies.
+    """
     responses = landing.table("workout_responses")
+    judged = materialize(_judged(responses).select(*WORKOUT, "response_id", "readable"))
+    readable = with_numeric_ids(judged.where("readable"))
+    firsts = readable.groupBy(*WORKOUT).agg(F.min("response_id").alias("response_id"))
+
+    def chosen(ids: DataFrame) -> DataFrame:
+        return lookup(responses, ids, ["response_id"], "left_semi").distinct()
+
+    documents = with_numeric_ids(chosen(firsts)).where(is_full(F.col("body")))
+    unreadable = chosen(judged.where("NOT readable"))
+    reason = F.lit("not a well-formed JSON object")
     lake.overwrite_all(
         {
-            lake.raw("workout_documents"): full_documents(responses),
-            lake.quarantine("workout_responses"): unreadable_responses(responses),
+            lake.raw("workout_documents"): documents.drop("attempt", "http_status"),
+            lake.quarantine("workout_responses"): unreadable.withColumn("reason", reason),
         }
     )
 
@@ -179,16 +184,4 @@ def post_load_spot_check(
 def workout_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field of every workout document under a normalised dotted name, with its value."""
     documents = materialize(first_documents(Landing(spark, data_dir).table("workout_responses")))
-    fields = with_leaves(documents, "body").select(*WORKOUT, F.inline_outer("leaves"))
-    return (
-        fields.where("key IS NOT NULL")
-        .withColumn("kind", leaf_kind(F.col("value")))
-        .selectExpr(
-            *WORKOUT,
-            "key AS column_name",
-            "kind",
-            "IF(kind IN ('string', 'boolean'), string(value), NULL) AS text_value",
-            "CASE kind WHEN 'number' THEN double(value)"
-            " WHEN 'array' THEN size(CAST(value AS array<variant>)) END AS number_value",
-        )
-    )
+    return field_rows(with_fields(documents, "body"), *WORKOUT)

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from itertools import repeat
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.json_text import json_array, leaf_count
-from dayloom.operators.flatten import widen
 from dayloom.operators.keyed import lookup
 from dayloom.plans.workouts import archive
 from dayloom.plans.workouts.documents import MIN_LEAVES, WORKOUT, is_document, readable_responses
@@ -25,7 +20,6 @@ from dayloom.sources.services import (
     OK,
     RATE_LIMITED,
     TOKEN_EXPIRED,
-    Answer,
     RetryPolicy,
     Service,
     fetch_each,
@@ -34,7 +28,6 @@ from dayloom.sources.services import (
 WORKOUT_FEED = "activities"
 
 _RETRIED = f"({RATE_LIMITED}, {TOKEN_EXPIRED})"
-_WITHOUT_WAITING = RetryPolicy(wait=lambda seconds: None)
 
 
 def collect_listings(responses: DataFrame) -> pages.Feeds:
@@ -67,35 +60,27 @@ def list_ids(landing: Landing, lake: Lake) -> DataFrame:
     return listed
 
 
-def with_recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add to each request what :func:`recorded_service` needs to answer it from landed responses.
+def recorded_calls(requests: DataFrame, responses: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """What :func:`fetch_each` would give if the landed responses answered the calls in order.
 
-    That is the last answer that a caller would get, and only counts of the refusals before it, so
-    a request stays one small row however often it was refused.
+    A backfill so spends none of the rate limit. Calls are counted among ids and statuses, and only
+    the last answer's body is fetched.
     """
-    asked = lookup(responses, requests, WORKOUT, "left_semi")
+    statuses = responses.select(*WORKOUT, "response_id", "http_status")
+    asked = materialize(lookup(requests, statuses.distinct(), WORKOUT))
     final = f"min(response_id) FILTER (WHERE http_status NOT IN {_RETRIED})"
     ends = asked.groupBy(*WORKOUT).agg(F.expr(f"coalesce({final}, max(response_id)) AS last_id"))
-    used = (
-        lookup(asked, ends, WORKOUT, "inner")
-        .where("response_id <= last_id")
-        .selectExpr(*WORKOUT, "response_id", "response_id = last_id AS last", "http_status", "body")
-        .distinct()
-    )
-    recorded = used.groupBy(*WORKOUT).agg(
-        F.expr(f"count_if(NOT last AND http_status = {RATE_LIMITED}) AS rate_limits"),
-        F.expr(f"count_if(NOT last AND http_status = {TOKEN_EXPIRED}) AS expired_tokens"),
-        F.expr("max((http_status AS status, body)) FILTER (WHERE last) AS last_answer"),
+    used = lookup(asked, ends, WORKOUT, "inner").where("response_id > last_id IS NOT TRUE")
+    waited = F.count_if(F.col("http_status") == RATE_LIMITED) * policy.rate_limit_seconds
+    calls = used.groupBy(*WORKOUT).agg(
+        F.count("response_id").cast("int").alias("calls"),
+        waited.cast("int").alias("wait_seconds"),
+        F.max_by("http_status", "response_id").alias("last_status"),
+        F.max("response_id").alias("response_id"),
     )
-    return requests.join(recorded, WORKOUT, "left")
-
-
-def recorded_service(request: Mapping[str, Any]) -> Iterator[Answer]:
-    """Answer from what has already landed, so that a backfill spends none of the rate limit."""
-    if request["last_answer"]:
-        yield from repeat(Answer(RATE_LIMITED), request["rate_limits"])
-        yield from repeat(Answer(TOKEN_EXPIRED), request["expired_tokens"])
-        yield Answer(**request["last_answer"])
+    answer = [*WORKOUT, "response_id"]
+    bodies = responses.where(F.col("http_status") == OK).select(*answer, "body")
+    return calls.join(bodies, answer, "left").distinct().drop("response_id")
 
 
 def fetch_unseen(
@@ -113,11 +98,12 @@ def fetch_unseen(
     """
     listed = list_ids(landing, lake).select(*WORKOUT)
     requests = listed.join(seen.select(*WORKOUT).distinct(), WORKOUT, "left_anti")
+    policy = policy or RetryPolicy()
     if service is None:
-        requests = with_recorded_answers(requests, landing.table("workout_responses"))
-        service, policy = recorded_service, policy or _WITHOUT_WAITING
-    if callers:
-        requests = requests.repartition(callers, *WORKOUT)
+        called = recorded_calls(requests, landing.table("workout_responses"), policy)
+    else:
+        queues = requests.repartition(callers, *WORKOUT) if callers else requests
+        called = fetch_each(queues, WORKOUT, service, policy)
     status = F.col("last_status")
     outcome = (
         F.when(status == OK, F.when(is_document(F.col("body")), "fetched").otherwise("unreadable"))
@@ -125,11 +111,9 @@ def fetch_unseen(
         .when(~status.isin(RATE_LIMITED, TOKEN_EXPIRED), "failed")
         .otherwise("unanswered")
     )
-    answered = materialize(
-        fetch_each(requests, WORKOUT, service, policy or RetryPolicy())
-        .select(*WORKOUT, outcome.alias("outcome"), "calls", "last_status", "wait_seconds", "body")
-        .withColumn("body", F.expr("IF(outcome = 'fetched', body, NULL)"))
-    )
+    figures = (outcome.alias("outcome"), "calls", "last_status", "wait_seconds", "body")
+    body = F.expr("IF(outcome = 'fetched', body, NULL)")
+    answered = materialize(called.select(*WORKOUT, *figures).withColumn("body", body))
     failures = answered.where("outcome <> 'fetched'").drop("body")
     lake.report("workout_fetch_failures").overwrite(failures)
     return answered
@@ -199,7 +183,7 @@ def workout_incremental_ingest(
 
 
 def _store_documents(lake: Lake, documents: DataFrame) -> None:
-    flat = widen(materialize(archive.flattened(documents)))
+    flat = materialize(archive.flattened(documents))
     snapshot = flat.withColumn(archive.SNAPSHOT, F.col(archive.FETCHED))
     together(
         lake.spark,

@@ -13,24 +13,47 @@ _TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
 _NOT_MARKUP = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 _LINK = rf"(?is)<a\s{_ATTRIBUTES}>.*?(?:</a\s*>|\z)"
 _HREF = r"""(?is)^<a\b[^>]*?\shref\s*=\s*(["'])(.*?)\1"""
-_DEEPEST_INNER_DIV = 4
-
-
-def _div_content(depth: int) -> str:
-    inner_div = rf"|<(?i:div){_ATTRIBUTES}>{_div_content(depth - 1)}</(?i:div)\s*>" if depth else ""
-    return rf"(?:[^<]++|<(?!/?(?i:div)\b){inner_div})*+"
+_BEFORE_DIV_TAG = r"(?=</?(?i:div)[\s/>])"
 
 
 def read_cells(documents: DataFrame, column: str, css_class: str) -> DataFrame:
-    """One row per div of exactly ``css_class``: its ``cell_no`` from 1 and inner HTML, ``cell``."""
+    """One row per div of exactly ``css_class``: its ``cell_no`` from 1 and inner HTML, ``cell``.
+
+    Divs may be nested to any depth. A cell that is never closed runs to the end of its document.
+    """
     opening = rf"""<(?i:div)(?=[^>]*?\s(?i:class)\s*=\s*["']\Q{css_class}\E["']){_ATTRIBUTES}>"""
-    markup = F.regexp_replace(column, _NOT_MARKUP, "")
-    cells = F.regexp_extract_all(markup, F.lit(f"{opening}({_div_content(_DEEPEST_INNER_DIV)})"), 1)
     others = [name for name in documents.columns if name != column]
-    found = documents.select(*others, F.posexplode(cells).alias("cell_no", "cell"))
+    stretches = F.col("_stretches")
+
+    def cell(stretch: Column, before: Column) -> Column:
+        # Only a cell that holds another one, or is never closed, outlasts its own stretch.
+        rest = F.array_join(F.slice(stretches, before + 2, F.size(stretches)), "<div>")
+        return F.coalesce(_until_closed(stretch), _until_closed(rest), rest)
+
+    cut = F.split(F.regexp_replace(column, _NOT_MARKUP, ""), opening).alias("_stretches")
+    cells = F.posexplode(F.transform(F.slice(stretches, 2, F.size(stretches)), cell))
+    found = documents.select(*others, cut).select(*others, cells.alias("cell_no", "cell"))
     return found.withColumn("cell_no", F.col("cell_no") + 1)
 
 
+def _until_closed(html: Column) -> Column:
+    """The HTML before the first closing div tag that it didn't open, or null without one."""
+
+    def step(seen: Column, piece: Column) -> Column:
+        change = F.when(piece.startswith("</"), -1).when(piece.startswith("<"), 1).otherwise(0)
+        depth = F.when(seen.depth < 0, -1).otherwise(seen.depth + change)
+        chars = seen.chars + F.when(depth < 0, 0).otherwise(F.length(piece))
+        return F.struct(depth.alias("depth"), chars.alias("chars"))
+
+    # With a space in front, every piece but the first starts with a div tag.
+    return F.aggregate(
+        F.split(F.concat(F.lit(" "), html), _BEFORE_DIV_TAG),
+        F.expr("named_struct('depth', 0, 'chars', -1)"),
+        step,
+        lambda seen: F.when(seen.depth < 0, F.left(html, seen.chars)),
+    )
+
+
 def leading_text(html: Column | str) -> Column:
     """The text before the first tag, with its entities as written."""
     return F.split(html, _TAG, 2)[0]

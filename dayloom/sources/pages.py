@@ -67,4 +67,10 @@ def sync_outcomes(responses: DataFrame, answers: DataFrame) -> DataFrame:
 def latest_pages(answers: DataFrame, usable_syncs: DataFrame) -> DataFrame:
     """The answers, up to the last page, of each feed's highest sync among ``usable_syncs``."""
     latest = last_per_key(usable_syncs.select(*SYNC, "last_page"), FEED, ["sync_no"])
-    return lookup(answers, latest, SYNC, "inner").where("page_no <= last_page").drop("last_page")
+    return pages_of(answers, latest)
+
+
+def pages_of(answers: DataFrame, syncs: DataFrame) -> DataFrame:
+    """The answers of some syncs, up to the last page of each."""
+    ends = syncs.select(*SYNC, "last_page")
+    return lookup(answers, ends, SYNC, "inner").where("page_no <= last_page").drop("last_page")

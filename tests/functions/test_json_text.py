@@ -37,7 +37,8 @@ def test_only_well_formed_objects_parse(spark):
 
     assert all(evaluate(spark, is_object, ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}']))
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{}{}", "{},{}", "{'a': 1}", "[]", "", None]
-    assert not any(evaluate(spark, is_object, broken))
+    escaping = ['{"a": 1},"x":1', '{"a": 1}}] junk', '{"a": 1}] junk', '{"a": 1},"x"]', '{"a": "']
+    assert not any(evaluate(spark, is_object, broken + escaping))
 
 
 def test_array_elements_of_another_shape_are_null(spark):

@@ -23,15 +23,15 @@ def test_empty_text_and_nan_become_null(spark):
 
 
 def test_documents_flatten_at_any_depth(spark):
-    deep = '{"a":' * 12 + '{"speedKph": 1.5}' + "}" * 12
+    deep = '{"a":' * 300 + '{"speedKph": 1.5}' + "}" * 300
     shallow = '{" Lap Times": [1, {"x": 2}], "none": null, "empty": {}, "text": ""}'
     documents = spark.createDataFrame([(1, deep), (2, shallow)], "id int, body string")
     wide = widen(with_fields(documents, "body"))
-    assert wide.columns == ["id", "a." * 12 + "speed_kph", "lap_times", "text"]
+    assert wide.columns == ["id", "a." * 300 + "speed_kph", "lap_times", "text"]
     assert rows_of(wide) == [(1, "1.5", None, None), (2, None, '[1,{"x":2}]', "")]
 
 
 def test_two_fields_with_one_name_fail_the_job(spark):
     documents = spark.createDataFrame([('{"a": {"b": 1}, "a.b": 2}',)], "body string")
-    with pytest.raises(Exception, match="flatten to the same name"):
+    with pytest.raises(Exception, match="flatten to one name"):
         with_fields(documents, "body").collect()

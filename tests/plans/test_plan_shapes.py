@@ -8,7 +8,9 @@ from dayloom.plans.health import records, rollups, trends
 from dayloom.plans.spend.lines import transactions_table
 from dayloom.plans.video.channels import video_top_channels
 from dayloom.plans.workouts.documents import clean_workouts
+from dayloom.plans.workouts.ingest import recorded_calls
 from dayloom.sources.landing import Landing
+from dayloom.sources.services import RetryPolicy
 from tests.support import sample_dir, settings
 
 
@@ -51,3 +53,14 @@ def test_copies_of_a_key_are_reduced_before_the_only_shuffle(zone, table):
 def test_a_top_ten_is_cut_within_each_task_first(spark):
     plan = plan_of(video_top_channels(spark, sample_dir("sf0.001")))
     assert re.match("WindowGroupLimit.*Partial", shuffled_inputs(plan)[0])
+
+
+def test_a_metric_named_by_the_catalogue_is_filtered_in_the_scan(zone):
+    plan = plan_of(trends.resting_heart_rates(zone))
+    assert re.search(r"PushedFilters: \[[^\]]*StringEndsWith\(record_type,RestingHeartRate\)", plan)
+
+
+def test_landed_answers_are_replayed_without_python(zone):
+    requests = zone.table("workout_ledger").drop("recorded_at")
+    calls = recorded_calls(requests, zone.table("workout_responses"), RetryPolicy())
+    assert not re.search("Python|Arrow", plan_of(calls))

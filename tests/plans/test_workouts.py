@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from dayloom.jobs import sql_for
+from dayloom.operators.flatten import widen
 from dayloom.plans.workouts import archive, documents, ingest
 from dayloom.sinks.dataset import Dataset
 from dayloom.sources.services import Answer, RetryPolicy
@@ -110,7 +111,7 @@ def test_an_ingest_that_stops_anywhere_can_be_started_again(
         ("4", "missing", None),
     ]
     for stored in (lake.raw("workouts"), archive.snapshots(lake)):
-        assert rows_of(stored.read(), "_activity_id", "sport_type") == [("2", "Run")]
+        assert rows_of(widen(stored.read()), "_activity_id", "sport_type") == [("2", "Run")]
 
 
 def test_an_ingest_with_nothing_new_writes_nothing(spark, listed, lake):
@@ -140,7 +141,7 @@ def test_a_forgotten_workout_is_stored_again_in_its_edited_form(spark, listed, l
     ingest.workout_incremental_ingest(spark, listed, lake.root)
     ingest.ledger_forget_ids(spark, listed, lake.root)
     ingest.workout_incremental_ingest(spark, listed, lake.root, service)
-    assert rows_of(lake.raw("workouts").read(), "sport_type") == [("Edited",), ("Run",)]
+    assert rows_of(widen(lake.raw("workouts").read()), "sport_type") == [("Edited",), ("Run",)]
 
 
 def test_odd_documents_are_cleaned_or_left_out(spark, landing, lake):
@@ -169,7 +170,23 @@ def test_a_snapshot_replaces_only_itself(spark, tmp_path, lake):
         land(batch, "workout_responses", numbered("response_id", [fetched]))
         history = archive.lake_snapshots(spark, str(batch), lake.root)
     assert rows_of(history, "activity_id") == [("5",), ("6",)]
-    assert rows_of(archive.snapshots(lake).read(["20240502T100000"]), "_activity_id") == [("5",)]
+    may = archive.monthly_snapshots(lake).read(["20240502T100000"])
+    assert rows_of(may, "_activity_id") == [("5",)]
+
+
+def test_a_month_that_gains_a_workout_still_has_one_snapshot(spark, landing, lake):
+    for first_id, days in ((1, ["05-02", "06-02"]), (3, ["06-03"])):
+        fetched = [
+            response(n, workout_body(), fetched_at=at(f"2024-{day}"))
+            for n, day in enumerate(days, first_id)
+        ]
+        land(landing, "workout_responses", numbered("response_id", fetched, first_id))
+        history = archive.lake_snapshots(spark, str(landing), lake.root)
+    assert rows_of(history, "activity_id", "snapshot_ts") == [
+        ("1", at("2024-05-02")),
+        ("2", at("2024-06-03")),
+        ("3", at("2024-06-03")),
+    ]
 
 
 def test_appending_the_same_workouts_again_changes_nothing(spark, lake):
