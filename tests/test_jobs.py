@@ -2,8 +2,10 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dayloom.cli import main
 from dayloom.jobs import all_jobs, has_sql, sql_for
@@ -26,14 +28,30 @@ def runs(request, spark, tmp_path_factory):
         zones[zone] = tmp_path_factory.mktemp(zone)
         fill(zones[zone])
 
+    plans: ContextVar[list | None] = ContextVar("plans", default=None)
+    start_writer = DataFrameWriter.__init__
+
+    def note_plan(rows):
+        if plans.get() is not None:
+            plans.get().append(rows._jdf.queryExecution().executedPlan().toString())
+
+    def start_noted_writer(writer, rows):
+        note_plan(rows)
+        start_writer(writer, rows)
+
     def run(zone, name):
+        """The job's rows, and on the sample the plans of all that it wrote or returned."""
+        plans.set([] if zone == "sample" else None)
         result = JOBS[name](spark, str(zones[zone]))
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        note_plan(result)
+        return result.toArrow(), "\n".join(plans.get() or [])
 
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(3)
-    yield {(case["zone"], case["name"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "__init__", start_noted_writer)
+        yield {(case["zone"], case["name"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("zone", "name"), [("sample", name) for name in JOBS if has_sql(name)])
