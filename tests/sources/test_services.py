@@ -1,13 +1,16 @@
 import io
 import json
+from collections import defaultdict
 from urllib.error import HTTPError, URLError
 
+from dayloom.jobs import sql_for
 from dayloom.plans.sync import next_syncs, sync_feeds, sync_workouts
 from dayloom.plans.workouts.ingest import workout_list_ids
 from dayloom.sources.landing import Landing
+from dayloom.sources.pages import SYNC
 from dayloom.sources.services import Answer, HttpService, RetryPolicy
 from tests.builders import id_page, numbered
-from tests.support import land, rows_of
+from tests.support import differences, expected_rows, land, rows_of, sample_dir
 
 
 def test_rate_limits_wait_and_expired_tokens_refresh():
@@ -80,3 +83,23 @@ def test_live_workout_answers_are_landed_and_only_failures_are_asked_again(spark
         sync_workouts(zone, lake, service)
     landed = rows_of(zone.table("workout_responses"), "response_id", "activity_id", "http_status")
     assert landed == [(1, "1", 200), (2, "2", 500), (3, "2", 500)]
+
+
+def test_a_replayed_walk_ends_as_the_recorded_one_did(spark, tmp_path):
+    data, recorded = sample_dir("sf0.01"), defaultdict(list)
+    answers = expected_rows("SELECT DISTINCT * FROM api_pages ORDER BY response_id", data)
+    for row in answers.to_pylist():
+        call = row["subject_id"], row["feed"], row["sync_no"] + 1, row["page_no"]
+        recorded[call].append(Answer(row["http_status"], row["body"]))
+
+    def service(request):
+        return recorded[tuple(request[name] for name in (*SYNC, "page_no"))]
+
+    landed, no_waiting = Landing(spark, data).table("api_pages"), RetryPolicy(lambda seconds: None)
+    sync_feeds(next_syncs(landed), landed, f"{tmp_path}/api_pages.parquet", service, no_waiting)
+    outcomes = sql_for("feed_sync_report")
+    latest = f"""
+        SELECT * REPLACE (sync_no + 1 AS sync_no) FROM (
+            SELECT * FROM ({outcomes})
+            QUALIFY sync_no = max(sync_no) OVER (PARTITION BY subject_id, feed))"""
+    assert not differences(expected_rows(outcomes, str(tmp_path)), expected_rows(latest, data))
