@@ -116,8 +116,8 @@ def _fingerprints(texts: DataFrame, guarantees: Sequence[int], gram: int) -> Dat
     def picks(guarantee: int) -> Column:
         starts = F.sequence(F.lit(0), F.size(words) - guarantee)
         if guarantee > gram:
-            steps = range(guarantee - gram + 1)
-            least = F.transform(starts, lambda at: F.least(*(F.get("grams", at + n) for n in steps)))
+            run = range(guarantee - gram + 1)
+            least = F.transform(starts, lambda at: F.least(*(F.get("grams", at + n) for n in run)))
             starts = F.array_distinct(least)
         chosen = F.when(F.size(words) >= guarantee, starts.cast("array<long>"))
         return F.struct(F.lit(guarantee).alias("guarantee"), chosen.alias("picks"))

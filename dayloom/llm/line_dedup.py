@@ -140,7 +140,7 @@ def _suspects(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = materialize(segments.groupBy("segment").count().where("count > 1").drop("count"))
     places = materialize(matching(segments, shared, ["segment"], "left_semi").select("place"))
     found = matching(lines, places, ["place"], "left_semi").distinct().orderBy("place")
-    return materialize(found.select("digest", "line", F.monotonically_increasing_id().alias("rank")))
+    return materialize(found.withColumn("rank", F.monotonically_increasing_id()).drop("place"))
 
 
 def _near_an_earlier_line(suspects: DataFrame, max_edits: int) -> DataFrame:

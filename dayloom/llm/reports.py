@@ -37,12 +37,15 @@ windows AS (
     SELECT item_id, width, words[start : start + width - 1] AS run
     FROM items, unnest(range(1, len(words) - width + 2)) AS starts(start) WHERE width > 0
 ),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs),
 runs AS (
-    SELECT doc_id, unnest([
-        {{'start': start, 'run': words[start : start + width - 1]}}
-        FOR start IN range(1, len(words) - width + 2)
-    ], max_depth := 2)
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT doc_id, start, ahead[:width] AS run
+    FROM (SELECT DISTINCT width FROM windows), (
+        SELECT *, list(word) OVER (
+            PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+        ) AS ahead
+        FROM placed
+    )
 ),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS position
