@@ -46,7 +46,8 @@ def _tastes(known: DataFrame, lake: Lake) -> DataFrame:
     stages = [
         CountVectorizer(inputCol="slots", outputCol="profile"),
         Normalizer(inputCol="profile", outputCol="features"),
-        KMeans(k=TASTES, predictionCol="taste", maxIter=15, seed=training.SEED),
+        # The block solver fails when there are fewer distinct profiles than tastes.
+        KMeans(k=TASTES, predictionCol="taste", maxIter=15, seed=training.SEED, solver="row"),
     ]
     model = training.fit_and_save(lake, NAME, stages, profiles)
     return materialize(model.transform(profiles).select("subject_id", "taste"))

@@ -63,7 +63,7 @@ def label_notes(entries: DataFrame, lake: Lake, topics: int = TOPICS) -> DataFra
         CountVectorizer(inputCol="slots", outputCol="counts", vocabSize=_WORD_SLOTS, binary=True),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, initSteps=4, seed=training.SEED),
+        KMeans(k=topics, initSteps=4, seed=training.SEED, solver="row"),
     ]
     model = training.fit_and_save(lake, NAME, stages, worded)
     topic = F.when(F.size("words") > 0, F.col("prediction")).alias("topic")
