@@ -58,6 +58,7 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     """
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
     with_matches = docs.select(
+        F.xxhash64("doc_id", "text").alias("route"),
         F.monotonically_increasing_id().alias("serial"),
         "doc_id",
         or_empty(path).alias("path"),
@@ -76,10 +77,12 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
             F.left(F.get("gaps", nth + 1), F.lit(_CONTEXT_CHARS)).alias("after"),
         )
 
-    end = F.sum("advance").over(Window.partitionBy("serial").orderBy("nth"))
+    # Row numbers may change when a lost task is run again, so they must not steer the shuffle.
+    end = F.sum("advance").over(Window.partitionBy("route", "serial").orderBy("nth"))
     return (
         with_matches.withColumn("gaps", F.split("text", CANDIDATE))
-        .select("serial", "doc_id", "path", F.inline(F.transform("matches", described)))
+        .select("route", "serial", "doc_id", "path", F.inline(F.transform("matches", described)))
+        .repartition("route")
         .select("doc_id", (end - F.length("candidate")).alias("start"), *_FINDING)
     )
 
@@ -102,7 +105,7 @@ def train_secret_filter(
     """Fit the forest on findings with the column ``is_secret``.
 
     At most ``max_rows`` distinct findings are used, drawn by their hash. Those without a label or
-    a candidate are left out. Unless both labels occur there is no forest, and no finding is cleared.
+    a candidate are left out. Unless both labels occur there is no forest, and nothing is cleared.
     """
     usable = labelled.where("is_secret IS NOT NULL AND candidate <> ''").select(
         *(or_empty(name).alias(name) for name in _FINDING),

@@ -43,28 +43,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         return F.xxhash64(F.concat_ws(" ", *(F.get(words, at + n) for n in range(shingle_words))))
 
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-    hashes = F.when(F.size(words) > 0, F.transform(starts, shingle_hash))
-    row = ("serial", "doc_id", *IDENTITY)
-    hashed = (
-        docs.select(
-            F.monotonically_increasing_id().alias("serial"),
-            "doc_id",
-            *identity(),
-            lower_words("text", WORD).alias("words"),
-        )
-        .select(*row, hashes.alias("hashes"))
-        .select(*row, F.explode_outer("hashes").alias("hash"))
-        .fillna(0, "hash")
-    )
-    # Each sum counts two bits at once: bit n in its low half, and bit n + 32 in its high half.
-    votes = (F.expr(f"sum(shiftright(hash, {n}) & {2**32 + 1}) AS votes{n}") for n in range(32))
-    majority = " | ".join(
-        f"if(2 * (votes{n} & {2**32 - 1}) > shingles, shiftleft(1L, {n}), 0L)"
-        f" | if(2 * shiftright(votes{n}, 32) > shingles, shiftleft(1L, {n + 32}), 0L)"
-        for n in range(32)
-    )
-    counted = hashed.groupBy(*row).agg(F.count("*").alias("shingles"), *votes)
-    return counted.select("doc_id", *IDENTITY, F.expr(majority).alias("fingerprint"))
+    hashes = F.when(F.size(words) > 0, F.transform(starts, shingle_hash)).otherwise(F.array())
+    texts = docs.select("doc_id", *identity(), lower_words("text", WORD).alias("words"))
+    majority = F.arrow_udf(_majority_bits, "long")
+    return texts.select("doc_id", *IDENTITY, majority(hashes).alias("fingerprint"))
 
 
 def near_duplicates(
@@ -105,6 +87,20 @@ def drop_near_duplicates(
     return kept.dropDuplicates(list(IDENTITY)).select("doc.*")
 
 
+def _majority_bits(lists: pa.Array) -> pa.Array:
+    """For each list of hashes, the bits that are set in more than half of them."""
+    hashes, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    filled = np.flatnonzero(sizes)
+    starts, half = offsets_of(sizes)[filled], sizes[filled] // 2
+    prints = np.zeros((len(lists), 8), np.uint8)
+    for byte in range(8):
+        values = hashes.view(np.uint8)[byte::8].copy()
+        for bit in range(8):
+            votes = np.add.reduceat(values >> bit & 1, starts, dtype=np.int32)
+            prints[filled[votes > half], byte] |= 1 << bit
+    return pa.array(prints.view(np.int64).ravel())
+
+
 def _links(prints: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the fingerprints that chains of near pairs do."""
     members = replicate_to_anchors(prints.repartition("fingerprint"), max_distance)
