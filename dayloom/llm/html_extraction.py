@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dayloom.llm.buffers import offsets_of, owners, ranges, run_starts, window_fits, window_hashes
 from dayloom.llm.expressions import or_empty
-from dayloom.llm.html_tokens import ARTICLE, UNMARKED, tokenize
+from dayloom.llm.html_tokens import ARTICLE, CHROME, tokenize
 from dayloom.llm.suffixes import doubling_sort
 from dayloom.operators.keyed import broadcast_if_small, lookup
 from dayloom.session import materialize
@@ -202,7 +202,7 @@ class _Streams:
             covered = offsets_of(begun[self._width :] > begun[: -self._width])
             level += 2 * (covered[first + words] - covered[first]) > words
 
-        container = container + self._offsets[page]
+        _, container = np.unique(page << 32 | container, return_inverse=True)
         kept = _main_blocks(page, container, zone, level, words, link_words)
         sizes = np.bincount(page[kept], words[kept], len(layouts))
         tokens = self._tokens.take(ranges(first[kept], words[kept])).cast(pa.string())
@@ -228,12 +228,19 @@ def _main_blocks(
         return np.bincount(page, values)[page]
 
     is_menu = (2 * link_words > words) & (zone != ARTICLE)
-    prose = words * ((zone == np.maximum(most_on_page(zone), UNMARKED)) & ~is_menu)
+    eligible = (zone == most_on_page(zone)) & (zone != CHROME) & ~is_menu
+    prose = words * eligible
     weight = np.bincount(container, prose * np.choose(level, [1.0, 0.5, 0.1]))[container]
-    core = (prose > 0) & (weight == most_on_page(weight))
+    core = eligible & (weight == most_on_page(weight))
 
     # The core of a copied article is itself repeated, so being repeated says nothing on its page.
     copied = 2 * sum_on_page(prose * (core & (level > _UNIQUE))) > sum_on_page(prose * core)
-    all_template = sum_on_page(core & (level < _TEMPLATE)) == 0
-    tolerated = np.where(core & all_template, _TEMPLATE, np.where(core | copied, _REPEATED, _UNIQUE))
-    return (prose > 0) & (level <= tolerated)
+    tolerated = np.where(core | copied, _REPEATED, _UNIQUE)
+    tolerated[core & (sum_on_page(core & (level < _TEMPLATE)) == 0)] = _TEMPLATE
+    kept = eligible & (level <= tolerated)
+
+    # Without markup to say where an article ends, it ends where the template resumes after it.
+    place = np.arange(len(page))
+    resumes = (place > most_on_page(place * (core & kept))) & (level == _TEMPLATE)
+    end = len(page) - most_on_page((len(page) - place) * resumes)
+    return kept & ((place < end) | (zone == ARTICLE))

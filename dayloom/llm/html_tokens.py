@@ -6,9 +6,11 @@ import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
-# What markup says about a block. A page's main text lies in the highest zone that has any text.
-CHROME, UNMARKED, MAIN, ARTICLE = range(4)
+# What markup says about a block. A page's main text lies in the highest zone that has any text,
+# which is a form only if that wraps the whole page.
+CHROME, FORM, UNMARKED, MAIN, ARTICLE = range(5)
 
 # Elements that run within a line, that never have content, and that the next of their kind ends.
 _INLINE = frozenset(
@@ -21,7 +23,7 @@ _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 _CONTAINERS = frozenset("article body div main section".split())
 _FRAMES = frozenset("html body main".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-_CHROME_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+_CHROME_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 _CHROME_WORDS = (
     "ads?|advert(?:s|ising|isements?)?|banner|breadcrumbs?|comments?|complementary|consent"
     "|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?"
@@ -74,7 +76,7 @@ def tokenize(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
                 open_names[closed] -= 1
             open_names[name] -= 1
         if tag[0] != "/" and name not in _VOID and not (name == "svg" and attributes[-1:] == "/"):
-            stack.append(_open(stack[-1], name, attributes, len(tokens) + 1))
+            stack.append(_open(stack[-1], name, attributes, len(tokens)))
             open_names[name] += 1
         if name in _INLINE:
             continue
@@ -86,24 +88,25 @@ def tokenize(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
     return tokens, blocks
 
 
-def _open(parent: _Element, name: str, attributes: str, number: int) -> _Element:
-    zone = parent.zone and _zone(parent.zone, name, attributes)
-    holds_layout = name in _CONTAINERS or name == "td" and zone != ARTICLE
-    linked = name == "a" or parent.linked
-    return _Element(name, zone, number if holds_layout else parent.container, linked)
+def _open(parent: _Element, name: str, attributes: str, place: int) -> _Element:
+    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
+    zone, container = parent.zone and _zone(parent.zone, name, values), parent.container
+    if name in _CONTAINERS or name == "td" and zone != ARTICLE:
+        # Siblings of one class are parts of one container, such as an article cut by adverts.
+        container = crc32(f"{name} {values.get('class') or place}".encode(), container) >> 1
+    return _Element(name, zone, container, name == "a" or parent.linked)
 
 
-def _zone(outer: int, name: str, attributes: str) -> int:
-    labels = role = ""
-    if attributes:
-        values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
+def _zone(outer: int, name: str, values: dict[str, str]) -> int:
+    labels = ""
+    if values and name not in _FRAMES:
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return CHROME
-        role = values.get("role", "")
-        if name not in _FRAMES:
-            labels = f"{values.get('class', '')} {values.get('id', '')} {role}".strip()
+        labels = " ".join(values[key] for key in ("class", "id", "role") if key in values)
     if name in _CHROME_TAGS or labels and _CHROME_NAME.search(labels):
         return CHROME
+    if name == "form":
+        return FORM if outer == UNMARKED else CHROME
     # A header inside an article holds its title; an article inside another is a comment on it.
     if outer == ARTICLE:
         return CHROME if name == "article" else ARTICLE
@@ -111,4 +114,4 @@ def _zone(outer: int, name: str, attributes: str) -> int:
         return CHROME
     if name == "article":
         return ARTICLE
-    return MAIN if "main" in (name, role) else outer
+    return MAIN if "main" in (name, values.get("role")) else outer

@@ -51,6 +51,19 @@ def test_copies_of_an_article_keep_it_and_lose_the_template(spark):
     assert texts_of(spark, rows) == list(enumerate(map(" ".join, articles)))
 
 
+def test_an_unmarked_article_runs_across_adverts_and_ends_before_its_comments(spark):
+    def page(n):
+        return (
+            f"<h1>{prose(n, 5)}</h1><div class=a>{prose(100 + n, 60)}</div>"
+            f"<div class=b>{prose(1001, 12)}</div><div class=a>{prose(200 + n, 20)}</div>"
+            f"<h3>{prose(1002, 8)}</h3><div class=c>{prose(300 + n, 30)}</div>"
+        )
+
+    assert texts_of(spark, [(n, "https://a.example", page(n)) for n in range(6)]) == [
+        (n, f"{prose(n, 5)} {prose(100 + n, 60)} {prose(200 + n, 20)}") for n in range(6)
+    ]
+
+
 def test_markup_is_read_leniently_and_believed(spark):
     cases = {
         "<header>Site</header><article><header><h1>Title</h1></header>Body</article>": "Title Body",
@@ -60,6 +73,7 @@ def test_markup_is_read_leniently_and_believed(spark):
         "<article>a<aside>b</aside><div id=comments><p>c</div><article>d</article>e": "a e",
         "<div class='has-sidebar'>a <span class=ad>b</span> c<form>d</form><p hidden>e": "a c",
         "<ul><li><a href=/>Home</a><li><a>News</a></ul><p>See <a>this</a> too<div": "See this too",
+        "<form><nav>menu</nav><div>the whole page</div></form>": "the whole page",
         "<nav>only a menu</nav>": "",
     }
     rows = [(n, f"http://{n}.example", page) for n, page in enumerate(cases)]
