@@ -7,6 +7,8 @@ whatever their names. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from dayloom.llm.line_dedup import drop_repeated_lines
 from dayloom.llm.pieces import encode
 from dayloom.llm.reports import default_piece_model
 from dayloom.llm.simhash import drop_near_duplicates
-from dayloom.session import configure, materialize_step
+from dayloom.session import build_session, configure, materialize_step
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_step(stage, spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    given = parser.parse_args()
+    run(build_session(), given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -20,7 +20,7 @@ from dayloom.llm.corpus import IDENTITY, identity, join_findings
 from dayloom.llm.expressions import lower_words
 from dayloom.llm.golay import replicate_to_anchors
 from dayloom.operators.components import connected_components, merge_labels, with_component
-from dayloom.operators.keyed import first_per_key, lookup
+from dayloom.operators.keyed import lookup
 from dayloom.session import materialize
 
 # Runs of anything but ASCII white space.
@@ -82,9 +82,19 @@ def drop_near_duplicates(
     Of repeated rows only one stays, and all texts without words form one group.
     """
     grouped = near_duplicates(docs, shingle_words, max_distance)
-    keepers = first_per_key(grouped, ["component"], ["doc_id IS NULL", "doc_id", "text_hash"])
-    kept = join_findings(docs, materialize(keepers.select(*IDENTITY)), "left_semi")
-    return kept.dropDuplicates(list(IDENTITY)).select("doc.*")
+    rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash").alias("rank")
+    members = materialize(grouped.groupBy("component", *IDENTITY, rank).count())
+    firsts = members.groupBy("component").agg(F.min("rank").alias("first"))
+    # Only the exceptions are joined to the texts: the rows that go, and repeated rows.
+    exceptions = materialize(
+        lookup(members, firsts, ["component"], "inner")
+        .where("rank <> first OR count > 1")
+        .select(*IDENTITY, F.expr("rank = first AS stays"))
+    )
+    kept = join_findings(docs, exceptions, "left_anti")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        kept = kept.union(join_findings(docs, repeated, "left_semi").dropDuplicates(list(IDENTITY)))
+    return kept.select("doc.*")
 
 
 def _majority_bits(lists: pa.Array) -> pa.Array:
