@@ -5,7 +5,7 @@ WITH items AS (
     FROM (SELECT *, unnest(items) AS item, unnest(range(len(items))) AS place
         FROM latest_video_pages)
 )
-SELECT subject_id, feed, item_no, sync_no, item -> 'snippet' AS snippet,
+SELECT subject_id, feed, item_no, sync_no, item, item -> 'snippet' AS snippet,
     snippet ->> 'publishedAt' AS published_text, snippet ->> 'title' AS title,
     regexp_replace(replace(replace(snippet ->> 'description', 'http://', 'http[://]'),
         'https://', 'https[://]'), '^=', chr(39) || '=') AS description,
