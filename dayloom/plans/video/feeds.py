@@ -84,7 +84,7 @@ def feed_items(feed_pages: DataFrame, responses: DataFrame, all_fields: bool = F
     bodies = responses.where("http_status = 200").select("response_id", "body")
     items = (
         bodies.join(feed_pages.select(*SYNC, "response_id", before.alias("before")), "response_id")
-        .distinct()
+        .dropDuplicates(["response_id"])
         .select(*SYNC, "before", F.posexplode(F.from_json("body", "items array<string>").items))
         .where(F.col("col").startswith("{") & (leaf_count(F.col("col")) >= MIN_LEAVES))
         .withColumn("item", json_object(F.col("col"), _ITEM))

@@ -134,7 +134,7 @@ def extract(landing: Landing, lake: Lake) -> None:
     firsts = readable.groupBy(*WORKOUT).agg(F.min("response_id").alias("response_id"))
 
     def chosen(ids: DataFrame) -> DataFrame:
-        return lookup(responses, ids, ["response_id"], "left_semi").distinct()
+        return lookup(responses, ids, ["response_id"], "left_semi").dropDuplicates(["response_id"])
 
     documents = with_numeric_ids(chosen(firsts)).where(is_full(F.col("body")))
     unreadable = chosen(judged.where("NOT readable"))

@@ -80,7 +80,7 @@ def recorded_calls(requests: DataFrame, responses: DataFrame, policy: RetryPolic
     )
     answer = [*WORKOUT, "response_id"]
     bodies = responses.where(F.col("http_status") == OK).select(*answer, "body")
-    return calls.join(bodies, answer, "left").distinct().drop("response_id")
+    return calls.join(bodies, answer, "left").dropDuplicates(answer).drop("response_id")
 
 
 def fetch_unseen(

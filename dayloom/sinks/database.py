@@ -30,7 +30,6 @@ from dayloom.session import in_parallel, materialize
 from dayloom.sinks.lake import Lake
 
 URL_SETTING = "spark.dayloom.jdbcUrl"
-KEY_TOO_LONG = "key_too_long"
 
 
 class _Dialect:
@@ -52,12 +51,29 @@ class _Dialect:
             + (" NOT NULL" if field in spec.required else "")
             for field in spec.fields
         ]
-        parts.append(f"PRIMARY KEY ({self.names(spec.key_names)})")
+        parts += (f"{self.name(name)} INT NOT NULL" for name in self._tie_breakers(spec))
+        parts.append(f"PRIMARY KEY ({self._key(spec)})")
         if spec.parent:
-            shared = self.names(spec.parent.key_names)
+            shared = self._key(spec.parent)
             parts.append(f"FOREIGN KEY ({shared}) REFERENCES {spec.parent.name} ({shared})")
         return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
 
+    def limits(self, spec: TableSpec) -> dict[str, Column]:
+        """Rules for the rows that the database could hold only by changing them."""
+        lengths = [F.length(name) for name in _text_keys(spec)]
+        years = [F.year(f.name) for f in spec.fields if f.data_type in ("date", "timestamp")]
+        return {
+            "key_too_long": F.exists(F.array(*lengths), lambda length: length > self.longest_key),
+            "year_out_of_range": F.exists(F.array(*years), lambda year: ~year.between(1, 9999)),
+        }
+
+    def _key(self, spec: TableSpec) -> str:
+        return self.names([*spec.key_names, *self._tie_breakers(spec)])
+
+    def _tie_breakers(self, spec: TableSpec) -> dict[str, str]:
+        """Extra key columns, with their SQL, for keys that the database would take for equal."""
+        return {}
+
     def _type(self, field: Field, in_key: bool) -> str:
         if isinstance(field, Text):
             # Some databases count UTF-16 units, of which a code point takes up to two.
@@ -76,16 +92,21 @@ class _Derby(_Dialect):
         def staged(field: Field) -> str:
             return f"CAST(s.{self.name(field.name)} AS {self._type(field, field in spec.key)})"
 
-        same_key = " AND ".join(f"t.{self.name(each.name)} = {staged(each)}" for each in spec.key)
-        values = (*spec.version, *spec.values)
-        updates = ", ".join(f"{self.name(each.name)} = {staged(each)}" for each in values)
+        key = {field.name: staged(field) for field in spec.key} | self._tie_breakers(spec)
+        values = {field.name: staged(field) for field in (*spec.version, *spec.values)}
+        same_key = " AND ".join(f"t.{self.name(name)} = {sql}" for name, sql in key.items())
+        updates = ", ".join(f"{self.name(name)} = {sql}" for name, sql in values.items())
         return (
             f"MERGE INTO {spec.name} t USING {staging} s ON {same_key}"
             f" WHEN MATCHED THEN UPDATE SET {updates}"
-            f" WHEN NOT MATCHED THEN INSERT ({self.names(names(spec.fields))})"
-            f" VALUES ({', '.join(map(staged, spec.fields))})"
+            f" WHEN NOT MATCHED THEN INSERT ({self.names([*key, *values])})"
+            f" VALUES ({', '.join((key | values).values())})"
         )
 
+    def _tie_breakers(self, spec: TableSpec) -> dict[str, str]:
+        # Derby ignores trailing spaces when it compares texts.
+        return {f"{name}_length": f"LENGTH(s.{self.name(name)})" for name in _text_keys(spec)}
+
 
 class _MySql(_Dialect):
     quote = "`"
@@ -175,10 +196,8 @@ class Database:
         """
 
         def compared(spec: TableSpec) -> tuple[DataFrame, dict[str, int]]:
-            texts = [F.length(field.name) for field in spec.key if field.data_type == "string"]
-            too_long = F.array_max(F.array(F.lit(0), *texts)) > self._dialect.longest_key
             parents = self.read(spec.parent) if spec.parent else None
-            checked = with_reasons(staged[spec], spec, parents, {KEY_TOO_LONG: too_long})
+            checked = with_reasons(staged[spec], spec, parents, self._dialect.limits(spec))
             lake.quarantine(f"{spec.name}_database").overwrite(rejected_rows(checked))
             batch = conform(standing_rows(checked, spec), spec.fields)
             changes = materialize(with_change(batch, self.read(spec), spec.key_names))
@@ -223,5 +242,9 @@ class Database:
             connection.close()
 
 
+def _text_keys(spec: TableSpec) -> list[str]:
+    return [field.name for field in spec.key if field.data_type == "string"]
+
+
 def _ancestors(spec: TableSpec) -> int:
     return 1 + _ancestors(spec.parent) if spec.parent else 0

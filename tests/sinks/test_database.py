@@ -60,7 +60,7 @@ def test_mysql_statements_declare_the_keys_and_update_the_values():
 
 
 def test_a_key_is_kept_whole_or_quarantined_but_never_cut(spark, lake, database):
-    rows = [(1, "k" * length, "ok", None, None, None) for length in (900, 901, 5000)]
+    rows = [(1, key, "ok", None, None, None) for key in ("k" * 900, "k" * 900 + " ", "k" * 5000)]
     database.load({PARENT: spark.createDataFrame(rows, PARENT.schema)}, lake)
     assert rows_of(database.read(PARENT)) == rows[:2]
     assert rows_of(lake.quarantine("parents_database").read(), "reasons") == [("key_too_long",)]

@@ -69,7 +69,8 @@ def test_a_job_runs_before_anything_has_landed(runs, zone, name):
 
 @pytest.mark.parametrize(("zone", "name"), [("hostile", name) for name in JOBS])
 def test_no_landed_value_makes_a_job_fail(runs, zone, name):
-    assert runs[zone, name].exception() is None
+    failure = runs[zone, name].exception()
+    assert failure is None, str(failure)
 
 
 def test_the_command_line_lists_every_job_with_its_purpose(capsys):
