@@ -60,14 +60,12 @@ def land_empty_zone(folder: Path) -> None:
 
 
 def expected_rows(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL over the landed tables."""
+    """The result of DuckDB SQL over the tables in a folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pa.table(connection.sql(sql))
 
 
