@@ -5,12 +5,11 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir
+from tests.support import expected_rows, sample_dir
 
 # Names that the operators use for columns of their own.
 CLASHING = (
@@ -44,7 +43,4 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def sql_result(sql: str, scale: str) -> pa.Table:
-    connection = duckdb.connect()
-    for name in ("documents", "benchmark"):
-        connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir(scale)}/{name}.parquet'")
-    return pa.table(connection.sql(sql))
+    return expected_rows(sql, sample_dir(scale))
