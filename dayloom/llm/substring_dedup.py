@@ -59,15 +59,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 128) -> D
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select("doc_id", *identity(), or_empty("text").cast("binary").alias("data"))
     repeated = _repeated(texts.drop("doc_id"), min_bytes, max(min_bytes * 3 // 4, 1), crowd)
-
-    def covered(run: Column) -> Column:
-        return F.struct(run["first"].start.alias("start"), (run["last"].end + tail).alias("end"))
-
-    tail = min_bytes - 1
-    touching = runs("ranges", lambda a, b: b.start <= a.end + tail)
-    spans = materialize(
-        _by_text(repeated).select(*IDENTITY, F.transform(touching, covered).alias("spans"))
-    )
+    spans = materialize(_merged(repeated, overhang=min_bytes - 1))
     judged = lookup(texts, spans, IDENTITY).withColumn("spans", F.coalesce("spans", F.array()))
     return judged.select(
         "doc_id",
@@ -81,7 +73,8 @@ def _repeated(texts: DataFrame, width: int, choices: int, crowd: int) -> DataFra
     """The ranges of repeated windows, each anchored by the least of ``choices`` strings in it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stretches(block, width, choices) for block in blocks(batches, "data", _BLOCK_BYTES))
+        for block in blocks(batches, "data", _BLOCK_BYTES):
+            yield _stretches(block, width, choices)
 
     stretches = materialize(texts.mapInArrow(cut, f"{_RANGE}, anchor long"))
     # An anchor's home is one of the regions in which it occurs. The stretches of a long repeat
@@ -96,7 +89,7 @@ def _repeated(texts: DataFrame, width: int, choices: int, crowd: int) -> DataFra
     ).first()
 
     excerpts = materialize(_excerpts(texts, matching(stretches, shared, ["anchor"]), width))
-    found = (
+    found = materialize(
         excerpts.where("home IS NOT NULL")
         .withColumn("home", F.pmod("home", F.lit(housed // _STRETCHES_PER_BUCKET + 1)))
         .groupBy("home")
@@ -119,7 +112,9 @@ def _repeated_in_crowds(excerpts: DataFrame, width: int, choices: int, crowd: in
     else:
         copies = F.explode(F.array_repeat("data", F.least("count", F.lit(2)).cast("int")))
         texts = variants.select(*IDENTITY, copies.alias("data"))
-        inner = _repeated(texts, width, max(choices // _NARROWING, 1), crowd).distinct()
+        found = _repeated(texts, width, max(choices // _NARROWING, 1), crowd)
+        # Merged first, because every occurrence of an excerpt gets a copy of each of its ranges.
+        inner = _merged(found).select(*IDENTITY, F.inline("spans"))
     origins = excerpts.select(F.struct(*IDENTITY, "start").alias("origin"), "data")
     return lookup(origins.withColumns(content).drop("data"), inner, IDENTITY, "inner").select(
         *(f"origin.{name}" for name in IDENTITY),
@@ -132,6 +127,17 @@ def _by_text(found: DataFrame, *more: str) -> DataFrame:
     return found.groupBy(*IDENTITY).agg(listed.alias("ranges"))
 
 
+def _merged(found: DataFrame, overhang: int = 0) -> DataFrame:
+    """Each text's ranges as ``spans``: extended by ``overhang``, and joined where they touch."""
+
+    def span(run: Column) -> Column:
+        start, end = run["first"].start, run["last"].end + overhang
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    touching = runs("ranges", lambda a, b: b.start <= a.end + overhang)
+    return _by_text(found).select(*IDENTITY, F.transform(touching, span).alias("spans"))
+
+
 def _excerpts(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
     """The ``data`` under each run of adjacent stretches with the same ``home``."""
     adjacent = runs("ranges", lambda a, b: (a.end == b.start) & (a.home == b.home))
