@@ -32,6 +32,8 @@ from dayloom.session import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PAGE = ("page_id", "url")
+_RUN_OF_HOST = "site string, site_parts long, run long, support long"
+_PACKS = 16
 _UNIQUE, _REPEATED, _TEMPLATE = range(3)
 
 
@@ -74,29 +76,27 @@ def extract_main_text(
         if part["parts"][0].as_py() > 1:
             streams = _Streams(part, rules.min_tokens)
             runs = np.unique(streams.hashes()[streams.support() >= rules.repeat_share * len(part)])
-        return _of_host(part, run=runs)
+        return _of_host(part, runs, np.zeros_like(runs))
 
     def count(part: pa.Table, nominees: pa.Table) -> pa.Table:
-        runs = support = np.sort(nominees["run"].to_numpy()) if part else np.zeros(0, np.int64)
+        runs, support = _unpacked(nominees if part else nominees[:0])
         if len(runs):
             streams = _Streams(part, rules.min_tokens)
             support = streams.pages_with(*streams.find(runs), len(runs))
-        return _of_host(part, run=runs, support=support)
+        return _of_host(part, runs, support)
 
     def extract(part: pa.Table, counted: pa.Table) -> pa.Table:
-        if not part:
-            return part.select(_PAGE).append_column("text", pa.array([], pa.string()))
-        streams = _Streams(part, rules.min_tokens)
-        support = streams.support() if part["parts"][0].as_py() == 1 else streams.look_up(counted)
-        levels = rules.level(support, part["host_pages"][0].as_py() or len(part))
-        return part.select(_PAGE).append_column("text", streams.main_texts(levels))
-
-    of_host = "site string, site_parts long, run long"
-    nominees = grouped.applyInArrow(nominate, of_host).distinct()
-    counts = grouped.cogroup(_to_all_parts(nominees)).applyInArrow(count, f"{of_host}, support long")
-    totals = counts.groupBy("site", "site_parts", "run").agg(F.sum("support").alias("support"))
+        texts = pa.array([], pa.string())
+        if part:
+            streams, host_pages = _Streams(part, rules.min_tokens), part["host_pages"][0].as_py()
+            support = streams.look_up(*_unpacked(counted)) if host_pages else streams.support()
+            texts = streams.main_texts(rules.level(support, host_pages or len(part)))
+        return part.select(_PAGE).append_column("text", texts)
+
+    nominees = _to_all_parts(grouped.applyInArrow(nominate, _RUN_OF_HOST))
+    counted = _to_all_parts(grouped.cogroup(nominees).applyInArrow(count, _RUN_OF_HOST))
     result = parts.select(*_PAGE, F.lit(None).cast("string").alias("text")).schema
-    return grouped.cogroup(_to_all_parts(totals)).applyInArrow(extract, result)
+    return grouped.cogroup(counted).applyInArrow(extract, result)
 
 
 def _token_streams(pages: DataFrame, pages_per_part: int) -> DataFrame:
@@ -129,15 +129,27 @@ def _token_streams(pages: DataFrame, pages_per_part: int) -> DataFrame:
     return dealt.mapInArrow(parse, dealt.drop("html").withColumns(added).schema)
 
 
-def _of_host(part: pa.Table, **columns: np.ndarray) -> pa.Table:
-    first = np.zeros(len(columns["run"]), np.int64)
+def _of_host(part: pa.Table, runs: np.ndarray, support: np.ndarray) -> pa.Table:
+    first = np.zeros(len(runs), np.int64)
     site = {"site": part["host"].take(first), "site_parts": part["parts"].take(first)}
-    return pa.table({**site, **columns})
+    return pa.table({**site, "run": runs, "support": support})
 
 
 def _to_all_parts(runs: DataFrame) -> GroupedData:
-    part = F.explode(F.sequence(F.lit(0), F.col("site_parts") - 1))
-    return runs.withColumn("site_part", part).drop("site_parts").groupBy("site", "site_part")
+    """Each host's runs with their summed support, in a few packs for each part of the host."""
+    site = ("site", "site_parts")
+    return (
+        runs.groupBy(*site, "run")
+        .agg(F.sum("support").alias("support"))
+        .groupBy(*site, F.pmod("run", F.lit(_PACKS)))
+        .agg(F.collect_list(F.struct("run", "support")).alias("pack"))
+        .selectExpr("site", "explode(sequence(0, site_parts - 1)) AS site_part", "pack")
+        .groupBy("site", "site_part")
+    )
+
+
+def _unpacked(packs: pa.Table) -> list[np.ndarray]:
+    return [column.to_numpy() for column in pc.list_flatten(packs["pack"]).flatten()]
 
 
 class _Streams:
@@ -181,11 +193,11 @@ class _Streams:
         positions = np.flatnonzero((which >= 0) & self._fits)
         return positions, which[positions].astype(np.int64)
 
-    def look_up(self, counted: pa.Table) -> np.ndarray:
+    def look_up(self, runs: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """As :meth:`support`, from what all parts counted. Runs too rare to matter have none."""
-        positions, which = self.find(counted["run"].to_numpy())
+        positions, which = self.find(runs)
         support = np.zeros(len(self._tokens), np.int64)
-        support[positions] = counted["support"].to_numpy()[which]
+        support[positions] = totals[which]
         return support
 
     def main_texts(self, run_levels: np.ndarray) -> pa.Array:
