@@ -12,14 +12,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm.corpus import read_table
+from dayloom.llm.corpus import configure_for_texts, read_table
 from dayloom.llm.decontamination import drop_contaminated
 from dayloom.llm.language_id import keep_identified, train_language_model
 from dayloom.llm.line_dedup import drop_repeated_lines
 from dayloom.llm.pieces import encode
 from dayloom.llm.reports import default_piece_model
 from dayloom.llm.simhash import drop_near_duplicates
-from dayloom.session import build_session, configure, materialize_step
+from dayloom.session import build_session, materialize_step
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,6 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts go, like all that have no letter or no clear language. A null in any other
     column does no harm, and repeated rows stay or go together.
     """
+    configure_for_texts(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -37,7 +38,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` is counted again. Null and blank texts pass unchanged, a null id counts as the
     latest, and repeated rows are treated alike.
     """
-    configure(spark)
+    configure_for_texts(spark)
     cleaned = drop_repeated_lines(docs, max_edits=1)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -49,7 +50,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A null id comes last. One of several repeated rows stays, and one of all texts without words.
     """
-    configure(spark)
+    configure_for_texts(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -63,6 +64,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its SentencePiece ids, checked by decoding. Null and empty texts have none."""
+    configure_for_texts(spark)
     return encode(docs, default_piece_model())
 
 

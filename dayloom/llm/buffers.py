@@ -20,6 +20,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         starts = run_starts(offsets_of(sizes)[:-1] // size)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch[start:end]
+        # A worker outlives its task, and would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,10 +10,21 @@ from dayloom.session import configure
 
 IDENTITY = ("id_hash", "text_hash")
 
+_ARROW_BATCH_BYTES = 2**23
+
+
+def configure_for_texts(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings, and keep the batches of texts that go to Python small.
+
+    Each batch is held several times outside the heap, in the JVM and in the worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+    return configure(spark)
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<corpus_dir>/<name>.parquet``."""
-    return configure(spark).read.parquet(f"{corpus_dir.rstrip('/')}/{name}.parquet")
+    return configure_for_texts(spark).read.parquet(f"{corpus_dir.rstrip('/')}/{name}.parquet")
 
 
 def identity() -> list[Column]:
