@@ -68,6 +68,18 @@ def test_reconciling_checks_counts_before_values(spark):
     ]
 
 
+def test_reconciling_notices_values_in_the_wrong_column_or_row(spark):
+    schema = "person int, id int, a string, b string"
+    staged = [(1, 1, "x", None), (2, 1, "x", "y"), (2, 2, "y", "x"), (3, 1, "", "xy")]
+    loaded = [(1, 1, None, "x"), (2, 2, "x", "y"), (2, 1, "y", "x"), (3, 1, "x", "y")]
+    sides = (spark.createDataFrame(rows, schema) for rows in (staged, loaded))
+    assert rows_of(reconcile(*sides, ["person", "id"], ["a", "b"], "person")) == [
+        (1, 1, 1, 1, "value_mismatch"),
+        (2, 2, 2, 2, "value_mismatch"),
+        (3, 1, 1, 1, "value_mismatch"),
+    ]
+
+
 def test_every_mismatch_is_listed(spark):
     schema = "id int, a string, b string"
     staged = spark.createDataFrame([(1, "x", None), (2, "x", "y"), (3, None, None)], schema)
