@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from dayloom.operators.columns import union_all
 from dayloom.operators.constraints import (
     TableSpec,
     conform,
@@ -83,39 +83,36 @@ class Lake:
         if spec.parent:
             checked = materialize(checked)
         standing = standing_rows(checked, spec)
+        # Rows are counted by the stage that writes them, where a task that is run again counts once.
+        intake = survivors = Observation()
+        offered = checked.observe(intake, *_counts(spec, "reasons = ''"))
         if spec.order:
-            standing = materialize(standing)
-
-        def set_aside() -> dict:
-            tally = _tally(checked, standing, spec)
-            if tally["rejected"]:
-                quarantine.overwrite(rejected_rows(checked))
-            else:
-                quarantine.clear(checked.schema)
-            return tally
-
-        tally, changes = together(
-            self.spark, set_aside, lambda: table.upsert(conform(standing, spec.fields))
+            survivors = Observation()
+            standing = materialize(standing.observe(survivors, *_counts(spec, "true")))
+
+        _, changes = together(
+            self.spark,
+            lambda: quarantine.overwrite(rejected_rows(offered)),
+            lambda: table.upsert(conform(standing, spec.fields)),
         )
+        came, stood = intake.get, survivors.get
         known = {change: changes[change] for change in (UPDATED, UNCHANGED, OUTDATED)}
-        added = tally.pop("standing") - sum(known.values())
-        self.log("loads").add(table_name=spec.name, **tally, added=added, **known)
+        self.log("loads").add(
+            table_name=spec.name,
+            staged=came["_rows"],
+            rejected=came["_rows"] - came["_accepted"],
+            overflows={name: stood[name] for name in spec.value_names if stood.get(name)},
+            added=stood["_accepted"] - sum(known.values()),
+            **known,
+        )
         return table.read()
 
 
-def _tally(checked: DataFrame, standing: DataFrame, spec: TableSpec) -> dict:
-    """The staged, rejected and standing rows, and the overflows per column, in a single job."""
-    limited = [field for field in spec.values if field.overflow_kind]
-    flags = union_all(
-        [
-            checked.selectExpr("true AS _staged", "reasons <> '' AS _rejected"),
-            standing.selectExpr(
-                "true AS _standing", *(f"{field.overflows()} AS {field.name}" for field in limited)
-            ),
-        ]
-    )
-    staged, rejected, kept, *overflows = flags.selectExpr(
-        *(f"count_if({name})" for name in flags.columns)
-    ).first()
-    by_column = {field.name: count for field, count in zip(limited, overflows) if count}
-    return {"staged": staged, "rejected": rejected, "standing": kept, "overflows": by_column}
+def _counts(spec: TableSpec, accepted: str) -> list[Column]:
+    """Aggregates for all rows, the ``accepted`` ones, and the overflows of those per column."""
+    conditions = {"_rows": "true", "_accepted": accepted} | {
+        field.name: f"{accepted} AND {field.overflows()}"
+        for field in spec.values
+        if field.overflow_kind
+    }
+    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]

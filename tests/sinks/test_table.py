@@ -34,6 +34,15 @@ def test_a_load_upserts_quarantines_and_logs(spark, lake):
     assert logged["overflows"] == {"outlet": 1, "amount": 1}
 
 
+def test_loads_in_which_no_row_stands_are_counted(spark, lake):
+    for rows in ([], [(1, None, 1234.5)] * 2):
+        stored = lake.clean("bills").overwrite(staged(spark, *rows))
+        assert rows_of(lake.load(BILLS, stored)) == []
+        logged = lake.log("loads").entries()[-1]
+        counts = {"staged": len(rows), "rejected": len(rows), "added": 0, "overflows": {}}
+        assert {name: logged[name] for name in counts} == counts
+
+
 def test_only_changed_partitions_are_rewritten(spark, lake):
     dataset = lake.table(BILLS).dataset
     lake.load(BILLS, staged(spark, (1, "a", None), (11, "b", 2.0)))
