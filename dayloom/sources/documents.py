@@ -48,7 +48,7 @@ def expand_rows(
 
 
 def read_documents(
-    documents: DataFrame, column: str, read: Callable[[Any], list[tuple]], schema: str
+    documents: DataFrame, column: str, read: Callable[[Any], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Replace ``column`` by the rows that ``read`` finds in it, and a null ``problem``.
 

@@ -8,7 +8,8 @@ turns out to be cut off, so each task streams its documents through expat. Resul
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -16,25 +17,50 @@ from pyspark.sql import DataFrame
 
 from dayloom.sources.documents import Unreadable, read_documents
 
+_CHARS_AT_ONCE = 2**20
 
-def _parse(
-    text: str,
-    start: Callable[[str, dict], object],
+
+def _parser(
+    start: Callable[[str, dict], object] | None = None,
     end: Callable[[str], object] | None = None,
     characters: Callable[[str], object] | None = None,
-) -> None:
+) -> expat.XMLParserType:
     parser = expat.ParserCreate()
     parser.specified_attributes = True
     parser.buffer_text = True
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     parser.CharacterDataHandler = characters
+    return parser
+
+
+def _parse(text: str, parser: expat.XMLParserType) -> None:
     try:
         parser.Parse(text, True)
     except expat.ExpatError as error:
         raise Unreadable(f"malformed XML: {error}") from error
 
 
+def _stream(text: str, parser: expat.XMLParserType, rows: list[tuple]) -> Iterator[tuple]:
+    """What the parser's handlers add to ``rows``, handed on after each stretch of a long text.
+
+    A malformed document must give no rows, so a long one is first checked without any handler.
+    """
+    if len(text) <= _CHARS_AT_ONCE:
+        _parse(text, parser)
+        return iter(rows)
+    _parse(text, _parser())
+
+    def stretches() -> Iterator[tuple]:
+        for start in range(0, len(text), _CHARS_AT_ONCE):
+            end = start + _CHARS_AT_ONCE
+            parser.Parse(text[start:end], end >= len(text))
+            yield from rows
+            rows.clear()
+
+    return stretches()
+
+
 def read_elements(
     documents: DataFrame, column: str, tags: Sequence[str], attributes: Mapping[str, str]
 ) -> DataFrame:
@@ -45,7 +71,7 @@ def read_elements(
     """
     wanted = tuple(attributes.values())
 
-    def read(text: str) -> list[tuple]:
+    def read(text: str) -> Iterator[tuple]:
         rows, seen = [], dict.fromkeys(tags, 0)
 
         def start(tag: str, found: dict) -> None:
@@ -53,8 +79,7 @@ def read_elements(
                 seen[tag] += 1
                 rows.append((tag, seen[tag], len(found), *map(found.get, wanted)))
 
-        _parse(text, start)
-        return rows
+        return _stream(text, _parser(start), rows)
 
     columns = ["tag string, element_no int, attribute_count int"]
     columns += [f"{name} string" for name in attributes]
@@ -72,10 +97,9 @@ def read_elements_with_children(documents: DataFrame, column: str, tag: str) ->
         xml = ElementTree.tostring(child, encoding="unicode") if len(child) else None
         return child.tag, child.text or None, xml
 
-    def read(text: str) -> list[tuple]:
-        # Only the wanted elements are built into a tree, so memory doesn't grow with the rest.
-        tree, depth = ElementTree.TreeBuilder(), 0
-        tree.start("", {})
+    def read(text: str) -> Iterator[tuple]:
+        # Only one wanted element at a time is built into a tree.
+        rows, numbers, tree, depth = [], count(1), ElementTree.TreeBuilder(), 0
 
         def start(name: str, attributes: dict) -> None:
             nonlocal depth
@@ -84,16 +108,17 @@ def read_elements_with_children(documents: DataFrame, column: str, tag: str) ->
                 tree.start(name, attributes)
 
         def end(name: str) -> None:
-            nonlocal depth
-            if depth:
-                depth -= 1
-                tree.end(name)
-
-        _parse(text, start, end, lambda characters: depth and tree.data(characters))
-        return [
-            (number, list(element.attrib.items()), [describe(child) for child in element])
-            for number, element in enumerate(tree.end("").iter(tag), 1)
-        ]
+            nonlocal depth, tree
+            if not depth:
+                return
+            depth -= 1
+            closed = tree.end(name)
+            if not depth:
+                tree = ElementTree.TreeBuilder()
+                for element in closed.iter(tag):
+                    rows.append((next(numbers), element.items(), [*map(describe, element)]))
+
+        return _stream(text, _parser(start, end, lambda data: depth and tree.data(data)), rows)
 
     schema = (
         "element_no int, attributes map<string,string>,"
@@ -118,10 +143,10 @@ def read_paths(documents: DataFrame, column: str) -> DataFrame:
             elements[path] += 1
             attributes[path].update(found)
 
-        _parse(text, start, lambda tag: open_paths.pop())
+        _parse(text, _parser(start, lambda tag: open_paths.pop()))
         return [
-            (path, list(attributes[path]), list(child_tags[path]), count)
-            for path, count in elements.items()
+            (path, list(attributes[path]), list(child_tags[path]), total)
+            for path, total in elements.items()
         ]
 
     schema = "path string, attributes array<string>, child_tags array<string>, elements bigint"
