@@ -93,9 +93,6 @@ def leaves(object_text: Column) -> Column:
 
 def leaf_kind(value: Column) -> Column:
     """``string``, ``boolean``, ``array`` or ``number``."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type.isin("STRING", "BOOLEAN"), F.lower(spark_type))
-        .when(spark_type.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+    kinds = F.expr("map('STR', 'string', 'BOO', 'boolean', 'ARR', 'array')")
+    type_prefix = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(F.try_element_at(kinds, type_prefix), F.lit("number"))

@@ -121,4 +121,6 @@ def video_activity_load(
 ) -> DataFrame:
     """Load the video activity table from feeds and history; overlapping exports double nothing."""
     lake = Lake(spark, lake_dir)
-    return lake.load(ACTIVITY, _stage(lake, clean_sources(Landing(spark, data_dir))))
+    merged = merge_activity(*clean_sources(Landing(spark, data_dir)))
+    # The table keeps no order, so these rows are staged without being sorted.
+    return lake.load(ACTIVITY, lake.clean(ACTIVITY.name).overwrite(merged))

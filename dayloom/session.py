@@ -25,6 +25,8 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key over many tasks even when that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed documents takes seconds to parse, too long to leave other cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams never forget a key, so their state has to live on disk rather than on the heap.
