@@ -90,7 +90,9 @@ def tokenize(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
 
 def _open(parent: _Element, name: str, attributes: str, place: int) -> _Element:
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    zone, container = parent.zone and _zone(parent.zone, name, values), parent.container
+    # A wrapper is often named after a part beside the content, as in "content-sidebar-wrap".
+    outer = parent.zone or (UNMARKED if _is_main(name, values) else CHROME)
+    zone, container = outer and _zone(outer, name, values), parent.container
     if name in _CONTAINERS or name == "td" and zone != ARTICLE:
         # Siblings of one class are parts of one container, such as an article cut by adverts.
         container = crc32(f"{name} {values.get('class') or place}".encode(), container) >> 1
@@ -114,4 +116,8 @@ def _zone(outer: int, name: str, values: dict[str, str]) -> int:
         return CHROME
     if name == "article":
         return ARTICLE
-    return MAIN if "main" in (name, values.get("role")) else outer
+    return MAIN if _is_main(name, values) else outer
+
+
+def _is_main(name: str, values: dict[str, str]) -> bool:
+    return "main" in (name, values.get("role"))

@@ -74,6 +74,8 @@ def test_markup_is_read_leniently_and_believed(spark):
         "<div class='has-sidebar'>a <span class=ad>b</span> c<form>d</form><p hidden>e": "a c",
         "<ul><li><a href=/>Home</a><li><a>News</a></ul><p>See <a>this</a> too<div": "See this too",
         "<form><nav>menu</nav><div>the whole page</div></form>": "the whole page",
+        "<div class=content-sidebar-wrap><main><p>a<aside>b</aside></main>c</div>": "a",
+        "<div class=menu-closed>a<div role=main><article>b</article>c</div></div>": "b",
         "<nav>only a menu</nav>": "",
     }
     rows = [(n, f"http://{n}.example", page) for n, page in enumerate(cases)]
