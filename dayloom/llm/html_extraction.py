@@ -5,15 +5,17 @@ each long run of tokens occurs. Blocks of text that such repeats cover are boile
 unique runs stay. Repeats alone cannot tell a copied article from a template, or a reader's comment
 from a paragraph, so markup that names the parts of a page is believed as well.
 
-A large host is split into parts, and still judged as a whole. A run that is on some share of the
-host's pages is on that share of at least one part (Savasere, Omiecinski and Navathe, 1995), so the
-parts' suffix arrays name all such runs, and every part then counts them.
+A large host is split into parts, and still judged as a whole: a run that several parts hold has its
+pages added up, and the sum goes back to those parts only. To spare the shuffle of all other runs,
+the parts first compare seeds. A run's seed is the least hash of the shorter runs in it (Schleimer,
+Wilkerson and Aiken, 2003), so equal runs always have the same seed, and neighbours mostly do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,15 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from dayloom.llm.buffers import offsets_of, owners, ranges, run_starts, window_fits, window_hashes
+from dayloom.llm.buffers import (
+    doubling_steps,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    window_fits,
+    window_hashes,
+)
 from dayloom.llm.expressions import or_empty
 from dayloom.llm.html_tokens import ARTICLE, CHROME, tokenize
 from dayloom.llm.suffixes import doubling_sort
@@ -32,8 +42,9 @@ from dayloom.session import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PAGE = ("page_id", "url")
-_RUN_OF_HOST = "site string, site_parts long, run long, support long"
-_PACKS = 16
+_SEED_PACK = "site string, site_part long, bucket long, keys array<int>"
+_RUN_PACK = "site string, site_part long, bucket long, keys array<long>, pages array<long>"
+_SEED_TOKENS = 5
 _UNIQUE, _REPEATED, _TEMPLATE = range(3)
 
 
@@ -41,19 +52,19 @@ _UNIQUE, _REPEATED, _TEMPLATE = range(3)
 class RepeatRules:
     """When a run of ``min_tokens`` tags and words counts as boilerplate on its host.
 
-    It is repeated if it is on ``repeat_pages`` pages and on ``repeat_share`` of them all, and then
-    goes unless it lies in the page's core, the container with the most text. To go from there too
-    it has to be part of the template, which the other two thresholds decide in the same way.
+    It is repeated if it is on ``repeat_pages`` pages, however large the host, and then goes unless
+    it lies in the page's core, the container with the most text. Where the core itself is on
+    several pages, that many count as one. To go from the core too, a run has to be part of the
+    template: on ``template_pages`` pages and on ``template_share`` of them all.
     """
 
     min_tokens: int = 8
     repeat_pages: int = 2
-    repeat_share: float = 0.02
     template_pages: int = 5
     template_share: float = 0.7
 
     def level(self, support: np.ndarray, host_pages: int) -> np.ndarray:
-        repeated = support >= max(self.repeat_pages, self.repeat_share * host_pages)
+        repeated = support >= self.repeat_pages
         template = support >= max(self.template_pages, self.template_share * host_pages)
         return repeated.astype(np.int8) + (repeated & template)
 
@@ -71,30 +82,31 @@ def extract_main_text(
     parts = _token_streams(pages, pages_per_part).repartition("host", "part")
     grouped = parts.groupBy("host", "part")
 
-    def nominate(part: pa.Table) -> pa.Table:
-        runs = np.zeros(0, np.int64)
+    def sow(part: pa.Table) -> pa.Table:
+        seeds = np.zeros(0, np.int64)
         if part["parts"][0].as_py() > 1:
-            streams = _Streams(part, rules.min_tokens)
-            runs = np.unique(streams.hashes()[streams.support() >= rules.repeat_share * len(part)])
-        return _of_host(part, runs, np.zeros_like(runs))
+            seeds = _Streams(part, rules.min_tokens).distinct_seeds()
+        return _packed(part, seeds, keys=seeds.astype(np.int32))
 
-    def count(part: pa.Table, nominees: pa.Table) -> pa.Table:
-        runs, support = _unpacked(nominees if part else nominees[:0])
-        if len(runs):
-            streams = _Streams(part, rules.min_tokens)
-            support = streams.pages_with(*streams.find(runs), len(runs))
-        return _of_host(part, runs, support)
+    def count(part: pa.Table, shared: pa.Table) -> pa.Table:
+        runs = support = np.zeros(0, np.int64)
+        if part and shared:
+            runs, support = _Streams(part, rules.min_tokens).runs_of(_unpacked(shared, "keys"))
+        return _packed(part, runs, keys=runs, pages=support)
 
     def extract(part: pa.Table, counted: pa.Table) -> pa.Table:
         texts = pa.array([], pa.string())
         if part:
             streams, host_pages = _Streams(part, rules.min_tokens), part["host_pages"][0].as_py()
-            support = streams.look_up(*_unpacked(counted)) if host_pages else streams.support()
-            texts = streams.main_texts(rules.level(support, host_pages or len(part)))
+            support = streams.support()
+            if counted:
+                positions, which = streams.find(_unpacked(counted, "keys"))
+                support[positions] = _unpacked(counted, "pages")[which]
+            texts = streams.main_texts(support, rules, host_pages or len(part))
         return part.select(_PAGE).append_column("text", texts)
 
-    nominees = _to_all_parts(grouped.applyInArrow(nominate, _RUN_OF_HOST))
-    counted = _to_all_parts(grouped.cogroup(nominees).applyInArrow(count, _RUN_OF_HOST))
+    shared = _in_several_parts(grouped.applyInArrow(sow, _SEED_PACK))
+    counted = _in_several_parts(grouped.cogroup(shared).applyInArrow(count, _RUN_PACK))
     result = parts.select(*_PAGE, F.lit(None).cast("string").alias("text")).schema
     return grouped.cogroup(counted).applyInArrow(extract, result)
 
@@ -129,27 +141,39 @@ def _token_streams(pages: DataFrame, pages_per_part: int) -> DataFrame:
     return dealt.mapInArrow(parse, dealt.drop("html").withColumns(added).schema)
 
 
-def _of_host(part: pa.Table, runs: np.ndarray, support: np.ndarray) -> pa.Table:
-    first = np.zeros(len(runs), np.int64)
-    site = {"site": part["host"].take(first), "site_parts": part["parts"].take(first)}
-    return pa.table({**site, "run": runs, "support": support})
+def _packed(part: pa.Table, hashes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """The columns as lists, dealt by ``hashes`` to as many buckets as the host has parts."""
+    buckets = (hashes >> 32) % (part["parts"][0].as_py() if part else 1)
+    order = buckets.argsort()
+    starts = run_starts(buckets[order])
+    offsets, first = np.append(starts, len(order)), np.zeros_like(starts)
+    site = {"site": part["host"].take(first), "site_part": part["part"].take(first)}
+    lists = {name: pa.ListArray.from_arrays(offsets, columns[name][order]) for name in columns}
+    return pa.table({**site, "bucket": buckets[order[starts]], **lists})
 
 
-def _to_all_parts(runs: DataFrame) -> GroupedData:
-    """Each host's runs with their summed support, in a few packs for each part of the host."""
-    site = ("site", "site_parts")
-    return (
-        runs.groupBy(*site, "run")
-        .agg(F.sum("support").alias("support"))
-        .groupBy(*site, F.pmod("run", F.lit(_PACKS)))
-        .agg(F.collect_list(F.struct("run", "support")).alias("pack"))
-        .selectExpr("site", "explode(sequence(0, site_parts - 1)) AS site_part", "pack")
-        .groupBy("site", "site_part")
-    )
+def _in_several_parts(packs: DataFrame) -> GroupedData:
+    """Each part's ``keys`` that another part of its host has too, with any ``pages`` added up."""
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        columns = {"keys": _unpacked(bucket, "keys")}
+        which = pc.dictionary_encode(columns["keys"]).indices.to_numpy()
+        if "pages" in bucket.column_names:
+            totals = np.bincount(which, _unpacked(bucket, "pages"))
+            columns["pages"] = totals.astype(np.int64)[which]
+        shared = np.bincount(which)[which] > 1
+        offsets = offsets_of(shared)[offsets_of(pc.list_value_length(bucket["keys"]).to_numpy())]
+        kept = bucket.drop_columns(list(columns))
+        for name, values in columns.items():
+            kept = kept.append_column(name, pa.ListArray.from_arrays(offsets, values[shared]))
+        return kept.filter(np.diff(offsets) > 0)
+
+    compared = packs.groupBy("site", "bucket").applyInArrow(compare, packs.schema)
+    return compared.groupBy("site", "site_part")
 
 
-def _unpacked(packs: pa.Table) -> list[np.ndarray]:
-    return [column.to_numpy() for column in pc.list_flatten(packs["pack"]).flatten()]
+def _unpacked(packs: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(packs[name]).to_numpy()
 
 
 class _Streams:
@@ -180,12 +204,32 @@ class _Streams:
         pairs = np.sort(runs * len(self._offsets) + self._page_of[positions])
         return np.bincount(pairs[run_starts(pairs)] // len(self._offsets), minlength=size)
 
-    def hashes(self) -> np.ndarray:
-        """For each position, a hash of the run that starts there, the same in every part."""
+    @cached_property
+    def _token_hashes(self) -> np.ndarray:
         words = self._tokens.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        tokens = np.pad(hashed[self._tokens.indices.to_numpy()], (0, self._width - 1))
-        return window_hashes(tokens, self._width).view(np.int64)
+        return np.pad(hashed[self._tokens.indices.to_numpy()], (0, self._width - 1))
+
+    def hashes(self) -> np.ndarray:
+        """For each position, a hash of the run that starts there, the same in every part."""
+        return window_hashes(self._token_hashes, self._width).view(np.int64)
+
+    def seeds(self) -> np.ndarray:
+        """For each position, the seed of the run that starts there."""
+        width = min(_SEED_TOKENS, self._width)
+        shorter = window_hashes(self._token_hashes, width).view(np.int64)
+        return _over_windows(np.minimum, shorter, self._width - width + 1)
+
+    def distinct_seeds(self) -> np.ndarray:
+        seeds = np.sort(self.seeds()[self._fits])
+        return seeds[run_starts(seeds)]
+
+    def runs_of(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the runs whose seeds end in these 32 bits, and their numbers of pages."""
+        listed = pc.is_in(self.seeds().astype(np.int32), pa.array(seeds))
+        positions = np.flatnonzero(listed.to_numpy(zero_copy_only=False) & self._fits)
+        runs, which = np.unique(self.hashes()[positions], return_inverse=True)
+        return runs, self.pages_with(positions, which, len(runs))
 
     def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions at which the runs with these hashes start, and which of them does."""
@@ -193,41 +237,48 @@ class _Streams:
         positions = np.flatnonzero((which >= 0) & self._fits)
         return positions, which[positions].astype(np.int64)
 
-    def look_up(self, runs: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """As :meth:`support`, from what all parts counted. Runs too rare to matter have none."""
-        positions, which = self.find(runs)
-        support = np.zeros(len(self._tokens), np.int64)
-        support[positions] = totals[which]
-        return support
-
-    def main_texts(self, run_levels: np.ndarray) -> pa.Array:
-        """Each page's text, given how widely the run at each position is repeated."""
+    def main_texts(self, run_support: np.ndarray, rules: RepeatRules, host_pages: int) -> pa.Array:
+        """Each page's text, given on how many of the host's pages the run at each position is."""
         layouts = [np.frombuffer(page, "<i4").reshape(-1, 5) for page in self._layouts.to_pylist()]
         page = owners(offsets_of([len(layout) for layout in layouts]))
         first, words, link_words, zone, container = np.concatenate(layouts).T
         first = first + self._offsets[page]
 
         # A block is as widely repeated as the runs that cover most of its words.
-        level = np.zeros(len(page), np.int8)
-        for least in (_REPEATED, _TEMPLATE):
-            begun = offsets_of(np.pad(run_levels >= least, (self._width - 1, 0)))
-            covered = offsets_of(begun[self._width :] > begun[: -self._width])
-            level += 2 * (covered[first + words] - covered[first]) > words
+        widest = _over_windows(np.maximum, np.pad(run_support, (self._width - 1, 0)), self._width)
+        support = _reached_by_most(widest[ranges(first, words)], words)
+        level = rules.level(support, host_pages)
 
         _, container = np.unique(page << 32 | container, return_inverse=True)
-        kept = _main_blocks(page, container, zone, level, words, link_words)
+        kept = _main_blocks(page, container, zone, level, support, words, link_words, rules)
         sizes = np.bincount(page[kept], words[kept], len(layouts))
         tokens = self._tokens.take(ranges(first[kept], words[kept])).cast(pa.string())
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), tokens), " ")
 
 
+def _over_windows(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or the greatest of every ``width`` consecutive values."""
+    for step in doubling_steps(width):
+        values = pick(values[:-step], values[step:])
+    return values
+
+
+def _reached_by_most(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The highest count that more than half of each consecutive group reach; 0 for an empty one."""
+    offsets, base = offsets_of(sizes), counts.max(initial=0) + 1
+    ordered = np.append(np.sort(owners(offsets) * base + counts), 0)
+    return ordered[np.where(sizes, offsets[:-1] + (sizes - 1) // 2, -1)] % base
+
+
 def _main_blocks(
     page: np.ndarray,
     container: np.ndarray,
     zone: np.ndarray,
     level: np.ndarray,
+    support: np.ndarray,
     words: np.ndarray,
     link_words: np.ndarray,
+    rules: RepeatRules,
 ) -> np.ndarray:
     """Which blocks are main text; see :class:`RepeatRules`."""
 
@@ -245,10 +296,13 @@ def _main_blocks(
     weight = np.bincount(container, prose * np.choose(level, [1.0, 0.5, 0.1]))[container]
     core = eligible & (weight == most_on_page(weight))
 
-    # The core of a copied article is itself repeated, so being repeated says nothing on its page.
-    copied = 2 * sum_on_page(prose * (core & (level > _UNIQUE))) > sum_on_page(prose * core)
-    tolerated = np.where(core | copied, _REPEATED, _UNIQUE)
+    tolerated = np.where(core, _REPEATED, _UNIQUE)
     tolerated[core & (sum_on_page(core & (level < _TEMPLATE)) == 0)] = _TEMPLATE
+
+    # The title of a copied article is repeated with its core; boilerplate is on other pages too.
+    own = prose * (core & (level <= tolerated))
+    copies = _reached_by_most(np.repeat(support, own), np.bincount(page, own).astype(np.int64))
+    tolerated[~core & (support < rules.repeat_pages * copies[page])] = _REPEATED
     kept = eligible & (level <= tolerated)
 
     # Without markup to say where an article ends, it ends where the template resumes after it.

@@ -15,11 +15,11 @@ def texts_of(spark, rows, **options):
     return rows_of(extract_main_text(with_clashing(pages), **options), "page_id", "text")
 
 
-def unmarked_page(number, paragraphs):
+def unmarked_page(number, paragraphs, notices=6):
     """A made-up page whose markup doesn't say what its parts are."""
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
     return (
-        f"<div>{prose(1001, 12)}</div><div>{prose(2000 + number % 6, 15)}</div>"
+        f"<div>{prose(1001, 12)}</div><div>{prose(2000 + number % notices, 15)}</div>"
         f"<div>{body}<p>{prose(1002, 14)}</div><div>{prose(1003, 20)} visitor {number}</div>"
     )
 
@@ -45,6 +45,38 @@ def test_repeats_alone_find_the_template_however_the_host_is_split(spark, pages_
     assert found == [*enumerate(map(" ".join, articles)), (99, prose(1001, 12))]
 
 
+@pytest.mark.parametrize(
+    ("pages", "notices", "pages_per_part"), [(6000, 60, 500), (300, 150, 20), (300, 150, 500)]
+)
+def test_rotating_notices_go_however_large_the_host(spark, pages, notices, pages_per_part):
+    articles = [prose(10_000 + n, 70) for n in range(pages)]
+    rows = [
+        (n, f"https://a.example/{n}", unmarked_page(n, [article], notices))
+        for n, article in enumerate(articles)
+    ]
+    with settings(spark, LIKE_A_CLUSTER):
+        found = texts_of(spark, rows, pages_per_part=pages_per_part)
+    wrong = sum(row != expected for row, expected in zip(found, enumerate(articles), strict=True))
+    assert wrong == 0
+
+
+@pytest.mark.parametrize("pages_per_part", [500, 20])
+def test_a_copied_article_keeps_its_title_and_loses_a_rotating_notice(spark, pages_per_part):
+    articles = [(prose(n // 2, 9), prose(10_000 + n // 2, 70)) for n in range(300)]
+    rows = [
+        (n, f"https://a.example/{n}", f"<h1>{title}</h1>{unmarked_page(n, [body], 60)}")
+        for n, (title, body) in enumerate(articles)
+    ]
+    found = texts_of(spark, rows, pages_per_part=pages_per_part)
+    assert found == list(enumerate(map(" ".join, articles)))
+
+
+def test_a_split_host_may_have_parts_without_any_run(spark):
+    texts = ["", "a", "b c", prose(1, 30), prose(1, 30)]
+    rows = [(n, "https://a.example", text or None) for n, text in enumerate(texts)]
+    assert texts_of(spark, rows, pages_per_part=1) == list(enumerate(texts))
+
+
 def test_copies_of_an_article_keep_it_and_lose_the_template(spark):
     articles = [[prose(max(n, 7), 90)] for n in range(24)]
     rows = [(n, f"https://a.example/{n}", unmarked_page(0, a)) for n, a in enumerate(articles)]
