@@ -1,8 +1,8 @@
 """Suggesting a transaction's broad category from its outlet, description and amount.
 
 People name categories freely, so the model is naive Bayes kept as tables of counts, which hold any
-number of categories and clues. Each clue of a transaction puts forward the category that it was
-seen with most, and those candidates are scored on all the clues.
+number of categories and clues. Every category is scored for every transaction: the clues that it was
+seen with come from a join, and the term of all the others follows from its totals.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class Counts(NamedTuple):
 def _clues() -> Column:
     """The outlet as a whole, the words of outlet and description, and the amount's magnitude.
 
-    One clue is common to all transactions, so that each has at least one candidate.
+    One clue is common to all transactions, so that every category is a candidate for each.
     """
 
     def words(name: str) -> Column:
@@ -63,16 +63,15 @@ def _fit_and_save(known: DataFrame, lake: Lake) -> Counts:
 def _predict(model: Counts, cases: DataFrame) -> DataFrame:
     """The ``predicted_category`` of each distinct set of ``clues``."""
     clues = cases.select("clues").distinct().withColumn("clue", F.explode("clues"))
-    favourites = last_per_key(model.pairs, ["clue"], ["count", "category"])
-    candidates = lookup(clues, favourites, ["clue"], "inner").select("clues", "category").distinct()
-    weighed = lookup(candidates, model.categories, ["category"], "inner")
-    weighed = weighed.withColumn("clue", F.explode("clues"))
-    evidence = lookup(weighed, model.pairs, ["clue", "category"])
+    gain = F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("gain")
+    seen = lookup(clues, model.pairs, ["clue"], "inner").groupBy("clues", "category").agg(gain)
     known_clues = model.pairs.select("clue").distinct().count()
-    seen = F.coalesce("count", F.lit(0)) + _SMOOTHING
-    likelihood = seen / (F.col("all_clues") + _SMOOTHING * known_clues)
-    score = F.log(F.max("rows")) + F.sum(F.log(likelihood))
-    scored = evidence.groupBy("clues", "category").agg(F.round(score, 9).alias("score"))
+    # All clues are first taken as unseen; the gain is what the seen ones add to that.
+    unseen = F.log(_SMOOTHING / (F.col("all_clues") + _SMOOTHING * known_clues))
+    score = F.round(F.log("rows") + F.size("clues") * unseen + F.col("gain"), 9)
+    scored = lookup(seen, model.categories, ["category"], "inner").select(
+        "clues", "category", score.alias("score")
+    )
     best = last_per_key(scored, ["clues"], ["score", "category"])
     return best.selectExpr("clues", "category AS predicted_category")
 

@@ -151,6 +151,18 @@ def test_any_number_of_categories_can_be_suggested(spark, landing):
     assert [truth == guess for *_, truth, guess in suggested] == [True] * 400
 
 
+def test_a_category_that_is_second_on_every_clue_can_be_the_likeliest(spark, landing):
+    cake = ("Treats", "Bakery", "cake")
+    known = [("Food", "Bakery", "loaf")] * 6 + [("Gifts", "Market", "cake")] * 6 + [cake] * 4
+    lines = [
+        spend_line(n, category_a=category, outlet=outlet, description=description)
+        for n, (category, outlet, description) in enumerate(known + [cake] * 4)
+    ]
+    land(landing, "spend_rows", numbered("row_id", lines))
+    suggested = categories.spend_category_model(spark, str(landing))
+    assert rows_of(suggested, "predicted_category") == [("Treats",)] * 4
+
+
 def test_calories_have_no_ceiling_and_glitches_do_no_harm(spark, landing):
     bodies = [workout_body(moving_time=6000 * n, calories=1000 * n) for n in range(1, 101)]
     bodies[3] = workout_body(moving_time=1e40, calories=1e300)
