@@ -25,8 +25,9 @@ from dayloom.session import build_session, materialize_step
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop texts in none of them.
 
-    Null and empty texts go, like all that have no letter or no clear language. A null in any other
-    column does no harm, and repeated rows stay or go together.
+    Null and empty texts go, like all that have no letter, have no clear language, or fit even the
+    likeliest one badly. A null in any other column does no harm, and repeated rows stay or go
+    together.
     """
     configure_for_texts(spark)
     return keep_identified(docs, train_language_model(docs))

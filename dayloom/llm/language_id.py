@@ -27,11 +27,15 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities: one prior per language, and one weight per language and hash bucket."""
+    """Log-probabilities: one prior per language, and one weight per language and hash bucket.
+
+    ``usual`` is the mean weight to expect of the n-grams of a new text in each language.
+    """
 
     languages: tuple[str, ...]
     priors: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
     longest_gram: int
     hash_bits: int
 
@@ -68,8 +72,16 @@ def train_language_model(
     counts = np.full((len(languages), 2**hash_bits), smoothing)
     counts.flat[summed["cell"].to_numpy()] += summed["n"].to_numpy()
     rows = np.array(list(rows_of.values()), float)
+    priors = np.log(rows / rows.sum())
     weights = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(languages, np.log(rows / rows.sum()), weights, longest_gram, hash_bits)
+    usual = np.array([_usual_weight(smoothed, smoothing) for smoothed in counts])
+    return LanguageModel(languages, priors, weights, usual, longest_gram, hash_bits)
+
+
+def _usual_weight(smoothed: np.ndarray, smoothing: float) -> float:
+    """The mean weight of a language's own n-grams, each left out of the counts in its turn."""
+    seen = smoothed[smoothed > smoothing]
+    return np.average(np.log((seen - 1) / (smoothed.sum() - 1)), weights=seen - smoothing)
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
@@ -78,46 +90,61 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: str = "t
     A text that is null or has no letter is :data:`UNDETERMINED` with score 0, and so is every text
     if the model knows no language. Ties go to the language that sorts first.
     """
+    return _guess(spark, model, text, lang="string", score="double")
+
+
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, min_fit: float = 0.6
+) -> DataFrame:
+    """The rows, unchanged, whose language the model is sure enough of, and that read like it.
+
+    The posterior only ranks the known languages, so a text must also reach ``min_fit``. Its fit is
+    the mean weight of its n-grams, on a scale from a blind guess (0) to the language's usual (1).
+    Rows without a letter always go. A model that knows no language has no other objection.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = _guess(docs.sparkSession, model, "text", score="double", fit="double")
+    judged = docs.select(F.struct("*").alias("doc"), guess.alias("guess"))
+    score, fit = F.col("guess.score"), F.col("guess.fit")
+    return judged.where((score > 0) & (score >= min_score) & (fit >= min_fit)).select("doc.*")
+
+
+def _guess(spark: SparkSession, model: LanguageModel, text: str, **fields: str) -> Column:
+    """A struct of some columns of :func:`_predict`, given with their types."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         grams = _Grams(shared.value.longest_gram, shared.value.hash_bits)
         for texts in batches:
             parts = blocks([pa.record_batch({"text": texts})], "text", _BLOCK_BYTES)
-            yield pa.concat_arrays([_predict(shared.value, grams, part["text"]) for part in parts])
+            found = (_predict(shared.value, grams, part["text"]) for part in parts)
+            yield pa.concat_arrays([part.select(list(fields)).to_struct_array() for part in found])
 
     # Otherwise a filter on the result would be pushed down and score every text again.
     return predict.asNondeterministic()(or_empty(text))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, whose language the model is sure enough of.
-
-    Rows without a letter always go. A model that knows no language has no other objection.
-    """
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    guess = predicted_language(docs.sparkSession, model).alias("guess")
-    judged = docs.select(F.struct("*").alias("doc"), guess)
-    score = F.col("guess.score")
-    return judged.where((score > 0) & (score >= min_score)).select("doc.*")
-
-
-def _predict(model: LanguageModel, grams: _Grams, texts: pa.Array) -> pa.StructArray:
-    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+def _predict(model: LanguageModel, grams: _Grams, texts: pa.Array) -> pa.RecordBatch:
+    best = np.full(len(texts), len(model.languages))
+    score, fit, sizes = np.zeros((3, len(texts)))
     if model.languages:
         scores = np.tile(model.priors, (len(texts), 1))
         for rows, buckets in grams.of(texts):
             starts = run_starts(rows)
+            sizes[rows[starts]] += np.diff(starts, append=len(rows))
             for lang, weights in enumerate(model.weights):
                 sums = np.add.reduceat(weights.take(buckets), starts, dtype=float)
                 scores[rows[starts], lang] += sums
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))[known]
         best[known], score[known] = odds.argmax(axis=1), 1 / odds.sum(axis=1)
+        mean = (scores[known].max(axis=1) - model.priors[best[known]]) / sizes[known]
+        blind = -model.hash_bits * np.log(2)
+        fit[known] = (mean - blind) / np.maximum(model.usual[best[known]] - blind, 1e-9)
     names = pa.array([*model.languages, UNDETERMINED]).take(best)
-    return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
+    return pa.record_batch({"lang": names, "score": score, "fit": fit})
 
 
 class _Grams:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from dayloom.llm import reports
-from dayloom.llm.language_id import predicted_language, train_language_model
+from dayloom.llm.language_id import keep_identified, predicted_language, train_language_model
 from tests.llm.corpus import documents, prose, table
 from tests.support import rows_of, sample_dir, sample_rows
 
@@ -54,6 +54,16 @@ def test_odd_rows_ties_and_the_end_of_a_very_long_text(spark):
     ]
 
 
+def test_gibberish_and_unlearned_languages_go_and_new_texts_of_a_learned_one_stay(spark):
+    # The languages and the gibberish are made up for the test.
+    labelled = [("x", prose(1, 3000, "aeinrst")), ("y", prose(2, 3000, "aouklmn"))]
+    model = train_language_model(table(spark, labelled, lang=pa.string(), text=pa.string()))
+    learned = [prose(3, 40, "aeinrst"), prose(4, 2, "aouklmn"), prose(5, 40, "aeinrst") + " Zyx"]
+    others = [prose(6, 40), prose(7, 40, "aeibdgz"), prose(8, 5000)]
+    kept = keep_identified(documents(spark, enumerate(learned + others)), model)
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_empty_tables_teach_nothing_and_give_nothing(spark):
     assert guesses(spark, [], [(1, "words")]) == [(1, "und", 0)]
     assert guesses(spark, [("x", "words")], []) == []
