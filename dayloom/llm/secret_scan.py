@@ -20,13 +20,18 @@ from dayloom.llm.expressions import or_empty
 from dayloom.operators.keyed import lookup
 from dayloom.session import materialize
 
-# A value given to a name that suggests a secret, or any long run of the characters that keys use.
+# A value given to a name that suggests a secret, the password in a URL, or any long run of the
+# characters that keys use. What leads up to a value has no bound on its length, so no lookbehind can
+# hold it: it is matched too, as a group, and is no part of the candidate.
 _ASSIGNED = (
-    r"""(?<=[=:"' ])(?=[^\s"'=:]{6})"""
-    r"""(?<=(?i:key|passw(?:or)?d|pwd|secret|token)["']? ?[=:] ?["']?)[^\s"',;]{6,}+"""
+    r"""(?<=[a-zA-Z])(?=["']?\h*+[=:])(?<=(?i:key|passw(?:or)?d|pwd|secret|token))"""
+    r"""(["']?\h*+(?>:=|=>|[=:])\h*+["']?)(?![=:])[^\s"',;]{6,}+"""
 )
+# A long run in a user's name is a candidate of its own, and the name goes on where that ends.
+_USER = r"""(?:(?![\w+/-]{16})[^\s/:"'])*+:"""
+_IN_URL = rf"""((?<=://){_USER}|\G(?<=\S){_USER}(?=[^\s/:@]++@))[^\s/"']+(?=@)"""
 _OPAQUE = r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{8,}+)*+(?:={1,2}(?![\w\"']))?"
-CANDIDATE = f"{_ASSIGNED}|{_OPAQUE}"
+CANDIDATE = f"{_ASSIGNED}|{_IN_URL}|{_OPAQUE}"
 
 # Kinds of characters, and prefixes by which public services mark their keys.
 _KINDS = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "other": "[^a-zA-Z0-9]"}
@@ -53,8 +58,9 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     """Every match of :data:`CANDIDATE`, ready to be labelled or judged.
 
     A finding has ``doc_id``, ``path``, ``start`` in characters from 0, ``candidate``, and the text
-    just ``before`` and ``after`` it. Null and empty texts have none, a null path counts as empty,
-    and each repeated row gives its findings again.
+    just ``before`` and ``after`` it. Blanks that align a value are one space in ``before``, so that
+    its name stays in view. Null and empty texts have no findings, a null path counts as empty, and
+    each repeated row gives its findings again.
     """
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
     with_matches = docs.select(
@@ -66,21 +72,28 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
         matches.alias("matches"),
     ).where("size(matches) > 0")
 
-    def described(candidate: Column, nth: Column) -> Column:
-        gap = F.get("gaps", nth)
-        earlier = (F.get("gaps", nth - 1), F.get("matches", nth - 1), gap)
+    leads = F.zip_with(
+        *(F.regexp_extract_all("text", F.lit(CANDIDATE), group) for group in (1, 2)),
+        lambda assignment, user: F.concat(assignment, user),
+    )
+
+    def described(match: Column, nth: Column) -> Column:
+        gap, lead = F.get("gaps", nth), F.get("leads", nth)
+        unaligned = F.regexp_replace(lead, r"\h+", " ")
+        earlier = (F.get("gaps", nth - 1), F.get("matches", nth - 1), gap, unaligned)
+        later = (F.get("gaps", nth + 1), F.get("leads", nth + 1))
         return F.struct(
             nth.alias("nth"),
-            candidate.alias("candidate"),
-            (F.length(gap) + F.length(candidate)).alias("advance"),
+            F.substr(match, F.length(lead) + 1).alias("candidate"),
+            (F.length(gap) + F.length(match)).alias("advance"),
             F.right(F.concat_ws("", *earlier), F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(F.get("gaps", nth + 1), F.lit(_CONTEXT_CHARS)).alias("after"),
+            F.left(F.concat_ws("", *later), F.lit(_CONTEXT_CHARS)).alias("after"),
         )
 
     # Row numbers may change when a lost task is run again, so they must not steer the shuffle.
     end = F.sum("advance").over(Window.partitionBy("route", "serial").orderBy("nth"))
     return (
-        with_matches.withColumn("gaps", F.split("text", CANDIDATE))
+        with_matches.withColumns({"gaps": F.split("text", CANDIDATE), "leads": leads})
         .select("route", "serial", "doc_id", "path", F.inline(F.transform("matches", described)))
         .repartition("route")
         .select("doc_id", (end - F.length("candidate")).alias("start"), *_FINDING)
@@ -177,7 +190,7 @@ def _measures() -> dict[str, Column]:
         "hex_digits": rate("[0-9a-fA-F]"),
         "coverage": F.coalesce("covered", F.lit(0)) / length,
         "key_prefix": F.col("candidate").rlike(_KEY_PREFIX),
-        "assigned": before.rlike(r"""[=:]\s*["']?$"""),
+        "assigned": before.rlike(r"""(?:[=:]|=>)\s*["']?$"""),
         "secret_word": before.rlike(rf"(?:{_SECRET_WORDS})\w*\W+$"),
         "harmless_word": before.rlike(rf"(?:{_HARMLESS_WORDS})\w*\W+(?:\w+\W+)?$"),
         "sample_path": F.lower("path").rlike(_SAMPLE_PATHS),

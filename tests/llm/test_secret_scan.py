@@ -67,6 +67,34 @@ def test_candidates_are_placed_by_character_and_keep_their_name_in_view(spark):
     ]
 
 
+def test_short_passwords_are_found_after_any_assignment_and_in_urls(spark):
+    # The password is made up for the test.
+    forms = [
+        "password    = {}",
+        "password:\t{}",
+        'secret := "{}"',
+        "'pwd' => '{}',",
+        "pwd=>{}",
+        "token" + " " * 5000 + "=" + " " * 5000 + "{}",
+        "see postgres://app:{}@db.example:5432/main",
+        "redis://:{}@cache",
+        "smtp://ann@mail.example:{}@relay",
+    ]
+    harmless = ["https://a.example:8080/b@c", "mailto:ann@a.example", "password\n= Zq7!xw2"]
+    texts = [form.format("Zq7!xw2") for form in forms] + harmless
+    found = find_candidates(with_path(spark, enumerate(texts)))
+    rows = rows_of(found, "doc_id", "start", "candidate", "before")
+    assert [row[:3] for row in rows] == [(n, f.index("{"), "Zq7!xw2") for n, f in enumerate(forms)]
+    assert [row[3] for row in rows[5:7]] == ["token = ", "see postgres://app:"]
+
+
+def test_a_key_as_the_user_of_a_url_is_found_beside_its_password(spark):
+    # The key and the password are made up for the test.
+    text = "https://ci.0f1e2d3c4b5a69788796.bot:p@ss@a.example"
+    found = find_candidates(with_path(spark, [(1, text)]))
+    assert rows_of(found, "start", "candidate") == [(11, "0f1e2d3c4b5a69788796"), (36, "p@ss")]
+
+
 def test_odd_rows_and_very_long_texts_and_candidates(spark, model):
     secret, long = 'token = "0f1e2d3c4b5a69788796a5b4c3d2e1f001234567"', prose(2, 200_000) + " "
     rows = [(None, secret), (1, None), (2, ""), *[(3, secret)] * 2, (4, long + secret)]
