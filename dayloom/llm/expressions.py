@@ -8,6 +8,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ASCII white space, and the words between it.
+SPACE = r"[\x20\x09-\x0D]"
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def or_empty(name: str) -> Column:
     return F.coalesce(name, F.lit(""))

@@ -6,11 +6,18 @@ url, html) and ``benchmark`` (item_id, text). The SQL constants state some resul
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from dayloom.llm.conversation_repair import FAULTS, plan_repairs, surviving
 from dayloom.llm.corpus import read_table
 from dayloom.llm.decontamination import benchmark_overlaps
 from dayloom.llm.exact_dedup import exact_duplicates
@@ -18,7 +25,15 @@ from dayloom.llm.expressions import lower_ascii, or_empty
 from dayloom.llm.html_extraction import extract_main_text
 from dayloom.llm.language_id import predicted_language, train_language_model
 from dayloom.llm.line_dedup import dedup_lines
+from dayloom.llm.periodic_runs import RUN_FIELDS, collapse_runs
 from dayloom.llm.pieces import PieceModel, encode
+from dayloom.llm.quality_rules import (
+    BASE_RULES,
+    first_rejection,
+    plan_cascade,
+    standard_rules,
+    text_measures,
+)
 from dayloom.llm.sharding import assign_shards, text_size
 from dayloom.llm.simhash import near_duplicates
 from dayloom.llm.substring_dedup import remove_repeats
@@ -76,6 +91,33 @@ FROM (
 )
 """
 
+QUALITY_MEASURES_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^ \t-\r]')] AS lines
+    FROM documents
+),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs),
+phrases AS (
+    SELECT doc_id, start,
+        word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS said
+    FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY start)
+),
+repeated AS (
+    SELECT doc_id, count(DISTINCT start + step) AS covered
+    FROM range(3) AS steps(step), (
+        FROM phrases WHERE said IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, said) > 1
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+    n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+FROM docs LEFT JOIN repeated USING (doc_id)
+"""
+
 
 def default_piece_model() -> PieceModel:
     """The SentencePiece model in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -165,3 +207,96 @@ def languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
         "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"
     )
+
+
+def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether the rules keep it."""
+    docs = read_table(spark, corpus_dir, "documents")
+    measured = docs.select("doc_id", "text", text_measures().alias("measures"))
+    rules = standard_rules(F.col("measures"))
+    return measured.select(
+        "doc_id",
+        "measures.*",
+        F.greatest(*(rules[name] for name in BASE_RULES)).alias("base_failed"),
+        first_rejection(plan_cascade(measured, rules)).isNull().alias("kept"),
+    )
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most, and two checksums.
+
+    Of runs that repeat equally often the first counts. The checksums are those of the list of runs
+    and of the collapsed text.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        return F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+
+    def listed(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", *(run[name] for name in RUN_FIELDS)), F.lit("\n"))
+
+    found = collapse_runs(docs, min_words=24, min_repeats=3)
+    return found.withColumn("top", F.aggregate("runs", F.get("runs", 0), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period AS exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", listed), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_report(turns: DataFrame, segment_bytes: int = 2**22) -> DataFrame:
+    """Each conversation's faults, the ``cost`` and ``audit`` of its repair, and its checksum after.
+
+    A checksum can only be taken in order, so a conversation's segments stream through one task,
+    which holds one of them at a time.
+    """
+
+    def total(value: Callable[[Column], Column]) -> Column:
+        return F.aggregate("edits", F.lit(0).cast("long"), lambda n, edit: n + value(edit))
+
+    def rows_with(found: Callable[[Column], Column]) -> Column:
+        return total(lambda edit: F.when(found(edit), edit.times).otherwise(0))
+
+    def faulty(name: str) -> Column:
+        return rows_with(lambda edit: edit.fault == name)
+
+    counts = {
+        "gaps": total(lambda edit: edit.gap),
+        **{name: faulty(name) for name in FAULTS},
+        "illegal": rows_with(lambda edit: edit.illegal),
+        "cost": total(lambda edit: edit.cost),
+    }
+    letters = F.transform("edits", lambda edit: F.repeat(edit.letter, edit.times.cast("int")))
+    lines = F.transform(surviving("edits"), lambda edit: F.concat_ws(":", edit.role, edit.text))
+    segments = plan_repairs(turns, segment_bytes=segment_bytes).select(
+        "conv_id",
+        "segment",
+        *(count.alias(name) for name, count in counts.items()),
+        F.array_join(letters, "").alias("audit"),
+        F.array_join(lines, "\n").cast("binary").alias("repaired"),
+    )
+    result = segments.selectExpr("* EXCEPT (segment, repaired)", "'' AS repaired_sha256").schema
+    schema, counted = to_arrow_schema(result), list(counts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        conversations = groupby(rows, lambda row: row["conv_id"])
+        wholes = ({"conv_id": key, **_added_up(parts, counted)} for key, parts in conversations)
+        while some := list(islice(wholes, 1_000)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return ordered.mapInArrow(add_up, result)
+
+
+def _added_up(segments: Iterable[dict], counted: list[str]) -> dict:
+    totals, audit, checksum, separator = Counter(), [], hashlib.sha256(), b""
+    for segment in segments:
+        totals.update({name: segment[name] for name in counted})
+        audit.append(segment["audit"])
+        if segment["repaired"]:
+            checksum.update(separator + segment["repaired"])
+            separator = b"\n"
+    return {**totals, "audit": "".join(audit), "repaired_sha256": checksum.hexdigest()}

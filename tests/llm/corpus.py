@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tests.support import expected_rows, sample_dir
 CLASHING = (
     "doc id_hash text_hash serial row size shard line lines place digest words fingerprint guess"
     " score possible removed spans data start end ids host part tokens candidate length _route"
+    " conversation segment copies seen fault edits runs measures n_words read kept"
 ).split()
 
 
@@ -37,6 +39,10 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") ->
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(words))
 
 
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^ \t-\r]+", text or "")
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted like ``rows_of``, with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
