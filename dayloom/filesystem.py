@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Usage(NamedTuple):
@@ -75,12 +77,13 @@ class FileSystem:
         return getattr(self._jvm, f"org.apache.hadoop.{name}")
 
 
-class ScratchFolder(FileSystem):
+class OwnFolder(FileSystem):
     """A folder under a new random name. It is the only kind that this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, parent)
-        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._own = self._path(self.path)
 
     def remove_at_exit(self) -> None:
@@ -90,6 +93,17 @@ class ScratchFolder(FileSystem):
         self._files.cancelDeleteOnExit(self._own)
         self._files.delete(self._own, True)
 
+    def keep_only(self, subfolders: Collection[str]) -> None:
+        """Remove all of the folder's other subfolders."""
+        for status in self._files.listStatus(self._own):
+            if status.isDirectory() and status.getPath().getName() not in subfolders:
+                self._files.delete(status.getPath(), True)
+
+
+def unescaped(uri: Column | str) -> Column:
+    """A path as Spark reports it for a file, with its percent escapes undone."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
 
 def write_from_task(folder_uri: str, name: str, text: str) -> None:
     """Write a file from Python code in a task, to a folder named by :meth:`FileSystem.uri`."""

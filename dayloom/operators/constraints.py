@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,6 +130,10 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    @property
+    def ancestors(self) -> int:
+        return 1 + self.parent.ancestors if self.parent else 0
+
     def field(self, name: str) -> Field:
         return next(field for field in self.fields if field.name == name)
 
@@ -146,6 +152,12 @@ def names(fields: Sequence[Field]) -> list[str]:
     return [field.name for field in fields]
 
 
+def parents_first(specs: Iterable[TableSpec]) -> list[list[TableSpec]]:
+    """The tables by generation. Those of one generation can be loaded side by side."""
+    ancestors = attrgetter("ancestors")
+    return [list(siblings) for _, siblings in groupby(sorted(specs, key=ancestors), ancestors)]
+
+
 def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Exactly the declared columns, each cut, rounded and clamped to fit."""
     return rows.selectExpr(*(f"{field.fitted()} AS {field.name}" for field in fields))

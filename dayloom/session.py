@@ -13,7 +13,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from dayloom.filesystem import ScratchFolder
+from dayloom.filesystem import OwnFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,7 +44,7 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_scoped_scratch: ContextVar[list[ScratchFolder]] = ContextVar("scoped_scratch")
+_scoped_scratch: ContextVar[list[OwnFolder]] = ContextVar("scoped_scratch")
 
 
 def build_session(
@@ -91,7 +91,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     :func:`scratch_scope`, ends. ``reader`` is the session to read it in, if not that of ``rows``.
     """
     spark = rows.sparkSession
-    scratch = ScratchFolder(spark, shared_folder(spark))
+    scratch = OwnFolder(spark, shared_folder(spark), "scratch")
     _scoped_scratch.get([]).append(scratch)
     rows.write.parquet(scratch.path)
     scratch.remove_at_exit()
@@ -108,9 +108,9 @@ def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFra
 
 
 @contextmanager
-def scratch_scope() -> Iterator[list[ScratchFolder]]:
+def scratch_scope() -> Iterator[list[OwnFolder]]:
     """Remove the scratch tables that this thread makes in the block, so that none pile up."""
-    made: list[ScratchFolder] = []
+    made: list[OwnFolder] = []
     token = _scoped_scratch.set(made)
     try:
         yield made

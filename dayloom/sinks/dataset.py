@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import copy
 import json
-import uuid
 from collections.abc import Collection
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dayloom.filesystem import FileSystem
+from dayloom.filesystem import FileSystem, OwnFolder, unescaped
 from dayloom.sinks.formats import read_files, write_files
 
 Folders = dict[str, list[str]]
 
+_WRITE = "write"
 _PARTITION = "part"
 _UNPARTITIONED = ""
 
@@ -25,27 +27,58 @@ class Dataset:
 
     Overwriting in place would lose the old rows if the job stopped midway, and can't be done
     while they are being read. So every write is an ordinary Spark write to a new folder, followed
-    by a small numbered file in ``_current`` that lists each partition's folders. Nothing is ever
-    deleted; :meth:`superseded_folders` says what a retention job may remove. One writer at a time.
+    by a small numbered file in ``_current`` that lists each partition's folders. Old folders stay;
+    :meth:`superseded_folders` says what a retention job may remove. One writer at a time.
+
+    The folders that it makes are noted in ``written``, which the datasets of one run may share.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        written: dict[str, OwnFolder] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._written = {} if written is None else written
         self._files = FileSystem(spark, path)
         self._pointers = f"{path}/_current"
+        self._pinned: int | None = None
 
     def exists(self) -> bool:
-        return self._current()[0] is not None
+        return self.schema() is not None
+
+    def version(self) -> int:
+        """How many times the dataset has been changed."""
+        return self._files.count(self._pointers, "*.json") if self._pinned is None else self._pinned
+
+    def at(self, version: int | None = None) -> Dataset:
+        """The dataset for reading as it was at a version, by default as it is right now."""
+        pinned = copy.copy(self)
+        pinned._pinned = self.version() if version is None else version
+        return pinned
+
+    def schema(self) -> StructType | None:
+        return self._current()[0]
+
+    def stored_format(self) -> str | None:
+        """The format in which the dataset was last written, if it ever was."""
+        return self._pointer().get("format", self.file_format) if self.version() else None
+
+    def layout(self) -> Folders:
+        """Each partition's folders, the oldest first."""
+        return self._current()[1]
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._current()[1])
+        return sorted(self.layout())
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for other tools to read."""
-        return self._paths(self._current()[1])
+        return self._paths(self.layout())
 
     def read(
         self, partitions: Collection[str] | None = None, schema: StructType | str | None = None
@@ -75,7 +108,7 @@ class Dataset:
         return self.read()
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: Column, emptied: Collection[str] = ()
+        self, rows: DataFrame, partition_by: Column | None, emptied: Collection[str] = ()
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and those in ``emptied``; keep the rest."""
         written = self._write(rows, partition_by)
@@ -91,53 +124,100 @@ class Dataset:
             added = {name: folders.get(name, []) + written[name] for name in written}
             self._publish(_widened(schema, rows.schema), folders | added)
 
+    def delete(self, unwanted: Column, partitions: Collection[str]) -> None:
+        """Write some partitions again without the rows for which ``unwanted`` is true."""
+        plain = {_UNPARTITIONED} & set(partitions)
+        for some, partition_by in ((plain, None), (set(partitions) - plain, stored_partition())):
+            if some:
+                kept = self.read(some).where(~unwanted.eqNullSafe(True))
+                self.replace_partitions(kept, partition_by, emptied=some)
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or unfinished writes that hold none of the current rows."""
-        live = {folder for each in self._current()[1].values() for folder in each}
+        live = {folder for each in self.layout().values() for folder in each}
         in_use = {folder.split("/")[0] for folder in live}
-        written = {name for name in self._files.names(self.path) if name.startswith("write-")}
         partitions = {
             f"{write}/{name}"
             for write in in_use - live
             for name in self._files.names(f"{self.path}/{write}")
             if name.startswith(_PARTITION)
         }
-        return [f"{self.path}/{name}" for name in sorted(written - in_use | partitions - live)]
+        unused = sorted(self._writes() - in_use | partitions - live)
+        return [f"{self.path}/{name}" for name in unused]
+
+    def lost_partitions(self, current: Dataset) -> list[str]:
+        """The partitions of this earlier version whose superseded folders are not all left."""
+        live = set(current.folders())
+        return [
+            name
+            for name, folders in self.layout().items()
+            if not all(map(self._files.exists, set(self._paths({name: folders})) - live))
+        ]
+
+    def read_superseded(self, schema: StructType) -> DataFrame:
+        """The rows that readers no longer see, but that are still stored."""
+        folders = self.superseded_folders()
+        return read_files(self.spark, folders, self.file_format, schema, recursiveFileLookup=True)
+
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded folders that this same run made. Those of other runs stay."""
+        live = [folder.partition("/") for each in self.layout().values() for folder in each]
+        for write in self._writes():
+            own = self._written.get(f"{self.path}/{write}")
+            in_use = {partition for name, _, partition in live if name == write}
+            if own and in_use:
+                own.keep_only(in_use)
+            elif own:
+                own.remove()
+
+    def _writes(self) -> set[str]:
+        return {name for name in self._files.names(self.path) if name.startswith(f"{_WRITE}-")}
 
     def _paths(self, folders: Folders, partitions: Collection[str] | None = None) -> list[str]:
         wanted = folders if partitions is None else folders.keys() & set(partitions)
         return [f"{self.path}/{folder}" for name in sorted(wanted) for folder in folders[name]]
 
     def _write(self, rows: DataFrame, partition_by: Column | None) -> Folders:
-        folder = f"write-{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
+        folder = OwnFolder(self.spark, self.path, _WRITE)
+        self._written[folder.path] = folder
         if partition_by is None:
-            write_files(rows, path, self.file_format)
-            return {_UNPARTITIONED: [folder]}
+            write_files(rows, folder.path, self.file_format)
+            return {_UNPARTITIONED: [folder.name]}
         column = _PARTITION
         while column in rows.columns:
             column += "_"
         labelled = rows.withColumn(column, partition_by.cast("string"))
-        write_files(labelled, path, self.file_format, [column])
+        write_files(labelled, folder.path, self.file_format, [column])
         return {
-            unquote(name.partition("=")[2]): [f"{folder}/{name}"]
-            for name in self._files.names(path)
+            unquote(name.partition("=")[2]): [f"{folder.name}/{name}"]
+            for name in self._files.names(folder.path)
             if name.startswith(f"{column}=")
         }
 
-    def _version(self) -> int:
-        return self._files.count(self._pointers, "*.json")
+    def _pointer(self) -> dict[str, Any]:
+        version = self.version()
+        if not version:
+            return {"schema": None, "folders": {}}
+        return json.loads(self._files.read_text(f"{self._pointers}/{version:010}.json"))
 
     def _current(self) -> tuple[StructType | None, Folders]:
-        version = self._version()
-        if not version:
-            return None, {}
-        pointer = json.loads(self._files.read_text(f"{self._pointers}/{version:010}.json"))
+        pointer = self._pointer()
         return pointer["schema"] and StructType.fromJson(pointer["schema"]), pointer["folders"]
 
     def _publish(self, schema: StructType | None, folders: Folders) -> None:
-        pointer = json.dumps({"schema": schema and schema.jsonValue(), "folders": folders})
-        self._files.create_text(self._pointers, f"{self._version() + 1:010}.json", pointer)
+        described = {"format": self.file_format, "schema": schema and schema.jsonValue()}
+        pointer = json.dumps({**described, "folders": folders})
+        self._files.create_text(self._pointers, f"{self.version() + 1:010}.json", pointer)
+
+
+def stored_partition() -> Column:
+    """The partition of a row that comes straight from :meth:`Dataset.read`."""
+    return unescaped(F.regexp_extract(stored_folder(), f"/{_PARTITION}_*=([^/]*)$", 1))
+
+
+def stored_folder() -> Column:
+    """The folder of a row that comes straight from a dataset's files."""
+    return F.regexp_replace(unescaped("_metadata.file_path"), "/[^/]*$", "")
 
 
 def _widened(stored: StructType | None, added: StructType) -> StructType:

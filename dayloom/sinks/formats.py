@@ -44,11 +44,15 @@ def write_files(
 
 
 def read_files(
-    spark: SparkSession, folders: Sequence[str], file_format: str, schema: StructType | str
+    spark: SparkSession,
+    folders: Sequence[str],
+    file_format: str,
+    schema: StructType | str,
+    **options: str | bool,
 ) -> DataFrame:
-    """Read what :func:`write_files` wrote, with a declared schema."""
+    """Read what :func:`write_files` wrote, with a declared schema and any further ``options``."""
     reader = spark.read.format(file_format).options(**OPTIONS[file_format], mode="FAILFAST")
-    rows = reader.schema(schema).load(list(folders))
+    rows = reader.options(**options).schema(schema).load(list(folders))
     return _map_texts(rows, _unescape_xml) if file_format == "xml" else rows
 
 

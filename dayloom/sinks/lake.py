@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.filesystem import FileSystem, OwnFolder
 from dayloom.operators.constraints import (
     TableSpec,
     conform,
@@ -27,32 +28,50 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/") if root else fresh_folder(spark, "lake")
+        self._written: dict[str, OwnFolder] = {}
 
     def folder(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
+    def dataset(self, *parts: str, file_format: str = "parquet") -> Dataset:
+        return Dataset(self.spark, self.folder(*parts), file_format, self._written)
+
+    def datasets(self, *parts: str) -> Iterator[Dataset]:
+        """Every dataset that was ever written in a folder of the lake, or in any."""
+        files, folder = FileSystem(self.spark, self.root), self.folder(*parts)
+        if file_format := self.dataset(*parts).stored_format():
+            yield self.dataset(*parts, file_format=file_format)
+        elif parts[-1:] != ("logs",):
+            for name in files.names(folder):
+                if files.is_folder(f"{folder}/{name}"):
+                    yield from self.datasets(*parts, name)
+
     def raw(self, name: str) -> Dataset:
         """Rows as extracted from a source."""
-        return Dataset(self.spark, self.folder("raw", name))
+        return self.dataset("raw", name)
 
     def clean(self, name: str, file_format: str = "parquet") -> Dataset:
         """Typed and reshaped rows, ready to be loaded."""
         folder = name if file_format == "parquet" else f"{name}.{file_format}"
-        return Dataset(self.spark, self.folder("clean", folder), file_format)
+        return self.dataset("clean", folder, file_format=file_format)
 
     def archive(self, name: str, file_format: str = "csv") -> Dataset:
         """A copy for safe keeping, filed under its source: the name up to the first underscore."""
-        return Dataset(self.spark, self.folder("archive", name.split("_")[0], name), file_format)
+        return self.dataset("archive", name.split("_")[0], name, file_format=file_format)
 
     def quarantine(self, name: str) -> Dataset:
         """Rows or documents that the latest run could not use, with the reason."""
-        return Dataset(self.spark, self.folder("quarantine", name))
+        return self.dataset("quarantine", name)
 
     def report(self, name: str) -> Dataset:
-        return Dataset(self.spark, self.folder("reports", name))
+        return self.dataset("reports", name)
+
+    def progress(self, job: str, name: str) -> Dataset:
+        """What a job that runs time after time has to remember between its runs."""
+        return self.dataset("progress", job, name)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(Dataset(self.spark, self.folder("tables", spec.name)), spec)
+        return Table(self.dataset("tables", spec.name), spec)
 
     def log(self, *name: str) -> Log:
         return Log(self.spark, self.folder("logs", *name))
@@ -83,7 +102,7 @@ class Lake:
         if spec.parent:
             checked = materialize(checked)
         standing = standing_rows(checked, spec)
-        # Rows are counted by the stage that writes them, where a task that is run again counts once.
+        # Rows are counted by the stage that writes them, where a repeated task counts once.
         intake = survivors = Observation()
         offered = checked.observe(intake, *_counts(spec, "reasons = ''"))
         if spec.order:
@@ -108,6 +127,19 @@ class Lake:
         return table.read()
 
 
+class RunLake(Lake):
+    """A lake as one of many runs sees it: the same tables and logs, and other zones of its own."""
+
+    def __init__(self, lake: Lake, run_id: str):
+        super().__init__(lake.spark, lake.root)
+        self.run_id = run_id
+        self._written = lake._written
+
+    def folder(self, *parts: str) -> str:
+        shared = parts[:1] in (("tables",), ("logs",))
+        return super().folder(*(() if shared else ("runs", self.run_id)), *parts)
+
+
 def _counts(spec: TableSpec, accepted: str) -> list[Column]:
     """Aggregates for all rows, the ``accepted`` ones, and the overflows of those per column."""
     conditions = {"_rows": "true", "_accepted": accepted} | {

@@ -1,4 +1,10 @@
-"""Stored tables with one row per key, changed one partition at a time."""
+"""Stored tables with one row per key, whose changes cost what they change.
+
+An upsert appends only its added and changed rows, beside the partitions that they belong to, and a
+reader takes the last row per key. Once a partition has gathered several such appends they are
+folded into one. Only when they have grown to a good share of it is the partition itself written
+again, so in the long run each changed row costs a few written ones, however large the table.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +15,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.operators.constraints import TableSpec, names
-from dayloom.operators.keyed import lookup
-from dayloom.operators.merge import ADDED, UPDATED, upsert, with_change
+from dayloom.operators.keyed import last_per_key, lookup
+from dayloom.operators.merge import ADDED, UNCHANGED, UPDATED, with_change
+from dayloom.session import materialize
 from dayloom.sinks.dataset import Dataset
 
 # A partition holds a fixed number of people, so the cost of a change doesn't grow with the
 # population until millions of people wrap around. One that is also cut by month holds more of them.
-BY_SUBJECT_BLOCK = "pmod(subject_id div 128, 65536)"
+_BLOCK = "pmod({} div 128, 65536)"
+BY_SUBJECT_BLOCK = _BLOCK.format("subject_id")
 _MONTHLY_BLOCK = "pmod(subject_id div 1024, 8192)"
 
+# The appends that a reader may have to merge per partition, and the share of a partition's rows
+# from which its changes are worth writing it again.
+MOST_APPENDS = 8
+_REWRITE_SHARE = 0.25
+
+# The comment by which SQL's DESCRIBE tells a key column.
+KEY_COMMENT = "key"
+
+_CHANGES = ".changes"
+_BOOKKEEPING = {"_batch": "bigint", "_deleted": "boolean"}
+_SQL_NAME_SETTING = "spark.dayloom.table.{}"
+
 
 def by_month(column: str) -> str:
     """A partition per month, so that a load of recent days leaves the older ones alone."""
@@ -29,14 +49,41 @@ def by_subject_and_month(column: str) -> str:
     return f"concat({_MONTHLY_BLOCK}, '_', {by_month(column)})"
 
 
+def by_subject_and(label: Column, subject: str = "subject_id") -> Column:
+    """A partition per :data:`BY_SUBJECT_BLOCK` and ``label``, such as the run that wrote it."""
+    return F.concat_ws("_", F.expr(_BLOCK.format(subject)), label)
+
+
 def partitions_of_people(dataset: Dataset, some: Collection[str]) -> list[str]:
-    """All months of the people who are in ``some`` partitions of :func:`by_subject_and_month`."""
+    """All partitions, of any month or label, of the people in ``some`` partitions or blocks."""
     blocks = {name.partition("_")[0] for name in some}
     return [name for name in dataset.partitions() if name.partition("_")[0] in blocks]
 
 
+def subject_blocks(rows: DataFrame) -> list[str]:
+    """The values of :data:`BY_SUBJECT_BLOCK` among some rows, of which there are at most 65,536."""
+    blocks = rows.selectExpr(f"string({BY_SUBJECT_BLOCK})").distinct()
+    return [block for (block,) in blocks.collect()]
+
+
+def gathered(rows: DataFrame, partition: Column | str = BY_SUBJECT_BLOCK) -> DataFrame:
+    """The rows dealt so that each partition gets few, evenly sized files; a hot one is split."""
+    label = F.expr(partition) if isinstance(partition, str) else partition
+    return rows.withColumn("_partition", label).hint("rebalance", "_partition").drop("_partition")
+
+
+def replace_people(
+    dataset: Dataset, people: DataFrame, blocks: Collection[str], rows: DataFrame
+) -> None:
+    """Put ``rows`` in the place of all that a dataset has of some ``people`` of ``blocks``."""
+    if dataset.exists():
+        others = lookup(dataset.read(blocks, rows.schema), people, ["subject_id"], "left_anti")
+        rows = rows.unionByName(others)
+    dataset.replace_partitions(gathered(rows), F.expr(BY_SUBJECT_BLOCK), emptied=blocks)
+
+
 class Table:
-    """A declared table. Each change reads and rewrites only the partitions that it touches.
+    """A declared table. Each change reads only the partitions that it touches.
 
     The methods read their arguments more than once, so pass stored or cheap DataFrames.
     """
@@ -49,13 +96,48 @@ class Table:
         """Create the table if it is missing."""
         if not self.dataset.exists():
             self.dataset.clear(self.spec.schema)
+            self.refresh_sql_name()
 
     def drop(self) -> None:
         self.dataset.drop()
+        self.refresh_sql_name()
+
+    def name_in_sql(self) -> None:
+        """Let the session's SQL read the table by its name, for as long as the table exists.
+
+        The name moves on with every change that is made in this session, by whichever job.
+        """
+        self.dataset.spark.conf.set(_SQL_NAME_SETTING.format(self.spec.name), self.dataset.path)
+        self.refresh_sql_name()
+
+    def refresh_sql_name(self) -> None:
+        """Point the table's SQL name, if it has one in this session, at the current rows."""
+        spark, name = self.dataset.spark, self.spec.name
+        if spark.conf.get(_SQL_NAME_SETTING.format(name), None) != self.dataset.path:
+            return
+        if not self.dataset.exists():
+            spark.catalog.dropTempView(name)
+            return
+        noted = {"comment": KEY_COMMENT}
+        key = (F.col(column).alias(column, metadata=noted) for column in self.spec.key_names)
+        self.read().select(*key, *self.spec.value_names).createOrReplaceTempView(name)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows; none if the table is missing."""
-        return self.dataset.read(partitions, self.spec.schema)
+        """The stored rows; none if the table is missing. Only changed partitions need a join."""
+        bookkeeping = (f"{name} {data_type}" for name, data_type in _BOOKKEEPING.items())
+        return self._merged(partitions, ", ".join([self.spec.schema, *bookkeeping]))
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The rows that the dataset's ``version`` did not have as they are, with their ``change``.
+
+        Where that version's files have been removed since, all rows count as added.
+        """
+        earlier, current = self.dataset.at(version), self.dataset.at()
+        then, now = earlier.layout(), current.layout()
+        touched = _bases([name for name in now if now[name] != then.get(name)])
+        rows = Table(current, self.spec).read(touched)
+        known = Table(earlier, self.spec).read(touched - _bases(earlier.lost_partitions(current)))
+        return with_change(rows, known, self.spec.key_names).where(F.col("change") != UNCHANGED)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
@@ -64,21 +146,31 @@ class Table:
     def upsert(self, batch: DataFrame) -> Counter[str]:
         """Insert or replace rows that are unique by key; count those of known keys by their change.
 
-        A partition in which nothing is added or updated is not rewritten.
+        Only the rows that are added or updated are written.
         """
-        key, version = self.spec.key_names, names(self.spec.version)
         if not self.dataset.partitions():
             self.rewrite((), batch)
             return Counter()
+        key, version = self.spec.key_names, names(self.spec.version)
+        partitions = self.partitions_of(batch)
+        changes = materialize(with_change(batch, self.read(partitions), key, version))
+        counts = Counter(dict(changes.groupBy("change").count().collect()))
+        if counts.pop(ADDED, 0) or counts[UPDATED]:
+            self._append(changes.where(F.col("change").isin(ADDED, UPDATED)), partitions, False)
+        return counts
 
-        changes = with_change(batch, self.read(self.partitions_of(batch)), key, version)
-        groups = changes.groupBy(self._partition(), "change").count().collect()
-        touched = {partition for partition, change, _ in groups if change in (ADDED, UPDATED)}
-        if touched:
-            news = batch.where(self._partition().isin(touched))
-            self.rewrite(touched, upsert(self.read(touched), news, key, version))
-        known = (Counter({change: rows}) for _, change, rows in groups if change != ADDED)
-        return sum(known, Counter())
+    def delete(self, keys: DataFrame) -> None:
+        """Hide the rows with some keys from readers, by appending a mark for each."""
+        partitions = self.partitions_of(keys) if self.dataset.partitions() else []
+        if partitions:
+            found = materialize(self.read(partitions).join(keys, self.spec.key_names, "left_semi"))
+            if not found.isEmpty():
+                self._append(found, partitions, True)
+
+    def compact(self, partitions: Collection[str] | None = None) -> None:
+        """Merge appended changes into their partitions, so that the files are the plain table."""
+        if changed := _with_changes(self.dataset, partitions):
+            self._replace(changed, self._merged(changed, None))
 
     def replace_groups(
         self,
@@ -89,8 +181,8 @@ class Table:
     ) -> None:
         """Put ``rows`` in the place of all stored rows that match a row of ``groups``.
 
-        A group may so end up with fewer rows or none. ``on`` must determine the partition; a caller
-        that already knows the groups' ``partitions`` saves a pass by giving them.
+        A group may so end up with fewer rows or none. ``on`` must determine the partition, which is
+        written again; a caller that knows the groups' ``partitions`` saves a pass by giving them.
         """
         if not self.dataset.partitions():
             self.rewrite((), rows)
@@ -101,11 +193,67 @@ class Table:
             self.rewrite(partitions, kept.unionByName(rows.select(*kept.columns)))
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions`` and of any other that they fall in."""
-        # Rebalancing gives each partition few, evenly sized files, and splits a hot partition.
-        gathered = rows.select(*names(self.spec.fields), self._partition().alias("_partition"))
-        gathered = gathered.hint("rebalance", "_partition").drop("_partition")
-        self.dataset.replace_partitions(gathered, self._partition(), emptied=partitions)
+        """Make ``rows`` the whole content of ``partitions``, outside which they must be new."""
+        self._replace(partitions, rows.select(*names(self.spec.fields)))
+
+    def _merged(self, partitions: Collection[str] | None, schema: str | None) -> DataFrame:
+        """The last row per key, with the columns of ``schema`` or else with all that are stored."""
+        stored, key = self.dataset.at(), self.spec.key_names
+        changed = _with_changes(stored, partitions)
+        wanted = stored.partitions() if partitions is None else partitions
+        rows = stored.read(_bases(wanted) - changed, schema)
+        if changed:
+            changes = stored.read(_changes_of(changed), schema)
+            kept = stored.read(changed, schema).join(changes, key, "left_anti")
+            latest = last_per_key(changes, key, ["_batch"]).where("NOT _deleted")
+            rows = rows.unionByName(kept).unionByName(latest)
+        return rows.drop(*_BOOKKEEPING)
+
+    def _replace(self, partitions: Collection[str], rows: DataFrame) -> None:
+        emptied, partition = [*partitions, *_changes_of(partitions)], self._partition()
+        self.dataset.replace_partitions(gathered(rows, partition), partition, emptied)
+        self.refresh_sql_name()
+
+    def _append(self, rows: DataFrame, partitions: Collection[str], deleted: bool) -> None:
+        """Store rows as changes to their ``partitions``, or as the first rows of new ones."""
+        new = set(partitions) - _bases(self.dataset.partitions())
+        own = self._partition()
+        label = F.when(own.isin(new), own).otherwise(F.concat(own, F.lit(_CHANGES)))
+        marks = f"{self.dataset.version() + 1}L AS _batch", f"{deleted} AS _deleted"
+        self.dataset.append(gathered(rows.selectExpr(*names(self.spec.fields), *marks), own), label)
+        self._tidy()
+        self.refresh_sql_name()
+
+    def _tidy(self) -> None:
+        """Fold the changes of partitions with too many appends, or merge many of them in."""
+        layout, own = self.dataset.layout(), self._partition()
+        changed = _with_changes(self.dataset, None)
+        crowded = {name for name in changed if len(layout[name + _CHANGES]) > MOST_APPENDS}
+        if not crowded:
+            return
+        settled, appended = (
+            Counter(dict(self.dataset.read(some).groupBy(own).count().collect()))
+            for some in (crowded, _changes_of(crowded))
+        )
+        heavy = {name for name in crowded if appended[name] >= _REWRITE_SHARE * settled[name]}
+        self.compact(heavy)
+        if light := _changes_of(crowded - heavy):
+            folded = last_per_key(self.dataset.read(light), self.spec.key_names, ["_batch"])
+            self.dataset.replace_partitions(gathered(folded, own), F.concat(own, F.lit(_CHANGES)))
 
     def _partition(self) -> Column:
         return F.expr(f"string({self.spec.partition})")
+
+
+def _bases(stored: Collection[str]) -> set[str]:
+    """The table's partitions that some of its dataset's partitions hold, or hold changes to."""
+    return {name.removesuffix(_CHANGES) for name in stored}
+
+
+def _changes_of(partitions: Collection[str]) -> list[str]:
+    return [name + _CHANGES for name in partitions]
+
+
+def _with_changes(dataset: Dataset, among: Collection[str] | None) -> set[str]:
+    found = _bases([name for name in dataset.partitions() if name.endswith(_CHANGES)])
+    return found if among is None else found & set(among)

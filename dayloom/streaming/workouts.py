@@ -43,7 +43,8 @@ def maintain_new_workouts(responses: DataFrame, seen: DataFrame, lake: Lake) ->
 
     def apply(firsts: DataFrame, batch_id: int) -> None:
         blocks, full = table.partitions_of(firsts), F.col("field_count") >= MIN_LEAVES
-        table.replace_groups(firsts, WORKOUT, firsts.where(full), blocks)
+        table.delete(firsts.where(~full))
+        table.upsert(firsts.where(full).select(*names(NEW_WORKOUTS.fields)))
         entries = firsts.selectExpr(
             "subject_id",
             "string(activity_id)",

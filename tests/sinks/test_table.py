@@ -1,4 +1,9 @@
+from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from dayloom.operators.constraints import Field, TableSpec, decimal, text
 from tests.support import rows_of
@@ -43,14 +48,63 @@ def test_loads_in_which_no_row_stands_are_counted(spark, lake):
         assert {name: logged[name] for name in counts} == counts
 
 
-def test_only_changed_partitions_are_rewritten(spark, lake):
-    dataset = lake.table(BILLS).dataset
-    lake.load(BILLS, staged(spark, (1, "a", None), (11, "b", 2.0)))
-    first = dataset.folders()
-    lake.load(BILLS, staged(spark, (1, "a", None), (11, "b", 2.0)))
-    assert dataset.folders() == first
-    lake.load(BILLS, staged(spark, (1, "a", None), (11, "b", 3.0)))
-    assert [old == new for old, new in zip(first, dataset.folders())] == [True, False]
+def stored_rows(table):
+    """How many rows have ever been written to a table's files."""
+    files = Path(table.dataset.path).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def bills(spark, ids, amount):
+    rows = spark.range(ids.start, ids.stop, ids.step)
+    return rows.selectExpr("id", "'a' AS outlet", f"CAST({amount} AS decimal(5,2)) AS amount")
+
+
+def test_a_row_for_every_person_writes_just_those_rows(spark, lake):
+    table = lake.table(replace(BILLS, partition="id div 12800"))
+    table.upsert(bills(spark, range(100_000), 1))
+    first, version = table.dataset.folders(), table.dataset.version()
+    assert table.upsert(bills(spark, range(0, 100_000, 100), 1)) == {"unchanged": 1000}
+    assert table.dataset.folders() == first
+
+    assert table.upsert(bills(spark, range(0, 110_000, 100), "NULL")) == {"updated": 1000}
+    assert stored_rows(table) == 100_000 + 1100
+    assert rows_of(table.read().groupBy("amount").count()) == [(None, 1100), (1, 99_000)]
+    changes = table.changes_since(version).groupBy("change").count()
+    assert rows_of(changes) == [("added", 100), ("updated", 1000)]
+
+
+def test_few_changes_are_folded_and_many_are_merged_in(spark, lake, monkeypatch):
+    monkeypatch.setattr("dayloom.sinks.table.MOST_APPENDS", 2)
+    table, expected = lake.table(replace(BILLS, partition="id div 100")), {}
+    for amount, ids in enumerate([range(200), range(99, 150), range(98, 101), range(99, 102)]):
+        table.upsert(bills(spark, ids, amount))
+        expected |= dict.fromkeys(ids, amount)
+        if not amount:
+            first = table.dataset.layout()
+    layout = table.dataset.layout()
+    assert {name: len(layout[name]) for name in layout} == {"0": 1, "0.changes": 1, "1": 1}
+    assert (layout["0"] == first["0"], layout["1"] == first["1"]) == (True, False)
+    assert dict(rows_of(table.read(), "id", "amount")) == expected
+
+
+def test_a_deleted_key_can_return_and_compacting_keeps_all_columns(spark, lake):
+    table = lake.table(BILLS.versioned_by(line="int"))
+    table.upsert(bills(spark, range(4), 1).withColumn("line", F.lit(5)))
+    table.delete(spark.range(2, 30))
+    table.upsert(bills(spark, range(3, 4), 2).withColumn("line", F.lit(1)))
+    expected = [(0, 5, "a", 1), (1, 5, "a", 1), (3, 1, "a", 2)]
+    assert rows_of(table.read()) == expected
+    lake.table(BILLS).compact()
+    assert rows_of(spark.read.parquet(*table.dataset.folders())) == expected
+
+
+def test_changes_since_a_removed_version_are_all_rows_of_the_partition(spark, lake):
+    table = lake.table(BILLS)
+    table.upsert(bills(spark, range(8, 12), 1))
+    table.rewrite(["0"], bills(spark, range(8, 10), 1))
+    assert table.changes_since(1).isEmpty()
+    table.dataset.remove_own_superseded()
+    assert rows_of(table.changes_since(1), "id", "change") == [(8, "added"), (9, "added")]
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, lake):

@@ -5,7 +5,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dayloom.jobs import all_jobs, sql_for
-from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.table import Table
 from dayloom.streaming.runner import BATCH_BYTES_SETTING
 from tests.builders import PHONE, entry, numbered, response, sample, spend_line, workout_body
@@ -45,18 +44,21 @@ def test_the_result_survives_shuffled_arrival_a_crash_and_a_replay(
             random.Random(7).shuffle(rows)
             land(landing, table, rows[half::2])
 
-    def rewrite_and_crash(*arguments):
-        rewrite(*arguments)
-        raise InterruptedError
+    def and_crash(write):
+        def crash(*arguments):
+            write(*arguments)
+            raise InterruptedError
+
+        return crash
 
     land(landing, "workout_ledger", sample_rows("sf0.01", "workout_ledger"))
     land_half(0)
     assert not differences(run(name), expected_rows(sql_for(name), str(landing)))
 
     land_half(1)
-    rewrite = Table.rewrite
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Table, "rewrite", rewrite_and_crash)
+        for method in ("rewrite", "upsert"):
+            patched.setattr(Table, method, and_crash(getattr(Table, method)))
         run(name)
     result = run(name)
     assert not differences(result, expected_rows(sql_for(name), str(landing)))
@@ -129,7 +131,7 @@ def test_a_batch_is_bounded_in_bytes(spark, run, landing, tmp_path):
         ("stream_spend_upsert", spend_line),
     ],
 )
-def test_one_late_row_reads_and_rewrites_only_its_own_block_of_people(
+def test_one_late_row_reads_and_writes_only_its_own_block_of_people(
     run, landing, monkeypatch, name, row_at
 ):
     (table,) = STREAMED_TABLES[name]
@@ -144,9 +146,10 @@ def test_one_late_row_reads_and_rewrites_only_its_own_block_of_people(
         files_read.append(len(stored.inputFiles()))
         return stored
 
-    read, files_read = Dataset.read, []
-    monkeypatch.setattr(Dataset, "read", noting_read)
+    read, files_read = Table.read, []
+    monkeypatch.setattr(Table, "read", noting_read)
     land(landing, table, numbered(id_column, [row_at(30)], len(rows) + 1))
     after = set(run(name).inputFiles())
-    assert (len(before), len(after), len(after - before)) == (10, 10, 1)
+    appended = name == "stream_spend_upsert"
+    assert (len(before), len(after), len(after - before)) == (10, 10 + appended, 1)
     assert set(files_read[:-1]) == {1}
