@@ -1,16 +1,20 @@
 """Keeping the health tables current by rolling up only the days that new rows touch.
 
-Every row that has been taken is kept in the lake, partitioned like the tables. A run reads back the
-touched days, replaces those days in the tables, and only then adds its rows to the taken ones. A
-run that stops anywhere therefore does the same again when it is restarted.
+Every usable row that has been taken is kept in the lake, partitioned like the tables. A run opens
+only the landed files that it has not finished, reads back the days that their rows touch, replaces
+those days in the tables, adds the rows to the taken ones, and marks the files last. A run that
+stops anywhere therefore does the same again when it is restarted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.operators.columns import union_all
+from dayloom.operators.columns import union_all, where_known
 from dayloom.operators.constraints import TableSpec, conform, names
 from dayloom.operators.keyed import lookup
 from dayloom.plans.health import loads, records
@@ -18,18 +22,19 @@ from dayloom.plans.health.tables import DAY_KEY
 from dayloom.session import in_parallel, materialize, scratch_scope, together
 from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.lake import Lake
-from dayloom.sinks.table import by_subject_and_month
-from dayloom.sources.landing import Landing
+from dayloom.sinks.table import by_subject_and_month, gathered
+from dayloom.sources.arrivals import Arrivals
+from dayloom.sources.landing import FILE, Landing
 
 # How long before the last landing each of three runs takes place.
 REHEARSAL_HOURS = (336, 168, 0)
 
 _DAY = names(DAY_KEY)
-_PARTITION = f"coalesce({by_subject_and_month('date')}, 'undated')"
+_PARTITION = by_subject_and_month("date")
 
 
 def taken_records(lake: Lake) -> Dataset:
-    """The records taken so far, with their ``run_no``. Of an unusable one only the id is kept."""
+    """The usable records taken so far, with their ``run_no``."""
     return lake.raw("health_records_taken")
 
 
@@ -38,51 +43,64 @@ def load_new(landing: Landing, lake: Lake, run_no: int, through: Column | None =
 
     Afterwards the tables equal a full load of all that was ever taken. Nothing new writes nothing.
     """
-    stores = taken_records(lake), lake.raw("health_summaries_taken")
-    with scratch_scope():
-        news = together(
-            lake.spark,
-            lambda: materialize(_new_records(landing, stores[0], through)),
-            lambda: materialize(_untaken(records.landed_summaries(landing), stores[1])),
-        )
-        touched = materialize(union_all(rows[_DAY] for rows in news).dropna().distinct())
-        partitions = [name for (name,) in touched.selectExpr(_PARTITION).distinct().collect()]
-
-        def whole_days(store: Dataset, new: DataFrame) -> DataFrame:
-            known = lookup(store.read(partitions, new.schema), touched, _DAY, "left_semi")
-            return materialize(known.unionByName(new))
-
-        def reload(spec: TableSpec) -> None:
-            lake.table(spec).create()
-            if partitions:
-                days = conform(lake.clean(spec.name).read(), spec.fields)
-                lake.table(spec).replace_groups(touched, _DAY, days, partitions)
 
+    def arrived(name: str, time: str | None = None) -> Arrivals:
+        return Arrivals(landing, name, lake.progress("health_days", name), time)
+
+    samples, summaries = together(
+        lake.spark,
+        partial(arrived, "health_records", "landed_at"),
+        partial(arrived, "activity_summaries"),
+    )
+    due = F.lit(True) if through is None else F.col("landed_at") <= through
+    usable = records.usable_records(samples.rows.where(due), landing.table("metric_catalogue"))
+    offered = {
+        taken_records(lake): records.enrich(usable).select(*loads.RAW_RECORD, "date"),
+        lake.raw("health_summaries_taken"): records.usable_summaries(summaries.rows.drop(FILE)),
+    }
+    if samples.files or summaries.files or not taken_records(lake).exists():
+        with scratch_scope():
+            _take(offered, landing, lake, run_no)
+    together(lake.spark, partial(samples.settle, samples.rows.where(~due)), summaries.settle)
+
+
+def _take(offered: Mapping[Dataset, DataFrame], landing: Landing, lake: Lake, run_no: int) -> None:
+    """Reload the days of the offered records and summaries, and add those to their stores."""
+    news = in_parallel(lake.spark, lambda store: _untaken(offered[store], store), offered)
+    touched = materialize(union_all(rows[_DAY] for rows in news).distinct())
+    partitions = _partitions_of(touched)
+
+    def whole_days(store: Dataset, new: DataFrame) -> DataFrame:
+        known = lookup(store.read(partitions, new.schema), touched, _DAY, "left_semi")
+        return materialize(known.unionByName(new))
+
+    def reload(spec: TableSpec) -> None:
+        lake.table(spec).create()
         if partitions:
-            raw, summaries = map(whole_days, stores, news)
-            loads.stage_all(landing, lake, lambda _: raw, summaries)
-        in_parallel(lake.spark, reload, loads.staged_tables(lake))
-        for store, new in zip(stores, news):
-            if not (store.exists() and new.isEmpty()):
-                store.append(new.withColumn("run_no", F.lit(run_no)), F.expr(_PARTITION))
+            days = conform(lake.clean(spec.name).read(), spec.fields)
+            lake.table(spec).replace_groups(touched, _DAY, days, partitions)
+
+    if partitions:
+        raw, summaries = map(whole_days, offered, news)
+        loads.stage_all(landing, lake, lambda _: raw, summaries)
+    in_parallel(lake.spark, reload, loads.staged_tables(lake))
+    for store, new in zip(offered, news):
+        if not (store.exists() and new.isEmpty()):
+            numbered = new.withColumn("run_no", F.lit(run_no))
+            store.append(gathered(numbered, _PARTITION), F.expr(_PARTITION))
 
 
 def _untaken(rows: DataFrame, store: Dataset) -> DataFrame:
-    row_id = rows.columns[0]
-    return rows.join(store.read(schema=f"{row_id} bigint"), row_id, "left_anti")
-
-
-def _new_records(landing: Landing, store: Dataset, through: Column | None) -> DataFrame:
-    """Only ids are compared. Whole records are read from no earlier than the first new landing."""
-    landed = landing.table("health_records")
-    if through is not None:
-        landed = landed.where(F.col("landed_at") <= through)
-    ids = materialize(_untaken(landed.select("record_id", "landed_at"), store))
-    since = ids.selectExpr("min(unix_micros(landed_at))").first()[0]
-    recent = landed.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since).cast("long")))
-    usable = records.usable_records(recent, landing.table("metric_catalogue"))
-    dated = records.enrich(usable).select(*loads.RAW_RECORD, "date")
-    return ids.drop("landed_at").join(dated, "record_id", "left")
+    """The dated rows that the store lacks. One that is offered again is in its own partition."""
+    dated, row_id = materialize(where_known(rows, "date")), rows.columns[0]
+    if not store.partitions():
+        return dated
+    known = store.read(_partitions_of(dated), f"{row_id} bigint")
+    return materialize(dated.join(known, row_id, "left_anti"))
+
+
+def _partitions_of(days: DataFrame) -> list[str]:
+    return [name for (name,) in days.selectExpr(_PARTITION).distinct().collect()]
 
 
 def health_incremental_load(

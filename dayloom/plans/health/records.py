@@ -115,8 +115,13 @@ def ranked_records(landing: Landing, *only: str) -> DataFrame:
 
 
 def landed_summaries(landing: Landing) -> DataFrame:
+    """The usable ones of all landed daily summaries."""
+    return usable_summaries(landing.table("activity_summaries"))
+
+
+def usable_summaries(landed: DataFrame) -> DataFrame:
     """The landed daily summaries that aren't nearly empty, typed."""
-    landed, keep = landing.table("activity_summaries"), ["summary_id", "subject_id"]
+    keep = ["summary_id", "subject_id"]
     texts = [name for name in landed.columns if name not in keep]
     return type_summaries(drop_sparse_rows(landed, texts, MIN_FILLED), keep)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.plans.video.feeds import collect_feeds, feed_responses
-from dayloom.plans.workouts.ingest import collect_listings
+from dayloom.plans.workouts.ingest import collect_listings, listing_calls
 from dayloom.session import together
 from dayloom.sources.landing import Landing
 
@@ -15,7 +15,7 @@ def feed_sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     workouts, videos = together(
         spark,
-        lambda: collect_listings(landing.table("api_pages")),
+        lambda: collect_listings(listing_calls(landing.table("api_pages"))),
         lambda: collect_feeds(feed_responses(landing)),
     )
     return workouts.syncs.union(videos.syncs)

@@ -17,6 +17,7 @@ from dayloom.plans.workouts.documents import full_documents
 from dayloom.session import materialize
 from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.lake import Lake
+from dayloom.sinks.table import by_subject_and
 from dayloom.sources.landing import Landing
 
 # Bookkeeping columns start with an underscore, to keep clear of the documents' own field names.
@@ -44,7 +45,7 @@ def flattened(documents: DataFrame) -> DataFrame:
 
 
 def snapshots(lake: Lake) -> Dataset:
-    """The archive of ingested workout documents, with one partition per run."""
+    """The archive of ingested workout documents, partitioned by block of people and run."""
     return lake.archive("workout_snapshots", "parquet")
 
 
@@ -58,6 +59,11 @@ def snapshot_name(taken_at: Column) -> Column:
     return F.date_format(taken_at, "yyyyMMdd'T'HHmmss")
 
 
+def by_owner_and(label: Column) -> Column:
+    """A partition per block of the documents' owners and ``label``."""
+    return by_subject_and(label, "_subject_id")
+
+
 def _landed_fields(landing: Landing) -> DataFrame:
     documents = materialize(full_documents(landing.table("workout_responses")))
     return flattened(documents).withColumn("_month", month_text(FETCHED))
@@ -117,5 +123,6 @@ def workout_append_evolving(
     # Sorted by month, each append below reads only the row groups of its own batch.
     documents = materialize(unseen.hint("rebalance", "_month").sortWithinPartitions("_month"))
     for month in _months(documents):
-        table.append(documents.where(F.col("_month") == month).drop("_month"))
+        batch = documents.where(F.col("_month") == month).drop("_month")
+        table.append(batch, by_owner_and(F.lit(month)))
     return column_history(table.read())

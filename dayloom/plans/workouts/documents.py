@@ -20,6 +20,7 @@ from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 
 WORKOUT = ["subject_id", "activity_id"]
+RAW = "workout_documents"
 
 MIN_LEAVES = 20
 
@@ -124,11 +125,15 @@ def clean_workouts(landing: Landing) -> DataFrame:
 
 
 def extract(landing: Landing, lake: Lake) -> None:
+    """:func:`store_documents` for all landed answers."""
+    store_documents(landing.table("workout_responses"), lake)
+
+
+def store_documents(responses: DataFrame, lake: Lake) -> None:
     """Write the full documents to the raw zone, and quarantine unreadable answers.
 
     Each body is parsed once. The choices are made among ids, which then fetch their bodies.
     """
-    responses = landing.table("workout_responses")
     judged = materialize(_judged(responses).select(*WORKOUT, "response_id", "readable"))
     readable = with_numeric_ids(judged.where("readable"))
     firsts = readable.groupBy(*WORKOUT).agg(F.min("response_id").alias("response_id"))
@@ -141,7 +146,7 @@ def extract(landing: Landing, lake: Lake) -> None:
     reason = F.lit("not a well-formed JSON object")
     lake.overwrite_all(
         {
-            lake.raw("workout_documents"): documents.drop("attempt", "http_status"),
+            lake.raw(RAW): documents.drop("attempt", "http_status"),
             lake.quarantine("workout_responses"): unreadable.withColumn("reason", reason),
         }
     )
@@ -149,7 +154,7 @@ def extract(landing: Landing, lake: Lake) -> None:
 
 def transform(lake: Lake) -> DataFrame:
     """Write the clean workouts, and return them."""
-    cleaned = clean_documents(lake.raw("workout_documents").read())
+    cleaned = clean_documents(lake.raw(RAW).read())
     return lake.clean("workouts").overwrite(cleaned.drop("elapsed_seconds"))
 
 

@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dayloom.functions.json_text import json_array, leaf_count
+from dayloom.operators.columns import union_all
 from dayloom.operators.keyed import lookup
 from dayloom.plans.workouts import archive
 from dayloom.plans.workouts.documents import MIN_LEAVES, WORKOUT, is_document, readable_responses
 from dayloom.session import materialize, together
 from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.lake import Lake
-from dayloom.sinks.table import BY_SUBJECT_BLOCK
+from dayloom.sinks.table import (
+    BY_SUBJECT_BLOCK,
+    gathered,
+    partitions_of_people,
+    replace_people,
+    subject_blocks,
+)
 from dayloom.sources import pages
-from dayloom.sources.landing import Landing
+from dayloom.sources.arrivals import Arrivals
+from dayloom.sources.landing import FILE, Landing
 from dayloom.sources.services import (
     NOT_FOUND,
     OK,
@@ -28,34 +37,46 @@ from dayloom.sources.services import (
 WORKOUT_FEED = "activities"
 
 _RETRIED = f"({RATE_LIMITED}, {TOKEN_EXPIRED})"
+_RETRIED_LATER = "outcome NOT IN ('fetched', 'missing')"
+_SYNCS, _FAILURES = "workout_syncs", "workout_fetch_failures"
+_FAILED = (
+    "subject_id bigint, activity_id string, outcome string, calls int, last_status int,"
+    " wait_seconds int"
+)
+_PEOPLE = "subject_id bigint"
+
 
+def listing_calls(responses: DataFrame) -> DataFrame:
+    """The calls to the workout feed, with the ``ids`` that a readable body lists in its place."""
+    ids = json_array(F.col("body"), "struct<id: string>").id.alias("ids")
+    call = [*pages.SYNC, "page_no", "response_id", "http_status", "fetched_at"]
+    return responses.where(F.col("feed") == WORKOUT_FEED).select(*call, ids)
 
-def collect_listings(responses: DataFrame) -> pages.Feeds:
-    """The ids on each page of the workout feed. An empty listing counts: all workouts are gone."""
-    responses = responses.where(F.col("feed") == WORKOUT_FEED)
-    ids = json_array(F.col("body"), "struct<id: string>").id
+
+def collect_listings(calls: DataFrame) -> pages.Feeds:
+    """The ids on each page of the listing calls. An empty listing counts: all have gone."""
     answers = materialize(
-        pages.page_answers(responses, ids).withColumns(
+        pages.page_answers(calls, F.col("ids")).withColumns(
             {"entries": F.size("content"), "is_last": F.size("content") < pages.PAGE_SIZE}
         )
     )
-    syncs = pages.sync_outcomes(responses, answers)
+    syncs = pages.sync_outcomes(calls, answers)
     unbroken = syncs.where(F.col("status") != pages.FAILED)
     return pages.Feeds(syncs, pages.latest_pages(answers, unbroken))
 
 
+def _ids_on(listings: DataFrame) -> DataFrame:
+    ids = listings.withColumn("activity_id", F.explode(F.array_compact("content")))
+    return ids.groupBy(*WORKOUT, "sync_no").agg(F.min("page_no").alias("first_page"))
+
+
 def list_ids(landing: Landing, lake: Lake) -> DataFrame:
     """The workout ids of each person's latest unbroken sync. Every sync's outcome is reported."""
-    listings = collect_listings(landing.table("api_pages"))
-    ids = (
-        listings.pages.withColumn("activity_id", F.explode(F.array_compact("content")))
-        .groupBy(*WORKOUT, "sync_no")
-        .agg(F.min("page_no").alias("first_page"))
-    )
+    syncs, listings = collect_listings(listing_calls(landing.table("api_pages")))
     listed, _ = together(
         lake.spark,
-        lambda: materialize(ids),
-        lambda: lake.report("workout_syncs").overwrite(listings.syncs),
+        lambda: materialize(_ids_on(listings)),
+        lambda: lake.report(_SYNCS).overwrite(gathered(syncs), F.expr(BY_SUBJECT_BLOCK)),
     )
     return listed
 
@@ -83,27 +104,23 @@ def recorded_calls(requests: DataFrame, responses: DataFrame, policy: RetryPolic
     return calls.join(bodies, answer, "left").dropDuplicates(answer).drop("response_id")
 
 
-def fetch_unseen(
-    landing: Landing,
-    lake: Lake,
-    seen: DataFrame,
-    service: Service | None = None,
+def fetch_documents(
+    requests: DataFrame,
+    answers: DataFrame | Service,
     policy: RetryPolicy | None = None,
     callers: int | None = None,
 ) -> DataFrame:
-    """Fetch the listed workouts that are not among ``seen``, and report those that failed.
+    """Fetch some workouts, and give each one's ``outcome``, its calls and any ``body``.
 
-    Without a ``service`` the landed responses answer, and nothing waits. ``callers`` is how many
-    tasks call at once. The answers are stored first, so reading them again repeats no call.
+    If landed responses give the ``answers`` instead of a service, nothing waits. ``callers`` is how
+    many tasks call at once. The answers are stored first, so reading them again repeats no call.
     """
-    listed = list_ids(landing, lake).select(*WORKOUT)
-    requests = listed.join(seen.select(*WORKOUT).distinct(), WORKOUT, "left_anti")
     policy = policy or RetryPolicy()
-    if service is None:
-        called = recorded_calls(requests, landing.table("workout_responses"), policy)
+    if isinstance(answers, DataFrame):
+        called = recorded_calls(requests, answers, policy)
     else:
         queues = requests.repartition(callers, *WORKOUT) if callers else requests
-        called = fetch_each(queues, WORKOUT, service, policy)
+        called = fetch_each(queues, WORKOUT, answers, policy)
     status = F.col("last_status")
     outcome = (
         F.when(status == OK, F.when(is_document(F.col("body")), "fetched").otherwise("unreadable"))
@@ -113,12 +130,30 @@ def fetch_unseen(
     )
     figures = (outcome.alias("outcome"), "calls", "last_status", "wait_seconds", "body")
     body = F.expr("IF(outcome = 'fetched', body, NULL)")
-    answered = materialize(called.select(*WORKOUT, *figures).withColumn("body", body))
-    failures = answered.where("outcome <> 'fetched'").drop("body")
-    lake.report("workout_fetch_failures").overwrite(failures)
+    return materialize(called.select(*WORKOUT, *figures).withColumn("body", body))
+
+
+def fetch_unseen(
+    landing: Landing,
+    lake: Lake,
+    seen: DataFrame,
+    service: Service | None = None,
+    policy: RetryPolicy | None = None,
+    callers: int | None = None,
+) -> DataFrame:
+    """Fetch everyone's listed workouts that are not among ``seen``, and report failures."""
+    listed = list_ids(landing, lake).select(*WORKOUT)
+    requests = listed.join(seen.select(*WORKOUT).distinct(), WORKOUT, "left_anti")
+    answers = service or landing.table("workout_responses")
+    answered = fetch_documents(requests, answers, policy, callers)
+    lake.report(_FAILURES).overwrite(gathered(_failures(answered)), F.expr(BY_SUBJECT_BLOCK))
     return answered
 
 
+def _failures(answered: DataFrame) -> DataFrame:
+    return answered.where("outcome <> 'fetched'").drop("body")
+
+
 def open_ledger(landed: DataFrame, lake: Lake) -> Dataset:
     """The lake's ledger of seen workout ids, started from the ``landed`` one on first use."""
     ledger = lake.raw("workout_ledger")
@@ -129,7 +164,7 @@ def open_ledger(landed: DataFrame, lake: Lake) -> Dataset:
 
 def record_ids(ledger: Dataset, entries: DataFrame) -> None:
     """Append entries to the ledger, partitioned so that forgetting ids rewrites little."""
-    ledger.append(entries, F.expr(BY_SUBJECT_BLOCK))
+    _append(ledger, entries)
 
 
 def workout_list_ids(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -161,41 +196,133 @@ def workout_incremental_ingest(
 ) -> DataFrame:
     """Archive and append the documents of unseen workouts, record their ids, and show the ledger.
 
-    The ids are recorded last, and the two writes before that skip what they already hold, so a run
-    that stops anywhere can simply be started again. Ids whose fetch failed stay unseen.
+    Ids whose fetch failed stay unseen. An :class:`Ingest` is the run alone, without the ledger.
     """
-    landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
-    ledger = open_ledger(landing.table("workout_ledger"), lake)
-    settled = (
-        fetch_unseen(landing, lake, ledger.read(), service, policy, callers)
-        .where("outcome IN ('fetched', 'missing')")
-        .withColumn("field_count", leaf_count(F.col("body")))
-    )
-    if not settled.isEmpty():
+    run = Ingest(Landing(spark, data_dir), Lake(spark, lake_dir), service, policy, callers)
+    run.take_new()
+    return run.ledger.read().select(*WORKOUT, "state", "field_count").distinct()
+
+
+class Ingest:
+    """One incremental run, which costs what has landed since the one before.
+
+    Each landed file is opened once: the lake keeps the ids that its pages list, and which workouts
+    it has answers about. A run then looks only at the people that new files concern, and only at
+    their partitions of the ledger and the archive. The ids are recorded after the documents and the
+    files are marked last, so a run that stops anywhere can simply be started again.
+    """
+
+    def __init__(
+        self,
+        landing: Landing,
+        lake: Lake,
+        service: Service | None = None,
+        policy: RetryPolicy | None = None,
+        callers: int | None = None,
+    ):
+        def arrived(name: str) -> Arrivals:
+            return Arrivals(landing, name, _progress(lake, name))
+
+        self.landing, self.lake = landing, lake
+        self.service, self.policy, self.callers = service, policy, callers
+        self._calls, self._answer_files = _progress(lake, "calls"), _progress(lake, "answer_files")
+        self._forgetful, self._failed = _progress(lake, "forgotten"), lake.report(_FAILURES)
+        self.ledger, self._pages, self._answers = together(
+            lake.spark,
+            lambda: open_ledger(landing.table("workout_ledger"), lake),
+            lambda: arrived("api_pages"),
+            lambda: arrived("workout_responses"),
+        )
+
+    def take_new(self) -> None:
+        """Fetch, store and record the listed workouts that the ledger lacks.
+
+        A ``service`` is asked again for every id that has failed. Without one the landed responses
+        answer, and such an id waits until another response about it lands.
+        """
+        spark, news = self.lake.spark, self._pages.files or self._answers.files
+        if not (news or self.service or self._forgetful.partitions()):
+            return
+        calls, answered = listing_calls(self._pages.rows), self._answers.rows[[*WORKOUT, FILE]]
+        concerned = [calls, answered, self._forgetful.read(schema=_PEOPLE)]
+        if self.service:
+            concerned.append(self._failed.read(schema=_FAILED).where(_RETRIED_LATER))
+        people, *_ = together(
+            spark,
+            lambda: materialize(union_all(rows[["subject_id"]] for rows in concerned).distinct()),
+            lambda: self._pages.files and _append(self._calls, calls),
+            lambda: self._answers.files and _append(self._answer_files, answered.distinct()),
+        )
+        if blocks := subject_blocks(people):
+            self._take_from(people, blocks)
+        if self._forgetful.partitions():
+            self._forgetful.clear(_PEOPLE)
+        together(spark, self._pages.settle, self._answers.settle)
+
+    def _take_from(self, people: DataFrame, blocks: list[str]) -> None:
+        def theirs(dataset: Dataset, schema: StructType | str) -> DataFrame:
+            return lookup(dataset.read(blocks, schema), people, ["subject_id"], "left_semi")
+
+        calls = theirs(self._calls, listing_calls(self._pages.rows).schema)
+        syncs, listings = collect_listings(calls)
+        failed = theirs(self._failed, _FAILED).where("false" if self.service else _RETRIED_LATER)
+        waiting = failed.join(self._answers.rows, WORKOUT, "left_anti")
+        unseen = _ids_on(listings)[WORKOUT].join(self.ledger.read(blocks), WORKOUT, "left_anti")
+        requests = materialize(unseen.join(waiting, WORKOUT, "left_anti"))
+
+        answers = self.service or self._landed_answers(requests, blocks)
+        answered = fetch_documents(requests, answers, self.policy, self.callers)
+        failures = waiting.unionByName(_failures(answered))
+        together(
+            self.lake.spark,
+            lambda: replace_people(self.lake.report(_SYNCS), people, blocks, syncs),
+            lambda: replace_people(self._failed, people, blocks, failures),
+        )
+        self._store(answered, calls)
+
+    def _landed_answers(self, requests: DataFrame, blocks: list[str]) -> DataFrame:
+        """The landed responses, from only those files that have one to some of the requests."""
+        index = self._answer_files.read(blocks, f"{_PEOPLE}, activity_id string, {FILE} string")
+        files = index.join(requests, WORKOUT, "left_semi").select(FILE).distinct().collect()
+        return self.landing.files("workout_responses", [file for (file,) in files])
+
+    def _store(self, answered: DataFrame, calls: DataFrame) -> None:
+        settled = answered.where(f"NOT {_RETRIED_LATER}")
+        blocks = subject_blocks(settled)
+        if not blocks:
+            return
         # The run is dated by the listing that it works from, so a restart gets the same date.
-        listed_at = landing.table("api_pages").select(F.max("fetched_at")).scalar()
+        listed_at = calls.select(F.max("fetched_at")).scalar()
+        counted = materialize(
+            settled.withColumns({"field_count": leaf_count(F.col("body")), "fetched_at": listed_at})
+        )
         full = F.col("field_count") >= MIN_LEAVES
-        _store_documents(lake, settled.where(full).withColumn("fetched_at", listed_at))
-        state = F.when(full, "stored").when(~full, "sparse").otherwise("missing")
-        columns = (listed_at.alias("recorded_at"), state.alias("state"), "field_count")
-        record_ids(ledger, settled.select(*WORKOUT, *columns))
-    return ledger.read().select(*WORKOUT, "state", "field_count").distinct()
+        flat = materialize(archive.flattened(counted.where(full)))
+        snapshot = flat.withColumn(archive.SNAPSHOT, F.col(archive.FETCHED))
+        together(
+            self.lake.spark,
+            lambda: _append_missing(archive.snapshots(self.lake), snapshot, blocks),
+            lambda: _append_missing(self.lake.raw("workouts"), flat, blocks),
+        )
+        state = F.when(full, "stored").when(~full, "sparse").otherwise("missing").alias("state")
+        recorded_at = F.col("fetched_at").alias("recorded_at")
+        record_ids(self.ledger, counted.select(*WORKOUT, recorded_at, state, "field_count"))
 
 
-def _store_documents(lake: Lake, documents: DataFrame) -> None:
-    flat = materialize(archive.flattened(documents))
-    snapshot = flat.withColumn(archive.SNAPSHOT, F.col(archive.FETCHED))
-    together(
-        lake.spark,
-        lambda: _append_missing(archive.snapshots(lake), snapshot),
-        lambda: _append_missing(lake.raw("workouts"), flat),
-    )
+def _progress(lake: Lake, name: str) -> Dataset:
+    return lake.progress("workout_ingest", name)
+
 
+def _append(dataset: Dataset, rows: DataFrame) -> None:
+    dataset.append(gathered(rows), F.expr(BY_SUBJECT_BLOCK))
 
-def _append_missing(dataset: Dataset, rows: DataFrame) -> None:
+
+def _append_missing(dataset: Dataset, documents: DataFrame, blocks: list[str]) -> None:
     if dataset.exists():
-        rows = rows.join(dataset.read(), archive.DOCUMENT, "left_anti")
-    dataset.append(rows, archive.snapshot_name(F.col(archive.FETCHED)))
+        known = dataset.read(partitions_of_people(dataset, blocks))
+        documents = documents.join(known, archive.DOCUMENT, "left_anti")
+    partition = archive.by_owner_and(archive.snapshot_name(F.col(archive.FETCHED)))
+    dataset.append(gathered(documents, partition), partition)
 
 
 def edited_workouts(responses: DataFrame) -> DataFrame:
@@ -205,12 +332,16 @@ def edited_workouts(responses: DataFrame) -> DataFrame:
     return versions.where("edited").select(*WORKOUT)
 
 
-def forget_ids(ledger: Dataset, workouts: DataFrame) -> int:
-    """Delete every ledger row of the given workouts, and return how many there were."""
+def forget_ids(lake: Lake, ledger: Dataset, workouts: DataFrame) -> int:
+    """Delete every ledger row of the given workouts, and return how many there were.
+
+    The next run looks at their owners even if nothing new has landed for them.
+    """
     block = F.expr(f"string({BY_SUBJECT_BLOCK})")
-    found = lookup(ledger.read(), workouts, WORKOUT, "left_semi")
+    found = lookup(ledger.read(subject_blocks(workouts)), workouts, WORKOUT, "left_semi")
     removed = dict(found.groupBy(block).count().collect())
     if removed:
+        _append(_progress(lake, "forgotten"), found.select("subject_id").distinct())
         kept = lookup(ledger.read(removed), workouts, WORKOUT, "left_anti")
         ledger.replace_partitions(kept, block, emptied=removed)
     return sum(removed.values())
@@ -221,7 +352,7 @@ def ledger_forget_ids(spark: SparkSession, data_dir: str, lake_dir: str | None =
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
     ledger = open_ledger(landing.table("workout_ledger"), lake)
     edited = materialize(edited_workouts(landing.table("workout_responses")))
-    lake.log("workout_ledger").add(removed_rows=forget_ids(ledger, edited))
+    lake.log("workout_ledger").add(removed_rows=forget_ids(lake, ledger, edited))
     return (
         ledger.read()
         .groupBy(*WORKOUT)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +55,10 @@ SCHEMAS = {
     ),
 }
 
+# The column in which rows that are read by file say which.
+FILE = "_file"
+
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _ROW_GROUP_BYTES = 128 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 
@@ -70,6 +76,12 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def files(self, name: str, uris: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's files, each with its file's URI as :data:`FILE`."""
+        paths = (_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return rows.selectExpr("*", f"_metadata.file_path AS {FILE}")
+
     def spread(self, name: str) -> DataFrame:
         """A table whose rows are costly to parse, over all cores even if it is one small file.
 

@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from dayloom.session import build_session
 from dayloom.sinks.lake import Lake
+from dayloom.sources.landing import Landing
 from tests.support import land_empty_zone
 
 
@@ -33,3 +36,16 @@ def landing(tmp_path):
     """A landing zone with the two lookup tables, and no rows in the others."""
     land_empty_zone(tmp_path / "landing")
     return tmp_path / "landing"
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The landed files that jobs open one by one, each as ``<table>/<file>`` without endings."""
+
+    def noting(landing, name, uris):
+        found.update(f"{name}/{Path(uri).stem}" for uri in uris)
+        return files(landing, name, uris)
+
+    found, files = set(), Landing.files
+    monkeypatch.setattr(Landing, "files", noting)
+    return found

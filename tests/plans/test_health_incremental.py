@@ -62,3 +62,13 @@ def test_a_run_touches_only_its_days_and_can_be_stopped_or_repeated(
     files = sorted(tmp_path.glob("lake/**/*"))
     run(2, "2024-06-25")
     assert sorted(tmp_path.glob("lake/**/*")) == files
+
+
+def test_a_later_run_opens_only_new_files_and_skips_records_it_has(spark, landing, lake, opened):
+    first, second = numbered("record_id", [sample("StepCount", n, "06-01 09:00") for n in (1, 2)])
+    for records in ([first], [first, second]):
+        land(landing, "health_records", records)
+        opened.clear()
+        incremental.load_new(Landing(spark, str(landing)), lake, len(records))
+    assert opened == {"health_records/0002"}
+    assert rows_of(lake.table(STEPS).read(), "step_count") == [(3,)]

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -7,6 +8,7 @@ from dayloom.jobs import sql_for
 from dayloom.operators.flatten import widen
 from dayloom.plans.workouts import archive, documents, ingest
 from dayloom.sinks.dataset import Dataset
+from dayloom.sources.landing import Landing
 from dayloom.sources.services import Answer, RetryPolicy
 from tests.builders import LANDED, id_page, numbered, page, response, workout_body
 from tests.support import at, expected_rows, land, rows_of, sample_dir
@@ -122,6 +124,38 @@ def test_an_ingest_with_nothing_new_writes_nothing(spark, listed, lake):
     assert [dataset.folders() for dataset in datasets] == folders
 
 
+def test_a_later_ingest_opens_only_new_files_and_the_partitions_of_their_people(
+    spark, listed, landing, lake, opened, monkeypatch
+):
+    def noting_read(dataset, partitions=None, schema=None):
+        rows = read(dataset, partitions, schema)
+        partitions_read.update(re.findall(r"part=(\d+)", " ".join(rows.inputFiles())))
+        return rows
+
+    other = {"subject_id": 1000}
+    land(landing, "api_pages", numbered("response_id", [id_page(1, [9], **other)], 50))
+    answers = [response(9, workout_body(), **other)]
+    land(landing, "workout_responses", numbered("response_id", answers, 50))
+    ingest.workout_incremental_ingest(spark, listed, lake.root)
+
+    land(landing, "api_pages", numbered("response_id", [id_page(1, range(1, 9), sync_no=2)], 60))
+    answers = [response(n, workout_body()) for n in (2, 8)]
+    land(landing, "workout_responses", numbered("response_id", answers, 60))
+    opened.clear()
+    read, partitions_read = Dataset.read, set()
+    with monkeypatch.context() as patched:
+        patched.setattr(Dataset, "read", noting_read)
+        ingest.Ingest(Landing(spark, listed), lake).take_new()
+    assert (opened, partitions_read) == ({"api_pages/0003", "workout_responses/0003"}, {"0"})
+    assert rows_of(lake.raw("workouts").read(), "_activity_id") == [("2",), ("8",), ("9",)]
+
+    land(landing, "workout_responses", numbered("response_id", [response(6, workout_body())], 70))
+    ledger = ingest.workout_incremental_ingest(spark, listed, lake.root)
+    assert ("6", "stored") in rows_of(ledger, "activity_id", "state")
+    failures = lake.report("workout_fetch_failures").read()
+    assert rows_of(failures, "activity_id", "outcome") == [("5", "failed"), ("7", "unreadable")]
+
+
 def test_forgetting_removes_every_occurrence_once(spark, landing, lake):
     seen = [{"subject_id": 1, "activity_id": name, "recorded_at": LANDED} for name in "1122"]
     land(landing, "workout_ledger", seen)
