@@ -1,15 +1,17 @@
 """Declared tables in a relational database, over JDBC.
 
 Executors write a batch to a staging table in parallel, and one set-based statement merges it, so
-a load is applied whole or not at all. Derby and MySQL URLs are understood.
+a load is applied whole or not at all. Reads follow the primary key: its quantiles cut a table into
+even ranges, also within one person's rows. Derby and MySQL URLs are understood.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from itertools import groupby
+from contextlib import ExitStack, contextmanager
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,119 +20,26 @@ from pyspark.sql import functions as F
 from dayloom.operators.constraints import (
     Field,
     TableSpec,
-    Text,
     conform,
     names,
+    parents_first,
     rejected_rows,
     standing_rows,
     with_reasons,
 )
 from dayloom.operators.merge import ADDED, UNCHANGED, UPDATED, with_change
 from dayloom.session import in_parallel, materialize
+from dayloom.sinks.dialects import DIALECTS, digests, key_range, literal, primary_key
 from dayloom.sinks.lake import Lake
 
 URL_SETTING = "spark.dayloom.jdbcUrl"
 
 
-class _Dialect:
-    """The SQL that differs between databases, and the most characters that a key can have."""
-
-    quote: str
-    longest_key: int
-    types: Mapping[str, str]
-
-    def name(self, name: str) -> str:
-        return f"{self.quote}{name}{self.quote}"
-
-    def names(self, columns: Sequence[str], prefix: str = "") -> str:
-        return ", ".join(prefix + self.name(column) for column in columns)
-
-    def create(self, spec: TableSpec) -> str:
-        parts = [
-            f"{self.name(field.name)} {self._type(field, field in spec.key)}"
-            + (" NOT NULL" if field in spec.required else "")
-            for field in spec.fields
-        ]
-        parts += (f"{self.name(name)} INT NOT NULL" for name in self._tie_breakers(spec))
-        parts.append(f"PRIMARY KEY ({self._key(spec)})")
-        if spec.parent:
-            shared = self._key(spec.parent)
-            parts.append(f"FOREIGN KEY ({shared}) REFERENCES {spec.parent.name} ({shared})")
-        return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
-
-    def limits(self, spec: TableSpec) -> dict[str, Column]:
-        """Rules for the rows that the database could hold only by changing them."""
-        lengths = [F.length(name) for name in _text_keys(spec)]
-        years = [F.year(f.name) for f in spec.fields if f.data_type in ("date", "timestamp")]
-        return {
-            "key_too_long": F.exists(F.array(*lengths), lambda length: length > self.longest_key),
-            "year_out_of_range": F.exists(F.array(*years), lambda year: ~year.between(1, 9999)),
-        }
-
-    def _key(self, spec: TableSpec) -> str:
-        return self.names([*spec.key_names, *self._tie_breakers(spec)])
-
-    def _tie_breakers(self, spec: TableSpec) -> dict[str, str]:
-        """Extra key columns, with their SQL, for keys that the database would take for equal."""
-        return {}
-
-    def _type(self, field: Field, in_key: bool) -> str:
-        if isinstance(field, Text):
-            # Some databases count UTF-16 units, of which a code point takes up to two.
-            return f"VARCHAR({2 * field.length})"
-        if in_key and field.data_type == "string":
-            return self.types["key"]
-        return self.types.get(field.data_type, field.data_type.upper())
-
-
-class _Derby(_Dialect):
-    quote = '"'
-    longest_key = 2_500
-    types = {"string": "CLOB", "key": f"VARCHAR({2 * longest_key})"}
-
-    def merge(self, spec: TableSpec, staging: str) -> str:
-        def staged(field: Field) -> str:
-            return f"CAST(s.{self.name(field.name)} AS {self._type(field, field in spec.key)})"
-
-        key = {field.name: staged(field) for field in spec.key} | self._tie_breakers(spec)
-        values = {field.name: staged(field) for field in (*spec.version, *spec.values)}
-        same_key = " AND ".join(f"t.{self.name(name)} = {sql}" for name, sql in key.items())
-        updates = ", ".join(f"{self.name(name)} = {sql}" for name, sql in values.items())
-        return (
-            f"MERGE INTO {spec.name} t USING {staging} s ON {same_key}"
-            f" WHEN MATCHED THEN UPDATE SET {updates}"
-            f" WHEN NOT MATCHED THEN INSERT ({self.names([*key, *values])})"
-            f" VALUES ({', '.join((key | values).values())})"
-        )
-
-    def _tie_breakers(self, spec: TableSpec) -> dict[str, str]:
-        # Derby ignores trailing spaces when it compares texts.
-        return {f"{name}_length": f"LENGTH(s.{self.name(name)})" for name in _text_keys(spec)}
-
-
-class _MySql(_Dialect):
-    quote = "`"
-    longest_key = 700
-    types = {"string": "LONGTEXT", "timestamp": "DATETIME", "key": f"VARCHAR({longest_key})"}
-
-    def create(self, spec: TableSpec) -> str:
-        return super().create(spec) + " CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin"
-
-    def merge(self, spec: TableSpec, staging: str) -> str:
-        columns = names(spec.fields)
-        values = map(self.name, names((*spec.version, *spec.values)))
-        return (
-            f"INSERT INTO {spec.name} ({self.names(columns)})"
-            f" SELECT {self.names(columns, 's.')} FROM {staging} s"
-            f" ON DUPLICATE KEY UPDATE {', '.join(f'{name} = s.{name}' for name in values)}"
-        )
-
-
-DIALECTS = {"derby": _Derby(), "mysql": _MySql()}
-
-
 class Database:
-    """The database at a JDBC ``url``, with at most ``connections`` connections per table."""
+    """The database at a JDBC ``url``, with at most ``connections`` connections per table.
+
+    A read takes one of them for every ``rows_per_connection`` rows.
+    """
 
     def __init__(
         self,
@@ -138,6 +47,7 @@ class Database:
         url: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        rows_per_connection: int = 10_000,
     ):
         kind = url.removeprefix("jdbc:").partition(":")[0]
         if kind not in DIALECTS:
@@ -146,6 +56,7 @@ class Database:
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
+        self.rows_per_connection = rows_per_connection
         self._dialect = DIALECTS[kind]
 
     @classmethod
@@ -179,51 +90,132 @@ class Database:
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert or replace rows that fit the table and are unique by key."""
         self.create(spec)
-        staging = f"staging_{uuid.uuid4().hex}"
-        writer = rows.write.option("numPartitions", self.connections).option("batchsize", 10_000)
-        try:
-            writer.jdbc(self.url, staging, properties=self.properties)
+        with self._staging() as staging:
+            self._write(_with_digests(rows, digests(spec)), staging)
             self._execute(self._dialect.merge(spec, staging))
-        finally:
-            if self.exists(staging):
-                self._execute(f"DROP TABLE {staging}")
 
     def load(self, staged: Mapping[TableSpec, DataFrame], lake: Lake) -> None:
         """Load staged rows, parents before children, and send only those that change something.
 
-        Rejected rows, such as those whose key the database can't hold, go to the lake's quarantine.
-        Its ``database_loads`` log gets the counts.
+        Of the database, only the rows with their keys and their parents' keys are read. Rejected
+        rows, such as those with a year that it can't hold, go to the lake's quarantine, and the
+        lake's ``database_loads`` log gets the counts.
         """
-
-        def compared(spec: TableSpec) -> tuple[DataFrame, dict[str, int]]:
-            parents = self.read(spec.parent) if spec.parent else None
-            checked = with_reasons(staged[spec], spec, parents, self._dialect.limits(spec))
-            lake.quarantine(f"{spec.name}_database").overwrite(rejected_rows(checked))
-            batch = conform(standing_rows(checked, spec), spec.fields)
-            changes = materialize(with_change(batch, self.read(spec), spec.key_names))
-            counts = dict(changes.groupBy("change").count().collect())
-            return changes, dict.fromkeys((ADDED, UPDATED, UNCHANGED), 0) | counts
-
         for spec in staged:
             self.create(spec)
-        for _, siblings in groupby(sorted(staged, key=_ancestors), _ancestors):
-            specs = list(siblings)
-            for spec, (changes, counts) in zip(specs, in_parallel(self.spark, compared, specs)):
-                if counts[ADDED] or counts[UPDATED]:
-                    self.upsert(spec, changes.where(F.col("change") != UNCHANGED).drop("change"))
-                lake.log("database_loads").add(table_name=spec.name, **counts)
+        for siblings in parents_first(staged):
+            self._load_siblings({spec: staged[spec] for spec in siblings}, lake)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The whole table, read in parallel. An unreachable or missing table is an error."""
-        # Remainders, unlike ranges, spread the rows of a hot subject over all connections.
-        numbers = [field.name for field in spec.key if field.data_type in ("int", "bigint")]
-        count = self.connections
-        spread = " + ".join(f"ABS(MOD({self._dialect.name(name)}, {count}))" for name in numbers)
-        shares = [f"MOD({spread}, {count}) = {share}" for share in range(count)]
-        rows = self.spark.read.jdbc(
-            self.url, spec.name, predicates=shares if numbers else None, properties=self.properties
+        return self._read(spec, spec.name, self.key_ranges(spec))
+
+    def read_keys(self, wanted: Sequence[tuple[TableSpec, DataFrame]]) -> list[DataFrame]:
+        """For each table and some rows, the table's rows that have their keys, and no others.
+
+        The keys are staged in the database, which joins them to the table through its index.
+        """
+
+        def fetch(request: tuple[TableSpec, DataFrame, str | None]) -> DataFrame:
+            spec, rows, staging = request
+            if staging is None:
+                return self.spark.read.schema(spec.schema).parquet()
+            keys = conform(rows, spec.key).dropna().where(~_year_out_of_range(spec.key))
+            key = primary_key(spec)
+            own = {field: text for field, text in digests(spec).items() if field in key}
+            self._write(_with_digests(keys, own).select(*names(key)).distinct(), staging)
+            source = self._dialect.rows_with_keys(spec, staging)
+            return materialize(self._read(spec, source, self.key_ranges(spec, staging)))
+
+        # Some databases deadlock if tables are made while others are in use, so those come first.
+        with ExitStack() as made:
+            requests = []
+            for spec, rows in wanted:
+                staging = None
+                if self._key_at(spec, spec.name, (), 0):
+                    staging = made.enter_context(self._staging())
+                    self._execute(self._dialect.create_keys(spec, staging))
+                requests.append((spec, rows, staging))
+            return in_parallel(self.spark, fetch, requests)
+
+    def key_ranges(self, spec: TableSpec, table_name: str | None = None) -> list[list[str]]:
+        """For each connection, the conditions that select its even share of a table's keys.
+
+        The cuts are found in one walk along the primary key's index.
+        """
+        table_name = table_name or spec.name
+        rows = int(self._first_row(f"SELECT COUNT(*) FROM {table_name}")[0])
+        share = max(math.ceil(rows / self.connections), self.rows_per_connection)
+        cuts = [()]
+        while len(cuts) * share < rows and (cut := self._key_at(spec, table_name, cuts[-1], share)):
+            cuts.append(cut)
+        columns = [self._dialect.name(field.name) for field in primary_key(spec)]
+        return [key_range(columns, *ends) for ends in pairwise([*cuts, ()])]
+
+    def _load_siblings(self, staged: Mapping[TableSpec, DataFrame], lake: Lake) -> None:
+        children = [spec for spec in staged if spec.parent]
+        found = self.read_keys([(spec.parent, staged[spec]) for spec in children])
+        parents = dict(zip(children, found))
+
+        def accepted(spec: TableSpec) -> DataFrame:
+            rules = {"year_out_of_range": _year_out_of_range(spec.fields)}
+            checked = with_reasons(staged[spec], spec, parents.get(spec), rules)
+            lake.quarantine(f"{spec.name}_database").overwrite(rejected_rows(checked))
+            return conform(standing_rows(checked, spec), spec.fields)
+
+        batches = dict(zip(staged, in_parallel(self.spark, accepted, staged)))
+        stored = dict(zip(staged, self.read_keys(list(batches.items()))))
+
+        def compared(spec: TableSpec) -> tuple[DataFrame, dict[str, int]]:
+            changes = materialize(with_change(batches[spec], stored[spec], spec.key_names))
+            counts = dict(changes.groupBy("change").count().collect())
+            return changes, dict.fromkeys((ADDED, UPDATED, UNCHANGED), 0) | counts
+
+        for spec, (changes, counts) in zip(staged, in_parallel(self.spark, compared, staged)):
+            if counts[ADDED] or counts[UPDATED]:
+                self.upsert(spec, changes.where(F.col("change") != UNCHANGED).drop("change"))
+            lake.log("database_loads").add(table_name=spec.name, **counts)
+
+    def _key_at(self, spec: TableSpec, table: str, start: Sequence[str], offset: int) -> list[str]:
+        """SQL for the primary key ``offset`` rows on from ``start``; nothing if the table ends."""
+        key, dialect = primary_key(spec), self._dialect
+        columns = [dialect.name(field.name) for field in key]
+        # The bound on the first column alone lets even a simple planner enter the index there.
+        (entry,) = key_range(columns[:1], start[:1], ())
+        found = self._first_row(
+            f"SELECT {dialect.names(key)} FROM {table}"
+            f" WHERE {entry} AND ({' OR '.join(key_range(columns, start, ()))})"
+            f" ORDER BY {dialect.names(key)} {dialect.row_at.format(offset)}"
         )
-        return rows.selectExpr(*(f"CAST({f.name} AS {f.data_type})" for f in spec.fields))
+        return [literal(field, text) for field, text in zip(key, found)]
+
+    def _read(self, spec: TableSpec, source: str, ranges: Sequence[Sequence[str]]) -> DataFrame:
+        # Spark merges neighbouring partitions evenly, so each range gets equally many conditions.
+        most = max(map(len, ranges))
+        padded = [each for own in ranges for each in (*own, *["1 = 0"] * (most - len(own)))]
+        rows = self.spark.read.jdbc(self.url, source, predicates=padded, properties=self.properties)
+        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.data_type})" for f in spec.fields))
+        return typed.coalesce(len(ranges))
+
+    def _write(self, rows: DataFrame, table_name: str) -> None:
+        writer = rows.write.option("numPartitions", self.connections).option("batchsize", 10_000)
+        writer.jdbc(self.url, table_name, "append", self.properties)
+
+    @contextmanager
+    def _staging(self) -> Iterator[str]:
+        """A new table name. Whatever is created under it is dropped when the block ends."""
+        name = f"staging_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            if self.exists(name):
+                self._execute(f"DROP TABLE {name}")
+
+    def _first_row(self, query: str) -> list[str]:
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(query)
+            width = result.getMetaData().getColumnCount() if result.next() else 0
+            return [result.getString(column + 1) for column in range(width)]
 
     def _execute(self, statement: str) -> None:
         with self._connection() as connection:
@@ -242,9 +234,11 @@ class Database:
             connection.close()
 
 
-def _text_keys(spec: TableSpec) -> list[str]:
-    return [field.name for field in spec.key if field.data_type == "string"]
+def _with_digests(rows: DataFrame, texts: Mapping[Field, str]) -> DataFrame:
+    return rows.withColumns({field.name: F.sha2(text, 256) for field, text in texts.items()})
 
 
-def _ancestors(spec: TableSpec) -> int:
-    return 1 + _ancestors(spec.parent) if spec.parent else 0
+def _year_out_of_range(fields: Sequence[Field]) -> Column:
+    """Whether a row has a time that the database could hold only by changing it."""
+    years = [F.year(field.name) for field in fields if field.data_type in ("date", "timestamp")]
+    return F.exists(F.array(*years), lambda year: ~year.between(1, 9999))

@@ -147,3 +147,26 @@ def workbook(rows_xml: str, strings_xml: str = "", sheet: str = "Spending Data")
         for name, text in parts.items():
             book.writestr(name, text)
     return content.getvalue()
+
+
+def export(time, *steps, whole=True):
+    """An export with one record for each ``(hour, steps)`` of the first of June."""
+    records = "".join(
+        f'<Record type="StepCount" sourceName="{WATCH}" value="{count}"'
+        f' creationDate="{moment}" startDate="{moment}"/>'
+        for hour, count in steps
+        for moment in [sensor_time(f"06-01 {hour}:00")]
+    )
+    return {"exported_at": at(time), "xml_text": f"<HealthData>{records}" + "</HealthData>" * whole}
+
+
+def sheet(time, *amounts):
+    texts = "Food", "Bread", "Bakery", "loaf"
+    lines = [(n, *texts, amount, "2024-06-01", "Jun-24") for n, amount in amounts]
+    return upload("spend.xlsm", workbook(sheet_rows(SHEET_HEADER, *lines)), time)
+
+
+def journal(time, *moods):
+    lines = (f"2024-06-01,1 June,Saturday,{n}:00 pm,{mood},walk" for n, mood in enumerate(moods, 1))
+    text = "\n".join(["full_date,date,weekday,time,mood,activities", *lines])
+    return upload("journal.csv", text.encode(), time)

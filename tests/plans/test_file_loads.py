@@ -11,31 +11,8 @@ from dayloom.sinks.database import Database
 from dayloom.sinks.lake import Lake
 from dayloom.sources.landing import Landing
 from tests import builders
-from tests.builders import SHEET_HEADER, numbered, page, sheet_rows, upload, workbook
-from tests.support import at, land, land_empty_zone, rows_of
-
-
-def export(time, *steps, whole=True):
-    """An export with one record for each ``(hour, steps)`` of the first of June."""
-    records = "".join(
-        f'<Record type="StepCount" sourceName="{builders.WATCH}" value="{count}"'
-        f' creationDate="{moment}" startDate="{moment}"/>'
-        for hour, count in steps
-        for moment in [builders.sensor_time(f"06-01 {hour}:00")]
-    )
-    return {"exported_at": at(time), "xml_text": f"<HealthData>{records}" + "</HealthData>" * whole}
-
-
-def sheet(time, *amounts):
-    texts = "Food", "Bread", "Bakery", "loaf"
-    lines = [(n, *texts, amount, "2024-06-01", "Jun-24") for n, amount in amounts]
-    return upload("spend.xlsm", workbook(sheet_rows(SHEET_HEADER, *lines)), time)
-
-
-def journal(time, *moods):
-    lines = (f"2024-06-01,1 June,Saturday,{n}:00 pm,{mood},walk" for n, mood in enumerate(moods, 1))
-    text = "\n".join(["full_date,date,weekday,time,mood,activities", *lines])
-    return upload("journal.csv", text.encode(), time)
+from tests.builders import export, journal, numbered, page, sheet, upload
+from tests.support import land, land_empty_zone, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +71,12 @@ def test_rows_from_files_reach_the_database_after_the_landed_ones(spark, zone, l
     changes = [each["added"] + each["updated"] for each in of_files.log("database_loads").entries()]
     assert (sum(changes[:15]), sum(changes[15:])) == (5, 0)
 
+    spend = of_files.table(TABLES["spend"])
+    spend.upsert(spend.read().where("transaction_id = 2").replace("loaf", "cake"))
+    verdicts = publishing.publish(of_files, database, only_changes=True)
+    assert rows_of(verdicts, "table_name", "staged_rows", "status") == [("spend", 1, "passed")]
+    assert ("cake",) in rows_of(database.read(spend.spec), "description")
+
 
 def test_a_young_copy_is_served_and_a_failed_run_leaves_it_alone(spark, landing, lake):
     health = [

@@ -1,11 +1,16 @@
+import itertools
+import sqlite3
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dayloom.operators.constraints import Field, TableSpec, decimal, text
 from dayloom.plans.journal.tables import TAG
-from dayloom.sinks.database import DIALECTS, Database
+from dayloom.sinks.database import Database
+from dayloom.sinks.dialects import DIALECTS, key_range
 from tests.support import at, rows_of
 
 PARENT = TableSpec(
@@ -59,9 +64,56 @@ def test_mysql_statements_declare_the_keys_and_update_the_values():
     )
 
 
-def test_a_key_is_kept_whole_or_quarantined_but_never_cut(spark, lake, database):
-    rows = [(1, key, "ok", None, None, None) for key in ("k" * 900, "k" * 900 + " ", "k" * 5000)]
-    database.load({PARENT: spark.createDataFrame(rows, PARENT.schema)}, lake)
-    assert rows_of(database.read(PARENT)) == rows[:2]
-    assert rows_of(lake.quarantine("parents_database").read(), "reasons") == [("key_too_long",)]
-    assert lake.log("database_loads").entries()[0]["added"] == 2
+def test_a_key_of_any_length_is_published_updated_and_read_back(spark, lake, database):
+    keys = ["k" * 10_000, "k" * 10_000 + " ", "K" * 10_000, "\U0001f642" * 40_000, ""]
+    for name in ("old", "new"):
+        parents = sorted((1, key, name, None, None, None) for key in keys)
+        children = [(1, key, None) for key in (keys[0], keys[0] + "k")]
+        staged = {PARENT: parents, CHILD: children}
+        database.load({s: spark.createDataFrame(staged[s], s.schema) for s in staged}, lake)
+        assert rows_of(database.read(PARENT)) == parents
+        assert rows_of(database.read(CHILD)) == children[:1]
+    logged = [(each["added"], each["updated"]) for each in lake.log("database_loads").entries()]
+    assert logged == [(5, 0), (1, 0), (0, 5), (0, 0)]
+
+
+def test_mysql_keys_a_text_by_its_digest():
+    created = DIALECTS["mysql"].create(CHILD)
+    assert "`id` LONGTEXT NOT NULL" in created
+    assert "PRIMARY KEY (`subject_id`, `id_digest`)" in created
+    assert "REFERENCES parents (`subject_id`, `id_digest`)" in created
+
+
+def test_the_conditions_of_a_key_range_select_each_of_its_keys_once():
+    keys = list(itertools.product("123", repeat=3))
+    connection = sqlite3.connect(":memory:")
+    connection.execute("CREATE TABLE keys (a INT, b INT, c INT)")
+    connection.executemany("INSERT INTO keys VALUES (?, ?, ?)", keys)
+    for low, high in itertools.combinations([(), *keys, ()], 2):
+        found = [
+            tuple(map(str, key))
+            for condition in key_range("abc", low, high)
+            for key in connection.execute(f"SELECT * FROM keys WHERE {condition}")
+        ]
+        assert found == [key for key in keys if low <= key and (not high or key < high)]
+
+
+def test_ranges_are_even_with_a_hot_subject_and_a_batch_reads_only_its_rows(spark):
+    key = (Field("subject_id", "bigint"), Field("date", "date"), Field("time", "timestamp"))
+    spec = TableSpec("readings", key, (Field("n", "bigint"),), "0")
+    rows = spark.range(1200).selectExpr(
+        "IF(id < 900, 7, id % 40 - 20) AS subject_id",
+        "date_add('2024-01-01', int(id div 400)) AS date",
+        "timestamp_seconds(id) AS time",
+        "id AS n",
+    )
+    database = Database(spark, Database.embedded(spark).url, rows_per_connection=1)
+    database.upsert(spec, rows)
+    stored = database.read(spec).withColumn("task", F.spark_partition_id()).toArrow()
+    assert Counter(stored["task"].to_pylist()) == dict.fromkeys(range(8), 150)
+    assert rows_of(stored.drop_columns("task")) == rows_of(rows)
+
+    batch = rows.where("n % 100 = 0")
+    strangers = batch.withColumn("subject_id", F.when(F.col("n") > 0, F.lit(99).cast("long")))
+    (found,) = database.read_keys([(spec, batch.union(batch).union(strangers))])
+    assert rows_of(found) == rows_of(batch)
