@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def object_depth(text: Column) -> Column:
 def leaves(object_text: Column) -> Column:
     """The non-null leaves of a well-formed JSON object, opened level by level as deep as it goes.
 
-    Gives an array of ``(key, value)``: the normalised dotted path and the leaf as a variant.
+    Gives an array of ``(key, value)``: the leaf's path, and the leaf as a variant. A path is a JSON
+    Pointer (RFC 6901) like ``/gear/modelName``, so no two leaves have the same.
     """
 
     def members(value: Column) -> Column:
@@ -76,19 +78,30 @@ def leaves(object_text: Column) -> Column:
         return F.struct(key.alias("key"), value.alias("value"))
 
     def opened(parent: Column) -> Column:
-        children = F.transform(
-            members(parent.value),
-            lambda child: entry(F.concat_ws(".", parent.key, child.key), child.value),
-        )
+        def path(child: Column) -> Column:
+            return F.concat(parent.key, F.lit("/"), _replaced(child.key, {"~": "~0", "/": "~1"}))
+
+        children = F.transform(members(parent.value), lambda child: entry(path(child), child.value))
         return F.coalesce(children, F.array(parent))
 
     entries = F.aggregate(
         F.array_repeat(F.lit(True), object_depth(object_text) - 1),
-        members(F.parse_json(object_text)),
+        opened(entry(F.lit(""), F.parse_json(object_text))),
         lambda found, _: F.flatten(F.transform(found, opened)),
     )
-    filled = F.filter(entries, lambda leaf: ~F.is_variant_null(leaf.value))
-    return F.transform(filled, lambda leaf: entry(normalized_name(leaf.key), leaf.value))
+    return F.filter(entries, lambda leaf: ~F.is_variant_null(leaf.value))
+
+
+def leaf_name(path: Column) -> Column:
+    """The normalised dotted name of a leaf, like ``gear.model_name``. Two may get the same."""
+    dotted = _replaced(F.substr(path, F.lit(2)), {"/": ".", "~1": "/", "~0": "~"})
+    return normalized_name(dotted)
+
+
+def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def leaf_kind(value: Column) -> Column:

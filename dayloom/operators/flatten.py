@@ -1,7 +1,8 @@
 """Flattening JSON documents whose fields are not known beforehand.
 
-Flattened fields are stored as a map from dotted name to text, arrays as JSON. A stored table then
-takes any number of new fields, and fields that change their type, and is widened when it is read.
+Flattened fields are a map from a key to text, arrays as JSON. A stored table then takes any number
+of new fields, and fields that change their type, and is widened when it is read. The keys start as
+the fields' own paths, which loses nothing, and can be turned into normalised names at any time.
 """
 
 from __future__ import annotations
@@ -11,30 +12,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.functions.json_text import leaf_kind, leaves
+from dayloom.functions.json_text import leaf_kind, leaf_name, leaves
 
+_MOST_COLUMNS = 10_000
 
-def with_fields(documents: DataFrame, column: str, strict: bool = True) -> DataFrame:
-    """Replace a column of well-formed JSON objects by their ``fields``, and their ``kinds``.
 
-    If two fields of a document get the same normalised name, the job fails, because one of the
-    values would be lost; unless it is not ``strict``, and keeps the first.
-    """
-    found, names = F.col("_leaves"), F.col("_leaves.key")
-    if strict:
-        clash = F.raise_error(F.concat_ws(" ", F.lit("two fields flatten to one name:"), names))
-    else:
-        clash = F.filter(found, lambda leaf, at: F.array_position(names, leaf.key) == at + 1)
-    distinct = F.when(F.size(F.array_distinct(names)) < F.size(names), clash).otherwise(found)
+def with_paths(documents: DataFrame, column: str) -> DataFrame:
+    """Replace a column of well-formed JSON objects by their ``fields`` by path, and ``kinds``."""
+    found = F.col("_leaves")
     return (
         documents.withColumn("_leaves", leaves(F.col(column)))
-        .withColumn("_leaves", distinct)
         .withColumn("fields", F.map_from_entries(found).cast("map<string,string>"))
         .withColumn("kinds", F.transform(found, lambda leaf: leaf_kind(leaf.value)))
         .drop("_leaves", column)
     )
 
 
+def with_names(documents: DataFrame, strict: bool = True) -> DataFrame:
+    """Key the ``fields`` of :func:`with_paths` by their normalised names instead.
+
+    If two fields of a document get the same name, the job fails. If it is not ``strict``, all but
+    the first have their path added instead, as in ``video_id (/video_id)``.
+    """
+    paths, names = F.map_keys("fields"), F.col("_names")
+
+    def told_apart(name: Column, at: Column) -> Column:
+        first = F.array_position(names, name) == at + 1
+        return F.when(first, name).otherwise(F.format_string("%s (%s)", name, F.get(paths, at)))
+
+    failure = F.raise_error(F.concat_ws(" ", F.lit("two fields flatten to one name:"), names))
+    mended = failure if strict else F.transform(names, told_apart)
+    distinct = F.when(_has_repeats(names), mended).otherwise(names)
+    named = documents.withColumn("_names", F.transform(paths, leaf_name))
+    fields = F.map_from_arrays(distinct, F.map_values("fields"))
+    return named.withColumn("fields", fields).drop("_names")
+
+
+def with_fields(documents: DataFrame, column: str) -> DataFrame:
+    """Flatten a column of well-formed JSON objects straight to names, and fail if two clash."""
+    return with_names(with_paths(documents, column))
+
+
+def name_clashes(documents: DataFrame, *key: str) -> DataFrame:
+    """Per ``key`` of a document, each ``column_name`` that several of its ``paths`` would get."""
+    paths = F.map_keys("fields")
+    clashing = documents.where(_has_repeats(F.transform(paths, leaf_name)))
+    fields = clashing.select(*key, F.explode(paths).alias("path"))
+    named = fields.groupBy(*key, leaf_name(F.col("path")).alias("column_name"))
+    return named.agg(F.sort_array(F.collect_list("path")).alias("paths")).where("size(paths) > 1")
+
+
+def _has_repeats(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
 def field_rows(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per field: its ``column_name``, its ``kind``, and its text or its number.
 
@@ -55,10 +86,15 @@ def field_rows(documents: DataFrame, *keep: str) -> DataFrame:
 
 
 def widen(documents: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Turn ``fields`` into one column per name, by default for every name that occurs."""
+    """Turn ``fields`` into one column per name, by default for every name that occurs.
+
+    If more names occur than any table could have columns, they have to be chosen.
+    """
     if names is None:
         found = documents.select(F.explode(F.map_keys("fields"))).distinct()
-        names = sorted(name for (name,) in found.collect())
+        names = sorted(name for (name,) in found.take(_MOST_COLUMNS + 1))
+        if len(names) > _MOST_COLUMNS:
+            raise ValueError(f"over {_MOST_COLUMNS} fields occur; name those to make columns of")
     fields = F.col("fields")
     others = [name for name in documents.columns if name not in ("fields", "kinds")]
     return documents.select(*others, *(fields[name].alias(name) for name in names))

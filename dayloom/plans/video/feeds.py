@@ -11,7 +11,7 @@ from dayloom.functions.text import defang_urls, empty_to_null, escape_formula
 from dayloom.functions.times import HOUR, parse_instant, seconds_between
 from dayloom.operators.columns import flatten_structs, normalize_columns, quoted, union_all
 from dayloom.operators.constraints import Field, TableSpec, text
-from dayloom.operators.flatten import field_rows, with_fields
+from dayloom.operators.flatten import field_rows, name_clashes, with_names, with_paths
 from dayloom.operators.keyed import lookup
 from dayloom.session import in_parallel, materialize, together
 from dayloom.sinks.lake import Lake
@@ -76,7 +76,7 @@ def feed_items(feed_pages: DataFrame, responses: DataFrame, all_fields: bool = F
     """One numbered row per item that isn't a stub, flattened, with a description safe to open.
 
     The fields that the tables use are columns. ``all_fields`` adds every field that the item has,
-    as :func:`dayloom.operators.flatten.with_fields` gives them.
+    as :func:`dayloom.operators.flatten.with_paths` gives them.
     """
     # A sync has at most 200 pages, so this window is small for everyone.
     in_order = Window.partitionBy(*SYNC).orderBy("page_no")
@@ -94,7 +94,7 @@ def feed_items(feed_pages: DataFrame, responses: DataFrame, all_fields: bool = F
     flat = flat.withColumn("snippet.description", _safe(_snippet("description")))
     if all_fields:
         safe_fields = F.transform_values("fields", _safe_field)
-        flat = with_fields(flat, "json", strict=False).withColumn("fields", safe_fields)
+        flat = with_paths(flat, "json").withColumn("fields", safe_fields)
     return flat.drop("json")
 
 
@@ -102,8 +102,8 @@ def _safe(description: Column) -> Column:
     return escape_formula(defang_urls(description))
 
 
-def _safe_field(name: Column, value: Column) -> Column:
-    return F.when(name == "snippet.description", _safe(value)).otherwise(value)
+def _safe_field(path: Column, value: Column) -> Column:
+    return F.when(path == "/snippet/description", _safe(value)).otherwise(value)
 
 
 def _snippet(path: str) -> Column:
@@ -175,7 +175,7 @@ def landed_items(landing: Landing, *feeds: str) -> DataFrame:
 
 
 def feed_archive(lake: Lake, feed: str) -> Table:
-    """Each person's latest good copy of a feed, with all the fields of its items."""
+    """Each person's latest good copy of a feed, with all the fields of its items by path."""
     return Table(lake.archive(f"video_{feed}", "parquet"), _ARCHIVE)
 
 
@@ -227,11 +227,15 @@ def video_api_extract(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def video_feed_archive(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Archive every field of the video feeds' items, also those no table uses, and list them."""
+    """Archive every field of the video feeds' items, also those no table uses, and list them.
+
+    Fields of one item that would get the same name are all listed, and reported as a clash.
+    """
     lake = Lake(spark, lake_dir)
     extract(Landing(spark, data_dir), lake)
     archived = union_all(feed_archive(lake, feed).read() for feed in VIDEO_FEEDS)
-    return field_rows(archived, *SYNC, "item_no").select(
+    lake.report("video_field_clashes").overwrite(name_clashes(archived, *FEED, "item_no"))
+    return field_rows(with_names(archived, strict=False), *SYNC, "item_no").select(
         *FEED, "item_no", "column_name", "sync_no", "kind", "text_value", "number_value"
     )
 
