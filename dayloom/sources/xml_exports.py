@@ -20,7 +20,7 @@ from dayloom.sources.documents import Unreadable, read_documents
 _CHARS_AT_ONCE = 2**20
 
 
-def _parser(
+def new_parser(
     start: Callable[[str, dict], object] | None = None,
     end: Callable[[str], object] | None = None,
     characters: Callable[[str], object] | None = None,
@@ -49,7 +49,7 @@ def _stream(text: str, parser: expat.XMLParserType, rows: list[tuple]) -> Iterat
     if len(text) <= _CHARS_AT_ONCE:
         _parse(text, parser)
         return iter(rows)
-    _parse(text, _parser())
+    _parse(text, new_parser())
 
     def stretches() -> Iterator[tuple]:
         for start in range(0, len(text), _CHARS_AT_ONCE):
@@ -79,7 +79,7 @@ def read_elements(
                 seen[tag] += 1
                 rows.append((tag, seen[tag], len(found), *map(found.get, wanted)))
 
-        return _stream(text, _parser(start), rows)
+        return _stream(text, new_parser(start), rows)
 
     columns = ["tag string, element_no int, attribute_count int"]
     columns += [f"{name} string" for name in attributes]
@@ -118,7 +118,7 @@ def read_elements_with_children(documents: DataFrame, column: str, tag: str) ->
                 for element in closed.iter(tag):
                     rows.append((next(numbers), element.items(), [*map(describe, element)]))
 
-        return _stream(text, _parser(start, end, lambda data: depth and tree.data(data)), rows)
+        return _stream(text, new_parser(start, end, lambda data: depth and tree.data(data)), rows)
 
     schema = (
         "element_no int, attributes map<string,string>,"
@@ -143,7 +143,7 @@ def read_paths(documents: DataFrame, column: str) -> DataFrame:
             elements[path] += 1
             attributes[path].update(found)
 
-        _parse(text, _parser(start, lambda tag: open_paths.pop()))
+        _parse(text, new_parser(start, lambda tag: open_paths.pop()))
         return [
             (path, list(attributes[path]), list(child_tags[path]), total)
             for path, total in elements.items()

@@ -5,12 +5,13 @@ a single task, and such a document doesn't fit in a cell. Reading the file as te
 any number of tasks share it. What a task can't know alone is handed from split to split in small
 summaries: whether the split starts inside a comment, and which tags it leaves unmatched.
 
-A file that uses other than the predefined and numeric entities counts as malformed. One of zero
-bytes is not reported at all, because Spark doesn't list it.
+The entities that a file declares reach its splits through :mod:`dayloom.sources.xml_entities`. A
+file of zero bytes is not reported at all, because Spark doesn't list it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from dayloom.operators.columns import union_all
 from dayloom.operators.keyed import lookup
 from dayloom.operators.ordered import numbered
 from dayloom.session import materialize
+from dayloom.sources.xml_entities import Expander, read_prologs
 
 _FILES = {"pathGlobFilter": "*.xml", "recursiveFileLookup": True}
 _FILE = (
@@ -33,7 +35,12 @@ _SPLIT = ["path", "split"]
 _NAME = r"""[^\s\d.\-/=>!?"'&][^\s/=>!?"'&]*+"""
 _VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 _ATTRIBUTES = rf"(?:\s++{_NAME}{_VALUE})*+"
-_FORBIDDEN = r"&(?!(?:lt|gt|amp|quot|apos|#\d+|#x\p{XDigit}+);)|[\x00-\x08\x0B\x0C\x0E-\x1F]"
+_TAG = rf"^(/?)({_NAME}{_ATTRIBUTES})\s*+/?>"
+_ENTITY = r"[^\s&;#\"'>]++;"
+_FORBIDDEN = rf"&(?!{_ENTITY}|#\d+;|#x\p{{XDigit}}+;)|[\x00-\x08\x0B\x0C\x0E-\x1F]"
+# A reference to an entity that only a DTD can define, and a piece that may be the last of a DTD.
+_DECLARED = rf"&(?!(?:lt|gt|amp|quot|apos);){_ENTITY}"
+_OF_DTD = r"^![A-Z]|(?<!\])\]\s*+>"
 
 # How the sections in which "<" is plain text open and close. State n is inside the nth of them.
 _SECTIONS = {"!--": "-->", "![CDATA[": "]]>", "?": "?>"}
@@ -51,9 +58,25 @@ def read_split_elements(
     Each row has its file's ``path`` and ``changed_at``. A malformed file gives only one row, with
     a ``problem``.
     """
-    pieces = materialize(_pieces(spark, folder, tags, attributes))
-    entered = lookup(pieces, _entry_states(pieces), _SPLIT)
-    scanned = materialize(entered.groupBy(*_SPLIT).applyInArrow(_scan_split, entered.schema))
+    text = (
+        spark.read.options(**_FILES)
+        .text(folder, lineSep="<")
+        .selectExpr(
+            *_FILE,
+            "_metadata.file_block_start AS split",
+            "_metadata.file_block_start + _metadata.file_block_length AS split_end",
+            "monotonically_increasing_id() AS place",
+            "value",
+        )
+    )
+    pieces = materialize(_pieces(text, tags, attributes))
+    contexts = _with_prologs(materialize(_entry_states(pieces)), text)
+    # A prolog is needed once per split, and not with each of its pieces.
+    prolog = F.when(F.col("place") == F.col("first_place"), F.col("prolog"))
+    entered = lookup(pieces.drop("declares", "dtd_end"), contexts, _SPLIT)
+    entered = entered.withColumns({"prolog": prolog, "nth": F.lit(0)}).drop("first_place")
+    by_split = entered.groupBy(*_SPLIT)
+    scanned = materialize(by_split.applyInArrow(lambda own: _scan_split(own, tags), entered.schema))
 
     @F.arrow_udf("boolean")
     def is_one_element(outlines: pa.Array) -> pa.Array:
@@ -67,7 +90,7 @@ def read_split_elements(
         .select("path")
     )
     kept = lookup(scanned.where("outline IS NULL"), whole, ["path"], "left_semi")
-    elements = numbered(kept, ["path", "tag"], ["split", "place"]).selectExpr(
+    elements = numbered(kept, ["path", "tag"], ["split", "place", "nth"]).selectExpr(
         "path",
         "changed_at",
         "tag",
@@ -80,10 +103,11 @@ def read_split_elements(
     return union_all([elements, malformed.withColumn("problem", F.lit("malformed XML"))])
 
 
-def _pieces(
-    spark: SparkSession, folder: str, tags: Sequence[str], attributes: Mapping[str, str]
-) -> DataFrame:
-    """What each piece between two ``<`` says as markup, and the state that it ``leads_to``."""
+def _pieces(read: DataFrame, tags: Sequence[str], attributes: Mapping[str, str]) -> DataFrame:
+    """What each piece between two ``<`` says as markup, and the state that it ``leads_to``.
+
+    A piece that needs its file's DTD to be understood is kept as text, in ``unexpanded``.
+    """
     piece, names = F.col("value"), F.col("names")
     end_tag = first_match(piece, rf"^(/{_NAME})\s*+>")
     token = (
@@ -94,18 +118,14 @@ def _pieces(
         .otherwise(F.coalesce("name", end_tag, F.lit(_BROKEN)))
     )
     text = F.when(piece.rlike(rf"^/?{_NAME}{_ATTRIBUTES}\s*+/?>\s*+\S"), _TEXT)
-    wanted = F.col("name").isin(*tags)
+    wanted, refers = F.col("name").isin(*tags), piece.contains("&") & piece.rlike(_DECLARED)
     element = F.from_xml(
         F.concat(F.lit("<element"), "written", F.lit("/>")),
         ", ".join(f"_{name} string" for name in attributes.values()),
         {"ignoreSurroundingSpaces": "false"},
     )
     return (
-        spark.read.options(**_FILES)
-        .text(folder, lineSep="<")
-        .selectExpr(*_FILE, "_metadata.file_block_start AS split", "value")
-        .withColumn("place", F.monotonically_increasing_id())
-        .withColumn("name", first_match(piece, rf"^({_NAME}){_ATTRIBUTES}\s*+/?>"))
+        read.withColumn("name", first_match(piece, rf"^({_NAME}){_ATTRIBUTES}\s*+/?>"))
         .withColumn("written", F.regexp_extract(piece, f"^{_NAME}({_ATTRIBUTES})", 1))
         .withColumn("names", F.regexp_extract_all("written", F.lit(f"({_NAME}){_VALUE}"), 1))
         .select(
@@ -117,7 +137,10 @@ def _pieces(
             F.array_compact(F.array(token, text)).alias("outline"),
             F.when(wanted, F.col("name")).alias("tag"),
             F.size(names).alias("attribute_count"),
-            F.when(wanted, element).alias("element"),
+            F.when(wanted & ~refers, element).alias("element"),
+            F.when(refers, piece).alias("unexpanded"),
+            (refers | piece.startswith("!ENTITY")).alias("declares"),
+            F.when(piece.rlike(_OF_DTD), F.col("split_end")).alias("dtd_end"),
         )
     )
 
@@ -133,39 +156,87 @@ def _leads_to(piece: Column) -> Column:
 
 
 def _entry_states(pieces: DataFrame) -> DataFrame:
-    """The state in which each split starts, from what each earlier split does to any state."""
+    """The state in which each split starts, from what each earlier split does to any state.
+
+    A split also learns its ``first_place``, and how many ``pieces_before`` it the file has.
+    """
     states = F.sequence(F.lit(0), F.lit(len(_SECTIONS)))
 
     def after(steps: Column, start: Column) -> Column:
         return F.aggregate(steps, start, lambda state, leads_to: leads_to[state])
 
     changes = F.collect_list(F.when(F.col("leads_to") != states, F.struct("place", "leads_to")))
-    splits = pieces.groupBy(*_SPLIT).agg(F.sort_array(changes).leads_to.alias("steps"))
+    splits = pieces.groupBy(*_SPLIT).agg(
+        F.sort_array(changes).leads_to.alias("steps"),
+        F.count("*").alias("pieces"),
+        F.min("place").alias("first_place"),
+        *(F.max(name).alias(name) for name in ("declares", "dtd_end")),
+    )
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     return (
         splits.withColumn("leads_to", F.transform(states, lambda at: after(F.col("steps"), at)))
         .withColumn("steps", F.collect_list("leads_to").over(earlier))
-        .select(*_SPLIT, after(F.col("steps"), F.lit(_IN_MARKUP)).alias("entry"))
+        .withColumn("entry", after(F.col("steps"), F.lit(_IN_MARKUP)))
+        .withColumn("pieces_before", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)))
+        .drop("steps", "leads_to", "pieces")
+    )
+
+
+def _with_prologs(splits: DataFrame, text: DataFrame) -> DataFrame:
+    """Add the ``prolog`` of the files that declare or use entities, from their heads."""
+    files = splits.groupBy("path").agg(
+        F.max("declares").alias("needed"), F.max("dtd_end").alias("end")
     )
+    ends, splits = files.where("needed AND end IS NOT NULL"), splits.drop("declares", "dtd_end")
+    (furthest,) = ends.agg(F.max("end")).first()
+    if furthest is None:
+        return splits.withColumn("prolog", F.lit(None).cast("string"))
+    heads = lookup(text.where(F.col("split") <= furthest), ends, ["path"], "inner")
+    return lookup(splits, read_prologs(heads.where("split <= end")), ["path"])
 
 
-def _scan_split(pieces: pa.Table) -> pa.Table:
+def _scan_split(pieces: pa.Table, tags: Sequence[str]) -> pa.Table:
     """The wanted elements of a split that are real markup, and one more row with its outline."""
     pieces = pieces.sort_by("place")
     first = pieces.slice(0, 1).to_pylist()[0]
-    state, outline, real = first["entry"], [], []
-    columns = (pieces[name].to_numpy() for name in ("leads_to", "outline", "tag"))
-    for row, (leads_to, tokens, tag) in enumerate(zip(*columns)):
-        if row == first["split"] == 0:
-            # A file's first piece is what comes before its first "<".
-            outline += [_TEXT] * first["filled"]
-            continue
+    prolog, state, outline, plain, expanded = first["prolog"] or "", first["entry"], [], [], []
+    expander = Expander(prolog)
+    # A file's first piece is what comes before its first "<", and the expander has read its prolog.
+    skipped = max(prolog.count("<") + 1 - first["pieces_before"], 0)
+    if skipped:
+        state, outline = _IN_MARKUP, [_TEXT] * (first["filled"] and not prolog)
+
+    names = ("leads_to", "outline", "tag", "unexpanded", "place")
+    columns = (pieces[name].to_numpy()[skipped:] for name in names)
+    for row, (leads_to, tokens, tag, unexpanded, place) in enumerate(zip(*columns), skipped):
         if state == _IN_MARKUP:
             outline.extend(tokens)
-            real += [row] * (tag is not None)
+            plain += [row] * (tag is not None and unexpanded is None)
+        if unexpanded is not None:
+            expanded += (
+                {**first, **_described(*element), "place": place, "nth": nth}
+                for nth, element in enumerate(expander.elements(_content(unexpanded, state)))
+                if element[0] in tags
+            )
         state = leads_to[state]
-    outlines = pa.array([None] * len(real) + [_condense(outline)], pa.list_(pa.string()))
-    return pieces.take([*real, 0]).drop_columns("outline").append_column("outline", outlines)
+    summary = {**first, "outline": _condense(outline) if expander.sound else [_BROKEN]}
+    kept = pieces.take(pa.array(plain, pa.int64())).drop_columns("outline")
+    added = pa.Table.from_pylist([*expanded, summary], pieces.schema)
+    return pa.concat_tables([added, kept], promote_options="default")
+
+
+def _content(piece: str, state: int) -> str:
+    """What a piece adds to its document, with a start tag closed at once and no end tag."""
+    for number, (opener, closer) in enumerate(_SECTIONS.items(), 1):
+        if state == number or state == _IN_MARKUP and piece.startswith(opener):
+            return piece.partition(closer)[2]
+    return re.sub(_TAG, lambda tag: "" if tag[1] else f"<{tag[2]}/>", piece)
+
+
+def _described(tag: str, attributes: Mapping[str, str]) -> dict:
+    element = {f"_{name}": value for name, value in attributes.items()}
+    unused = dict.fromkeys(("outline", "prolog", "unexpanded"))
+    return {"tag": tag, "attribute_count": len(attributes), "element": element, **unused}
 
 
 def _condense(outline: Iterable[str]) -> list[str]:

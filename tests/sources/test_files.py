@@ -80,7 +80,25 @@ def test_a_different_file_with_the_same_time_lands_and_a_copy_does_not(spark, tm
     assert rows_of(zone.table("health_exports"), "xml_text") == [("first",), ("other",)]
 
 
-def test_comments_and_unmatched_tags_are_followed_across_splits(spark, landing, tmp_path, lake):
+@pytest.fixture
+def read_both_ways(spark, landing, tmp_path, lake):
+    """Read documents from tiny splits, and hold the rows to those of reading each one whole."""
+
+    def read(documents):
+        rows = [{"exported_at": LANDED, "xml_text": xml} for xml in documents]
+        land(landing, "health_exports", numbered("export_id", rows))
+        for number, xml in enumerate(documents, 1):
+            drop_off(tmp_path / "inbox", f"1/{number}.xml", xml.encode(), LANDED)
+        whole = exports.parse_exports(Landing(spark, str(landing)), lake, exports.RECORD)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+            split = exports.parse_export_files(str(tmp_path / "inbox"), lake, exports.RECORD)
+        assert rows_of(split, *whole.columns) == rows_of(whole)
+        return split
+
+    return read
+
+
+def test_comments_and_unmatched_tags_are_followed_across_splits(read_both_ways, lake):
     # The malformed documents are made up for the test.
     many = "".join(f'<Record type="t" value="{n} &amp; >"><Note/></Record>\n' for n in range(20))
     documents = [
@@ -96,13 +114,33 @@ def test_comments_and_unmatched_tags_are_followed_across_splits(spark, landing,
         f"<a>{many}<Record value='a & b'/></a>",
         " ",
     ]
-    rows = numbered("export_id", [{"exported_at": LANDED, "xml_text": text} for text in documents])
-    land(landing, "health_exports", rows)
-    for row in rows:
-        drop_off(tmp_path / "inbox", f"1/{row['export_id']}.xml", row["xml_text"].encode(), LANDED)
-    whole = exports.parse_exports(Landing(spark, str(landing)), lake, exports.RECORD)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        split = exports.parse_export_files(str(tmp_path / "inbox"), lake, exports.RECORD)
-    assert rows_of(split.groupBy("export_id").count()) == [(1, 20), (2, 41)]
-    assert rows_of(split, *whole.columns) == rows_of(whole)
+    counts = [(1, 20), (2, 41)]
+    assert rows_of(read_both_ways(documents).groupBy("export_id").count()) == counts
     assert lake.quarantine("health_exports").read().count() == len(documents) - 2
+
+
+def test_declared_entities_mean_the_same_in_every_split(read_both_ways, lake):
+    # The malformed documents are made up for the test.
+    filler = "".join(f"<!ELEMENT e{n} ANY>" for n in range(40))
+    plain = '<Record value="plain"/>' * 30
+    declared = (
+        f'<?xml version="1.0"?><!DOCTYPE a [<!ENTITY w "Watch">{filler}<!ENTITY w "ignored">'
+        '<!-- <!ENTITY c "commented"> --><!ENTITY both "&w; &#38;#38; &#34;Ring&#34;">'
+        "<!ENTITY row \"<Record value='&w;'><b/></Record>\"><!ENTITY loop '&loop;'>]>"
+    )
+    bodies = [
+        f'{plain}<Record sourceName="&w;" value="&both;">&w;</Record>',
+        f'<Record value="&w;"/>&row;{plain}<b></b>&row;<!-- &c; -->&row;<![CDATA[<&c;]]>&row;',
+        plain,
+        f'{plain}<Record value="&c;"/>',
+        f'{plain}<Other value="&row;"/>',
+        f"{plain}&loop;",
+    ]
+    documents = [f"{declared}<a>{body}</a>" for body in bodies]
+    documents += ['<a><Record value="&w;"/></a>', f'<!DOCTYPE a [<!ENTITY w>]><a>{plain}</a>']
+    found = read_both_ways(documents).where("value_text <> 'plain'")
+    assert rows_of(found, "export_id", "element_no", "source_name", "value_text") == [
+        (1, 31, "Watch", 'Watch & "Ring"'),
+        *((2, number, None, "Watch") for number in (1, 2, 33, 34, 35)),
+    ]
+    assert lake.quarantine("health_exports").read().count() == 5
