@@ -59,6 +59,14 @@ def keep_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isin([value for (value,) in values]))
 
 
+def keep_unlisted(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """The rows that :func:`keep_listed` leaves out. ``column`` must not be null on either side."""
+    values = listed.select(column).take(_SHORT_LIST + 1)
+    if len(values) > _SHORT_LIST:
+        return lookup(rows, listed, [column], "left_anti")
+    return rows.where(~F.col(column).isin([value for (value,) in values]))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Have a stored table broadcast in joins if its rows, which must be narrow, prove to be few."""
     return F.broadcast(stored) if stored.count() <= _FEW_ROWS else stored
