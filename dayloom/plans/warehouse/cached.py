@@ -8,6 +8,7 @@ this plan needs are read. The rest of a person's inputs are read only after one
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,16 +40,18 @@ class Extracted(NamedTuple):
 
 
 class Source(NamedTuple):
-    """Landed ``inputs`` and how to ``read`` some of them.
+    """Inputs, the rows of a landed ``table`` that pass ``only``, and how to ``read`` some.
 
     ``dataset`` and ``input_id`` are SQL that holds on the inputs and on all that is read from them.
     """
 
-    inputs: DataFrame
+    name: str
+    table: str
     dataset: str
     input_id: str
     time: str
     read: Callable[[DataFrame], Extracted]
+    only: str = "true"
 
     def keyed(self, rows: DataFrame) -> DataFrame:
         run = (f"{self.dataset} AS dataset", f"bigint({self.input_id}) AS input_id")
@@ -57,6 +60,17 @@ class Source(NamedTuple):
     def of_runs(self, rows: DataFrame, runs: DataFrame) -> DataFrame:
         return lookup(self.keyed(rows), runs, RUN, "left_semi").drop("dataset", "input_id")
 
+    def runs_in(self, inputs: DataFrame) -> DataFrame:
+        """Each input once, with the time at which the last of it landed."""
+        return self.keyed(inputs).groupBy(*RUN).agg(F.max(self.time).alias("run_at"))
+
+    def extract(self, inputs: DataFrame, runs: DataFrame) -> Extracted:
+        """Read the inputs of some runs, and give the failures by run."""
+        tables, failures = self.read(self.of_runs(inputs, runs))
+        if failures is None:
+            return Extracted(tables, runs.limit(0).selectExpr(*RUN, "string(NULL) AS reason"))
+        return Extracted(tables, self.keyed(failures).select(*RUN, "reason"))
+
 
 def sources(landing: Landing) -> list[Source]:
     """The four kinds of files, and the video feeds."""
@@ -77,7 +91,7 @@ def sources(landing: Landing) -> list[Source]:
         return Extracted({uploads.RAW: uploads.read_uploads(inputs)})
 
     def spending(inputs: DataFrame) -> Extracted:
-        sheets = materialize(workbooks.read_workbooks(inputs))
+        sheets = workbooks.read_workbooks(inputs)
         tables = {workbooks.RAW: workbooks.type_cells(readable(sheets))}
         return Extracted(tables, problems(sheets, ["subject_id", "file_id"]))
 
@@ -90,15 +104,17 @@ def sources(landing: Landing) -> list[Source]:
         reason = F.expr("coalesce('no answer for page ' || missing_page, 'no items')")
         return Extracted(tables, outcomes.where(~good).withColumn("reason", reason))
 
-    def files(name: str) -> DataFrame:
-        return landing.spread("sheet_files").where(F.col("file_name") == name)
+    def uploaded(name: str, file_name: str, read: Callable[[DataFrame], Extracted]) -> Source:
+        only = f"file_name = '{file_name}'"
+        return Source(name, "sheet_files", f"'{name}'", "file_id", "landed_at", read, only)
 
+    video_feeds = f"feed IN {feeds.VIDEO_FEEDS}"
     return [
-        Source(landing.spread("health_exports"), "'health'", "export_id", "exported_at", health),
-        Source(landing.spread("video_history"), "'history'", "history_id", "exported_at", videos),
-        Source(files(uploads.FILE_NAME), "'journal'", "file_id", "landed_at", journals),
-        Source(files(workbooks.FILE_NAME), "'spend'", "file_id", "landed_at", spending),
-        Source(feeds.feed_responses(landing), "feed", "sync_no", "fetched_at", syncs),
+        Source("health", "health_exports", "'health'", "export_id", "exported_at", health),
+        Source("history", "video_history", "'history'", "history_id", "exported_at", videos),
+        uploaded("journal", uploads.FILE_NAME, journals),
+        uploaded("spend", workbooks.FILE_NAME, spending),
+        Source("feeds", "api_pages", "feed", "sync_no", "fetched_at", syncs, video_feeds),
     ]
 
 
@@ -142,15 +158,10 @@ def replay(runs: DataFrame, fresh_for_seconds: int = feeds.FRESH_FOR_SECONDS) ->
     )
 
 
-def run_source(source: Source, lake: Lake) -> DataFrame:
+def run_source(source: Source, landing: Landing, lake: Lake) -> DataFrame:
     """Store a source's copies, serve each person's last to the raw zone, and describe all runs."""
-
-    def read(runs: DataFrame) -> Extracted:
-        tables, failures = source.read(source.of_runs(source.inputs, runs))
-        failed = runs.limit(0) if failures is None else source.keyed(failures)
-        return Extracted(tables, failed.select(*RUN, "reason"))
-
-    runs = source.keyed(source.inputs).groupBy(*RUN).agg(F.max(source.time).alias("run_at"))
+    read = partial(source.extract, landing.spread(source.table).where(source.only))
+    runs = source.runs_in(landing.table(source.table).where(source.only))
     plan = materialize(replay(runs.withColumn("reason", F.lit(None).cast("string"))))
     reads = [read(plan.where("outcome = 'extracted'"))]
     if not reads[0].failures.isEmpty():
@@ -179,10 +190,11 @@ def cached_extract_runs(
 ) -> DataFrame:
     """Run the file and feed extracts input by input, reusing copies younger than 48 hours.
 
-    The raw tables are those that the later stages of a load from files read.
+    This replays all landed inputs from no copies; :mod:`dayloom.plans.warehouse.copies` keeps them
+    between runs. The raw tables are those that the later stages of a load from files read.
     """
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
-    described = in_parallel(spark, lambda source: run_source(source, lake), sources(landing))
+    described = in_parallel(spark, lambda each: run_source(each, landing, lake), sources(landing))
     runs = lake.report("extract_runs").overwrite(union_all(described).fillna(0, "served_rows"))
     lake.report("extract_failures").overwrite(runs.where("outcome = 'failed'")[[*RUN, "reason"]])
     return runs.drop("reason")
