@@ -10,11 +10,18 @@ from pyspark.sql import DataFrameWriter
 from dayloom.cli import main
 from dayloom.jobs import all_jobs, has_sql, sql_for
 from dayloom.plans.spend.tables import SPEND
+from dayloom.plans.warehouse.tables import TABLES
 from tests.hostile import land_hostile_zone
 from tests.support import differences, expected_rows, land_empty_zone, sample_dir
 
 JOBS = all_jobs()
-ALWAYS_FIFTEEN_ROWS = ("warehouse_full_load", "warehouse_resume")
+COLUMNS = sum(len(spec.fields) for spec in TABLES.values())
+# These describe the tables themselves, or in four stages their columns.
+ROWS_WITHOUT_DATA = {
+    "warehouse_full_load": 15,
+    "warehouse_resume": 15,
+    "warehouse_sql_tables": 4 * COLUMNS - len(SPEND.fields),
+}
 
 # Plan nodes that compare all pairs of rows, or call Python once per row.
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
@@ -42,7 +49,9 @@ def runs(request, spark, tmp_path_factory):
     def run(zone, name):
         """The job's rows, and on the sample the plans of all that it wrote or returned."""
         plans.set([] if zone == "sample" else None)
-        result = JOBS[name](spark, str(zones[zone]))
+        # SQL names belong to a session, so jobs that run at once must not share them.
+        session = spark.newSession() if name == "warehouse_sql_tables" else spark
+        result = JOBS[name](session, str(zones[zone]))
         note_plan(result)
         return result.toArrow(), "\n".join(plans.get() or [])
 
@@ -64,7 +73,7 @@ def test_a_job_returns_what_its_sql_says(runs, zone, name):
 @pytest.mark.parametrize(("zone", "name"), [("empty", name) for name in JOBS])
 def test_a_job_runs_before_anything_has_landed(runs, zone, name):
     rows, _ = runs[zone, name].result()
-    assert len(rows) == (15 if name in ALWAYS_FIFTEEN_ROWS else 0)
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.parametrize(("zone", "name"), [("hostile", name) for name in JOBS])
