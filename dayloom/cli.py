@@ -5,15 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dayloom.jobs import all_jobs
 from dayloom.plans.health import exports
 from dayloom.plans.health.catalogue import create_lookups
+from dayloom.plans.warehouse.erasure import ErasureIncomplete, erase_people
+from dayloom.plans.warehouse.named import NamedTables
 from dayloom.plans.warehouse.publishing import publish
 from dayloom.plans.warehouse.run import WarehouseRun
-from dayloom.plans.warehouse.tables import TABLES
+from dayloom.plans.warehouse.scheduled import ScheduledRun
+from dayloom.plans.warehouse.tables import TABLES, tables_of
 from dayloom.session import build_session
 from dayloom.sinks.database import Database
 from dayloom.sinks.formats import OPTIONS, write_files
@@ -56,7 +60,10 @@ def _run(given: argparse.Namespace) -> None:
     """Run one job."""
     job = all_jobs()[given.job]
     lake = {"lake_dir": given.lake} if "lake_dir" in inspect.signature(job).parameters else {}
-    result = job(_session(given), given.data, **lake)
+    _deliver(job(_session(given), given.data, **lake), given)
+
+
+def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
     if given.output:
         write_files(result, given.output, given.format)
     else:
@@ -85,10 +92,40 @@ def _load_exports(given: argparse.Namespace) -> None:
     exports.load_elements(elements, Landing(spark, given.data), lake)
 
 
+def _update(given: argparse.Namespace) -> None:
+    """Bring a lasting warehouse up to date with the files that are due; for a scheduler to call."""
+    spark = _session(given)
+    now = given.at.replace(tzinfo=given.at.tzinfo or UTC) if given.at else datetime.now(UTC)
+    run = ScheduledRun(Landing(spark, given.data), Lake(spark, given.lake), now)
+    run.run()
+    run.changes().groupBy("table_name", "outcome").count().orderBy("table_name").show(50)
+
+
+def _sql(given: argparse.Namespace) -> None:
+    """Answer a SQL query over the warehouse's tables, by their names."""
+    _deliver(NamedTables(Lake(_session(given), given.lake)).sql(given.query), given)
+
+
+def _compact(given: argparse.Namespace) -> None:
+    """Merge the tables' appended changes into their files, for tools that read those directly."""
+    lake = Lake(_session(given), given.lake)
+    for spec in tables_of(lake):
+        lake.table(spec).compact()
+
+
+def _erase(given: argparse.Namespace) -> None:
+    """Erase people from a lake, and list the old folders that a retention job has to remove."""
+    try:
+        removed = erase_people(Lake(_session(given), given.lake), given.people)
+    except ErasureIncomplete as incomplete:
+        raise SystemExit(str(incomplete)) from None
+    print(f"{sum(removed.values())} rows removed; no row of theirs is left")
+
+
 def _publish(given: argparse.Namespace) -> None:
     """Load the warehouse's tables into a relational database too, and validate them."""
     spark = _session(given)
-    verdicts = publish(Lake(spark, given.lake), Database(spark, given.url))
+    verdicts = publish(Lake(spark, given.lake), Database(spark, given.url), given.only_changes)
     verdicts.groupBy("status").count().show()
 
 
@@ -122,8 +159,11 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "data")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--lake", help="where the job stores things (default: a new folder)")
-    run.add_argument("--output", help="a new folder for the result (default: show its first rows)")
-    run.add_argument("--format", choices=OPTIONS, default="parquet")
+    sql = command("sql", _sql, "lake")
+    sql.add_argument("query")
+    for each in (run, sql):
+        each.add_argument("--output", help="a new folder for the result (default: show some rows)")
+        each.add_argument("--format", choices=OPTIONS, default="parquet")
 
     load = command("load", _load, "data", "lake")
     load.add_argument("--run-id", help="give the id of an interrupted run to finish it")
@@ -134,7 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--stage", help="run only this stage, such as spend.transform")
     command("load-exports", _load_exports, "inbox", "data", "lake")
-    command("publish", _publish, "lake").add_argument("--url", required=True, help="a JDBC URL")
+    update = command("update", _update, "data", "lake")
+    update.add_argument("--at", type=datetime.fromisoformat, help="the run's time (default: now)")
+
+    publishing = command("publish", _publish, "lake")
+    publishing.add_argument("--url", required=True, help="a JDBC URL")
+    publishing.add_argument(
+        "--only-changes", action="store_true", help="send what changed since the last publication"
+    )
+    command("compact", _compact, "lake")
+    erase = command("erase", _erase, "lake")
+    erase.add_argument("people", type=int, nargs="+", metavar="subject_id")
     command("drop", _drop, "lake").add_argument("table", choices=TABLES, metavar="table")
     return parser
 
