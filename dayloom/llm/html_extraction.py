@@ -3,7 +3,8 @@
 The token streams of a host's pages are concatenated, and a suffix array tells on how many pages
 each long run of tokens occurs. Blocks of text that such repeats cover are boilerplate, and the
 unique runs stay. Repeats alone cannot tell a copied article from a template, or a reader's comment
-from a paragraph, so markup that names the parts of a page is believed as well.
+from a paragraph, and a host of one page has none. For that, tags are believed. Classes and ids are
+only hints, which long prose that no other page has outweighs, unless they name comments or adverts.
 
 A large host is split into parts, and still judged as a whole: a run that several parts hold has its
 pages added up, and the sum goes back to those parts only. To spare the shuffle of all other runs,
@@ -35,7 +36,7 @@ from dayloom.llm.buffers import (
     window_hashes,
 )
 from dayloom.llm.expressions import or_empty
-from dayloom.llm.html_tokens import ARTICLE, CHROME, tokenize
+from dayloom.llm.html_tokens import ARTICLE, CHROME, Blocks, tokenize
 from dayloom.llm.suffixes import doubling_sort
 from dayloom.operators.keyed import broadcast_if_small, lookup
 from dayloom.session import materialize
@@ -45,28 +46,25 @@ _PAGE = ("page_id", "url")
 _SEED_PACK = "site string, site_part long, bucket long, keys array<int>"
 _RUN_PACK = "site string, site_part long, bucket long, keys array<long>, pages array<long>"
 _SEED_TOKENS = 5
-_UNIQUE, _REPEATED, _TEMPLATE = range(3)
+# How many times a word counts for each zone that it is higher, and the zones that a name costs.
+_ZONE_WEIGHT, _NAME_ZONES = 3.0, 1.5
 
 
 @dataclass(frozen=True)
 class RepeatRules:
     """When a run of ``min_tokens`` tags and words counts as boilerplate on its host.
 
-    It is repeated if it is on ``repeat_pages`` pages, however large the host, and then goes unless
-    it lies in the page's core, the container with the most text. Where the core itself is on
-    several pages, that many count as one. To go from the core too, a run has to be part of the
-    template: on ``template_pages`` pages and on ``template_share`` of them all.
+    It is repeated if it is on ``repeat_pages`` pages, and then goes unless it lies in the page's
+    core, the container with the most text of its own. Where the core itself is on several pages,
+    that many count as one. From ``template_pages`` pages on it goes from the core too, unless that
+    is a marked article, whose paragraphs may be quoted anywhere. No bar depends on the host's size.
+    ``prose_words`` unrepeated words are enough to outweigh what markup suggests.
     """
 
     min_tokens: int = 8
     repeat_pages: int = 2
     template_pages: int = 5
-    template_share: float = 0.7
-
-    def level(self, support: np.ndarray, host_pages: int) -> np.ndarray:
-        repeated = support >= self.repeat_pages
-        template = support >= max(self.template_pages, self.template_share * host_pages)
-        return repeated.astype(np.int8) + (repeated & template)
+    prose_words: int = 25
 
 
 def extract_main_text(
@@ -74,9 +72,11 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row of ``(page_id, url, html)``.
 
-    Character references are decoded, and the kept words are joined by single spaces. Null html,
-    and a page without main text, give an empty text. Pages whose url is null or names no host form
-    one host. Each repeated row is a page of its own, and copies of an article all keep it.
+    Character references are decoded, and the kept words are joined by single spaces. ``n_repeated``
+    counts the page's tokens at which a repeated run starts. Null html, and a page without main
+    text, give an empty text. Pages whose url is null or names no host form one host. Each repeated
+    row is a page of its own, and copies of an article all keep it. Of containers that tie, the
+    first is the core. A page of any length is read whole, and an empty table gives no rows.
     ``pages_per_part`` bounds what one task holds, and does not affect the result.
     """
     parts = _token_streams(pages, pages_per_part).repartition("host", "part")
@@ -95,19 +95,20 @@ def extract_main_text(
         return _packed(part, runs, keys=runs, pages=support)
 
     def extract(part: pa.Table, counted: pa.Table) -> pa.Table:
-        texts = pa.array([], pa.string())
+        texts, repeats = pa.array([], pa.string()), pa.array([], pa.int64())
         if part:
-            streams, host_pages = _Streams(part, rules.min_tokens), part["host_pages"][0].as_py()
+            streams = _Streams(part, rules.min_tokens)
             support = streams.support()
             if counted:
                 positions, which = streams.find(_unpacked(counted, "keys"))
                 support[positions] = _unpacked(counted, "pages")[which]
-            texts = streams.main_texts(support, rules, host_pages or len(part))
-        return part.select(_PAGE).append_column("text", texts)
+            texts = streams.main_texts(support, rules)
+            repeats = pa.array(streams.count_per_page(support >= rules.repeat_pages))
+        return part.select(_PAGE).append_column("text", texts).append_column("n_repeated", repeats)
 
     shared = _in_several_parts(grouped.applyInArrow(sow, _SEED_PACK))
     counted = _in_several_parts(grouped.cogroup(shared).applyInArrow(count, _RUN_PACK))
-    result = parts.select(*_PAGE, F.lit(None).cast("string").alias("text")).schema
+    result = parts.selectExpr(*_PAGE, "string(NULL) AS text", "bigint(NULL) AS n_repeated").schema
     return grouped.cogroup(counted).applyInArrow(extract, result)
 
 
@@ -237,20 +238,21 @@ class _Streams:
         positions = np.flatnonzero((which >= 0) & self._fits)
         return positions, which[positions].astype(np.int64)
 
-    def main_texts(self, run_support: np.ndarray, rules: RepeatRules, host_pages: int) -> pa.Array:
+    def count_per_page(self, marked: np.ndarray) -> np.ndarray:
+        return np.diff(offsets_of(marked)[self._offsets])
+
+    def main_texts(self, run_support: np.ndarray, rules: RepeatRules) -> pa.Array:
         """Each page's text, given on how many of the host's pages the run at each position is."""
-        layouts = [np.frombuffer(page, "<i4").reshape(-1, 5) for page in self._layouts.to_pylist()]
-        page = owners(offsets_of([len(layout) for layout in layouts]))
-        first, words, link_words, zone, container = np.concatenate(layouts).T
-        first = first + self._offsets[page]
+        layouts = [np.frombuffer(page, "<i4") for page in self._layouts.to_pylist()]
+        page = owners(offsets_of([len(layout) // len(Blocks._fields) for layout in layouts]))
+        blocks = Blocks(*np.concatenate(layouts).reshape(-1, len(Blocks._fields)).T)
+        first, words = blocks.first + self._offsets[page], blocks.words
 
         # A block is as widely repeated as the runs that cover most of its words.
         widest = _over_windows(np.maximum, np.pad(run_support, (self._width - 1, 0)), self._width)
         support = _reached_by_most(widest[ranges(first, words)], words)
-        level = rules.level(support, host_pages)
 
-        _, container = np.unique(page << 32 | container, return_inverse=True)
-        kept = _main_blocks(page, container, zone, level, support, words, link_words, rules)
+        kept = _main_blocks(page, blocks, np.maximum(support, 1), rules)
         sizes = np.bincount(page[kept], words[kept], len(layouts))
         tokens = self._tokens.take(ranges(first[kept], words[kept])).cast(pa.string())
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), tokens), " ")
@@ -271,42 +273,46 @@ def _reached_by_most(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _main_blocks(
-    page: np.ndarray,
-    container: np.ndarray,
-    zone: np.ndarray,
-    level: np.ndarray,
-    support: np.ndarray,
-    words: np.ndarray,
-    link_words: np.ndarray,
-    rules: RepeatRules,
+    page: np.ndarray, blocks: Blocks, support: np.ndarray, rules: RepeatRules
 ) -> np.ndarray:
-    """Which blocks are main text; see :class:`RepeatRules`."""
+    """Which blocks are main text, given on how many pages each is; see :class:`RepeatRules`."""
+    _, words, link_words, zone, container, part, suspect, title = blocks
+    place, marked = np.arange(len(page)), zone == ARTICLE
 
     def most_on_page(values: np.ndarray) -> np.ndarray:
         most = np.zeros(page.max(initial=0) + 1, values.dtype)
         np.maximum.at(most, page, values)
         return most[page]
 
-    def sum_on_page(values: np.ndarray) -> np.ndarray:
-        return np.bincount(page, values)[page]
+    def first_on_page(chosen: np.ndarray) -> np.ndarray:
+        return len(page) - most_on_page((len(page) - place) * chosen)
+
+    def sum_within(element: np.ndarray, values: np.ndarray) -> np.ndarray:
+        _, which = np.unique(page << 32 | element, return_inverse=True)
+        return np.bincount(which, values)[which]
 
-    is_menu = (2 * link_words > words) & (zone != ARTICLE)
-    eligible = (zone == most_on_page(zone)) & (zone != CHROME) & ~is_menu
-    prose = words * eligible
-    weight = np.bincount(container, prose * np.choose(level, [1.0, 0.5, 0.1]))[container]
-    core = eligible & (weight == most_on_page(weight))
+    prose = words * ((zone != CHROME) & (marked | (2 * link_words <= words)))
+    own_words = prose * (support < rules.repeat_pages)
+    long = sum_within(container, own_words) >= rules.prose_words
+    trust = _ZONE_WEIGHT ** (zone - _NAME_ZONES * (part > 0)) * (prose > 0)
+    believed = trust * (marked | (part == 0))
+    contends = long | (believed > 0) & (believed == most_on_page(believed))
+    weight = contends * trust * sum_within(container, prose / np.where(marked, 1, support**0.5))
+    lead = first_on_page(weight == most_on_page(weight))
 
-    tolerated = np.where(core, _REPEATED, _UNIQUE)
-    tolerated[core & (sum_on_page(core & (level < _TEMPLATE)) == 0)] = _TEMPLATE
+    core = (weight > 0) & (container == container[lead])
+    placed = (part == 0) | (part == part[lead]) | (long & marked)
+    eligible = (weight[lead] > 0) & (prose > 0) & (zone >= zone[lead]) & placed
 
     # The title of a copied article is repeated with its core; boilerplate is on other pages too.
-    own = prose * (core & (level <= tolerated))
-    copies = _reached_by_most(np.repeat(support, own), np.bincount(page, own).astype(np.int64))
-    tolerated[~core & (support < rules.repeat_pages * copies[page])] = _REPEATED
-    kept = eligible & (level <= tolerated)
-
-    # Without markup to say where an article ends, it ends where the template resumes after it.
-    place = np.arange(len(page))
-    resumes = (place > most_on_page(place * (core & kept))) & (level == _TEMPLATE)
-    end = len(page) - most_on_page((len(page) - place) * resumes)
-    return kept & ((place < end) | (zone == ARTICLE))
+    sizes = np.bincount(page, prose * core).astype(np.int64)
+    copies = _reached_by_most(np.repeat(support, prose * core), sizes)[page]
+    repeated = support >= rules.repeat_pages * copies
+    template = repeated & (support >= rules.template_pages) & ~marked
+    kept = eligible & ~np.where(core & (suspect <= suspect[lead]), template, repeated)
+
+    # Without markup to say where an article ends, it ends where the template resumes after it. A
+    # core that opens with the title needs no short texts from beside it.
+    last = most_on_page(place * (core & kept))
+    beside = (title[lead] > 0) & ((place < lead) | (place > last)) & ~long
+    return kept & ((place < first_on_page(template & (place > last))) & ~beside | marked)

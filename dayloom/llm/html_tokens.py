@@ -8,8 +8,9 @@ from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
-# What markup says about a block. A page's main text lies in the highest zone that has any text,
-# which is a form only if that wraps the whole page.
+import numpy as np
+
+# What markup says about a block: the higher its zone, the likelier it is to be main text.
 CHROME, FORM, UNMARKED, MAIN, ARTICLE = range(5)
 
 # Elements that run within a line, that never have content, and that the next of their kind ends.
@@ -22,18 +23,25 @@ _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 # Elements that hold a part of the layout, and those that stand for a whole page or its content.
 _CONTAINERS = frozenset("article body div main section".split())
 _FRAMES = frozenset("html body main".split())
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+# Elements that surround an article.
 _CHROME_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
-_CHROME_WORDS = (
-    "ads?|advert(?:s|ising|isements?)?|banner|breadcrumbs?|comments?|complementary|consent"
-    "|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?"
-    "|pagination|popup|promo|related|repl(?:y|ies)|share|sidebar|social|sponsor(?:ed)?|subscribe"
+# Words in a class, id or role: for what others wrote, which differs from page to page so that no
+# repeat shows it; for the other parts of a layout; and those that only say where or what shape.
+_FOREIGN_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising comment comments promo"
+    " replies reply sponsor sponsored".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header"
+    " masthead menu modal nav navbar navigation newsletter notice notices pagination popup related"
+    " share sidebar social subscribe".split()
+)
+_NEUTRAL_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons container content entry inner item"
+    " left links list main page post posts primary reader right secondary section site slot text"
+    " top unit user widget wrap wrapper".split()
 )
 
-# A class such as "has-sidebar" or "tag-social" describes the content; it does not name a part.
-_NAMED = r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?<!tag-)(?<!category-)(?:{})(?![a-z])"
-_CHROME_NAME = re.compile(_NAMED.format(_CHROME_WORDS))
-_HEADER_NAME = re.compile(_NAMED.format("header"))
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -44,23 +52,42 @@ _MARKUP = re.compile(
 )
 
 
+class Blocks(NamedTuple):
+    """Of each block its ``first`` token, its ``words``, and what the markup around it says.
+
+    ``container`` numbers the element that holds it, and ``part`` any around it that is named as a
+    part of the layout. It is ``suspect`` if a name only mentions one, like "social-history".
+    """
+
+    first: np.ndarray
+    words: np.ndarray
+    link_words: np.ndarray
+    zone: np.ndarray
+    container: np.ndarray
+    part: np.ndarray
+    suspect: np.ndarray
+    title: np.ndarray
+
+
 class _Element(NamedTuple):
     name: str
     zone: int
     container: int
-    linked: bool
+    linked: bool = False
+    part: int = 0
+    suspect: bool = False
 
 
 def tokenize(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
     """The tokens of a page, and its blocks: the runs of words between two block-level tags.
 
-    A block is its first token, its number of words, how many of those are link text, its zone and
-    the number of its container. Broken markup is read leniently, in time linear in its length.
+    A block is a tuple in the order of :class:`Blocks`. Broken markup is read leniently, in time
+    linear in its length.
     """
     tokens: list[str] = []
     blocks: list[tuple[int, ...]] = []
     texts: list[str] = []
-    stack, open_names, link_words = [_Element("", UNMARKED, 0, False)], Counter(), 0
+    stack, open_names, link_words = [_Element("", UNMARKED, 0)], Counter(), 0
     holder = stack[0]
 
     parts = _MARKUP.split(html) + [None, "/html", ""]
@@ -81,7 +108,8 @@ def tokenize(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
         if name in _INLINE:
             continue
         if words := "".join(texts).split():
-            blocks.append((len(tokens), len(words), link_words, holder.zone, holder.container))
+            marks = holder.zone, holder.container, holder.part, holder.suspect
+            blocks.append((len(tokens), len(words), link_words, *marks, holder.name == "h1"))
             tokens += words
         tokens.append(f"<{tag}>")
         texts, link_words, holder = [], 0, stack[-1]
@@ -90,34 +118,35 @@ def tokenize(html: str) -> tuple[list[str], list[tuple[int, ...]]]:
 
 def _open(parent: _Element, name: str, attributes: str, place: int) -> _Element:
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    # A wrapper is often named after a part beside the content, as in "content-sidebar-wrap".
-    outer = parent.zone or (UNMARKED if _is_main(name, values) else CHROME)
-    zone, container = outer and _zone(outer, name, values), parent.container
-    if name in _CONTAINERS or name == "td" and zone != ARTICLE:
+    _, zone, container, linked, part, suspect = parent
+    named: set[str] = set()
+    if "main" in (name, values.get("role")):
+        zone, part, suspect = max(zone, MAIN), 0, False
+    elif values and name not in _FRAMES:
+        for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+            words = set(re.findall("[a-z]+", label)) - _NEUTRAL_WORDS
+            marks = (words & _FOREIGN_WORDS) | (words & _LAYOUT_WORDS)
+            # A header inside an article holds its title.
+            marks -= {"header"} if zone == ARTICLE else set()
+            suspect |= bool(marks)
+            named |= marks if marks == words else set()
+        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        if hidden or named & _FOREIGN_WORDS or named and name in _INLINE:
+            zone = CHROME
+    zone = zone and _zone(zone, name)
+    if named or name in _CONTAINERS or name == "td" and zone != ARTICLE:
         # Siblings of one class are parts of one container, such as an article cut by adverts.
         container = crc32(f"{name} {values.get('class') or place}".encode(), container) >> 1
-    return _Element(name, zone, container, name == "a" or parent.linked)
+    part = place + 1 if named else part
+    return _Element(name, zone, container, linked or name == "a", part, suspect)
 
 
-def _zone(outer: int, name: str, values: dict[str, str]) -> int:
-    labels = ""
-    if values and name not in _FRAMES:
-        if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            return CHROME
-        labels = " ".join(values[key] for key in ("class", "id", "role") if key in values)
-    if name in _CHROME_TAGS or labels and _CHROME_NAME.search(labels):
+def _zone(outer: int, name: str) -> int:
+    if name in _CHROME_TAGS or name == "header" and outer != ARTICLE:
         return CHROME
     if name == "form":
         return FORM if outer == UNMARKED else CHROME
-    # A header inside an article holds its title; an article inside another is a comment on it.
-    if outer == ARTICLE:
-        return CHROME if name == "article" else ARTICLE
-    if name == "header" or labels and _HEADER_NAME.search(labels):
-        return CHROME
     if name == "article":
-        return ARTICLE
-    return MAIN if _is_main(name, values) else outer
-
-
-def _is_main(name: str, values: dict[str, str]) -> bool:
-    return "main" in (name, values.get("role"))
+        # An article inside another is a comment on it.
+        return CHROME if outer == ARTICLE else ARTICLE
+    return outer

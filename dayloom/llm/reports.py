@@ -149,7 +149,8 @@ def exact_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_main_text(read_table(spark, corpus_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_repeated")
 
 
 def repeated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -1,18 +1,21 @@
 import html
+import random
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 
 from dayloom.llm import reports
-from dayloom.llm.html_extraction import extract_main_text
+from dayloom.llm.html_extraction import RepeatRules, extract_main_text
+from dayloom.llm.html_tokens import tokenize
 from tests.llm.corpus import prose, table, with_clashing
 from tests.support import LIKE_A_CLUSTER, rows_of, sample_dir, sample_rows, settings
 
 
-def texts_of(spark, rows, **options):
+def texts_of(spark, rows, column="text", **options):
     pages = table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string())
-    return rows_of(extract_main_text(with_clashing(pages), **options), "page_id", "text")
+    return rows_of(extract_main_text(with_clashing(pages), **options), "page_id", column)
 
 
 def unmarked_page(number, paragraphs, notices=6):
@@ -24,15 +27,81 @@ def unmarked_page(number, paragraphs, notices=6):
     )
 
 
+def article_blocks(page):
+    inner = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(text).split()) for text in re.split("<[^>]*>", inner))
+    return list(filter(None, blocks))
+
+
 def test_every_sample_page_gives_exactly_its_article(spark):
-    def article(page):
-        inner = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+    texts = reports.page_texts(spark, sample_dir("sf0.1")).drop("n_repeated")
+    assert rows_of(texts) == sorted(
+        (page["page_id"], page["url"], article, len(article))
+        for page in sample_rows("sf0.1", "pages")
+        for article in [" ".join(article_blocks(page))]
+    )
+
+
+def test_without_telling_markup_the_repeats_find_the_sample_articles(spark):
+    def stripped(page):
+        plain = re.sub("<(/?)(?:article|aside|footer|header|main|nav)>", r"<\1div>", page["html"])
+        return page["page_id"], page["url"], re.sub(' class="[^"]*"', "", plain)
+
+    def share_right(rules):
+        return len(articles & set(texts_of(spark, map(stripped, pages), rules=rules))) / len(pages)
 
     pages = sample_rows("sf0.1", "pages")
-    assert rows_of(reports.page_texts(spark, sample_dir("sf0.1"))) == sorted(
-        (page["page_id"], page["url"], article(page), len(article(page))) for page in pages
-    )
+    articles = {(page["page_id"], " ".join(article_blocks(page))) for page in pages}
+    assert share_right(RepeatRules()) > 0.8
+    assert share_right(RepeatRules(repeat_pages=10**6)) == 0
+
+
+@pytest.mark.parametrize(("pages_per_part", "repeat_pages"), [(500, 2), (7, 2), (7, 4)])
+def test_repeated_runs_are_those_of_a_naive_count(spark, pages_per_part, repeat_pages):
+    draw, runs, holders = random.Random(1), [], defaultdict(set)
+    pieces = ["a "] * 5 + ["b "] * 3 + ["<p>", "c "]
+    pages = ["".join(draw.choices(pieces, k=draw.randint(0, 150))) for _ in range(90)]
+    for number, (tokens, _) in enumerate(map(tokenize, pages)):
+        runs.append([(number % 2, *tokens[at : at + 8]) for at in range(len(tokens) - 7)])
+        for run in runs[-1]:
+            holders[run].add(number)
+    rows = [(number, f"//{number % 2}.example", page) for number, page in enumerate(pages)]
+    rules = RepeatRules(repeat_pages=repeat_pages)
+    assert texts_of(spark, rows, "n_repeated", rules=rules, pages_per_part=pages_per_part) == [
+        (number, sum(len(holders[run]) >= repeat_pages for run in own))
+        for number, own in enumerate(runs)
+    ]
+
+
+def test_a_notice_goes_from_the_core_whatever_the_size_of_its_host(spark):
+    def page(n):
+        return f"<div><p>{prose(n, 60)}" + f"<p>{prose(1001, 14)}" * (n % 1000 < 100)
+
+    numbers = [*range(100), *range(2000, 2150)]
+    rows = [(n, f"https://{n // 1000}.example", page(n)) for n in numbers]
+    assert texts_of(spark, rows) == [(n, prose(n, 60)) for n in numbers]
+
+
+def test_a_name_never_outweighs_a_pages_own_prose(spark):
+    body, more = prose(1, 40), prose(2, 30)
+    cases = {
+        f'<p>Site<article class="post comments-open"><p>{body}</article>': body,
+        f'<p>Site<div class="content-sidebar-wrap"><article>{body}</article></div>': body,
+        f'<div class="menu-closed"><p>{body}</div>': body,
+        f'<div class="sidebar-wrap"><p>{body}<div class="sidebar">{more}</div></div>': body,
+        '<article><section id="social-history">a</section><section id="related-work">b': "a b",
+        f"<article>{body}<div id=social>{more}</div><div class=share>x</div>": f"{body} {more}",
+        f"<main><p>{body}</p><article>teaser</article></main>": f"{body} teaser",
+        f"<article>a</article><div id=comments>{body}</div><div class=sidebar>{more}</div>": "a",
+    }
+    rows = [(n, f"http://{n}.example", page) for n, page in enumerate(cases)]
+    assert texts_of(spark, rows) == list(enumerate(cases.values()))
+
+
+def test_of_two_containers_that_tie_the_first_is_the_core(spark):
+    one, other = prose(1, 30), prose(2, 30)
+    page = f"<div class=menu>{one}</div><div class=sidebar>{other}</div>"
+    assert texts_of(spark, [(1, None, page)]) == [(1, one)]
 
 
 @pytest.mark.parametrize("pages_per_part", [500, 4])
