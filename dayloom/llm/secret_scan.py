@@ -10,22 +10,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dayloom.filesystem import OwnFolder
 from dayloom.llm.expressions import or_empty
 from dayloom.operators.keyed import lookup
-from dayloom.session import materialize
+from dayloom.session import materialize, shared_folder
 
 # A value given to a name that suggests a secret, the password in a URL, or any long run of the
-# characters that keys use. What leads up to a value has no bound on its length, so no lookbehind can
-# hold it: it is matched too, as a group, and is no part of the candidate.
+# characters that keys use. What leads up to a value has no bound on its length, so no lookbehind
+# can hold it: it is matched too, as a group, and is no part of the candidate. A quoted value runs
+# up to its closing quote on the same line.
+_QUOTED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')[^'\n]++(?=')"""
 _ASSIGNED = (
     r"""(?<=[a-zA-Z])(?=["']?\h*+[=:])(?<=(?i:key|passw(?:or)?d|pwd|secret|token))"""
-    r"""(["']?\h*+(?>:=|=>|[=:])\h*+["']?)(?![=:])[^\s"',;]{6,}+"""
+    rf"""(["']?\h*+(?>:=|=>|[=:])\h*+["']?)(?:{_QUOTED}|(?![=:])[^\s"',;]++)"""
 )
 # A long run in a user's name is a candidate of its own, and the name goes on where that ends.
 _USER = r"""(?:(?![\w+/-]{16})[^\s/:"'])*+:"""
@@ -128,7 +131,7 @@ def train_secret_filter(
     if sample.select("label").distinct().count() < 2:
         return SecretFilter(None, dictionary)
     # A fixed order of the sample makes the forest the same on any cluster.
-    examples = _features(sample, dictionary).repartition(1).sortWithinPartitions(*sample.columns)
+    examples = with_features(sample, dictionary).repartition(1).sortWithinPartitions(sample.columns)
     stages = [
         HashingTF(inputCol="path_words", outputCol="path_counts", numFeatures=16, binary=True),
         HashingTF(inputCol="near_words", outputCol="near_counts", numFeatures=64, binary=True),
@@ -139,7 +142,9 @@ def train_secret_filter(
             numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=1
         ),
     ]
-    return SecretFilter(Pipeline(stages=stages).fit(materialize(examples)), dictionary)
+    *encoders, forest = Pipeline(stages=stages).fit(materialize(examples)).stages
+    stages = [*encoders, _detached(forest, labelled.sparkSession)]
+    return SecretFilter(PipelineModel(stages), dictionary)
 
 
 def scan_secrets(
@@ -148,17 +153,20 @@ def scan_secrets(
     """The findings of :func:`find_candidates`, each with a ``score`` and ``is_secret``.
 
     The score is the forest's probability of a secret; one that equals ``threshold`` is enough.
+    Texts and candidates of any length are read whole, and an empty table has no findings.
     """
     findings = materialize(find_candidates(docs, path))
     judged, score = findings, F.lit(1.0)
     if model.forest is not None:
-        judged = model.forest.transform(_features(findings, model.dictionary))
+        judged = model.forest.transform(with_features(findings, model.dictionary))
         score = vector_to_array(F.col("probability"))[1]
     is_secret = (score >= threshold).alias("is_secret")
     return judged.select(*findings.columns, score.alias("score"), is_secret)
 
 
-def _features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
+def with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add all that the forest sees of each finding."""
+
     def words(name: str) -> Column:
         return F.regexp_extract_all(F.lower(name), F.lit("[a-z]+"), 0)
 
@@ -170,6 +178,16 @@ def _features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def _detached(
+    forest: RandomForestClassificationModel, spark: SparkSession
+) -> RandomForestClassificationModel:
+    """The forest without its training summary, whose session tasks may be unable to serialize."""
+    folder = OwnFolder(spark, shared_folder(spark), "forest")
+    forest.save(folder.path)
+    folder.remove_at_exit()
+    return RandomForestClassificationModel.load(folder.path)
+
+
 def _measures() -> dict[str, Column]:
     length = F.length("candidate")
 

@@ -2,8 +2,11 @@
 
 import random
 import string
+from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from dayloom.llm.secret_scan import (
@@ -11,6 +14,7 @@ from dayloom.llm.secret_scan import (
     find_candidates,
     scan_secrets,
     train_secret_filter,
+    with_features,
 )
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
@@ -63,10 +67,50 @@ def test_candidates_are_placed_by_character_and_keep_their_name_in_view(spark):
     assert rows_of(found, "start", "candidate", "before") == [
         (2, "SERVICE_ACCESS_KEY", text[:2]),
         (21, "abc123", text[:21]),
-        (43, "dGhpcyBpcyBtYWRlIHVwIQ==", text[20:43]),
+        (35, "p@ss w", text[20:35]),
+        (43, "dGhpcyBpcyBtYWRlIHVwIQ==", text[27:43]),
     ]
 
 
+def test_quoted_and_short_values_come_back_whole(spark):
+    draw, texts, expected = random.Random(1), [], []
+    quoted = ["correct horse battery", "my pass 12", "a,b;c", "=x", r"say \"hi\"", "x " * 50_000]
+    values = [*(f'"{value}"' for value in quoted), "'it \"is\"'", "abc", "7"]
+    for doc_id in range(30):
+        text = ""
+        for value in draw.sample(values, 3):
+            text += f"{prose(doc_id, 3)} {draw.choice(['PWD', 'key'])}{draw.choice([': ', '='])}"
+            quotes = value[0] in "\"'"
+            expected.append((doc_id, len(text) + quotes, value[1:-1] if quotes else value))
+            text += value + draw.choice([", ", "\n", "; "])
+        texts.append(text)
+    found = find_candidates(with_path(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "start", "candidate") == expected
+
+
+def test_features_are_those_of_plain_counting(spark, model):
+    def kind(character):
+        kinds = {"lower": str.islower, "upper": str.isupper, "digit": str.isdigit}
+        return next((name for name in kinds if kinds[name](character)), "other")
+
+    known = {word for (word,) in rows_of(model.dictionary)}
+    findings = find_candidates(with_path(spark, snippets(5, 60)))
+    for row in with_features(findings, model.dictionary).toArrow().to_pylist():
+        text, size = row["candidate"], len(row["candidate"])
+        spans = [(a, b) for a, b in combinations(range(size + 1), 2) if text[a:b].lower() in known]
+        assert row["coverage"] == len({at for span in spans for at in range(*span)}) / size
+        changes = Counter(f"{kind(a)}_to_{kind(b)}" for a, b in pairwise(text))
+        rates = {name: rate for name, rate in row.items() if "_to_" in name and rate}
+        assert (row["length"], rates) == (size, {name: n / size for name, n in changes.items()})
+
+
+def test_a_score_on_the_threshold_counts_also_after_a_query_was_observed(spark, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    docs = with_path(spark, snippets(3, 1), "src/app.py")
+    ((score,),) = rows_of(scan_secrets(docs, model), "score")
+    assert rows_of(scan_secrets(docs, model, threshold=score), "is_secret") == [(True,)]
+
+
 def test_short_passwords_are_found_after_any_assignment_and_in_urls(spark):
     # The password is made up for the test.
     forms = [
