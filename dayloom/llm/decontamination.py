@@ -2,8 +2,9 @@
 
 Of every run of consecutive word k-grams, only the one with the least hash is kept as a fingerprint
 (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). A run spans exactly one window, so two texts
-that share a window share the fingerprint inside it. Fingerprints are joined, and each hit is
-extended word by word in both directions, which makes the result exact.
+that share a window share the fingerprint inside it. Distinct fingerprints are joined, and each hit
+is extended to the windows around it, which are looked up among the items' own. That makes the
+result exact, and keeps items that merely share a stem from multiplying the join.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ def benchmark_overlaps(
     - ``n_words``, none for a null text, and ``n_hit``, those inside an occurrence of a window;
     - ``spans``, the ``first`` and ``last`` word, from 0, of each run of hit words;
     - ``item_ids``, sorted. Items with the same id are one, and a null id hits but is not listed.
+
+    Texts of any length are read whole. Without documents there are no rows, without items no hits.
     """
     if not 1 <= gram <= window:
         raise ValueError("gram must be between 1 and window")
@@ -54,14 +57,12 @@ def benchmark_overlaps(
     scanned = materialize(
         flag_possible(prints, seeds, ["fingerprint"])
         .where("leads OR possible")
-        .withColumns({"n_words": F.size("words").cast("long"), **_surroundings(window)})
+        .withColumns({"n_words": F.size("words").cast("long"), **_surroundings(window, gram)})
         .drop("words", "guarantee")
     )
-    hits = _extend(scanned.where("possible"), seeds)
-    positions = F.array_sort(F.array_distinct(F.flatten(F.collect_set("positions"))))
-    found = hits.groupBy("serial").agg(
-        positions.alias("hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
-    )
+    extended = _extend(scanned.where("possible"), seeds, gram)
+    hits = lookup(extended, _windows(items, window), ["run"], "inner")
+    found = hits.groupBy("serial").agg(*map(_merged, ("hit", "item_ids")))
     return (
         scanned.where("leads")
         .join(found, "serial", "left")
@@ -85,18 +86,17 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
 
 
 def _item_seeds(items: DataFrame, window: int, gram: int) -> DataFrame:
-    """The items' fingerprints with the words around them, and how many words a hit ``needs``.
+    """The items' distinct fingerprints, each with how many words a hit on it ``needs``.
 
     Short items cannot be winnowed. They are looked for by every k-gram, or by all their words.
     """
     needs = F.least(F.size("words"), F.lit(window))
     own_guarantee = F.when(needs == window, window).otherwise(F.least(needs, F.lit(gram)))
-    texts = items.select("item_id", lower_words("text", WORD).alias("words"))
+    texts = items.select(lower_words("text", WORD).alias("words"))
     prints = _fingerprints(texts, sorted({*range(1, gram + 1), window}), gram)
-    around = [words.alias(f"item_{side}") for side, words in _surroundings(window).items()]
     return (
         prints.where(F.col("guarantee") == own_guarantee)
-        .select("item_id", "guarantee", "fingerprint", needs.alias("needs"), *around)
+        .select("guarantee", "fingerprint", needs.alias("needs"))
         .distinct()
     )
 
@@ -139,26 +139,40 @@ def _fingerprints(texts: DataFrame, guarantees: Sequence[int], gram: int) -> Dat
     )
 
 
-def _surroundings(window: int) -> dict[str, Column]:
-    """The words of all windows over word ``at``: those behind it, nearest first, and the rest."""
-    at = F.col("at")
-    reach = F.least(at, F.lit(window - 1))
-    return {
-        "behind": F.reverse(F.slice("words", at - reach + 1, reach)),
-        "ahead": F.slice("words", at + 1, window),
-    }
+def _surroundings(window: int, gram: int) -> dict[str, Column]:
+    """The words that share a window with the k-gram ``at`` some word, from the ``first`` on."""
+    first = F.greatest(F.col("at") - (window - gram), F.lit(0))
+    return {"first": first, "around": F.slice("words", first + 1, F.col("at") - first + window)}
 
 
-def _extend(prints: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Grow equal fingerprints into runs of equal words, and keep the runs that hold a window."""
+def _extend(prints: DataFrame, seeds: DataFrame, gram: int) -> DataFrame:
+    """Each ``run`` of the needed length over a shared fingerprint, and what it may ``hit``."""
+    start, needs = F.col("start"), F.col("needs")
+    earliest = F.greatest("first", F.col("at") - F.greatest(needs - gram, F.lit(0)))
+    run = F.slice("around", start - F.col("first") + 1, needs)
+    return (
+        lookup(prints, seeds, ["fingerprint"], "inner")
+        .withColumn("start", F.explode(F.sequence(earliest, "at")))
+        .where(F.size(run) == needs)
+        .select("serial", _spelled(run), F.sequence(start, start + needs - 1).alias("hit"))
+    )
 
-    def agreeing(side: str) -> Column:
-        equal = F.zip_with(side, f"item_{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
-        return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
 
-    extended = lookup(prints, seeds, ["fingerprint"], "inner").withColumns(
-        {"start": F.col("at") - agreeing("behind"), "end": F.col("at") + agreeing("ahead")}
-    )
-    return extended.where("end - start >= needs").select(
-        "serial", "item_id", F.sequence("start", F.col("end") - 1).alias("positions")
+def _windows(items: DataFrame, window: int) -> DataFrame:
+    """One row for each ``run`` of words that is a window of some ``item_ids``."""
+    width = F.least(F.size("words"), F.lit(window))
+    return (
+        items.select("item_id", lower_words("text", WORD).alias("words"))
+        .where("size(words) > 0")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - width + 1)))
+        .groupBy(_spelled(F.slice("words", "start", width)))
+        .agg(F.collect_set("item_id").alias("item_ids"))
     )
+
+
+def _spelled(words: Column) -> Column:
+    return F.array_join(words, " ").alias("run")
+
+
+def _merged(lists: str) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(lists)))).alias(lists)

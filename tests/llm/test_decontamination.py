@@ -5,6 +5,7 @@ import pytest
 
 from dayloom.llm import reports
 from dayloom.llm.decontamination import benchmark_overlaps
+from dayloom.operators.keyed import lookup
 from tests.llm.corpus import documents, prose, sql_result, table
 from tests.support import LIKE_A_CLUSTER, differences, rows_of, sample_dir, settings
 
@@ -47,6 +48,20 @@ def test_every_shared_window_is_found_among_many_tied_hashes(spark, window, gram
         ]
 
 
+def test_items_that_share_a_stem_do_not_multiply_the_join(spark, monkeypatch):
+    def counting_lookup(*arguments):
+        rows = lookup(*arguments)
+        joined.append(rows.count())
+        return rows
+
+    stem, joined = prose(1, 8), []
+    monkeypatch.setattr("dayloom.llm.decontamination.lookup", counting_lookup)
+    docs = documents(spark, [(n, f"{prose(-n, 9)} {stem} {prose(n, 9)}") for n in range(100, 200)])
+    items = benchmark(spark, [(n, f"{stem} {prose(n, 6)}") for n in range(1000, 2000)])
+    assert rows_of(benchmark_overlaps(docs, items).where("n_hit > 0")) == []
+    assert 0 < max(joined) <= 4 * 100
+
+
 def test_odd_rows_and_a_passage_at_the_end_of_a_very_long_text(spark):
     passage = prose(1, 12)
     items = [(5, passage), (5, passage), (6, None), (7, "?!"), (None, "Ça va")]
