@@ -22,7 +22,8 @@ def exact_duplicates(
 
     Each input row gives one row of ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``carried``, the value of the expression ``carry``. A null text counts as empty, and a null id
-    as the smallest. Exactly one row of a group is kept, also among repeated rows.
+    as the smallest. Exactly one row of a group is kept, also among repeated rows. Texts of any
+    length are compared whole, and an empty table gives no rows.
     """
 
     def normal(text: Column) -> Column:

@@ -88,7 +88,8 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: str = "t
     """A struct of the likeliest ``lang`` of a whole text, and its posterior as ``score``.
 
     A text that is null or has no letter is :data:`UNDETERMINED` with score 0, and so is every text
-    if the model knows no language. Ties go to the language that sorts first.
+    if the model knows no language. Ties go to the language that sorts first. A very long text is
+    scored a stretch at a time, up to its end, and an empty table stays empty.
     """
     return _guess(spark, model, text, lang="string", score="double")
 

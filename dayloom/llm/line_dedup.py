@@ -48,7 +48,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Each input row gives one row of ``doc``, a struct of its own columns, ``text`` without the
     removed lines, ``n_lines``, and ``removed``, their numbers from 0. A null text stays null and
     has no lines. Null ids come last, and ties go by a hash of the text. Rows with the same id and
-    text are one document, and get the same result.
+    text are one document, and get the same result. Lines of any length are compared whole, and any
+    two of up to ``max_edits`` characters count as copies. An empty table gives no rows.
     """
     removals = materialize(
         _repeats(_lines(docs), max_edits)

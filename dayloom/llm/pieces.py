@@ -103,7 +103,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """One row of ``doc_id``, ``ids``, ``n_tokens`` and ``lossless`` for each input row.
 
     A null or empty text has no ids, and no begin or end token is added. ``lossless`` says whether
-    decoding the ids gives the text back, which normalising or a literal space mark can prevent.
+    decoding the ids gives the text back, which normalising or a literal space mark can prevent. A
+    text of any length is encoded whole, a repeated row again, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

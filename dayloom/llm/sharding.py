@@ -27,7 +27,8 @@ def assign_shards(
     ``shard`` and ``slot``, their place in the shard from 0; columns of those names are replaced.
 
     Null sorts first, and rows that tie are ordered by size and then arbitrarily; each repeated row
-    has a slot of its own. A size that is null or below 1 counts as 1.
+    has a slot of its own. A size that is null or below 1 counts as 1. A very long text is never
+    split, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -52,7 +52,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """The rows of :func:`fingerprints`, grouped by :func:`group_fingerprints`."""
+    """The rows of :func:`fingerprints`, grouped by :func:`group_fingerprints`.
+
+    Every shingle of a text counts, however long it is. An empty table gives no rows.
+    """
     prints = materialize(fingerprints(docs, shingle_words))
     return group_fingerprints(prints, max_distance, tile_size)
 

@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 128) -> D
     that occur more than ``crowd`` times are split further, which affects only the cost.
 
     Each input row gives one row of ``doc_id``, ``n_bytes``, ``spans``, the ``start`` and ``end``
-    of each maximal removed run, and ``kept``, the other bytes, which may split a character.
+    of each maximal removed run, and ``kept``, the other bytes, which may split a character. A text
+    of any length is searched whole, and an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")

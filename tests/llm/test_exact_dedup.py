@@ -1,3 +1,5 @@
+import random
+
 from dayloom.llm import reports
 from dayloom.llm.exact_dedup import exact_duplicates
 from tests.llm.corpus import documents, prose, sql_result
@@ -17,6 +19,15 @@ def test_each_step_of_the_refinement_tells_texts_apart(spark):
         assert [row[1] for row in rows_of(found)] == [2, 1, 2, 3, 4, 7, 6, 7]
 
 
+def test_groups_are_those_of_comparing_every_pair(spark):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("aAbéÉ", k=draw.randint(0, 5))) for _ in range(400)]
+    folded = [text.encode().lower() for text in texts]
+    groups = ([n for n, other in enumerate(folded) if other == text] for text in folded)
+    found = exact_duplicates(documents(spark, enumerate(texts)), ignore_case=True, prefix_chars=2)
+    assert rows_of(found) == [(n, max(g), len(g), n == max(g)) for n, g in enumerate(groups)]
+
+
 def test_nulls_and_repeated_rows_leave_one_row_of_each_text(spark):
     rows = [(1, None), (2, ""), (None, "a"), (3, "a"), (3, "a"), (None, "A")]
     assert rows_of(exact_duplicates(documents(spark, rows))) == [

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 from dayloom.llm import reports
@@ -16,6 +17,17 @@ def test_the_plan_is_what_its_sql_says_over_many_partitions(spark):
     assert rows_of(plan, "doc_id", "text_crc32") == checksums
 
 
+def test_shards_are_those_of_one_walk_along_the_rows(spark):
+    draw = random.Random(1)
+    texts = ["é" * int(draw.expovariate(0.01)) for _ in range(500)]
+    sizes = [len(text.encode()) + 1 for text in texts]
+    shards = [int((sum(sizes[:n]) + size / 2) * 7 / sum(sizes)) for n, size in enumerate(sizes)]
+    with settings(spark, LIKE_A_CLUSTER):
+        placed = assign_shards(documents(spark, enumerate(texts)), 7, text_size())
+        found = rows_of(placed, "doc_id", "shard", "slot")
+    assert found == [(n, shard, shards[:n].count(shard)) for n, shard in enumerate(shards)]
+
+
 def test_nulls_come_first_and_a_very_long_text_leaves_shards_empty(spark):
     rows = [(None, "é"), (1, None), (2, "x" * 3_000_000), (3, "")]
     placed = assign_shards(documents(spark, rows), 5, text_size())
