@@ -2,7 +2,7 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. Each
 works on all that the one before kept, and all but the last return the columns that they were given,
-whatever their names. An empty table stays empty.
+whatever their names. A text of any length is read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
