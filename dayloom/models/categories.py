@@ -1,8 +1,9 @@
 """Suggesting a transaction's broad category from its outlet, description and amount.
 
 People name categories freely, so the model is naive Bayes kept as tables of counts, which hold any
-number of categories and clues. Every category is scored for every transaction: the clues that it was
-seen with come from a join, and the term of all the others follows from its totals.
+number of categories and clues. The likeliest category is found exactly without scoring them all: a
+join gives those that share a word with a transaction. Any other's score depends only on the number
+of clues and the size of the amount, so the best category for those two stands for all the others.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dayloom.functions.text import folded
 from dayloom.models import training
+from dayloom.operators.columns import union_all
 from dayloom.operators.keyed import last_per_key, lookup
 from dayloom.plans.spend.lines import transactions_table
 from dayloom.plans.spend.tables import SPEND
@@ -25,7 +27,7 @@ from dayloom.sources.landing import Landing
 NAME = "spend_category_model"
 
 _SMOOTHING = 0.05
-_ANY_CLUE = ""
+_KIND, _RANK = ["size", "amount"], ["score", "category"]
 
 
 class Counts(NamedTuple):
@@ -36,43 +38,67 @@ class Counts(NamedTuple):
 
 
 def _clues() -> Column:
-    """The outlet as a whole, the words of outlet and description, and the amount's magnitude.
-
-    One clue is common to all transactions, so that every category is a candidate for each.
-    """
+    """The amount's magnitude, the outlet as a whole, and the words of outlet and description."""
 
     def words(name: str) -> Column:
         found = F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"\p{L}+"), 0)
         return F.transform(F.array_distinct(found), lambda word: F.concat(F.lit(f"{name}:"), word))
 
     magnitude = F.expr("concat_ws(':', 'amount', sign(amount), floor(log2(abs(amount) + 1)))")
-    plain = F.array(F.lit(_ANY_CLUE), folded("outlet"), magnitude)
+    plain = F.array(magnitude, folded("outlet"))
     return F.concat(plain, words("outlet"), words("description"))
 
 
-def _fit_and_save(known: DataFrame, lake: Lake) -> Counts:
+def count_clues(known: DataFrame) -> Counts:
+    """The model of some rows of ``category_a`` and ``clues``."""
     category = F.col("category_a").alias("category")
     pairs = known.select(category, F.explode("clues").alias("clue"))
     totals = F.count("*").alias("rows"), F.sum(F.size("clues")).alias("all_clues")
-    counts = Counts(pairs.groupBy(pairs.columns).count(), known.groupBy(category).agg(*totals))
+    return Counts(pairs.groupBy(pairs.columns).count(), known.groupBy(category).agg(*totals))
+
+
+def _save(counts: Counts, lake: Lake) -> Counts:
     folder = training.new_version(lake, NAME)
     datasets = (Dataset(lake.spark, f"{folder}/{name}") for name in Counts._fields)
     return Counts(*lake.overwrite_all(dict(zip(datasets, counts))))
 
 
-def _predict(model: Counts, cases: DataFrame) -> DataFrame:
-    """The ``predicted_category`` of each distinct set of ``clues``."""
-    clues = cases.select("clues").distinct().withColumn("clue", F.explode("clues"))
-    gain = F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("gain")
-    seen = lookup(clues, model.pairs, ["clue"], "inner").groupBy("clues", "category").agg(gain)
+def contenders(model: Counts, cases: DataFrame) -> DataFrame:
+    """For each distinct set of ``clues``, some scored categories, among them the likeliest."""
     known_clues = model.pairs.select("clue").distinct().count()
     # All clues are first taken as unseen; the gain is what the seen ones add to that.
     unseen = F.log(_SMOOTHING / (F.col("all_clues") + _SMOOTHING * known_clues))
-    score = F.round(F.log("rows") + F.size("clues") * unseen + F.col("gain"), 9)
-    scored = lookup(seen, model.categories, ["category"], "inner").select(
-        "clues", "category", score.alias("score")
+    gains = model.pairs.withColumn("gain", F.log1p(F.col("count") / _SMOOTHING)).drop("count")
+    by_amount = gains.withColumnsRenamed({"clue": "amount", "gain": "amount_gain"})
+
+    def scored(rows: DataFrame, gain: str) -> DataFrame:
+        score = F.round(F.log("rows") + F.col("size") * unseen + F.expr(gain), 9)
+        return lookup(rows, model.categories, ["category"], "inner").withColumn("score", score)
+
+    def best(rows: DataFrame, *kind: str) -> DataFrame:
+        return last_per_key(rows.select(*kind, *_RANK), kind, _RANK)
+
+    sets = cases.select("clues").distinct()
+    sets = materialize(sets.selectExpr("clues", "size(clues) AS size", "clues[0] AS amount"))
+    words = sets.withColumn("clue", F.explode(F.slice("clues", 2, F.col("size"))))
+    shared = lookup(words, gains, ["clue"], "inner").groupBy(*sets.columns, "category")
+    sharing = lookup(shared.agg(F.sum("gain").alias("gain")), by_amount, ["amount", "category"])
+
+    sizes = sets.groupBy("amount").agg(F.collect_set("size").alias("sizes"))
+    priced = lookup(by_amount, sizes, ["amount"], "inner").withColumn("size", F.explode("sizes"))
+    all_sizes = F.lit([n for (n,) in sets.select("size").distinct().collect()]).cast("array<int>")
+    bare = model.categories.select("category", F.explode(all_sizes).alias("size"))
+    found = (
+        scored(sharing, "gain + coalesce(amount_gain, 0)"),
+        lookup(sets, best(scored(priced, "amount_gain"), *_KIND), _KIND, "inner"),
+        lookup(sets, best(scored(bare, "0"), "size"), ["size"], "inner"),
     )
-    best = last_per_key(scored, ["clues"], ["score", "category"])
+    return union_all(rows.select("clues", *_RANK) for rows in found)
+
+
+def _predict(model: Counts, cases: DataFrame) -> DataFrame:
+    """The ``predicted_category`` of each distinct set of ``clues``."""
+    best = last_per_key(contenders(model, cases), ["clues"], _RANK)
     return best.selectExpr("clues", "category AS predicted_category")
 
 
@@ -80,7 +106,7 @@ def suggest_categories(transactions: DataFrame, lake: Lake) -> DataFrame:
     """Learn from each person's earlier transactions, and categorise the latest fifth."""
     described = transactions.select(*SPEND.key_names, "date", "category_a", _clues().alias("clues"))
     examples = materialize(training.hold_out_latest(described, ["date", "transaction_id"]))
-    model = _fit_and_save(examples.where("NOT held_out"), lake)
+    model = _save(count_clues(examples.where("NOT held_out")), lake)
     held_out = examples.where("held_out")
     scored = lookup(held_out, _predict(model, held_out), ["clues"])
     predictions = scored.select(*SPEND.key_names, "category_a", "predicted_category")

@@ -1,4 +1,5 @@
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -163,6 +164,31 @@ def test_a_category_that_is_second_on_every_clue_can_be_the_likeliest(spark, lan
     assert rows_of(suggested, "predicted_category") == [("Treats",)] * 4
 
 
+def test_few_contenders_hold_the_category_that_scoring_all_would_give(spark):
+    draw = random.Random(1)
+
+    def clues():
+        words = draw.sample(range(900), draw.randint(1, 6))
+        return [f"amount{draw.randrange(4)}", *map(str, words)]
+
+    known = [(f"c{int(300 * draw.random() ** 2)}", clues()) for _ in range(900)]
+    cases = [clues() for _ in range(100)] + [["amount9", "new"], ["amount1", "new"]]
+    rows, sizes = Counter(name for name, _ in known), Counter(n for n, own in known for _ in own)
+    pairs = Counter((name, clue) for name, own in known for clue in own)
+    distinct = len({clue for _, clue in pairs})
+
+    def score(name, case):
+        shares = [(pairs[name, clue] + 0.05) / (sizes[name] + 0.05 * distinct) for clue in case]
+        return round(np.log([rows[name], *shares]).sum(), 9), name
+
+    model = categories.count_clues(spark.createDataFrame(known, ["category_a", "clues"]))
+    found = rows_of(categories.contenders(model, spark.createDataFrame(zip(cases), ["clues"])))
+    assert len(found) < len(cases) * len(rows) / 10
+    assert {tuple(case): name for case, _, name in found} == {
+        tuple(case): max(score(name, case) for name in rows)[1] for case in cases
+    }
+
+
 def test_calories_have_no_ceiling_and_glitches_do_no_harm(spark, landing):
     bodies = [workout_body(moving_time=6000 * n, calories=1000 * n) for n in range(1, 101)]
     bodies[3] = workout_body(moving_time=1e40, calories=1e300)
