@@ -311,8 +311,9 @@ def _main_blocks(
     template = repeated & (support >= rules.template_pages) & ~marked
     kept = eligible & ~np.where(core & (suspect <= suspect[lead]), template, repeated)
 
-    # Without markup to say where an article ends, it ends where the template resumes after it. A
-    # core that opens with the title needs no short texts from beside it.
+    # Without markup to say where an article ends, it ends where the template resumes after it. And
+    # once repeats have shown a template, short texts beside a core with its own title fill slots.
     last = most_on_page(place * (core & kept))
-    beside = (title[lead] > 0) & ((place < lead) | (place > last)) & ~long
+    framed = (title[lead] > 0) & most_on_page(repeated & ~core)
+    beside = framed & ((place < lead) | (place > last)) & ~long
     return kept & ((place < first_on_page(template & (place > last))) & ~beside | marked)
