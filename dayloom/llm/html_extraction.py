@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm.buffers import (
@@ -42,9 +42,9 @@ from dayloom.operators.keyed import broadcast_if_small, lookup
 from dayloom.session import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_PAGE = ("page_id", "url")
+_PAGE, _SITE = ("page_id", "url"), ("site", "site_part")
 _SEED_PACK = "site string, site_part long, bucket long, keys array<int>"
-_RUN_PACK = "site string, site_part long, bucket long, keys array<long>, pages array<long>"
+_RUN_PACK = "site string, site_part long, bucket long, keys array<long>, pages array<int>"
 _SEED_TOKENS = 5
 # How many times a word counts for each zone that it is higher, and the zones that a name costs.
 _ZONE_WEIGHT, _NAME_ZONES = 3.0, 1.5
@@ -68,7 +68,10 @@ class RepeatRules:
 
 
 def extract_main_text(
-    pages: DataFrame, rules: RepeatRules = RepeatRules(), pages_per_part: int = 500
+    pages: DataFrame,
+    rules: RepeatRules = RepeatRules(),
+    pages_per_part: int = 500,
+    bytes_per_part: int = 2**23,
 ) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row of ``(page_id, url, html)``.
 
@@ -77,9 +80,9 @@ def extract_main_text(
     text, give an empty text. Pages whose url is null or names no host form one host. Each repeated
     row is a page of its own, and copies of an article all keep it. Of containers that tie, the
     first is the core. A page of any length is read whole, and an empty table gives no rows.
-    ``pages_per_part`` bounds what one task holds, and does not affect the result.
+    The pages and bytes per part bound what one task holds, and do not affect the result.
     """
-    parts = _token_streams(pages, pages_per_part).repartition("host", "part")
+    parts = _token_streams(pages, pages_per_part, bytes_per_part).repartition("host", "part")
     grouped = parts.groupBy("host", "part")
 
     def sow(part: pa.Table) -> pa.Table:
@@ -92,7 +95,7 @@ def extract_main_text(
         runs = support = np.zeros(0, np.int64)
         if part and shared:
             runs, support = _Streams(part, rules.min_tokens).runs_of(_unpacked(shared, "keys"))
-        return _packed(part, runs, keys=runs, pages=support)
+        return _packed(part, runs, keys=runs, pages=support.astype(np.int32))
 
     def extract(part: pa.Table, counted: pa.Table) -> pa.Table:
         texts, repeats = pa.array([], pa.string()), pa.array([], pa.int64())
@@ -100,27 +103,28 @@ def extract_main_text(
             streams = _Streams(part, rules.min_tokens)
             support = streams.support()
             if counted:
-                positions, which = streams.find(_unpacked(counted, "keys"))
-                support[positions] = _unpacked(counted, "pages")[which]
+                runs, _ = streams.runs_of(_unpacked(counted, "keys"))
+                positions, which = streams.find(_unpacked(_packed(part, runs, keys=runs), "keys"))
+                support[positions] = _unpacked(counted.sort_by("bucket"), "pages")[which]
             texts = streams.main_texts(support, rules)
             repeats = pa.array(streams.count_per_page(support >= rules.repeat_pages))
         return part.select(_PAGE).append_column("text", texts).append_column("n_repeated", repeats)
 
     shared = _in_several_parts(grouped.applyInArrow(sow, _SEED_PACK))
-    counted = _in_several_parts(grouped.cogroup(shared).applyInArrow(count, _RUN_PACK))
+    sums = _added_up(grouped.cogroup(shared.groupBy(*_SITE)).applyInArrow(count, _RUN_PACK))
+    # Only the sums come back. With its seeds, a part can list the runs that they belong to again.
+    counted = shared.unionByName(sums, allowMissingColumns=True).groupBy(*_SITE)
     result = parts.selectExpr(*_PAGE, "string(NULL) AS text", "bigint(NULL) AS n_repeated").schema
     return grouped.cogroup(counted).applyInArrow(extract, result)
 
 
-def _token_streams(pages: DataFrame, pages_per_part: int) -> DataFrame:
-    """Each page's compressed ``tokens`` and ``blocks``, and the ``part`` of its host it is in.
-
-    Only a host with several ``parts`` is told its number of pages, as ``host_pages``.
-    """
+def _token_streams(pages: DataFrame, pages_per_part: int, bytes_per_part: int) -> DataFrame:
+    """Each page's compressed ``tokens`` and ``blocks``, and its ``part`` of its host."""
     host = F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host")
     located = pages.select(*_PAGE, host, or_empty("html").alias("html"))
-    sizes = located.groupBy("host").agg(F.count("*").alias("host_pages"))
-    large = broadcast_if_small(materialize(sizes.where(F.col("host_pages") > pages_per_part)))
+    shares = F.count("*") / pages_per_part, F.sum(F.octet_length("html")) / bytes_per_part
+    sizes = located.groupBy("host").agg(F.ceil(F.greatest(*shares)).alias("parts"))
+    large = broadcast_if_small(materialize(sizes.where("parts > 1")))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=1)
@@ -129,13 +133,13 @@ def _token_streams(pages: DataFrame, pages_per_part: int) -> DataFrame:
             for html in batch["html"]:
                 tokens, blocks = tokenize(html.as_py())
                 streams.append(compressor.compress(" ".join(tokens).encode()))
-                layouts.append(np.array(blocks, "<i4").tobytes())
+                layouts.append(compressor.compress(np.array(blocks, "<i4").tobytes()))
             parsed = batch.drop_columns("html").append_column("tokens", pa.array(streams))
             yield parsed.append_column("blocks", pa.array(layouts))
 
     dealt = (
         lookup(located, large, ["host"])
-        .withColumn("parts", F.coalesce(F.ceil(F.col("host_pages") / pages_per_part), F.lit(1)))
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("part", F.pmod(F.xxhash64(*_PAGE, "html"), "parts"))
     )
     added = dict.fromkeys(("tokens", "blocks"), F.lit(None).cast("binary"))
@@ -145,7 +149,7 @@ def _token_streams(pages: DataFrame, pages_per_part: int) -> DataFrame:
 def _packed(part: pa.Table, hashes: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """The columns as lists, dealt by ``hashes`` to as many buckets as the host has parts."""
     buckets = (hashes >> 32) % (part["parts"][0].as_py() if part else 1)
-    order = buckets.argsort()
+    order = buckets.argsort(kind="stable")
     starts = run_starts(buckets[order])
     offsets, first = np.append(starts, len(order)), np.zeros_like(starts)
     site = {"site": part["host"].take(first), "site_part": part["part"].take(first)}
@@ -153,24 +157,35 @@ def _packed(part: pa.Table, hashes: np.ndarray, **columns: np.ndarray) -> pa.Tab
     return pa.table({**site, "bucket": buckets[order[starts]], **lists})
 
 
-def _in_several_parts(packs: DataFrame) -> GroupedData:
-    """Each part's ``keys`` that another part of its host has too, with any ``pages`` added up."""
+def _in_several_parts(packs: DataFrame) -> DataFrame:
+    """Each part's ``keys`` that another part of its host has too."""
 
     def compare(bucket: pa.Table) -> pa.Table:
-        columns = {"keys": _unpacked(bucket, "keys")}
-        which = pc.dictionary_encode(columns["keys"]).indices.to_numpy()
-        if "pages" in bucket.column_names:
-            totals = np.bincount(which, _unpacked(bucket, "pages"))
-            columns["pages"] = totals.astype(np.int64)[which]
+        keys, which, offsets = _numbered_keys(bucket)
         shared = np.bincount(which)[which] > 1
-        offsets = offsets_of(shared)[offsets_of(pc.list_value_length(bucket["keys"]).to_numpy())]
-        kept = bucket.drop_columns(list(columns))
-        for name, values in columns.items():
-            kept = kept.append_column(name, pa.ListArray.from_arrays(offsets, values[shared]))
-        return kept.filter(np.diff(offsets) > 0)
+        offsets = offsets_of(shared)[offsets]
+        lists = pa.ListArray.from_arrays(offsets, keys[shared])
+        return bucket.drop_columns("keys").append_column("keys", lists).filter(np.diff(offsets) > 0)
+
+    return packs.groupBy("site", "bucket").applyInArrow(compare, packs.schema)
+
+
+def _added_up(packs: DataFrame) -> DataFrame:
+    """In the place of each part's ``keys``, their ``pages`` in all parts of its host."""
+
+    def add(bucket: pa.Table) -> pa.Table:
+        _, which, offsets = _numbered_keys(bucket)
+        totals = np.bincount(which, _unpacked(bucket, "pages")).clip(0, 2**31 - 1)
+        lists = pa.ListArray.from_arrays(offsets, totals.astype(np.int32)[which])
+        return bucket.drop_columns(["keys", "pages"]).append_column("pages", lists)
+
+    return packs.groupBy("site", "bucket").applyInArrow(add, packs.drop("keys").schema)
+
 
-    compared = packs.groupBy("site", "bucket").applyInArrow(compare, packs.schema)
-    return compared.groupBy("site", "site_part")
+def _numbered_keys(packs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ``keys`` of some packs, a number that equal keys share, and the packs' offsets."""
+    keys, sizes = _unpacked(packs, "keys"), pc.list_value_length(packs["keys"]).to_numpy()
+    return keys, pc.dictionary_encode(keys).indices.to_numpy(), offsets_of(sizes)
 
 
 def _unpacked(packs: pa.Table, name: str) -> np.ndarray:
@@ -189,7 +204,7 @@ class _Streams:
         self._offsets = streams.offsets.to_numpy()
         self._page_of = owners(self._offsets)
         self._fits = window_fits(self._offsets, width)
-        self._layouts = part["blocks"]
+        self._layouts = map(decompress, part["blocks"].to_pylist())
 
     def support(self) -> np.ndarray:
         """For each position, on how many of these pages the run that starts there occurs."""
@@ -243,7 +258,7 @@ class _Streams:
 
     def main_texts(self, run_support: np.ndarray, rules: RepeatRules) -> pa.Array:
         """Each page's text, given on how many of the host's pages the run at each position is."""
-        layouts = [np.frombuffer(page, "<i4") for page in self._layouts.to_pylist()]
+        layouts = [np.frombuffer(page, "<i4") for page in self._layouts]
         page = owners(offsets_of([len(layout) // len(Blocks._fields) for layout in layouts]))
         blocks = Blocks(*np.concatenate(layouts).reshape(-1, len(Blocks._fields)).T)
         first, words = blocks.first + self._offsets[page], blocks.words
