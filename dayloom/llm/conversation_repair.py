@@ -63,18 +63,19 @@ def plan_repairs(
     sizes = rows.groupBy("conversation").agg(F.expr(f"sum({_BYTES}) AS bytes"))
     long = materialize(sizes.where(F.col("bytes") > segment_bytes))
 
-    short = lookup(rows, long, ["conversation"], "left_anti")
-    segments = _gathered(short.selectExpr("*", "0L AS segment", "1L AS copies", "false AS seen"))
-    segments = segments.withColumns(
+    any_long = not long.isEmpty()
+    short = lookup(rows, long, ["conversation"], "left_anti") if any_long else rows
+    uncut = short.selectExpr("*", "0L AS segment", "1L AS copies", "false AS seen")
+    segments = _gathered(uncut.repartition("conversation")).withColumns(
         {
             "vector": F.lit(None).cast("int"),
             "state": F.lit(START),
             "previous": F.lit(None).cast("struct<turn: long, role: string>"),
         }
     )
-    if not long.isEmpty():
+    if any_long:
         cut = _cut(lookup(rows, long, ["conversation"], "left_semi"), segment_bytes)
-        parts = materialize(_gathered(cut))
+        parts = materialize(_gathered(cut.repartition(*_SEGMENT)))
         segments = segments.unionByName(parts.join(_contexts(parts, tables), _SEGMENT))
     return _traced(segments, tables)
 
@@ -112,7 +113,10 @@ def _cut(rows: DataFrame, segment_bytes: int) -> DataFrame:
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
-    """Each segment's ``turns`` in order with their faults, and their ``symbols``. One shuffle."""
+    """Each segment's ``turns`` in order with their faults, and their ``symbols``.
+
+    If the rows of a segment share a partition already, nothing is shuffled again.
+    """
     alike = Window.partitionBy(*_SEGMENT, "role", "text").orderBy("turn", "again")
     fault = (
         F.when(~F.col("text").rlike(WORD), "blank")
@@ -127,8 +131,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
         return usable.when(turn.fault == "truncated", initial + TRUNCATED).otherwise(UNUSABLE)
 
     return (
-        rows.repartition(*_SEGMENT)
-        .groupBy(*_SEGMENT, *_TURN, "seen")
+        rows.groupBy(*_SEGMENT, *_TURN, "seen")
         .agg(F.sum("copies").alias("copies"))
         .select("*", F.posexplode(first_and_rest).alias("again", "times"))
         .select(*_SEGMENT, F.struct(*_TURN, "again", "times", fault.alias("fault")).alias("row"))
