@@ -267,7 +267,9 @@ class _Streams:
         widest = _over_windows(np.maximum, np.pad(run_support, (self._width - 1, 0)), self._width)
         support = _reached_by_most(widest[ranges(first, words)], words)
 
-        kept = _main_blocks(page, blocks, np.maximum(support, 1), rules)
+        repeats_before = offsets_of(run_support >= rules.repeat_pages)
+        after_repeat = repeats_before[first] > repeats_before[self._offsets[page]]
+        kept = _main_blocks(page, blocks, np.maximum(support, 1), after_repeat, rules)
         sizes = np.bincount(page[kept], words[kept], len(layouts))
         tokens = self._tokens.take(ranges(first[kept], words[kept])).cast(pa.string())
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), tokens), " ")
@@ -288,7 +290,11 @@ def _reached_by_most(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _main_blocks(
-    page: np.ndarray, blocks: Blocks, support: np.ndarray, rules: RepeatRules
+    page: np.ndarray,
+    blocks: Blocks,
+    support: np.ndarray,
+    after_repeat: np.ndarray,
+    rules: RepeatRules,
 ) -> np.ndarray:
     """Which blocks are main text, given on how many pages each is; see :class:`RepeatRules`."""
     _, words, link_words, zone, container, part, suspect, title = blocks
@@ -329,6 +335,6 @@ def _main_blocks(
     # Without markup to say where an article ends, it ends where the template resumes after it. And
     # once repeats have shown a template, short texts beside a core with its own title fill slots.
     last = most_on_page(place * (core & kept))
-    framed = (title[lead] > 0) & most_on_page(repeated & ~core)
+    framed = (title[lead] > 0) & after_repeat[lead]
     beside = framed & ((place < lead) | (place > last)) & ~long
     return kept & ((place < first_on_page(template & (place > last))) & ~beside | marked)
