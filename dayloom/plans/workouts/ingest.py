@@ -247,38 +247,55 @@ class Ingest:
         concerned = [calls, answered, self._forgetful.read(schema=_PEOPLE)]
         if self.service:
             concerned.append(self._failed.read(schema=_FAILED).where(_RETRIED_LATER))
-        people, *_ = together(
+
+        def people_and_blocks() -> tuple[DataFrame, list[str]]:
+            people = materialize(union_all(rows[["subject_id"]] for rows in concerned).distinct())
+            return people, subject_blocks(people)
+
+        (people, blocks), *_ = together(
             spark,
-            lambda: materialize(union_all(rows[["subject_id"]] for rows in concerned).distinct()),
+            people_and_blocks,
             lambda: self._pages.files and _append(self._calls, calls),
             lambda: self._answers.files and _append(self._answer_files, answered.distinct()),
         )
-        if blocks := subject_blocks(people):
-            self._take_from(people, blocks)
+        if blocks:
+            self._take_from(people, blocks, calls.schema)
         if self._forgetful.partitions():
             self._forgetful.clear(_PEOPLE)
         together(spark, self._pages.settle, self._answers.settle)
 
-    def _take_from(self, people: DataFrame, blocks: list[str]) -> None:
+    def _take_from(self, people: DataFrame, blocks: list[str], call: StructType) -> None:
         def theirs(dataset: Dataset, schema: StructType | str) -> DataFrame:
             return lookup(dataset.read(blocks, schema), people, ["subject_id"], "left_semi")
 
-        calls = theirs(self._calls, listing_calls(self._pages.rows).schema)
+        calls = theirs(self._calls, call)
         syncs, listings = collect_listings(calls)
         failed = theirs(self._failed, _FAILED).where("false" if self.service else _RETRIED_LATER)
         waiting = failed.join(self._answers.rows, WORKOUT, "left_anti")
         unseen = _ids_on(listings)[WORKOUT].join(self.ledger.read(blocks), WORKOUT, "left_anti")
-        requests = materialize(unseen.join(waiting, WORKOUT, "left_anti"))
 
-        answers = self.service or self._landed_answers(requests, blocks)
-        answered = fetch_documents(requests, answers, self.policy, self.callers)
-        failures = waiting.unionByName(_failures(answered))
-        together(
+        def fetch() -> DataFrame:
+            requests = materialize(unseen.join(waiting, WORKOUT, "left_anti"))
+            answers = self.service or self._landed_answers(requests, blocks)
+            return fetch_documents(requests, answers, self.policy, self.callers)
+
+        # The run is dated by the listing that it works from, so a restart gets the same date.
+        answered, (listed_at,), _ = together(
             self.lake.spark,
+            fetch,
+            calls.selectExpr("max(unix_micros(fetched_at))").first,
             lambda: replace_people(self.lake.report(_SYNCS), people, blocks, syncs),
+        )
+        settled = answered.where(f"NOT {_RETRIED_LATER}")
+        failures = waiting.unionByName(_failures(answered))
+        settled_blocks, _ = together(
+            self.lake.spark,
+            lambda: subject_blocks(settled),
             lambda: replace_people(self._failed, people, blocks, failures),
         )
-        self._store(answered, calls)
+        if settled_blocks:
+            dated = settled.withColumn("fetched_at", F.timestamp_micros(F.lit(listed_at)))
+            self._store(dated.withColumn("field_count", leaf_count(F.col("body"))), settled_blocks)
 
     def _landed_answers(self, requests: DataFrame, blocks: list[str]) -> DataFrame:
         """The landed responses, from only those files that have one to some of the requests."""
@@ -286,16 +303,7 @@ class Ingest:
         files = index.join(requests, WORKOUT, "left_semi").select(FILE).distinct().collect()
         return self.landing.files("workout_responses", [file for (file,) in files])
 
-    def _store(self, answered: DataFrame, calls: DataFrame) -> None:
-        settled = answered.where(f"NOT {_RETRIED_LATER}")
-        blocks = subject_blocks(settled)
-        if not blocks:
-            return
-        # The run is dated by the listing that it works from, so a restart gets the same date.
-        listed_at = calls.select(F.max("fetched_at")).scalar()
-        counted = materialize(
-            settled.withColumns({"field_count": leaf_count(F.col("body")), "fetched_at": listed_at})
-        )
+    def _store(self, counted: DataFrame, blocks: list[str]) -> None:
         full = F.col("field_count") >= MIN_LEAVES
         flat = materialize(archive.flattened(counted.where(full)))
         snapshot = flat.withColumn(archive.SNAPSHOT, F.col(archive.FETCHED))

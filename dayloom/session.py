@@ -38,6 +38,8 @@ JOB_SETTINGS = {
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Even then every plan is described after each of its stages, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the call site of every Column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full load runs several hundred distinct stages; the default cache holds one hundred.
