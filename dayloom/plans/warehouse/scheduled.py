@@ -225,8 +225,7 @@ class ScheduledRun(StagedRun):
             if not staged_dataset(lake, spec).exists():
                 return table.read(()), table.read(())
             rows = conform(standing_rows(lake.check(spec, *self._offered(spec)), spec), spec.fields)
-            stored = table.read(table.partitions_of(rows))
-            return rows, stored.join(rows, spec.key_names, "left_semi")
+            return rows, table.find(rows)
 
         def changed(spec: TableSpec) -> DataFrame:
             rows = lake.table(spec).changes_since(before.get(spec.name, 0))

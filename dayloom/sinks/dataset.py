@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -47,6 +47,7 @@ class Dataset:
         self._files = FileSystem(spark, path)
         self._pointers = f"{path}/_current"
         self._pinned: int | None = None
+        self._order: Sequence[str] = ()
 
     def exists(self) -> bool:
         return self.schema() is not None
@@ -61,6 +62,12 @@ class Dataset:
         pinned._pinned = self.version() if version is None else version
         return pinned
 
+    def sorted_by(self, columns: Sequence[str]) -> Dataset:
+        """The dataset for writing partitions whose files are each in the order of ``columns``."""
+        ordered = copy.copy(self)
+        ordered._order = columns
+        return ordered
+
     def schema(self) -> StructType | None:
         return self._current()[0]
 
@@ -187,6 +194,8 @@ class Dataset:
         while column in rows.columns:
             column += "_"
         labelled = rows.withColumn(column, partition_by.cast("string"))
+        if self._order:
+            labelled = labelled.sortWithinPartitions(column, *self._order)
         write_files(labelled, folder.path, self.file_format, [column])
         return {
             unquote(name.partition("=")[2]): [f"{folder.name}/{name}"]

@@ -4,6 +4,7 @@ An upsert appends only its added and changed rows, beside the partitions that th
 reader takes the last row per key. Once a partition has gathered several such appends they are
 folded into one. Only when they have grown to a good share of it is the partition itself written
 again, so in the long run each changed row costs a few written ones, however large the table.
+Files are sorted by key, and a batch's :class:`Reach` narrows them before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dayloom.operators.keyed import last_per_key, lookup
 from dayloom.operators.merge import ADDED, UNCHANGED, UPDATED, with_change
 from dayloom.session import materialize
 from dayloom.sinks.dataset import Dataset
+from dayloom.sinks.reach import Reach
 
 # A partition holds a fixed number of people, so the cost of a change doesn't grow with the
 # population until millions of people wrap around. One that is also cut by month holds more of them.
@@ -89,7 +91,7 @@ class Table:
     """
 
     def __init__(self, dataset: Dataset, spec: TableSpec):
-        self.dataset = dataset
+        self.dataset = dataset.sorted_by(spec.key_names)
         self.spec = spec
 
     def create(self) -> None:
@@ -124,20 +126,31 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows; none if the table is missing. Only changed partitions need a join."""
-        bookkeeping = (f"{name} {data_type}" for name, data_type in _BOOKKEEPING.items())
-        return self._merged(partitions, ", ".join([self.spec.schema, *bookkeeping]))
+        return self._merged(partitions, self._stored_schema())
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with some keys. Unknown, null and repeated keys add nothing."""
+        return self._within(self._reach(keys)).join(keys, self.spec.key_names, "left_semi")
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows that the dataset's ``version`` did not have as they are, with their ``change``.
 
-        Where that version's files have been removed since, all rows count as added.
+        A partition is compared whole only if it was written again; of the others, only the rows
+        appended since. Where that version's files have been removed, all rows count as added.
         """
         earlier, current = self.dataset.at(version), self.dataset.at()
         then, now = earlier.layout(), current.layout()
         touched = _bases([name for name in now if now[name] != then.get(name)])
-        rows = Table(current, self.spec).read(touched)
-        known = Table(earlier, self.spec).read(touched - _bases(earlier.lost_partitions(current)))
-        return with_change(rows, known, self.spec.key_names).where(F.col("change") != UNCHANGED)
+        lost, key = _bases(earlier.lost_partitions(current)), self.spec.key_names
+        appended = {name for name in touched - lost if now.get(name) == then.get(name)}
+        rows = Table(current, self.spec).read(touched - appended)
+        known = Table(earlier, self.spec).read(touched - appended - lost)
+        if appended:
+            changes = current.read(_changes_of(appended), self._stored_schema())
+            latest = _standing(changes.where(F.col("_batch") > version), key).drop(*_BOOKKEEPING)
+            rows = rows.unionByName(latest)
+            known = known.unionByName(Table(earlier, self.spec)._within(self._reach(latest)))
+        return with_change(rows, known, key).where(F.col("change") != UNCHANGED)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
@@ -152,20 +165,20 @@ class Table:
             self.rewrite((), batch)
             return Counter()
         key, version = self.spec.key_names, names(self.spec.version)
-        partitions = self.partitions_of(batch)
-        changes = materialize(with_change(batch, self.read(partitions), key, version))
+        reach = self._reach(batch)
+        changes = materialize(with_change(batch, self._within(reach), key, version))
         counts = Counter(dict(changes.groupBy("change").count().collect()))
         if counts.pop(ADDED, 0) or counts[UPDATED]:
-            self._append(changes.where(F.col("change").isin(ADDED, UPDATED)), partitions, False)
+            written = changes.where(F.col("change").isin(ADDED, UPDATED))
+            self._append(written, reach.partitions, False)
         return counts
 
     def delete(self, keys: DataFrame) -> None:
         """Hide the rows with some keys from readers, by appending a mark for each."""
-        partitions = self.partitions_of(keys) if self.dataset.partitions() else []
-        if partitions:
-            found = materialize(self.read(partitions).join(keys, self.spec.key_names, "left_semi"))
+        if self.dataset.partitions() and (reach := self._reach(keys)).partitions:
+            found = materialize(self._within(reach).join(keys, self.spec.key_names, "left_semi"))
             if not found.isEmpty():
-                self._append(found, partitions, True)
+                self._append(found, reach.partitions, True)
 
     def compact(self, partitions: Collection[str] | None = None) -> None:
         """Merge appended changes into their partitions, so that the files are the plain table."""
@@ -196,17 +209,32 @@ class Table:
         """Make ``rows`` the whole content of ``partitions``, outside which they must be new."""
         self._replace(partitions, rows.select(*names(self.spec.fields)))
 
-    def _merged(self, partitions: Collection[str] | None, schema: str | None) -> DataFrame:
+    def _reach(self, keys: DataFrame) -> Reach:
+        return Reach(keys, self.spec.key_names, self._partition())
+
+    def _within(self, reach: Reach) -> DataFrame:
+        return self._merged(reach.partitions, self._stored_schema(), reach)
+
+    def _stored_schema(self) -> str:
+        bookkeeping = (f"{name} {data_type}" for name, data_type in _BOOKKEEPING.items())
+        return ", ".join([self.spec.schema, *bookkeeping])
+
+    def _merged(
+        self, partitions: Collection[str] | None, schema: str | None, reach: Reach | None = None
+    ) -> DataFrame:
         """The last row per key, with the columns of ``schema`` or else with all that are stored."""
         stored, key = self.dataset.at(), self.spec.key_names
+
+        def read(some: Collection[str]) -> DataFrame:
+            return reach.narrow(stored.read(some, schema)) if reach else stored.read(some, schema)
+
         changed = _with_changes(stored, partitions)
         wanted = stored.partitions() if partitions is None else partitions
-        rows = stored.read(_bases(wanted) - changed, schema)
+        rows = read(_bases(wanted) - changed)
         if changed:
-            changes = stored.read(_changes_of(changed), schema)
-            kept = stored.read(changed, schema).join(changes, key, "left_anti")
-            latest = last_per_key(changes, key, ["_batch"]).where("NOT _deleted")
-            rows = rows.unionByName(kept).unionByName(latest)
+            changes = read(_changes_of(changed))
+            kept = read(changed).join(changes, key, "left_anti")
+            rows = rows.unionByName(kept).unionByName(_standing(changes, key))
         return rows.drop(*_BOOKKEEPING)
 
     def _replace(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -245,6 +273,11 @@ class Table:
         return F.expr(f"string({self.spec.partition})")
 
 
+def _standing(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The last appended row of each key, unless that deletes it."""
+    return last_per_key(changes, key, ["_batch"]).where("NOT _deleted")
+
+
 def _bases(stored: Collection[str]) -> set[str]:
     """The table's partitions that some of its dataset's partitions hold, or hold changes to."""
     return {name.removesuffix(_CHANGES) for name in stored}

@@ -1,12 +1,15 @@
+import random
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from dayloom.operators.constraints import Field, TableSpec, decimal, text
-from tests.support import rows_of
+from dayloom.sinks.reach import BROADCAST_BYTES
+from tests.support import LIKE_A_CLUSTER, executed_plan, rows_of, settings
 
 BILLS = TableSpec(
     "bills",
@@ -73,6 +76,62 @@ def test_a_row_for_every_person_writes_just_those_rows(spark, lake):
     assert rows_of(changes) == [("added", 100), ("updated", 1000)]
 
 
+def test_keys_are_found_in_sorted_files_without_shuffling_the_table(spark, lake):
+    table = lake.table(replace(BILLS, partition="id div 5000"))
+    table.upsert(bills(spark, range(10_000), 1).orderBy(F.hash("id")))
+    for file in Path(table.dataset.path).rglob("*.parquet"):
+        ids = pq.read_table(file)["id"].to_pylist()
+        assert ids == sorted(ids)
+
+    keys = spark.createDataFrame([(4_000,), (4_000,), (None,), (6_000,), (20_000,)], "id bigint")
+    with settings(spark, {**LIKE_A_CLUSTER, "spark.sql.maxMetadataStringLength": 1000}):
+        found = table.find(keys)
+        assert rows_of(found, "id") == [(4_000,), (6_000,)]
+        before_any_shuffle = executed_plan(found).split("Exchange hashpartitioning")
+    (scanning,) = (part for part in before_any_shuffle if "FileScan" in part)
+    assert "BroadcastHashJoin" in scanning
+    assert "GreaterThanOrEqual(id,4000), LessThanOrEqual(id,20000)" in scanning
+
+
+def test_keys_of_every_type_are_found_at_the_ends_of_their_ranges(spark, lake):
+    key = (Field("day", "date"), Field("time", "timestamp"), text("name"))
+    table = lake.table(TableSpec("odd", key, (Field("n", "int"),), "0"))
+    rows = spark.sql(
+        "SELECT date(day) AS day, timestamp(day || ' 23:59:59.999999') AS time, name, n FROM VALUES"
+        " ('0000-01-01', '', 1), ('1582-10-10', repeat('é', 9000), 2), ('+12024-06-01', '😀', 3)"
+        " AS given(day, name, n)"
+    )
+    table.upsert(rows)
+    assert table.upsert(rows) == {"unchanged": 3}
+    assert rows_of(table.find(rows.where("n = 2")).select("n")) == [(2,)]
+    assert table.find(rows.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
+def test_any_run_of_changes_matches_a_dictionary(spark, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("dayloom.sinks.reach.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("dayloom.sinks.table.MOST_APPENDS", 2)
+    table, draw = lake.table(replace(BILLS, partition="id div 100")), random.Random(broadcast_bytes)
+    table.upsert(bills(spark, range(220), 0))
+    held, versions = dict.fromkeys(range(220), 0), {}
+    for amount in (1, None, 0, 2, None):
+        versions[table.dataset.version()] = held
+        ids = range(draw.randrange(0, 60, 10), draw.randrange(200, 400), draw.choice([10, 20]))
+        if amount is None:
+            table.delete(bills(spark, ids[::2], 0))
+            held = {key: held[key] for key in held.keys() - ids[::2]}
+        else:
+            table.upsert(bills(spark, ids, amount))
+            held = held | dict.fromkeys(ids, amount)
+    assert dict(rows_of(table.read(), "id", "amount")) == held
+    for version, then in versions.items():
+        assert rows_of(table.changes_since(version), "id", "amount", "change") == [
+            (key, held[key], "updated" if key in then else "added")
+            for key in sorted(held)
+            if held[key] != then.get(key)
+        ]
+
+
 def test_few_changes_are_folded_and_many_are_merged_in(spark, lake, monkeypatch):
     monkeypatch.setattr("dayloom.sinks.table.MOST_APPENDS", 2)
     table, expected = lake.table(replace(BILLS, partition="id div 100")), {}
