@@ -21,8 +21,9 @@ from dayloom.plans.health import loads, records
 from dayloom.plans.health.tables import DAY_KEY
 from dayloom.session import in_parallel, materialize, scratch_scope, together
 from dayloom.sinks.dataset import Dataset
+from dayloom.sinks.growing import accumulate
 from dayloom.sinks.lake import Lake
-from dayloom.sinks.table import by_subject_and_month, gathered
+from dayloom.sinks.table import by_subject_and_month
 from dayloom.sources.arrivals import Arrivals
 from dayloom.sources.landing import FILE, Landing
 
@@ -86,8 +87,7 @@ def _take(offered: Mapping[Dataset, DataFrame], landing: Landing, lake: Lake, ru
     in_parallel(lake.spark, reload, loads.staged_tables(lake))
     for store, new in zip(offered, news):
         if not (store.exists() and new.isEmpty()):
-            numbered = new.withColumn("run_no", F.lit(run_no))
-            store.append(gathered(numbered, _PARTITION), F.expr(_PARTITION))
+            accumulate(store, new.withColumn("run_no", F.lit(run_no)), _PARTITION)
 
 
 def _untaken(rows: DataFrame, store: Dataset) -> DataFrame:

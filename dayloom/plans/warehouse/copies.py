@@ -19,6 +19,7 @@ from dayloom.plans.video.feeds import FRESH_FOR_SECONDS
 from dayloom.plans.warehouse.cached import RUN, SERIES, Source
 from dayloom.session import in_parallel, materialize
 from dayloom.sinks.dataset import Dataset
+from dayloom.sinks.growing import accumulate_run, partitions_of_run
 from dayloom.sinks.lake import Lake
 from dayloom.sinks.table import by_subject_and, gathered, partitions_of_people, subject_blocks
 from dayloom.sources.arrivals import Arrivals
@@ -38,11 +39,6 @@ def run_id_at(now: datetime) -> str:
     return now.astimezone(UTC).strftime("%Y%m%dT%H%M%S.%f")
 
 
-def partitions_of_run(dataset: Dataset, run_id: str) -> list[str]:
-    """The partitions that one run has added to a dataset, one for each block of people."""
-    return [name for name in dataset.partitions() if name.partition("_")[2] == run_id]
-
-
 class Copies:
     """What a lake holds of one source's inputs."""
 
@@ -62,7 +58,7 @@ class Copies:
         return self._inputs.read(partitions, _INPUTS)
 
     def blocks_of_run(self, run_id: str) -> list[str]:
-        """The blocks of the people from whom a run took something."""
+        """The blocks of the people from whom the latest run took something."""
         return [name.partition("_")[0] for name in partitions_of_run(self._inputs, run_id)]
 
     def extract(self, landing: Landing, now: datetime) -> None:
@@ -117,4 +113,4 @@ class Copies:
 
         in_parallel(self.lake.spark, store, tables)
         entries = due.join(failures, RUN, "left").withColumn("run_id", F.lit(run_id))
-        self._inputs.append(gathered(entries.select("*", extraction)), label)
+        accumulate_run(self._inputs, entries.select("*", extraction), run_id)

@@ -27,7 +27,7 @@ from dayloom.plans.spend import workbooks
 from dayloom.plans.video import activity as video
 from dayloom.plans.video.tables import ACTIVITY
 from dayloom.plans.warehouse import cached, validation
-from dayloom.plans.warehouse.copies import Copies, partitions_of_run, run_id_at
+from dayloom.plans.warehouse.copies import Copies, run_id_at
 from dayloom.plans.warehouse.publishing import as_text
 from dayloom.plans.warehouse.run import StagedRun
 from dayloom.plans.warehouse.stages import Stage, Stages
@@ -35,8 +35,9 @@ from dayloom.plans.warehouse.tables import file_tables_of, staged_dataset, table
 from dayloom.plans.workouts import documents as workouts
 from dayloom.plans.workouts.tables import EVENT, METRICS
 from dayloom.session import in_parallel, together
+from dayloom.sinks.growing import accumulate_run, partitions_of_run
 from dayloom.sinks.lake import Lake, RunLake
-from dayloom.sinks.table import by_subject_and, gathered, partitions_of_people
+from dayloom.sinks.table import partitions_of_people
 from dayloom.sources.arrivals import Arrivals
 from dayloom.sources.landing import FILE, Landing
 
@@ -187,7 +188,7 @@ class ScheduledRun(StagedRun):
         landed = F.col("fetched_at") <= self.now
         if arrivals.files:
             answers = arrivals.rows.where(landed).where("http_status = 200").drop(FILE)
-            self._answers.append(gathered(answers), by_subject_and(F.lit(self.run_id)))
+            accumulate_run(self._answers, answers, self.run_id)
         arrivals.settle(arrivals.rows.where(~landed))
 
     def _serve_answers(self) -> None:

@@ -13,6 +13,7 @@ from dayloom.plans.workouts import archive
 from dayloom.plans.workouts.documents import MIN_LEAVES, WORKOUT, is_document, readable_responses
 from dayloom.session import materialize, together
 from dayloom.sinks.dataset import Dataset
+from dayloom.sinks.growing import accumulate
 from dayloom.sinks.lake import Lake
 from dayloom.sinks.table import (
     BY_SUBJECT_BLOCK,
@@ -164,7 +165,7 @@ def open_ledger(landed: DataFrame, lake: Lake) -> Dataset:
 
 def record_ids(ledger: Dataset, entries: DataFrame) -> None:
     """Append entries to the ledger, partitioned so that forgetting ids rewrites little."""
-    _append(ledger, entries)
+    accumulate(ledger, entries)
 
 
 def workout_list_ids(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -255,8 +256,8 @@ class Ingest:
         (people, blocks), *_ = together(
             spark,
             people_and_blocks,
-            lambda: self._pages.files and _append(self._calls, calls),
-            lambda: self._answers.files and _append(self._answer_files, answered.distinct()),
+            lambda: self._pages.files and accumulate(self._calls, calls),
+            lambda: self._answers.files and accumulate(self._answer_files, answered.distinct()),
         )
         if blocks:
             self._take_from(people, blocks, calls.schema)
@@ -321,10 +322,6 @@ def _progress(lake: Lake, name: str) -> Dataset:
     return lake.progress("workout_ingest", name)
 
 
-def _append(dataset: Dataset, rows: DataFrame) -> None:
-    dataset.append(gathered(rows), F.expr(BY_SUBJECT_BLOCK))
-
-
 def _append_missing(dataset: Dataset, documents: DataFrame, blocks: list[str]) -> None:
     if dataset.exists():
         known = dataset.read(partitions_of_people(dataset, blocks))

@@ -100,6 +100,10 @@ class Dataset:
         paths = self._paths(folders, partitions)
         return read_files(self.spark, paths, self.file_format, schema or stored_schema)
 
+    def read_folders(self, folders: Folders) -> DataFrame:
+        """The rows in some of the folders of the :meth:`layout`."""
+        return read_files(self.spark, self._paths(folders), self.file_format, self.schema())
+
     def clear(self, schema: StructType | str) -> None:
         """Make the dataset exist, with no rows."""
         self._publish(StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
@@ -131,6 +135,15 @@ class Dataset:
             added = {name: folders.get(name, []) + written[name] for name in written}
             self._publish(_widened(schema, rows.schema), folders | added)
 
+    def replace_folders(self, old: Folders, rows: DataFrame, partition_by: Column) -> None:
+        """Append ``rows`` and give up some ``old`` folders, in one step for readers."""
+        written = self._write(rows, partition_by)
+        schema, folders = self._current()
+        for name in old.keys() | written.keys():
+            kept = [each for each in folders.get(name, ()) if each not in old.get(name, ())]
+            folders[name] = kept + written.get(name, [])
+        self._publish(schema, {name: each for name, each in folders.items() if each})
+
     def delete(self, unwanted: Column, partitions: Collection[str]) -> None:
         """Write some partitions again without the rows for which ``unwanted`` is true."""
         plain = {_UNPARTITIONED} & set(partitions)
