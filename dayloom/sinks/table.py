@@ -124,9 +124,11 @@ class Table:
         key = (F.col(column).alias(column, metadata=noted) for column in self.spec.key_names)
         self.read().select(*key, *self.spec.value_names).createOrReplaceTempView(name)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, reach: Reach | None = None
+    ) -> DataFrame:
         """The stored rows; none if the table is missing. Only changed partitions need a join."""
-        return self._merged(partitions, self._stored_schema())
+        return self._merged(partitions, self._stored_schema(), reach)
 
     def find(self, keys: DataFrame) -> DataFrame:
         """The stored rows with some keys. Unknown, null and repeated keys add nothing."""
@@ -213,7 +215,7 @@ class Table:
         return Reach(keys, self.spec.key_names, self._partition())
 
     def _within(self, reach: Reach) -> DataFrame:
-        return self._merged(reach.partitions, self._stored_schema(), reach)
+        return self.read(reach.partitions, reach)
 
     def _stored_schema(self) -> str:
         bookkeeping = (f"{name} {data_type}" for name, data_type in _BOOKKEEPING.items())

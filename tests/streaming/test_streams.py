@@ -141,9 +141,9 @@ def test_one_late_row_reads_and_writes_only_its_own_block_of_people(
     land(landing, table, numbered(id_column, rows))
     before = set(run(name).inputFiles())
 
-    def noting_read(*arguments):
-        stored = read(*arguments)
-        files_read.append(len(stored.inputFiles()))
+    def noting_read(of, *arguments):
+        stored = read(of, *arguments)
+        files_read.append(sum(of.dataset.path in file for file in stored.inputFiles()))
         return stored
 
     read, files_read = Table.read, []
