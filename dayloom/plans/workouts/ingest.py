@@ -346,7 +346,7 @@ def forget_ids(lake: Lake, ledger: Dataset, workouts: DataFrame) -> int:
     found = lookup(ledger.read(subject_blocks(workouts)), workouts, WORKOUT, "left_semi")
     removed = dict(found.groupBy(block).count().collect())
     if removed:
-        _append(_progress(lake, "forgotten"), found.select("subject_id").distinct())
+        accumulate(_progress(lake, "forgotten"), found.select("subject_id").distinct())
         kept = lookup(ledger.read(removed), workouts, WORKOUT, "left_anti")
         ledger.replace_partitions(kept, block, emptied=removed)
     return sum(removed.values())
