@@ -13,7 +13,7 @@ from dayloom.jobs import all_jobs
 from dayloom.plans.health import exports
 from dayloom.plans.health.catalogue import create_lookups
 from dayloom.plans.warehouse.erasure import ErasureIncomplete, erase_people
-from dayloom.plans.warehouse.named import NamedTables
+from dayloom.plans.warehouse.named import NamedTables, name_in_catalog
 from dayloom.plans.warehouse.publishing import publish
 from dayloom.plans.warehouse.run import WarehouseRun
 from dayloom.plans.warehouse.scheduled import ScheduledRun
@@ -106,6 +106,12 @@ def _sql(given: argparse.Namespace) -> None:
     _deliver(NamedTables(Lake(_session(given), given.lake)).sql(given.query), given)
 
 
+def _catalog(given: argparse.Namespace) -> None:
+    """Give the tables views in Spark's catalog, which follow the loads of every job sharing it."""
+    for name in name_in_catalog(Lake(_session(given), given.lake), given.database):
+        print(f"{given.database}.{name}")
+
+
 def _compact(given: argparse.Namespace) -> None:
     """Merge the tables' appended changes into their files, for tools that read those directly."""
     lake = Lake(_session(given), given.lake)
@@ -182,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument(
         "--only-changes", action="store_true", help="send what changed since the last publication"
     )
+    command("catalog", _catalog, "lake").add_argument("database")
     command("compact", _compact, "lake")
     erase = command("erase", _erase, "lake")
     erase.add_argument("people", type=int, nargs="+", metavar="subject_id")

@@ -15,8 +15,9 @@ from dayloom.plans.spend.tables import SPEND
 from dayloom.plans.warehouse.run import WarehouseRun
 from dayloom.plans.warehouse.tables import tables_of
 from dayloom.session import in_parallel, materialize, together
+from dayloom.sinks.catalog import KEY_COMMENT
 from dayloom.sinks.lake import Lake
-from dayloom.sinks.table import KEY_COMMENT, Table
+from dayloom.sinks.table import Table
 from dayloom.sources.landing import Landing
 
 _COLUMN = ["table_name", "column_name"]
@@ -91,6 +92,18 @@ class NamedTables:
         return {spec.name: self.lake.table(spec) for spec in tables_of(self.lake)}
 
 
+def name_in_catalog(lake: Lake, database: str) -> list[str]:
+    """Give all tables lasting views in a database of the catalog, and list those that exist now.
+
+    Unlike the names of :class:`NamedTables`, these need no call in the sessions that read them.
+    A missing table gets its view with its first load.
+    """
+    tables = [lake.table(spec) for spec in tables_of(lake)]
+    for table in tables:
+        table.name_in_catalog(database)
+    return [table.spec.name for table in tables if table.dataset.exists()]
+
+
 def warehouse_sql_tables(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:

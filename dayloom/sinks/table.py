@@ -19,6 +19,7 @@ from dayloom.operators.constraints import TableSpec, names
 from dayloom.operators.keyed import last_per_key, lookup
 from dayloom.operators.merge import ADDED, UNCHANGED, UPDATED, with_change
 from dayloom.session import materialize
+from dayloom.sinks.catalog import KEY_COMMENT, CatalogViews
 from dayloom.sinks.dataset import Dataset
 from dayloom.sinks.reach import Reach
 
@@ -33,9 +34,6 @@ _MONTHLY_BLOCK = "pmod(subject_id div 1024, 8192)"
 MOST_APPENDS = 8
 _REWRITE_SHARE = 0.25
 
-# The comment by which SQL's DESCRIBE tells a key column.
-KEY_COMMENT = "key"
-
 _CHANGES = ".changes"
 _BOOKKEEPING = {"_batch": "bigint", "_deleted": "boolean"}
 _SQL_NAME_SETTING = "spark.dayloom.table.{}"
@@ -112,8 +110,21 @@ class Table:
         self.dataset.spark.conf.set(_SQL_NAME_SETTING.format(self.spec.name), self.dataset.path)
         self.refresh_sql_name()
 
+    def name_in_catalog(self, database: str) -> None:
+        """Let all sessions that share the catalog read the table as ``<database>.<name>``.
+
+        The view moves on with every change that any of them makes. After a change by a job with
+        another catalog it shows the version before, until the next change or call of this.
+        """
+        CatalogViews(self.dataset, self.spec).add(database)
+        self.refresh_sql_name()
+
     def refresh_sql_name(self) -> None:
-        """Point the table's SQL name, if it has one in this session, at the current rows."""
+        """Point the table's SQL names, in the catalog and in this session, at the current rows."""
+        views = CatalogViews(self.dataset, self.spec)
+        for view in views.wanted():
+            views.define(view, self._merging_sql() if self.dataset.exists() else None)
+
         spark, name = self.dataset.spark, self.spec.name
         if spark.conf.get(_SQL_NAME_SETTING.format(name), None) != self.dataset.path:
             return
@@ -239,6 +250,27 @@ class Table:
             rows = rows.unionByName(kept).unionByName(_standing(changes, key))
         return rows.drop(*_BOOKKEEPING)
 
+    def _merging_sql(self) -> str:
+        """The key and values of :meth:`read` as text, which a catalog can keep."""
+        stored, schema = self.dataset.at(), self._stored_schema()
+        views, changed = CatalogViews(stored, self.spec), _with_changes(stored, None)
+        key = ", ".join(self.spec.key_names)
+        columns = ", ".join([key, *self.spec.value_names])
+        settled = views.relation(_bases(stored.partitions()) - changed, schema)
+        if not changed:
+            return f"SELECT {columns} FROM {settled}"
+        before, changes = (views.relation(some, schema) for some in (changed, _changes_of(changed)))
+        return f"""
+            SELECT {columns} FROM {settled}
+            UNION ALL
+            SELECT {columns} FROM {before} AS stored LEFT ANTI JOIN {changes} USING ({key})
+            UNION ALL
+            SELECT latest.fields.* FROM (
+                SELECT max_by(struct(struct({columns}) AS fields, _deleted), _batch) AS latest
+                FROM {changes} GROUP BY {key}
+            ) WHERE NOT latest._deleted
+        """
+
     def _replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         emptied, partition = [*partitions, *_changes_of(partitions)], self._partition()
         self.dataset.replace_partitions(gathered(rows, partition), partition, emptied)
