@@ -7,7 +7,9 @@ left; of ordinary prose, nothing is. Those are then compared with themselves at
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm.buffers import GOLDEN, blocks, offsets_of, owners, ranges, run_starts, scramble
-from dayloom.llm.expressions import or_empty
+from dayloom.llm.expressions import SPACE, WORD, or_empty
 
 RUN_FIELDS = ("start", "length", "period")
 
@@ -24,6 +26,8 @@ _BLOCK_BYTES = 2**20
 # A text can be made to lose one word per round. What still crumbles after this many is scanned as
 # it is, which finds the same runs.
 _MOST_ROUNDS = 64
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = re.compile(rf"{SPACE}*+(?:{WORD}|\Z)")
 
 # The starts and the lengths of some segments.
 Segments = tuple[np.ndarray, np.ndarray]
@@ -41,8 +45,7 @@ def collapse_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) ->
     length is searched whole, in memory linear in it. Other columns are ignored, nothing is
     shuffled, and an empty table gives no rows.
     """
-    if min_repeats < 3:
-        raise ValueError("a run has to repeat its period at least three times")
+    _check_repeats(min_repeats)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", _BLOCK_BYTES):
@@ -56,6 +59,43 @@ def collapse_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) ->
     return texts.mapInArrow(search, result.schema)
 
 
+def cut_loops(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+    """All rows and columns, with the words that :func:`collapse_runs` drops cut out of ``text``.
+
+    A word goes with the white space before it. All other white space stays, so lines and
+    paragraphs survive, and a text without a run is returned as it came, null and empty ones too.
+    Texts of any length are searched whole, repeated rows are treated alike, nothing is shuffled,
+    and an empty table stays empty.
+    """
+    _check_repeats(min_repeats)
+
+    def cut_block(texts: pa.Array) -> pa.Array:
+        runs = _search_texts(texts.fill_null(""), min_words, min_repeats)["runs"]
+        looping = pc.greater(runs.value_lengths(), 0)
+        cut = map(_without_repeats, *(each.filter(looping).to_pylist() for each in (texts, runs)))
+        return pc.replace_with_mask(texts, looping, pa.array(cut, texts.type))
+
+    @F.arrow_udf("string")
+    def cut_batch(texts: pa.Array) -> pa.Array:
+        parts = blocks([pa.record_batch({"text": texts})], "text", _BLOCK_BYTES)
+        return pa.concat_arrays([cut_block(part["text"]) for part in parts])
+
+    return docs.withColumn("text", cut_batch("text"))
+
+
+def _check_repeats(min_repeats: int) -> None:
+    if min_repeats < 3:
+        raise ValueError("a run has to repeat its period at least three times")
+
+
+def _without_repeats(text: str, runs: list[dict[str, int]]) -> str:
+    words = _SPACED_WORD.findall(text)
+    kept = np.ones(len(words), bool)
+    for run in runs:
+        kept[run["start"] + run["period"] : run["start"] + run["length"]] = False
+    return "".join(compress(words, kept))
+
+
 def _search_texts(texts: pa.Array, min_words: int, min_repeats: int) -> dict[str, pa.Array]:
     pieces = pc.ascii_split_whitespace(texts)
     filled = pc.binary_length(pieces.flatten()).to_numpy() > 0

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from dayloom.llm.periodic_runs import collapse_runs, frequent_segments
+from dayloom.llm.periodic_runs import collapse_runs, cut_loops, frequent_segments
 from dayloom.llm.reports import loop_report
 from tests.llm.corpus import documents, in_order, prose, words_of
 from tests.support import rows_of
@@ -80,6 +80,25 @@ def test_the_report_picks_the_first_strongest_run_and_takes_odd_rows(spark):
     assert rows_of(loop_report(documents(spark, rows))) == in_order(expected)
 
 
+def test_cutting_leaves_the_words_that_a_naive_search_keeps(spark):
+    texts = [*loopy_texts(5, 200), *hard_texts()]
+    found = rows_of(cut_loops(documents(spark, enumerate(texts))), "doc_id", "text")
+    for (_, text), words in zip(found, map(words_of, texts), strict=True):
+        assert " ".join(words_of(text)) == collapsed(words, naive_runs(words))
+
+
+def test_cutting_keeps_the_layout_the_other_columns_and_odd_rows(spark):
+    plain = prose(3, 200_000).replace(" a", "\n\ta")
+    unchanged = [(1, None), (2, ""), (3, " \n"), (4, plain), (5, "a  " * 23)]
+    looping = " Tïtle\n\n" + "buy\tit now\n" * 9 + "\nThe  end. \n"
+    docs = documents(spark, [*unchanged, *[(None, looping)] * 2, (6, plain + " #" * 300_000)])
+    found = cut_loops(docs.coalesce(1))
+    assert found.schema == docs.schema
+    cut = [*[(None, " Tïtle\n\nbuy\tit now\n\nThe  end. \n")] * 2, (6, plain + " #")]
+    assert rows_of(found, "doc_id", "text") == in_order(unchanged + cut)
+    assert cut_loops(documents(spark, [])).isEmpty()
+
+
 def test_splitting_goes_on_until_every_word_left_is_frequent():
     # Without the 9, the 3s are too few on either side of it.
     tokens = np.array([3, 1, 2, 1, 2, 1, 2, 3, 9, 3, 4, 4, 4, 4, 4, 4, 4])
