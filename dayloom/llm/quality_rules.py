@@ -25,6 +25,10 @@ BASE_RULES = ("too_short", "repeated_phrases")
 
 _PHRASE_WORDS = 3
 _SYMBOL = r"[#*$%&|<>]"
+_FUNNEL = (
+    "struct<place: int, rule: string, reached: long, rejected: long,"
+    " rejected_share: double, planned_share: double, nanoseconds: double>"
+)
 
 
 class Step(NamedTuple):
@@ -115,6 +119,26 @@ def keep_quality(docs: DataFrame, rules: Rules | None = None) -> DataFrame:
     return docs.where(first_rejection(cascade).isNull())
 
 
+def cascade_funnel(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
+    """Per step, in one pass over all documents: how many ``reached`` it, and were ``rejected``.
+
+    The ``planned_share`` and ``nanoseconds`` from the sample stand beside the true
+    ``rejected_share``, which is null for a step that no document reached, as in an empty table.
+    Repeated rows count each time, and null and long texts are judged as by :func:`keep_quality`.
+    """
+    verdicts = docs.groupBy(first_rejection(cascade).alias("verdict")).count()
+    reached, steps = F.coalesce(F.sum("count"), F.lit(0)), []
+    for place, step in enumerate(cascade):
+        own = F.when(F.col("verdict") == step.name, F.col("count"))
+        rejected = F.coalesce(F.sum(own), F.lit(0))
+        measured = reached, rejected, F.try_divide(rejected, reached)
+        planned = F.lit(step.rejected_share), F.lit(step.nanoseconds)
+        steps.append(F.struct(F.lit(place), F.lit(step.name), *measured, *planned).cast(_FUNNEL))
+        reached -= rejected
+    listed = F.array(*steps).cast(f"array<{_FUNNEL}>")
+    return verdicts.agg(listed.alias("steps")).select(F.inline("steps"))
+
+
 def _sample(docs: DataFrame, rows: int) -> DataFrame:
     every = max(math.ceil(docs.count() / rows), 1)
     return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0).limit(rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from dayloom.llm import reports
 from dayloom.llm.quality_rules import (
     Step,
+    cascade_funnel,
     first_rejection,
     keep_quality,
     plan_cascade,
@@ -101,6 +102,30 @@ def test_no_rule_runs_after_the_one_that_rejects(spark):
     assert rows_of(found) == [(0, "even"), (1, "one"), (2, "even"), (3, None)]
 
 
+def test_the_funnel_counts_each_document_at_the_first_rule_that_rejects_it(spark):
+    doc_id = F.col("doc_id")
+    rules = {"even": doc_id % 2 == 0, "small": doc_id < 4, "rest": F.lit(True), "late": doc_id > 0}
+    cascade = [Step(name, rule, 7, 0.5) for name, rule in rules.items()]
+    docs = documents(spark, [(n, None) for n in (*range(8), 1, None)])
+    assert rows_of(cascade_funnel(docs.withColumn("verdict", F.lit("late")), cascade)) == [
+        (0, "even", 10, 4, 0.4, 0.5, 7),
+        (1, "small", 6, 3, 0.5, 0.5, 7),
+        (2, "rest", 3, 3, 1, 0.5, 7),
+        (3, "late", 0, 0, None, 0.5, 7),
+    ]
+    nothing = cascade_funnel(documents(spark, []), cascade[:1])
+    assert rows_of(nothing) == [(0, "even", 0, 0, None, 0.5, 7)]
+    assert cascade_funnel(docs, []).isEmpty()
+
+
+def test_the_funnel_covers_documents_that_the_sample_left_out(spark):
+    rules = standard_rules()
+    docs = documents(spark, enumerate(text for pair in LIMITS.values() for text in pair))
+    funnel = cascade_funnel(docs, plan_cascade(docs, rules, sample_rows=3))
+    assert dict(rows_of(funnel, "rule", "rejected")) == dict.fromkeys(rules, 1)
+    assert "Python" not in executed_plan(funnel)
+
+
 def test_an_empty_table_leaves_the_rules_in_their_order(spark):
     nothing, rules = documents(spark, []), standard_rules()
     assert [step.name for step in plan_cascade(nothing, rules)] == list(rules)
