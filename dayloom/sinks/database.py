@@ -13,7 +13,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from dayloom.operators.constraints import (
 )
 from dayloom.operators.merge import ADDED, UNCHANGED, UPDATED, with_change
 from dayloom.session import in_parallel, materialize
-from dayloom.sinks.dialects import DIALECTS, digests, key_range, literal, primary_key
+from dayloom.sinks.dialects import ATTEMPT, DIALECTS, TASK, digests, key_range, literal, primary_key
 from dayloom.sinks.lake import Lake
 
 URL_SETTING = "spark.dayloom.jdbcUrl"
@@ -91,8 +93,8 @@ class Database:
         """Insert or replace rows that fit the table and are unique by key."""
         self.create(spec)
         with self._staging() as staging:
-            self._write(_with_digests(rows, digests(spec)), staging)
-            self._execute(self._dialect.merge(spec, staging))
+            attempts = self._write(_with_digests(rows, digests(spec)), staging)
+            self._execute(self._dialect.merge(spec, staging, attempts))
 
     def load(self, staged: Mapping[TableSpec, DataFrame], lake: Lake) -> None:
         """Load staged rows, parents before children, and send only those that change something.
@@ -123,8 +125,8 @@ class Database:
             keys = conform(rows, spec.key).dropna().where(~_year_out_of_range(spec.key))
             key = primary_key(spec)
             own = {field: text for field, text in digests(spec).items() if field in key}
-            self._write(_with_digests(keys, own).select(*names(key)).distinct(), staging)
-            source = self._dialect.rows_with_keys(spec, staging)
+            attempts = self._write(_with_digests(keys, own).select(*names(key)).distinct(), staging)
+            source = self._dialect.rows_with_keys(spec, staging, attempts)
             return materialize(self._read(spec, source, self.key_ranges(spec, staging)))
 
         # Some databases deadlock if tables are made while others are in use, so those come first.
@@ -149,8 +151,9 @@ class Database:
         cuts = [()]
         while len(cuts) * share < rows and (cut := self._key_at(spec, table_name, cuts[-1], share)):
             cuts.append(cut)
+        distinct = dict.fromkeys(map(tuple, cuts))
         columns = [self._dialect.name(field.name) for field in primary_key(spec)]
-        return [key_range(columns, *ends) for ends in pairwise([*cuts, ()])]
+        return [key_range(columns, *ends) for ends in pairwise([*distinct, ()])]
 
     def _load_siblings(self, staged: Mapping[TableSpec, DataFrame], lake: Lake) -> None:
         children = [spec for spec in staged if spec.parent]
@@ -197,9 +200,20 @@ class Database:
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.data_type})" for f in spec.fields))
         return typed.coalesce(len(ranges))
 
-    def _write(self, rows: DataFrame, table_name: str) -> None:
-        writer = rows.write.option("numPartitions", self.connections).option("batchsize", 10_000)
-        writer.jdbc(self.url, table_name, "append", self.properties)
+    def _write(self, rows: DataFrame, table_name: str) -> list[str]:
+        """Stage rows, and return the task attempts that between them wrote each row once.
+
+        A task commits all its rows at once, but does so again if its executor is lost just after.
+        """
+
+        @F.arrow_udf(ATTEMPT.data_type)
+        def attempt(tasks: pa.Array) -> pa.Array:
+            return pa.repeat(TaskContext.get().taskAttemptId(), len(tasks))
+
+        tasks = rows.coalesce(self.connections).withColumn(TASK.name, F.spark_partition_id())
+        writer = tasks.withColumn(ATTEMPT.name, attempt.asNondeterministic()(TASK.name)).write
+        writer.option("batchsize", 10_000).jdbc(self.url, table_name, "append", self.properties)
+        return self._first_column(self._dialect.first_attempts(table_name))
 
     @contextmanager
     def _staging(self) -> Iterator[str]:
@@ -217,6 +231,11 @@ class Database:
             width = result.getMetaData().getColumnCount() if result.next() else 0
             return [result.getString(column + 1) for column in range(width)]
 
+    def _first_column(self, query: str) -> list[str]:
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return [result.getString(1) for _ in iter(result.next, False)]
+
     def _execute(self, statement: str) -> None:
         with self._connection() as connection:
             connection.createStatement().executeUpdate(statement)

@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dayloom.operators.constraints import Field, TableSpec, decimal, text
@@ -50,6 +51,24 @@ def test_parents_load_first_and_rejected_rows_stop_nothing(spark, lake, database
     assert rows_of(lake.quarantine("children_database").read(), "reasons") == [("missing_parent",)]
 
 
+def test_tasks_that_run_again_after_their_commit_count_once(spark, database, monkeypatch):
+    def repeated(writer, *arguments):
+        for _ in range(3):
+            write(writer, *arguments)
+
+    def parents(*names):
+        return [(n, "a", name, f"note {name}", None, None) for n, name in enumerate(names)]
+
+    write, database.rows_per_connection = DataFrameWriter.jdbc, 1
+    monkeypatch.setattr(DataFrameWriter, "jdbc", repeated)
+    for rows in (parents("x", "y"), parents("x", "z", "new")):
+        batch = spark.createDataFrame(rows, PARENT.schema)
+        database.upsert(PARENT, batch)
+        assert rows_of(database.read(PARENT)) == rows
+    (found,) = database.read_keys([(PARENT, batch.where("subject_id = 1"))])
+    assert rows_of(found) == rows[1:2]
+
+
 def test_a_table_that_cannot_be_read_is_an_error(database):
     with pytest.raises(Exception, match="PARENTS|parents"):
         database.read(PARENT)
