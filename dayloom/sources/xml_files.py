@@ -5,8 +5,7 @@ a single task, and such a document doesn't fit in a cell. Reading the file as te
 any number of tasks share it. What a task can't know alone is handed from split to split in small
 summaries: whether the split starts inside a comment, and which tags it leaves unmatched.
 
-The entities that a file declares reach its splits through :mod:`dayloom.sources.xml_entities`. A
-file of zero bytes is not reported at all, because Spark doesn't list it.
+The entities that a file declares reach its splits through :mod:`dayloom.sources.xml_entities`.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dayloom.filesystem import unescaped
 from dayloom.functions.text import first_match
 from dayloom.operators.columns import union_all
 from dayloom.operators.keyed import lookup
@@ -56,7 +56,7 @@ def read_split_elements(
     """The rows of :func:`dayloom.sources.xml_exports.read_elements` for the files in a folder.
 
     Each row has its file's ``path`` and ``changed_at``. A malformed file gives only one row, with
-    a ``problem``.
+    a ``problem``; so does an empty one, whose ``changed_at`` is null.
     """
     text = (
         spark.read.options(**_FILES)
@@ -98,11 +98,18 @@ def read_split_elements(
         "attribute_count",
         *(f"element._{name} AS {column}" for column, name in attributes.items()),
     )
-    listed = spark.read.format("binaryFile").options(**_FILES).load(folder).selectExpr(*_FILE)
-    malformed = listed.join(whole, "path", "left_anti")
+    malformed = _listed(spark, folder).join(whole, "path", "left_anti")
     return union_all([elements, malformed.withColumn("problem", F.lit("malformed XML"))])
 
 
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    """All files. A scan skips the empty ones, so the names come from the listing behind it."""
+    files = spark.read.format("binaryFile").options(**_FILES).load(folder)
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    path = unescaped(F.regexp_replace("uri", r"^(\w+):///", "$1:/"))
+    return uris.select(path.alias("path")).join(files.selectExpr(*_FILE), "path", "left")
+
+
 def _pieces(read: DataFrame, tags: Sequence[str], attributes: Mapping[str, str]) -> DataFrame:
     """What each piece between two ``<`` says as markup, and the state that it ``leads_to``.
 

@@ -113,6 +113,7 @@ def test_comments_and_unmatched_tags_are_followed_across_splits(read_both_ways,
         f"<a>{many}<Record value='1' value='2'/></a>",
         f"<a>{many}<Record value='a & b'/></a>",
         " ",
+        "",
     ]
     counts = [(1, 20), (2, 41)]
     assert rows_of(read_both_ways(documents).groupBy("export_id").count()) == counts
