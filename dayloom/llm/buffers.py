@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 # An odd multiplier that spreads bits well: two to the 64th over the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -76,17 +77,35 @@ def window_fits(offsets: np.ndarray, width: int) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(lengths)), counts)
 
 
-def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive values, in log(width) passes."""
+def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """A 64-bit hash of every ``width`` consecutive elements, in log(width) passes.
+
+    Each value stands for the ``covered`` elements from its position on.
+    """
     hashes = scramble(values.astype(np.uint64) + GOLDEN)
-    for step in doubling_steps(width):
+    for step in doubling_steps(width, covered):
         hashes = scramble(hashes[:-step] * GOLDEN + hashes[step:])
     return hashes
 
 
-def doubling_steps(width: int) -> Iterator[int]:
-    """Shifts by which windows of one element, each joined with a shifted one, grow to ``width``."""
-    reached = 1
+def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive bytes, of which up to eight are read at a time."""
+    size = word_size(width)
+    return window_hashes(words(data, size), width, size)
+
+
+def word_size(width: int) -> int:
+    """The bytes of the widest number that fits in ``width`` bytes."""
+    return next(size for size in (8, 4, 2, 1) if size <= width)
+
+
+def words(data: np.ndarray, size: int) -> np.ndarray:
+    """A view of every ``size`` consecutive bytes as one number."""
+    return sliding_window_view(data, size).view(f"<u{size}")[:, 0]
+
+
+def doubling_steps(width: int, reached: int = 1) -> Iterator[int]:
+    """Shifts by which windows, joined with shifted ones, grow from ``reached`` to ``width``."""
     while reached < width:
         step = min(reached, width - reached)
         yield step

@@ -12,6 +12,7 @@ Ranges in this module count window starts, and exclude their ``end``.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,27 @@ from dayloom.llm.bloom import matching
 from dayloom.llm.buffers import (
     binary_array,
     blocks,
+    byte_window_hashes,
     doubling_steps,
     flat_bytes,
     offsets_of,
+    owners,
     ranges,
     run_starts,
     window_fits,
-    window_hashes,
 )
 from dayloom.llm.corpus import IDENTITY, identity
 from dayloom.llm.expressions import or_empty, runs
-from dayloom.llm.suffixes import common_prefixes, two_stage_sort
+from dayloom.llm.suffixes import equal_prefixes, two_stage_sort
 from dayloom.operators.keyed import lookup
 from dayloom.session import materialize
 
 _RANGE = "id_hash long, text_hash long, start long, end long"
 _BLOCK_BYTES = 2**20
-_WINDOWS_AT_ONCE = 2**15
+_WINDOWS_AT_ONCE = 2**14
 _REGION_BYTES = 2**11
 _STRETCHES_PER_BUCKET = 2**11
+_TURNS_AT_ONCE = 8
 _NARROWING = 12
 
 
@@ -123,11 +126,6 @@ def _repeated_in_crowds(excerpts: DataFrame, width: int, choices: int, crowd: in
     )
 
 
-def _by_text(found: DataFrame, *more: str) -> DataFrame:
-    listed = F.sort_array(F.collect_set(F.struct("start", "end", *more)))
-    return found.groupBy(*IDENTITY).agg(listed.alias("ranges"))
-
-
 def _merged(found: DataFrame, overhang: int = 0) -> DataFrame:
     """Each text's ranges as ``spans``: extended by ``overhang``, and joined where they touch."""
 
@@ -136,83 +134,125 @@ def _merged(found: DataFrame, overhang: int = 0) -> DataFrame:
         return F.struct(start.alias("start"), end.alias("end"))
 
     touching = runs("ranges", lambda a, b: b.start <= a.end + overhang)
-    return _by_text(found).select(*IDENTITY, F.transform(touching, span).alias("spans"))
+    listed = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
+    by_text = found.groupBy(*IDENTITY).agg(listed)
+    return by_text.select(*IDENTITY, F.transform(touching, span).alias("spans"))
 
 
 def _excerpts(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
     """The ``data`` under each run of adjacent stretches with the same ``home``."""
-    adjacent = runs("ranges", lambda a, b: (a.end == b.start) & (a.home == b.home))
-    wanted = materialize(_by_text(stretches, "home").select(*IDENTITY, adjacent.alias("runs")))
+    # Repeated rows have the same stretches, and each of the rows gets the one list of them.
+    by_text = stretches.repartition(*IDENTITY).distinct()
+    in_order = by_text.sortWithinPartitions(*IDENTITY, "start")
+    joined = in_order.mapInArrow(lambda batches: map(_joined, batches), f"{_RANGE}, home int")
+    listed = F.collect_list(F.struct("start", "end", "home")).alias("runs")
+    wanted = materialize(joined.groupBy(*IDENTITY).agg(listed))
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_bytes(batch["data"])
             rows = pc.list_parent_indices(batch["runs"]).to_numpy()
-            first, last = batch["runs"].flatten().flatten()
-            starts, ends = first.field("start").to_numpy(), last.field("end").to_numpy()
-            places = _ranges_of(batch, rows, starts, ends)
-            places = places.append_column("home", first.field("home"))
+            *edges, homes = batch["runs"].flatten().flatten()
+            starts, ends = (edge.to_numpy() for edge in edges)
+            places = _ranges_of(batch, rows, starts, ends).append_column("home", homes)
             sizes = ends - starts + width - 1
-            cuts = run_starts(offsets_of(sizes)[:-1] // _BLOCK_BYTES)[1:]
-            for part in np.split(np.arange(len(rows)), cuts):
-                copied = data[ranges(offsets[rows[part]] + starts[part], sizes[part])]
+            bounds = np.column_stack([starts, starts + sizes]) + offsets[rows, None]
+            cuts = run_starts(offsets_of(sizes)[:-1] // _BLOCK_BYTES)
+            for part in starmap(slice, pairwise([*cuts, len(rows)])):
+                copied = np.concatenate([data[start:end] for start, end in bounds[part].tolist()])
                 excerpts = binary_array(copied, offsets_of(sizes[part]))
-                yield places.take(part).append_column("data", excerpts)
+                yield places[part].append_column("data", excerpts)
 
     return matching(texts, wanted, IDENTITY).mapInArrow(copy, f"{_RANGE}, home int, data binary")
 
 
+def _joined(stretches: pa.RecordBatch) -> pa.RecordBatch:
+    """Join the adjacent ones of some sorted stretches that have the same home.
+
+    The turns of a loop stay apart, since they are copies of each other and then count as one.
+    """
+
+    def changes(*names: str) -> np.ndarray:
+        changed = np.zeros(len(stretches), bool)
+        for name in names:
+            changed[run_starts(stretches[name].fill_null(0).to_numpy())] = True
+        return changed
+
+    starts, ends = stretches["start"].to_numpy(), stretches["end"].to_numpy()
+    homeless = stretches["home"].is_null().to_numpy(zero_copy_only=False)
+    apart = changes(*IDENTITY, "home") | ~changes("anchor") | (starts != np.roll(ends, 1))
+    firsts, lasts = _groups(apart | homeless)
+    joined = _ranges_of(stretches, firsts, starts[firsts], ends[lasts])
+    return joined.append_column("home", stretches["home"].take(firsts))
+
+
 def _stretches(block: pa.RecordBatch, width: int, choices: int) -> pa.RecordBatch:
-    """The ranges of consecutive windows that are anchored at the same place, with its hash."""
+    """The ranges of consecutive windows that are anchored at the same place, with its hash.
+
+    Text that loops meets the same anchor at every turn. The turns after the first are taken
+    several at a time, so the anchor still occurs more than once.
+    """
     data, offsets = flat_bytes(block["data"])
-    fits = window_fits(offsets, width)
-    picks = np.full(len(data), -1, np.int32)
+    places, anchors = _anchors(data, width, choices)
+    stops = np.maximum(offsets[1:] - width + 1, offsets[:-1])
+    edges = np.unique(np.concatenate([places, offsets, stops]))
+    rows = np.searchsorted(offsets, edges[:-1], "right") - 1
+    fits = edges[:-1] < stops[rows]
+    starts, ends, rows = edges[:-1][fits], edges[1:][fits], rows[fits]
+    anchors = anchors[np.searchsorted(places, starts, "right") - 1]
+
+    loops = np.union1d(run_starts(anchors), run_starts(rows))
+    turns = ranges(np.zeros_like(loops), np.diff(loops, append=len(rows)))
+    firsts, lasts = _groups((turns == 0) | ((turns - 1) % min(_TURNS_AT_ONCE, choices) == 0))
+    rows = rows[firsts]
+    found = _ranges_of(block, rows, starts[firsts] - offsets[rows], ends[lasts] - offsets[rows])
+    return found.append_column("anchor", pa.array(anchors[firsts].view(np.int64)))
+
+
+def _anchors(data: np.ndarray, width: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows that are anchored at another place than the one before, and their anchors."""
     places, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    low_bits = np.uint64(2**32 - 1)
     for start in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):
-        part = data[start : start + _WINDOWS_AT_ONCE + width - 1]
-        hashes = window_hashes(part, width - choices + 1)
-        # With the position in the low bits, the least value also tells where it is.
-        least = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+        part = data[start : start + _WINDOWS_AT_ONCE + width]
+        least = hashes = byte_window_hashes(part, width - choices + 1)
         for step in doubling_steps(choices):
             least = np.minimum(least[:-step], least[step:])
-        picked = (least & low_bits).view(np.int64)
-        picks[start : start + len(picked)] = start + picked
-        changes = run_starts(picked)
+        moved = (least[1:] != least[:-1]) | (least[:-1] == hashes[: len(least) - 1])
+        changes = np.flatnonzero(np.append(start == 0, moved))
         places.append(start + changes)
-        anchors.append(hashes[picked[changes]])
-    picks[~fits] = -1
-    starts, found = _runs_in_texts(block, offsets, picks, fits)
-    nearest = np.searchsorted(np.concatenate(places), starts, "right") - 1
-    return found.append_column("anchor", pa.array(np.concatenate(anchors)[nearest].view(np.int64)))
+        anchors.append(least[changes])
+    return np.concatenate(places), np.concatenate(anchors)
 
 
 def _repeats_in_bucket(bucket: pa.Table, width: int) -> pa.Table:
-    """The ranges of windows that equal a neighbour in the suffix array of a bucket's excerpts."""
+    """The ranges of windows that equal a neighbour in the suffix array of a bucket's excerpts.
+
+    The copies of an excerpt share their suffixes, which are sorted once and stand for them all.
+    """
     excerpts = pa.concat_batches(bucket.to_batches())
-    data, offsets = flat_bytes(excerpts["data"])
+    variants = excerpts["data"].dictionary_encode()
+    variant_of = variants.indices.to_numpy()
+    data, offsets = flat_bytes(variants.dictionary)
+    fits = window_fits(offsets, width)
     order = two_stage_sort(data, width)
-    order = order[window_fits(offsets, width)[order]]
-    equal = common_prefixes(data, order, width) == width
-    repeated = np.zeros(len(data), bool)
+    order = order[fits[order]]
+    equal = equal_prefixes(data, order, width)
+    repeated = fits & np.repeat(np.bincount(variant_of) > 1, np.diff(offsets))
     repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
-    _, found = _runs_in_texts(excerpts, offsets, repeated, repeated, excerpts["start"].to_numpy())
-    return pa.table(found)
-
-
-def _runs_in_texts(
-    texts: pa.RecordBatch,
-    offsets: np.ndarray,
-    values: np.ndarray,
-    wanted: np.ndarray,
-    origins: np.ndarray | int = 0,
-) -> tuple[np.ndarray, pa.RecordBatch]:
-    """The wanted runs of equal ``values``: their flat starts, and their ranges in their texts."""
-    edges = np.union1d(run_starts(values), offsets)
-    starts, ends = (side[wanted[edges[:-1]]] for side in (edges[:-1], edges[1:]))
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    shifts = (origins - offsets[:-1])[rows]
-    return starts, _ranges_of(texts, rows, starts + shifts, ends + shifts)
+
+    edges = np.union1d(run_starts(repeated), offsets)
+    starts, ends = (side[repeated[edges[:-1]]] for side in (edges[:-1], edges[1:]))
+    firsts = np.searchsorted(starts, offsets)
+    counts = np.diff(firsts)[variant_of]
+    own, rows = ranges(firsts[variant_of], counts), owners(offsets_of(counts))
+    shifts = (excerpts["start"].to_numpy() - offsets[variant_of])[rows]
+    return pa.table(_ranges_of(excerpts, rows, starts[own] + shifts, ends[own] + shifts))
+
+
+def _groups(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last position of each group, given whether a position ``opens`` one."""
+    firsts = np.flatnonzero(opens)
+    return firsts, np.append(firsts, len(opens))[1:] - 1
 
 
 def _ranges_of(

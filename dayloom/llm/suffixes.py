@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from dayloom.llm.buffers import doubling_steps, offsets_of, ranges, run_starts
+from dayloom.llm.buffers import doubling_steps, offsets_of, ranges, run_starts, word_size, words
 
 _SUFFIXES_AT_ONCE = 2**11
 
@@ -21,12 +23,11 @@ def two_stage_sort(text: np.ndarray, depth: int) -> np.ndarray:
     starts = run_starts(text)
     rises = np.append(text[starts[:-1]] < text[starts[1:]], False)
     smaller = np.flatnonzero(np.repeat(rises, np.diff(starts, append=len(text))))
-    keys = _prefixes(text, depth)[smaller].view(f"S{depth}").ravel()
 
     edges = offsets_of(np.bincount(text, minlength=256))
     sorted_counts = np.bincount(text[smaller], minlength=256)
     order = np.empty(len(text), np.int64)
-    order[ranges(edges[1:] - sorted_counts, sorted_counts)] = smaller[keys.argsort(kind="stable")]
+    order[ranges(edges[1:] - sorted_counts, sorted_counts)] = _compared(text, smaller, depth)
 
     free = edges[:-1].copy()
     order[free[text[-1]]] = len(text) - 1
@@ -46,19 +47,21 @@ def two_stage_sort(text: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """How many bytes, up to ``depth``, each suffix in ``order`` shares with the next one.
+def equal_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """Whether each suffix in ``order`` shares its first ``depth`` bytes with the next one.
 
     The suffixes must have ``depth`` bytes or more.
     """
-    prefixes = _prefixes(text, depth + 1)
-    shared = np.empty(max(len(order) - 1, 0), np.int64)
-    for start in range(0, len(shared), _SUFFIXES_AT_ONCE):
-        rows = prefixes[order[start : start + _SUFFIXES_AT_ONCE + 1]]
-        differs = rows[:-1] != rows[1:]
-        differs[:, depth] = True
-        shared[start : start + _SUFFIXES_AT_ONCE] = differs.argmax(axis=1)
-    return shared
+    # Neighbours start alike, so it is their last bytes that tell most of them apart.
+    size = word_size(depth)
+    endings = words(text, size)[order + (depth - size)]
+    equal, prefixes = endings[:-1] == endings[1:], _prefixes(text, depth)
+    likely, unit = np.flatnonzero(equal), f"u{math.gcd(depth, 8)}"
+    for start in range(0, len(likely), _SUFFIXES_AT_ONCE):
+        some = likely[start : start + _SUFFIXES_AT_ONCE]
+        own, following = (prefixes[order[at]].view(unit) for at in (some, some + 1))
+        equal[some] = (own == following).reshape(len(some), -1).all(axis=1)
+    return equal
 
 
 def doubling_sort(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +80,17 @@ def doubling_sort(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
     return order, intervals
 
 
+def _compared(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """Some suffixes, sorted by comparing their first ``depth`` bytes.
+
+    Their first few bytes are sorted as numbers beforehand, which leaves far fewer to compare.
+    """
+    position = np.uint64(2 ** len(text).bit_length() - 1)
+    heads = _prefixes(text, 8)[suffixes].view(">u8")
+    suffixes = (np.sort(heads & ~position | suffixes.view(np.uint64)) & position).view(np.int64)
+    return suffixes[_prefixes(text, depth)[suffixes].argsort(kind="stable")]
+
+
 def _prefixes(text: np.ndarray, width: int) -> np.ndarray:
-    """A view of the first bytes of every suffix, filled up with zeros."""
-    return sliding_window_view(np.pad(text, (0, width)), width)
+    """A view of the first bytes of every suffix as one value, filled up with zeros."""
+    return sliding_window_view(np.pad(text, (0, width)), width).view(f"V{width}")[:, 0]

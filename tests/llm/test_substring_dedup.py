@@ -3,13 +3,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from dayloom.llm import reports
+from dayloom.llm import reports, substring_dedup
 from dayloom.llm.substring_dedup import remove_repeats
-from dayloom.llm.suffixes import doubling_sort, two_stage_sort
+from dayloom.llm.suffixes import doubling_sort, equal_prefixes, two_stage_sort
 from tests.llm.corpus import documents, in_order, prose
 from tests.support import LIKE_A_CLUSTER, rows_of, sample_dir, sample_rows, settings
 
@@ -76,3 +77,35 @@ def test_odd_rows_and_matches_that_would_cross_texts(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert outcome(spark, [], 200) == []
+
+
+@given(SYMBOLS, st.integers(1, 17))
+def test_neighbouring_suffixes_are_compared_in_every_byte(text, depth):
+    text += text[:3] + b"\7" + text[4:] + text
+    order = sorted(range(len(text) - depth + 1), key=lambda at: text[at : at + depth][::-1])
+    windows = [text[at : at + depth] for at in order]
+    if order:
+        equal = equal_prefixes(np.frombuffer(text, np.uint8), np.array(order), depth)
+        assert equal.tolist() == [a == b for a, b in zip(windows, windows[1:])]
+
+
+def test_copies_of_an_excerpt_are_sorted_once_and_still_match_others(monkeypatch):
+    def noting(text, depth):
+        sizes.append(len(text))
+        return two_stage_sort(text, depth)
+
+    passage, sizes = random.Random(1).randbytes(1000), []
+    texts = [passage] * 50 + [bytes([passage[299] ^ 1]) + passage[300:600]]
+    ids = list(range(len(texts)))
+    monkeypatch.setattr(substring_dedup, "two_stage_sort", noting)
+    bucket = pa.table({"id_hash": ids, "text_hash": ids, "start": ids, "data": texts})
+    found = rows_of(substring_dedup._repeats_in_bucket(bucket, 200), "id_hash", "start", "end")
+    assert found == [*((n, n, n + 801) for n in range(50)), (50, 51, 152)]
+    assert sizes == [1301]
+
+
+def test_a_loop_is_covered_by_far_fewer_stretches_than_it_has_turns():
+    block = pa.record_batch({"id_hash": [1], "text_hash": [1], "data": [b"on and " * 10_000]})
+    found = substring_dedup._stretches(block, 200, 150).to_pydict()
+    assert [0, *found["end"]] == [*found["start"], 70_000 - 199]
+    assert 1 < len(found["start"]) < 1500
