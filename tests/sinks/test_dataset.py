@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayloom.sinks.formats import OPTIONS
-from tests.support import at, rows_of
+from tests.support import at, rows_of, settings
 
 # Made up for the test: texts that each format is known to mangle when left to its defaults.
 AWKWARD = [
@@ -70,3 +70,23 @@ def test_a_dropped_dataset_is_missing(spark, lake):
     assert dataset.read(schema="id bigint").isEmpty()
     with pytest.raises(FileNotFoundError):
         dataset.read()
+
+
+def test_many_folders_are_listed_and_read_by_few_tasks(spark, lake):
+    context, dataset = spark.sparkContext, lake.raw("wide")
+    cores = context.defaultParallelism
+    folders = max(8 * cores, 40)
+    dataset.overwrite(spark.range(folders), F.col("id"))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        rows = dataset.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        assert rows.rdd.getNumPartitions() <= folders // 8
+    assert rows.count() == folders
+
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= cores
