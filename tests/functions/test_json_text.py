@@ -50,3 +50,11 @@ def test_array_elements_of_another_shape_are_null(spark):
 def test_depth_ignores_braces_in_text(spark):
     texts = ['{"a": "{{{"}', '{"a": {"b": {}}, "c": {}}']
     assert evaluate(spark, json_text.object_depth, texts) == [1, 3]
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(OBJECTS, min_size=10, max_size=20), st.sampled_from([None, 1]), st.integers(1, 4))
+def test_stopping_at_enough_leaves_agrees_with_counting_all(spark, documents, indent, least):
+    texts = [json.dumps(document, indent=indent) for document in documents]
+    found = evaluate(spark, lambda text: json_text.has_leaves(text, least), texts)
+    assert found == [count_leaves(document) >= least for document in documents]
