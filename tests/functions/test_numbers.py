@@ -1,5 +1,7 @@
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from dayloom.functions import numbers
 from tests.support import evaluate
 
@@ -33,3 +35,8 @@ def test_measures_are_divided_before_they_are_rounded(spark):
     texts = ["90.3", "90.9", "6e30", "true", "NaN"]
     minutes = evaluate(spark, lambda text: numbers.rounded_measure(text, 60), texts)
     assert minutes == [1.5, 1.52, 6e30 / 60, None, None]
+
+
+def test_a_number_without_padding_is_not_trimmed(spark, monkeypatch):
+    monkeypatch.setattr(numbers, "strip", lambda text: F.lit("0"))
+    assert evaluate(spark, numbers.decimal_number, ["64", "-1e2", " 64"]) == [64.0, -100.0, 0.0]
