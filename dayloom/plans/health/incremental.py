@@ -8,6 +8,7 @@ stops anywhere therefore does the same again when it is restarted.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.operators.columns import union_all, where_known
-from dayloom.operators.constraints import TableSpec, conform, names
+from dayloom.operators.constraints import Number, TableSpec, conform, names
 from dayloom.operators.keyed import lookup
 from dayloom.plans.health import loads, records
 from dayloom.plans.health.tables import DAY_KEY
@@ -72,6 +73,8 @@ def _take(offered: Mapping[Dataset, DataFrame], landing: Landing, lake: Lake, ru
     partitions = _partitions_of(touched)
 
     def whole_days(store: Dataset, new: DataFrame) -> DataFrame:
+        if not store.partitions():
+            return new
         known = lookup(store.read(partitions, new.schema), touched, _DAY, "left_semi")
         return materialize(known.unionByName(new))
 
@@ -82,7 +85,7 @@ def _take(offered: Mapping[Dataset, DataFrame], landing: Landing, lake: Lake, ru
             lake.table(spec).replace_groups(touched, _DAY, days, partitions)
 
     if partitions:
-        raw, summaries = map(whole_days, offered, news)
+        raw, summaries = in_parallel(lake.spark, lambda each: whole_days(*each), zip(offered, news))
         loads.stage_all(landing, lake, lambda _: raw, summaries)
     in_parallel(lake.spark, reload, loads.staged_tables(lake))
     for store, new in zip(offered, news):
@@ -112,20 +115,38 @@ def health_incremental_load(
     """
     landing, lake = Landing(spark, data_dir), Lake(spark, lake_dir)
     last = landing.table("health_records").selectExpr("max(unix_micros(landed_at))").first()[0]
-    runs = dict(enumerate(REHEARSAL_HOURS, 1))
-
-    def measures_after(run_no: int) -> DataFrame:
-        through = F.expr(f"timestamp_micros({last or 0}) - INTERVAL {runs[run_no]} HOURS")
+    versions = defaultdict(list)
+    for run_no, hours in enumerate(REHEARSAL_HOURS, 1):
+        through = F.expr(f"timestamp_micros({last or 0}) - INTERVAL {hours} HOURS")
         load_new(landing, lake, run_no, through)
-        tables = (
-            loads.measure_rows(spec, lake.table(spec).read(), f"'{spec.name}' AS table_name")
-            for spec in loads.staged_tables(lake)
-        )
-        return materialize(union_all(tables).withColumn("run_no", F.lit(run_no)))
-
-    measure = ["table_name", *_DAY, "hour", "column_name"]
-    values = [F.expr(f"max(value) FILTER (WHERE run_no = {n}) AS value_{n}") for n in runs]
-    history = union_all(map(measures_after, runs)).groupBy(*measure).agg(*values)
-    last_runs = taken_records(lake).read().groupBy(*_DAY).agg(F.max("run_no").alias("last_run"))
-    last_run = F.expr("coalesce(last_run, 1) AS last_run")
-    return lookup(history, last_runs, _DAY).select(*history.columns, last_run)
+        # A read stays with the files of its own version, whatever later runs write.
+        for spec in loads.staged_tables(lake):
+            versions[spec].append(lake.table(spec).read().withColumn("_run", F.lit(run_no)))
+
+    last_run = F.max("run_no").alias("last_run")
+    last_runs = materialize(taken_records(lake).read().groupBy(*_DAY).agg(last_run))
+    return union_all(_measure_history(spec, each, last_runs) for spec, each in versions.items())
+
+
+def _measure_history(spec: TableSpec, versions: list[DataFrame], last_runs: DataFrame) -> DataFrame:
+    """One row per number that any version of a table has, with its value in each of them.
+
+    Versions are matched as whole rows and only then split into numbers. A day's ``hour`` is -1.
+    """
+    numbers = [field.name for field in spec.values if isinstance(field, Number)]
+    runs = range(1, len(versions) + 1)
+    picks = (
+        F.expr(f"max(CAST({name} AS decimal(9,2))) FILTER (WHERE _run = {n}) AS _{name}_{n}")
+        for name in numbers
+        for n in runs
+    )
+    rows = lookup(union_all(versions).groupBy(*spec.key_names).agg(*picks), last_runs, _DAY)
+    cells = ", ".join(f"'{name}', " + ", ".join(f"_{name}_{n}" for n in runs) for name in numbers)
+    values = [f"value_{n}" for n in runs]
+    return rows.selectExpr(
+        f"'{spec.name}' AS table_name",
+        *_DAY,
+        "hour" if "hour" in spec.key_names else "-1 AS hour",
+        f"stack({len(numbers)}, {cells}) AS (column_name, {', '.join(values)})",
+        "coalesce(last_run, 1) AS last_run",
+    ).dropna(how="all", subset=values)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,10 @@ class Arrivals:
         self.files: list[str] = found[FILE].to_pylist()
 
         self.rows = landing.files(name, self.files)
+        if self.files and not found["next_at"].null_count:
+            # Unlike each file's own mark, the earliest of them can be tested by the scan.
+            earliest = pc.min(found["next_at"]).value
+            self.rows = self.rows.where(f"{time} >= timestamp_micros({earliest})")
         if found["next_at"].null_count < len(found):
             marked = self.rows.join(self._open.select(FILE, "next_at"), FILE)
             self.rows = marked.where(f"next_at IS NULL OR {time} >= next_at")[self.rows.columns]

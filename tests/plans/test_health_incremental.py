@@ -72,3 +72,15 @@ def test_a_later_run_opens_only_new_files_and_skips_records_it_has(spark, landin
         incremental.load_new(Landing(spark, str(landing)), lake, len(records))
     assert opened == {"health_records/0002"}
     assert rows_of(lake.table(STEPS).read(), "step_count") == [(3,)]
+
+
+def test_a_first_run_makes_one_scratch_copy_of_records(spark, late_records, lake, monkeypatch):
+    def noting(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    materialize, stored = incremental.materialize, []
+    monkeypatch.setattr(incremental, "materialize", noting)
+    incremental.load_new(Landing(spark, late_records), lake, 1)
+    assert sum("record_id" in columns for columns in stored) == 1
+    assert rows_of(lake.table(STEPS).read(), "step_count") == [(1,), (7,)]

@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 from dayloom.sources.arrivals import Arrivals
 from dayloom.sources.landing import Landing
 from tests.builders import numbered, response
-from tests.support import at, land, rows_of, sample_dir
+from tests.support import at, executed_plan, land, rows_of, sample_dir, settings
 
 
 def test_a_file_is_offered_from_its_first_waiting_row_until_it_is_done(spark, tmp_path, lake):
@@ -32,3 +32,15 @@ def test_a_file_that_is_replaced_is_offered_again(spark, tmp_path, lake):
         arrivals = Arrivals(Landing(spark, str(tmp_path)), "spend_rows", marks)
         assert arrivals.rows.count() == len(landed)
         arrivals.settle()
+
+
+def test_the_scan_skips_what_landed_before_every_waiting_row(spark, tmp_path, lake):
+    rows = [response(1, fetched_at=at(f"2024-06-0{day}")) for day in (1, 2, 3)]
+    land(tmp_path, "workout_responses", numbered("response_id", rows))
+    given = Landing(spark, str(tmp_path)), "workout_responses", lake.progress("job", "files")
+    first = Arrivals(*given, "fetched_at")
+    first.settle(first.rows.where("response_id > 1"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        waiting = Arrivals(*given, "fetched_at").rows
+        assert "GreaterThanOrEqual(fetched_at,2024-06-02" in executed_plan(waiting)
+    assert rows_of(waiting, "response_id") == [(2,), (3,)]
