@@ -90,3 +90,12 @@ def test_every_mismatch_is_listed(spark):
         (3, "*", "not_loaded", None, None),
         (4, "*", "not_staged", None, None),
     ]
+
+
+def test_only_keys_with_an_overflow_are_suspects_and_keep_all_their_rows(spark):
+    lines = [(1, "long", 1.0), (1, "ok", 1.0), (2, "ok", None), (3, "ok", 1.0), (3, "ok", 1e9)]
+    staged = spark.createDataFrame([(n, *line, None) for n, line in enumerate(lines)], STAGED)
+    suspects = constraints.overflow_suspects(staged, SPEC)
+    assert rows_of(suspects, "line") == [(0,), (1,), (3,), (4,)]
+    standing = constraints.standing_rows(constraints.with_reasons(suspects, SPEC), SPEC)
+    assert rows_of(constraints.overflows(standing, SPEC, ["id"])) == [(3, "amount", "clamped")]
