@@ -52,3 +52,14 @@ def test_links_follow_the_configured_site(spark):
     urls = evaluate(spark, site.channel_url, ["c1", None])
     assert urls == ["https://www.clips.example/channel/c1", None]
     assert evaluate(spark, lambda url: site.is_channel_url(F.lower(url)), urls) == [True, None]
+
+
+def test_a_named_column_is_trimmed_only_where_it_may_be_padded(spark, monkeypatch):
+    def stripped(texts):
+        return evaluate(spark, lambda _: text.strip("value"), texts)
+
+    texts = [shape.format(space) for space in text.WHITE_SPACE for shape in ("{}a", "a{}", "a{}b")]
+    texts += ["", "\xe9", "\x00 "]
+    assert stripped([*texts, None]) == [*(each.strip(text.WHITE_SPACE) for each in texts), None]
+    monkeypatch.setattr(F, "btrim", lambda *_: F.lit("trimmed"))
+    assert stripped(["a b", "a "]) == ["a b", "trimmed"]

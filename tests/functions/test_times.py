@@ -67,3 +67,13 @@ def test_london_times_survive_garbling_and_clock_changes(spark):
 def test_a_calendar_day_may_have_a_time(spark):
     texts = [" 2024-06-01 ", "2024-06-01T23:30:00", "2024-06-01 25:00:00", "2024-6-1", "2024-02-30"]
     assert evaluate(spark, times.calendar_day, texts) == [date(2024, 6, 1)] * 2 + [None] * 3
+
+
+def test_a_plain_utc_time_is_read_without_tidying_and_as_strictly(spark, monkeypatch):
+    days = ["2024-02-29", "2023-02-29", "2024-13-01", "0000-01-01", "0001-01-01", "1582-10-10"]
+    clocks = ["23:59:59", "24:00:00", "10:60:00", "23:59:60"]
+    texts = [f"{day}T{clock}Z" for day in days for clock in clocks]
+    tidied = evaluate(spark, times.parse_instant, [f" {text}" for text in texts])
+    monkeypatch.setattr(times, "_with_zone_apart", lambda text, read: None)
+    assert evaluate(spark, times.parse_instant, texts) == tidied
+    assert sum(instant is not None for instant in tidied) == 3

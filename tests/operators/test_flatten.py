@@ -2,8 +2,9 @@ import json
 
 import pytest
 
-from dayloom.operators.flatten import with_paths
-from tests.support import rows_of
+from dayloom.functions.json_text import plain_leaves
+from dayloom.operators.flatten import with_mostly_plain_paths, with_paths
+from tests.support import evaluate, rows_of
 
 
 @pytest.mark.parametrize("given", ["text", "parse_json(text)"])
@@ -18,3 +19,18 @@ def test_texts_and_parsed_objects_are_opened_to_any_depth(spark, given):
     rows = spark.createDataFrame([*texts, (9, None)], "depth int, text string")
     flat = with_paths(rows.selectExpr("depth", f"{given} AS body"), "body")
     assert rows_of(flat, "depth", "fields") == [*expected, (9, None)]
+
+
+def test_plain_objects_are_walked_and_give_the_same_fields_as_all_others(spark):
+    plain = [
+        "{}",
+        r'{"b": {"~/": "é\n🙂", "": "", "B": {}}, "a": null, "c": true, "d": false}',
+        '{"a": [1], "a": -0, "b": 9223372036854775807, "c": "1"}',
+        '{"a": ' * 20 + "1" + "}" * 20,
+    ]
+    values = ["1.50", "1e3", '[{"b": 1}]', "[]", "9" * 19, "9" * 40, r'"\ud83d"', '{"\xe9": 1}']
+    texts = [*plain, *(f'{{"z": 1, "a": {value}}}' for value in values), None]
+    walked = evaluate(spark, lambda text: plain_leaves(text).isNotNull(), texts)
+    assert walked == [text in plain for text in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "place int, body string")
+    assert rows_of(with_mostly_plain_paths(rows, "body")) == rows_of(with_paths(rows, "body"))

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,12 @@ def test_many_folders_are_listed_and_read_by_few_tasks(spark, lake):
     (job,) = tracker.getJobIdsForGroup("listing")
     (stage,) = tracker.getJobInfo(job).stageIds
     assert tracker.getStageInfo(stage).numTasks <= cores
+
+
+def test_chosen_columns_are_stored_without_a_dictionary(spark, lake):
+    rows = spark.range(0, 100, numPartitions=1).selectExpr("'x' AS a", "'y' AS b")
+    stored = lake.raw("plain").without_dictionaries(["a"]).overwrite(rows, rows.a)
+    (file,) = stored.inputFiles()
+    group = pq.read_metadata(file).row_group(0)
+    assert [group.column(n).has_dictionary_page for n in range(2)] == [False, True]
+    assert rows_of(stored) == [("x", "y")] * 100

@@ -10,3 +10,16 @@ def test_divs_are_counted_only_in_cells_that_hold_one_or_never_close(spark, monk
     html = "".join(f'<div class="cell">{each}' for each in inner)
     cells = html_cells.read_cells(spark.createDataFrame([(html,)], "html string"), "html", "cell")
     assert rows_of(cells) == [*enumerate(["a<br>\n<divide></divide>", "", "counted", "counted"], 1)]
+
+
+def test_markup_is_taken_apart_before_entities_are_decoded(spark):
+    cells = {
+        "": ("", "", []),
+        "&lt;b&gt; 1 < 2": ("<b> 1 < 2", "<b> 1 < 2", []),
+        "x <A\nHREF='?a&amp;b' id='>'><i>y</i></A >z": ("x yz", "z", [("?a&b", "y")]),
+        '<a name="n">m</a><a href="">open\n': ("mopen\n", "open\n", [("", "open\n")]),
+        '<a\xa0href="u">v</a>': ("v", "", []),
+    }
+    rows = spark.createDataFrame(list(enumerate(cells)), "place int, cell string")
+    parts = html_cells.with_parts(rows, "cell").orderBy("place").drop("place")
+    assert parts.collect() == list(cells.values())
